@@ -36,13 +36,7 @@ def is_valid(fields: Iterable[Field]) -> Column:
 
 def broken_rules(fields: Iterable[Field]) -> Column:
     """The list of the rules that a row breaks, in words."""
-    return labels_where({rule: F.expr(breach) for rule, breach in _breaches(fields).items()})
-
-
-def labels_where(conditions: Mapping[str, Column]) -> Column:
-    """The list of the labels whose condition holds for a row."""
-    labels = (F.when(condition, label) for label, condition in conditions.items())
-    return F.array_compact(F.array(*labels))
+    return _labels_where(_breaches(fields))
 
 
 def keep_unique(rows: DataFrame, key: Sequence[str], position: str) -> DataFrame:
@@ -62,8 +56,8 @@ def with_missing_parents(
     for column, parent in parents.items():
         keys = parent.select(column, F.lit(True).alias(f"_has_{column}"))
         marked = lookup(marked, keys, [column], spread_by=spread_by, sample_from=rows)
-        missing[column] = F.expr(f"`{column}` IS NOT NULL AND `_has_{column}` IS NULL")
-    return marked.select(*rows.columns, labels_where(missing).alias(name))
+        missing[column] = f"`{column}` IS NOT NULL AND `_has_{column}` IS NULL"
+    return marked.select(*rows.columns, _labels_where(missing).alias(name))
 
 
 def count_orphans(
@@ -112,6 +106,12 @@ def _breaches(fields: Iterable[Field]) -> dict[str, str]:
     return breaches
 
 
+def _labels_where(conditions: Mapping[str, str]) -> Column:
+    """The list of the labels whose SQL condition holds for a row."""
+    labels = ", ".join(f"if({condition}, '{label}', '')" for label, condition in conditions.items())
+    return F.expr(f"array_remove(array({labels}), '')")
+
+
 def _count_row_breaches(table: Table, rows: DataFrame) -> DataFrame:
     rules = _breaches(table.fields)
     counts = rows.selectExpr(*(f"count_if({breach}) AS `{rule}`" for rule, breach in rules.items()))

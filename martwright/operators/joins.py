@@ -85,14 +85,19 @@ def lookup(
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop the rows whose key is not in `wanted`, if that takes no shuffle; else keep them all.
+    """`sift` the rows if `wanted` passes the size check, and otherwise keep them all."""
+    keys = wanted.select(*on)
+    return sift(rows, keys, on) if fits_broadcast(keys) else rows
+
 
-    It spares a large stored table the shuffle that follows when only a small batch concerns it.
+def sift(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Keep the rows whose key is in `wanted`, and hardly any others, by broadcasting its hashes.
+
+    This spares a large stored table a shuffle when only a small batch concerns it. The caller
+    must have checked that `wanted` is small, and its key columns must have the same types.
     """
-    keys = wanted.select(*on)
-    if not fits_broadcast(keys):
-        return rows
-    return join_on(rows, F.broadcast(keys), on, "left_semi", null_safe=True)
+    hashes = wanted.select(F.xxhash64(*on).alias("_wanted"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_wanted"), "left_semi")
 
 
 def orphan_keys(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:

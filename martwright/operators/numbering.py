@@ -6,7 +6,7 @@ differ when a sort runs again. One total per range then gives every range its st
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -27,18 +27,31 @@ class Numbered(NamedTuple):
 
 
 def number_rows(
-    rows: DataFrame, order_by: Sequence[Column | str], name: str, after: int = 0
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    name: str,
+    after: int = 0,
+    *,
+    only: Column | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Numbered:
     """Add a first column `name` that counts on from `after`, without gaps, in the given order.
 
-    If the order has no ties, the numbers never depend on how the input is split.
+    If the order has no ties, the numbers never depend on how the input is split. Rows that fail
+    the condition `only` stay, but with a null number. `prepare` is a costly row-by-row step to
+    apply first; given here it runs once, whereas `rows` is also run to be sampled.
     """
-    stored = materialize(
-        rows.orderBy(*order_by).withColumn("_slot", F.monotonically_increasing_id())
-    )
+    ranged = rows.repartitionByRange(*order_by)
+    prepared = ranged if prepare is None else prepare(ranged)
+    if only is None:
+        slotted = _with_slots(prepared, order_by)
+    else:
+        slotted = _with_slots(prepared.withColumn("_counts", only), [F.desc("_counts"), *order_by])
+        slotted = slotted.withColumn("_slot", F.expr("if(_counts, _slot, NULL)")).drop("_counts")
+
+    stored = materialize(slotted)
     start, total = _range_starts(stored, F.shiftright("_slot", _POSITION_BITS), F.lit(1))
-    position = F.col("_slot").bitwiseAND(2**_POSITION_BITS - 1)
-    number = start + position + (after + 1)
+    number = start + F.expr(f"(_slot & {2**_POSITION_BITS - 1}) + {after + 1}")
     return Numbered(stored.select(number.alias(name), "*").drop("_slot"), after + total)
 
 
@@ -53,9 +66,15 @@ def total_before(
     return Numbered(stored.withColumn(name, start + within - F.col(weight)).drop("_range"), total)
 
 
+def _with_slots(ranged: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    in_order = ranged.sortWithinPartitions(*order_by)
+    return in_order.withColumn("_slot", F.monotonically_increasing_id())
+
+
 def _range_starts(stored: DataFrame, range_no: Column, weight: Column) -> tuple[Column, int]:
     """The weight of all ranges before a row's own, and the weight of all rows."""
     totals = dict(stored.groupBy(range_no).agg(F.sum(weight)).collect())
+    totals.pop(None, None)
     in_order = (totals.get(index, 0) for index in range(max(totals, default=0) + 1))
     starts = list(accumulate(in_order, initial=0))
     table = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from itertools import combinations
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,31 +71,31 @@ def dependency_strengths(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     both directions, and every step is a grouping that map tasks pre-aggregate.
     """
     spark = rows.sparkSession
-    pairs = list(combinations(columns, 2))
-    cells = ", ".join(f"{2 * index}, `{a}`, `{b}`" for index, (a, b) in enumerate(pairs))
+    values = rows.select(F.array(*columns).alias("line"))
     # Each row becomes hundreds, so even a small input is worth spreading over all cores.
-    tasks = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
-    spread = rows if tasks == rows.rdd.getNumPartitions() else rows.repartition(tasks)
-    joint = spread.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair, a, b)")
-    joint = joint.where("a IS NOT NULL OR b IS NOT NULL").groupBy("pair", "a", "b").count()
-
-    directed = joint.selectExpr("stack(2, pair, a, pair + 1, b) AS (direction, value)", "count")
+    cores = spark.sparkContext.defaultParallelism
+    if values.rdd.getNumPartitions() < cores:
+        values = values.repartition(cores)
+    cells = values.selectExpr("line", "posexplode(line) AS (i, a)").where("i > 0")
+    pairs = cells.withColumn("j", F.expr("explode(sequence(0, i - 1))"))
+    joint = pairs.groupBy("i", "j", "a", F.expr("line[j] AS b")).count()
+
+    directed = joint.selectExpr("stack(2, i, j, a, j, i, b) AS (i, j, value)", "count")
     per_value = (
         directed.dropna(subset=["value"])
-        .groupBy("direction", "value")
+        .groupBy("i", "j", "value")
         .agg(F.sum("count").alias("lines"), F.max("count").alias("agreeing"))
     )
-    totals = per_value.groupBy("direction").agg(
+    totals = per_value.groupBy("i", "j").agg(
         F.sum("lines").alias("lines"), F.sum("agreeing").alias("agreeing")
     )
 
-    names = [ordered for pair in pairs for ordered in (pair, pair[::-1])]
-    directions = literal_rows(
+    names = literal_rows(
         spark,
-        ((index, *pair) for index, pair in enumerate(names)),
-        "direction int, determinant string, dependent string",
+        ((*first, *second) for first, second in permutations(enumerate(columns), 2)),
+        "i int, determinant string, j int, dependent string",
     )
-    return directions.join(totals, "direction", "left").selectExpr(
+    return names.join(totals, ["i", "j"], "left").selectExpr(
         "determinant",
         "dependent",
         "coalesce(lines, 0) AS checked_lines",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.constraints import is_valid
-from martwright.operators.joins import lookup, narrow_to, union_all
+from martwright.operators.joins import lookup, union_all
 from martwright.operators.numbering import Numbered, number_rows
 from martwright.operators.ranking import first_per_group
 from martwright.schema import Table
@@ -24,7 +24,7 @@ def classify_arrivals(
     Adds `outcome` ('in_target' if the key is stored, 'repeated' if an earlier arrival has it, else
     'inserted') and `kept_position`, the `position` of the row that ends up holding the key.
     """
-    known = narrow_to(stored, arrivals, key).select(*key, F.col(position).alias("_stored"))
+    known = stored.select(*key, F.col(position).alias("_stored"))
     offered = arrivals.select(*key, F.col(position).alias("_first"))
     holders = (
         union_all([known, offered])
@@ -52,7 +52,7 @@ def challenge(
     Gives one row per key that an arrival wins, with two structs of whole rows: the `winner`, and
     the stored row that it has `beaten`, which is null for a new key. A stored row wins a tie.
     """
-    rivals = narrow_to(stored, arrivals, key).withColumn("_is_new", F.lit(False))
+    rivals = stored.withColumn("_is_new", F.lit(False))
     entrants = rivals.unionByName(arrivals.withColumn("_is_new", F.lit(True)))
     others = F.struct(*(name for name in stored.columns if name not in key))
     decided = entrants.groupBy(*key).agg(
@@ -67,17 +67,17 @@ def challenge(
 
 @dataclass(frozen=True)
 class Identity:
-    """How requests are matched to the rows of an entity table.
+    """How requests are matched to the rows of an entity table, by columns that both have."""
 
-    All three are expressions over the table's columns, which the requests share.
-    """
-
-    # Rows with an equal value are the same entity.
-    match: Column
-    # Whether a request names an entity at all.
-    named: Column
+    table: Table
+    # Rows with an equal value here are the same entity.
+    match: str
     # No entity is created while another has this value. Equal matches must have equal claims.
-    claim: Column | None = None
+    claim: str | None = None
+    # The columns of its entity that a request is told about, besides the key.
+    reported: tuple[str, ...] = ()
+    # The columns of its request that a created row keeps, besides those of the table.
+    inherited: tuple[str, ...] = ()
 
 
 class Resolution(NamedTuple):
@@ -88,52 +88,56 @@ class Resolution(NamedTuple):
 
 
 def get_or_create(
-    requests: DataFrame,
-    position: str,
-    table: Table,
-    stored: Numbered,
-    identity: Identity,
-    carry: Sequence[str] = (),
+    requests: DataFrame, position: str, asks: Column, stored: Numbered, identity: Identity
 ) -> Resolution:
     """Find each request's entity, or create it from the first request that can. Never updates.
 
-    The result is that of handling the requests one by one in `position` order. `action` is 'none',
-    'found', 'created' or 'failed'. The struct `entity` holds the lowest matching key and the
-    `carry` columns of that row; it is null for 'none' and 'failed'. Created rows keep all columns
-    of their request.
+    The result is that of handling the requests one by one in `position` order. `action` is 'none'
+    where `asks` is false, and else 'found', 'created' or 'failed'. The struct `entity` holds the
+    lowest matching key and that row's reported columns; it is null for 'none' and 'failed'.
 
     Order matters in one way only: a claim goes to a stored row if there is one, and otherwise to
     the first valid request. So one pass over the claims finds all creators, and one join then
     serves the requests that come after them.
     """
-    claim = F.col("_match") if identity.claim is None else identity.claim
-    entity = F.struct(table.key_column, *carry)
-    keyed = requests.withColumn("_match", F.when(identity.named, identity.match))
-    named = keyed.where(identity.named).withColumn("_claim", claim)
-    existing = stored.rows.withColumn("_match", identity.match).withColumn("_claim", claim)
-    existing = narrow_to(existing, named, ["_claim"])
-
-    claims = union_all([named.where(is_valid(table.attributes)), existing.select("_claim")])
-    creators = first_per_group(claims, ["_claim"], [F.asc_nulls_first(position)])
-    created = number_rows(
-        creators.dropna(subset=[position]), [position], table.key_column, after=stored.highest
+    key = identity.table.key_column
+    entity = F.struct(key, *identity.reported)
+    is_request = F.col(position).isNotNull()
+    offers = requests.where(asks & is_valid(identity.table.attributes))
+    entries = _entries(stored.rows.withColumn("_stored", entity), offers, position, identity)
+    entries, highest = number_rows(
+        entries, [position, "_stored"], key, after=stored.highest, only=is_request
     )
 
-    directory = union_all(
-        [
-            existing.groupBy("_match").agg(F.min(entity).alias("entity")),
-            created.rows.select("_match", entity.alias("entity"), F.col(position).alias("_since")),
-        ]
+    directory = entries.select(
+        identity.match,
+        F.coalesce("_stored", entity).alias("entity"),
+        F.col(position).alias("_since"),
     )
-    too_early = F.coalesce(F.col(position) < F.col("_since"), F.lit(False))
+    exists = F.expr(f"entity IS NOT NULL AND (`{position}` < _since) IS NOT TRUE")
     action = (
-        F.when(~identity.named, "none")
-        .when(F.col("entity").isNull() | too_early, "failed")
+        F.when(~asks, "none")
+        .when(~exists, "failed")
         .when(F.col(position) == F.col("_since"), "created")
         .otherwise("found")
     )
-    resolved = lookup(keyed, directory, ["_match"], spread_by=position).withColumns(
-        {"action": action, "entity": F.when(~too_early, F.col("entity"))}
+    resolved = lookup(requests, directory, [identity.match], spread_by=position).withColumns(
+        {"action": action, "entity": F.when(asks & exists, F.col("entity"))}
     )
-    new_rows = Numbered(created.rows.drop("_match", "_claim"), created.highest)
-    return Resolution(resolved.drop("_match", "_since"), new_rows)
+    return Resolution(resolved.drop("_since"), Numbered(entries.where(is_request), highest))
+
+
+def _entries(stored: DataFrame, offers: DataFrame, position: str, identity: Identity) -> DataFrame:
+    """The lowest stored row of each match, and the first offer of each claim that none holds."""
+    keys = [identity.match] if identity.claim is None else [identity.match, identity.claim]
+    details = (field.name for field in identity.table.attributes)
+    offered = offers.select(*keys, position, *details, *identity.inherited)
+    known = stored.select(*keys, "_stored")
+    stored_first = [F.asc_nulls_first(position), "_stored"]
+    if identity.claim is None:
+        return first_per_group(union_all([known, offered]), keys, stored_first)
+
+    # A stored row enters twice: under its match to be listed, and without it to block the claim.
+    known = known.withColumn("_listed", F.explode(F.array(identity.match, F.lit(None))))
+    firsts = first_per_group(union_all([known, offered]), [identity.claim, "_listed"], stored_first)
+    return firsts.dropna(how="all", subset=["_listed", position]).drop("_listed", identity.claim)

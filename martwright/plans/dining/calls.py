@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.parsing import null_if_in
 from martwright.functions.text import fold
 from martwright.operators.constraints import (
     ReadTable,
     broken_rules,
     conform,
-    labels_where,
+    is_valid,
     with_missing_parents,
 )
 from martwright.operators.joins import narrow_to, union_all
@@ -31,10 +32,18 @@ from martwright.sources.warehouse import Change, Warehouse
 
 _CODES = tuple(schema.SEEDS)
 _PARENTS = (*schema.PARTIES, *_CODES)
-# The stored details of an entity that a call is told about.
-_REPORTED = {schema.RESTAURANT: ("rest_name",), schema.CUSTOMER: ("loyalty_member",)}
 _VISIT_TABLES = (schema.VISIT, schema.ORDER, schema.PAYMENT)
 
+_IDENTITIES = {
+    identity.table: identity
+    for identity in (
+        Identity(schema.RESTAURANT, "restaurant_key", reported=("rest_name",)),
+        Identity(schema.SERVER, "server_key", inherited=("rest_id",)),
+        Identity(schema.CUSTOMER, "customer_key", "customer_claim", reported=("loyalty_member",)),
+    )
+}
+_MATCH_COLUMNS = ("restaurant_key", "server_key", "customer_key", "customer_claim")
+
 
 def conform_calls(feed: DataFrame) -> DataFrame:
     """Widen a feed that omits columns to full visit calls, with the tables' declared defaults."""
@@ -70,9 +79,8 @@ def store_visits(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
     log = schema.VISIT_CALL_LOG
     with scratch_scope(), warehouse.change() as change:
         fresh = with_unknown_ids(_not_logged(calls, warehouse.read(log)), warehouse.read)
-        judged = materialize(_with_reasons(fresh, (*schema.VISIT_PARTIES, *schema.VISIT_DETAILS)))
-        stored = _append_visits(change, judged.where("size(reasons) = 0"))
-        change.append(log, union_all([stored, judged.where("size(reasons) > 0")]))
+        reasons = _reasons((*schema.VISIT_PARTIES, *schema.VISIT_DETAILS))
+        change.append(log, _append_visits(change, fresh.withColumn("reasons", reasons)))
 
     accepted = F.col("visit_id").isNotNull()
     return _logged(calls, warehouse.read(log)).select(
@@ -97,15 +105,14 @@ def add_new_visits(change: Change, calls: DataFrame) -> None:
     """
     warehouse, log = change.warehouse, schema.NEW_VISIT_CALL_LOG
     resolved = resolve_parties(change, _not_logged(calls, warehouse.read(log)))
-    pending = resolved.where("outcome IS NULL")
-    judged = _with_reasons(with_unknown_ids(pending, warehouse.read, _CODES), schema.VISIT_DETAILS)
-    stored = _append_visits(change, judged.where("size(reasons) = 0"))
-    handled = [
-        resolved.where("outcome IS NOT NULL"),
-        judged.where("size(reasons) > 0").withColumn("outcome", F.lit(schema.VISIT.name)),
-        stored.withColumn("outcome", F.lit("stored")),
-    ]
-    change.append(log, union_all(handled))
+    reasons = F.when(F.isnull("outcome"), _reasons(schema.VISIT_DETAILS))
+    for table in schema.PARTIES:
+        reasons = reasons.when(F.col("outcome") == table.name, _reasons_not_created(table))
+    judged = with_unknown_ids(resolved, warehouse.read, _CODES).withColumn("reasons", reasons)
+
+    last_stage = F.when(F.isnull("visit_id"), schema.VISIT.name).otherwise("stored")
+    handled = _append_visits(change, judged.drop(*_MATCH_COLUMNS, "entity"))
+    change.append(log, handled.withColumn("outcome", F.coalesce("outcome", last_stage)))
 
 
 def outcomes(log: DataFrame) -> DataFrame:
@@ -119,81 +126,77 @@ def resolve_parties(
     """Find or create each of the parties in turn, ignoring case and accents in the match.
 
     Adds their ids, and the last party's `action` and `entity`. A call that fails gets the party's
-    name as its `outcome`, with `reasons`, and takes no part in later stages. Only a created server
-    is linked to the call's restaurant.
+    name as its `outcome`, and takes no part in later stages. Only a created server is linked to
+    the call's restaurant.
     """
     warehouse = change.warehouse
-    resolved = calls.selectExpr(
-        "*",
-        "server_tin AS tin",
-        "CAST(NULL AS string) AS outcome",
-        "CAST(NULL AS array<string>) AS reasons",
-    )
+    keyed = materialize(_with_match_keys(calls.withColumn("tin", F.col("server_tin")), parties))
+    resolved = keyed.withColumn("outcome", F.lit(None).cast("string"))
     for table in parties:
-        stored = Numbered(warehouse.read(table), warehouse.highest_key(table))
+        identity = _IDENTITIES[table]
+        known = _with_match_keys(warehouse.read(table), [table])
+        concerned = narrow_to(known, keyed, [identity.claim or identity.match])
+        stored = Numbered(concerned, warehouse.highest_key(table))
+
+        # A visit can do without a server or customer, but not without a restaurant.
+        asks = F.isnull("outcome") & (F.isnotnull(identity.match) | (table is schema.RESTAURANT))
         requests, created = get_or_create(
-            resolved.drop("action", "entity"),
-            "call_no",
-            table,
-            stored,
-            _identity(table),
-            _REPORTED.get(table, ()),
+            resolved.drop("action", "entity"), "call_no", asks, stored, identity
         )
         if created.highest > stored.highest:
-            change.append(table, *created)
+            change.append(table, created.rows, created.highest)
             if table is schema.SERVER:
                 change.append(schema.RESTAURANT_SERVER, created.rows)
-        resolved = materialize(_with_stage_result(requests, table))
+
+        outcome = F.expr(f"if(action = 'failed', '{table.name}', outcome)")
+        resolved = requests.withColumns(
+            {table.key_column: F.col(f"entity.{table.key_column}"), "outcome": outcome}
+        )
     return resolved
 
 
-def _identity(table: Table) -> Identity:
-    pending = F.col("outcome").isNull()
-    if table is schema.RESTAURANT:
-        return Identity(match=fold(F.col("rest_name")), named=pending)
-    if table is schema.SERVER:
-        name = fold(F.col("server_name"))
-        is_server = F.coalesce(name != cleaning.NOT_AVAILABLE.lower(), F.lit(False))
-        return Identity(match=name, named=pending & is_server)
-
-    name, phone, email = (fold(F.col(column)) for column in entities.CUSTOMER_IDENTITY)
-    lacks_contact = F.expr("cust_phone IS NULL OR cust_email IS NULL")
-    return Identity(
-        match=F.struct(name, phone, email),
-        named=pending & F.coalesce(*entities.CUSTOMER_IDENTITY).isNotNull(),
+def _with_match_keys(rows: DataFrame, parties: Sequence[Table]) -> DataFrame:
+    """Add the columns by which the parties are matched. They are null where a row names nobody."""
+    if schema.RESTAURANT in parties:
+        rows = rows.withColumn("restaurant_key", fold(F.col("rest_name")))
+    if schema.SERVER in parties:
+        rows = rows.withColumn("server_key", fold(F.col("server_name")))
+        nobody = cleaning.NOT_AVAILABLE.lower()
+        rows = rows.withColumn("server_key", null_if_in(F.col("server_key"), nobody))
+    if schema.CUSTOMER in parties:
+        details = F.transform(F.array(*entities.CUSTOMER_IDENTITY), fold)
+        is_named = F.coalesce(*entities.CUSTOMER_IDENTITY).isNotNull()
         # A whole phone and email pair belongs to one customer, whatever the name.
-        claim=F.struct(F.when(lacks_contact, name), phone, email),
-    )
+        claim = "if(cust_phone IS NULL OR cust_email IS NULL, customer_key, slice(customer_key, 2, 2))"
+        rows = rows.withColumn("customer_key", F.when(is_named, details))
+        rows = rows.withColumn("customer_claim", F.expr(claim))
+    return rows
 
 
-def _with_stage_result(requests: DataFrame, table: Table) -> DataFrame:
-    failed = F.col("action") == "failed"
-    broken = broken_rules(table.attributes)
-    reasons = F.concat(broken, labels_where({entities.DUPLICATE_CONTACT: F.size(broken) == 0}))
-    return requests.withColumns(
-        {
-            table.key_column: F.col(f"entity.{table.key_column}"),
-            "outcome": F.when(failed, table.name).otherwise(F.col("outcome")),
-            "reasons": F.when(failed, reasons).otherwise(F.col("reasons")),
-        }
-    )
+def _reasons(fields: Sequence[Field]) -> Column:
+    """The rules of the fields that a call breaks, and its ids that `with_unknown_ids` listed."""
+    unknown = F.expr("transform(unknown, name -> name || ' is unknown')")
+    return F.concat(broken_rules(fields), unknown)
 
 
-def _with_reasons(calls: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    unknown = F.expr("transform(unknown, name -> name || ' is unknown')")
-    return calls.withColumn("reasons", F.concat(broken_rules(fields), unknown)).drop("unknown")
+def _reasons_not_created(table: Table) -> Column:
+    taken = F.lit([entities.DUPLICATE_CONTACT])
+    return F.when(is_valid(table.attributes), taken).otherwise(broken_rules(table.attributes))
 
 
 def _append_visits(change: Change, calls: DataFrame) -> DataFrame:
-    """Store a visit, order and payment per call, each under its own table's next id."""
-    numbered, count = number_rows(calls, ["call_no"], "place")
+    """Store a visit, order and payment for each call without `reasons` against it.
+
+    Each goes under its own table's next id. Returns all calls, with those ids or nulls.
+    """
+    numbered, count = number_rows(calls, ["call_no"], "place", only=F.size("reasons") == 0)
     highest = {table: change.warehouse.highest_key(table) for table in _VISIT_TABLES}
     ids = {table.key_column: F.col("place") + key for table, key in highest.items()}
-    stored = numbered.withColumns({**ids, "line_no": F.lit(None).cast("bigint")})
+    handled = numbered.withColumns({**ids, "line_no": F.lit(None).cast("bigint")})
     if count:
         for table, key in highest.items():
-            change.append(table, stored, key + count)
-    return stored
+            change.append(table, handled.where("place IS NOT NULL"), key + count)
+    return handled
 
 
 def _not_logged(calls: DataFrame, log: DataFrame) -> DataFrame:

@@ -121,31 +121,40 @@ def clean_values(raw_visits: DataFrame) -> DataFrame:
 
 
 def clean_lines(raw_visits: DataFrame) -> DataFrame:
-    """Every line, typed: its visit, the natural keys of its parties, and itself as struct `raw`."""
+    """Every line, typed: its visit and the natural keys of its parties.
+
+    A rejected line also has the struct `refusal`, with its untouched columns and its `reasons`.
+    """
     values = {
         "rest_name": null_if_in(F.col("restaurant"), ""),
         **customer_identity(),
         **visit_moment(),
         **visit_values(),
         "recorded_size": recorded_party_size(),
-        "raw": F.expr(f"struct({', '.join(schema.EXTRACT_COLUMNS)})"),
+        "refusal": F.expr(f"struct({', '.join(schema.EXTRACT_COLUMNS)})"),
     }
     checked = {name: values.pop(name) for name in CHECKED_SOURCES}
     # Spark would copy each parser into every rule that tests its result. It cannot move a filter
     # past a generator, so emitting the checked values from one has them parsed once per line.
     parsed_once = F.inline(F.array(F.struct(*named(checked))))
-    return raw_visits.select("line_no", "server_emp_id", parsed_once, *named(values))
+    lines = raw_visits.select("line_no", "server_emp_id", parsed_once, *named(values))
+    refusal = F.col("refusal").withField("reasons", broken_rules(CHECKED_FIELDS))
+    return lines.withColumn("refusal", F.when(~is_accepted(), refusal))
+
+
+def is_accepted() -> Column:
+    """Whether a cleaned line keeps all rules of the visit, order and payment tables."""
+    return is_valid(CHECKED_FIELDS)
 
 
 def accepted(lines: DataFrame) -> DataFrame:
-    """The cleaned lines that keep all rules of the visit, order and payment tables."""
-    return lines.where(is_valid(CHECKED_FIELDS)).drop("raw")
+    """The cleaned lines that become visits."""
+    return lines.where(is_accepted()).drop("refusal")
 
 
 def rejected(lines: DataFrame) -> DataFrame:
     """The other lines, untouched, with the list of their `reasons`."""
-    refused = lines.where(~is_valid(CHECKED_FIELDS))
-    return refused.select("line_no", "raw.*", broken_rules(CHECKED_FIELDS).alias("reasons"))
+    return lines.where("refusal IS NOT NULL").select("line_no", "refusal.*")
 
 
 def faults(rejected_lines: DataFrame) -> DataFrame:

@@ -31,19 +31,15 @@ CUSTOMER_IDENTITY = ("cust_name", *CUSTOMER_CONTACT)
 DUPLICATE_CONTACT = "phone and email belong to an earlier customer"
 
 
-def restaurant_records(raw_visits: DataFrame) -> DataFrame:
-    """One record per exact spelling of a restaurant's name."""
-    return _records(raw_visits.where("restaurant != ''"), {"rest_name": F.col("restaurant")})
-
-
-def number_restaurants(records: DataFrame) -> DataFrame:
-    """The `rest_id` of every usable name."""
-    usable = records.where(is_valid([REST_NAME])).select("first_line_no", "rest_name")
-    return number_rows(usable, ["first_line_no"], "rest_id").rows.drop("first_line_no")
+def restaurant_records(raw_visits: DataFrame) -> Numbered:
+    """One record per exact spelling of a restaurant's name, with a `rest_id` if it is usable."""
+    names = _records(raw_visits.where("restaurant != ''"), {"rest_name": F.col("restaurant")})
+    return number_rows(names, ["first_line_no"], "rest_id", only=is_valid([REST_NAME]))
 
 
 def refused_restaurants(records: DataFrame) -> DataFrame:
-    return _invalid(records, (REST_NAME,))
+    """The restaurant records that got no id, with their `reasons`."""
+    return records.where("rest_id IS NULL").withColumn("reasons", broken_rules([REST_NAME]))
 
 
 def locate_restaurants(names: DataFrame, master: DataFrame) -> DataFrame:
@@ -59,37 +55,33 @@ def locate_restaurants(names: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
-def server_records(raw_visits: DataFrame) -> DataFrame:
-    """One record per distinct raw employee details, typed, with those details as struct `raw`.
+def server_records(raw_visits: DataFrame) -> Numbered:
+    """One typed record per distinct raw employee details, with a `server_id` if it is valid.
 
-    Grouping comes first, so each record is parsed once and not once per line.
+    Changed details thus make a further server. Grouping comes first, so each record is parsed once
+    and not once per line. The struct `raw` holds the details as they were written.
     """
-    details = {name: F.expr(f"coalesce({name}, '')") for name in EMPLOYEE_COLUMNS}
-    typed = {
-        "tin": cleaning.optional_text("server_tin"),
-        **cleaning.employment_dates(),
-        "hourly_rate": parse_decimal(F.col("hourly_rate"), RATE),
-    }
-    # The generator keeps Spark from moving the rules, parsers and all, in front of the grouping.
-    return _records(_served_lines(raw_visits), details).select(
-        "first_line_no",
-        "line_count",
-        "server_emp_id",
-        "server_name",
-        F.inline(F.array(F.struct(*cleaning.named(typed)))),
-        F.struct(*EMPLOYEE_COLUMNS).alias("raw"),
-    )
 
+    def parse(records: DataFrame) -> DataFrame:
+        typed = {
+            "tin": cleaning.optional_text("server_tin"),
+            **cleaning.employment_dates(),
+            "hourly_rate": parse_decimal(F.col("hourly_rate"), RATE),
+            "raw": F.struct(*EMPLOYEE_COLUMNS),
+        }
+        kept = ("first_line_no", "line_count", "server_emp_id", "server_name")
+        return records.select(*kept, *cleaning.named(typed))
 
-def number_servers(records: DataFrame) -> DataFrame:
-    """The valid records with their `server_id`. Changed details make a further server."""
-    valid = records.where(is_valid(SERVER.attributes)).drop("line_count", "raw")
-    return number_rows(valid, ["first_line_no"], "server_id").rows
+    details = {name: F.expr(f"coalesce({name}, '')") for name in EMPLOYEE_COLUMNS}
+    records = _records(served_lines(raw_visits), details)
+    valid = is_valid(SERVER.attributes)
+    return number_rows(records, ["first_line_no"], "server_id", only=valid, prepare=parse)
 
 
 def refused_servers(records: DataFrame) -> DataFrame:
-    refused = _invalid(records, SERVER.attributes)
-    return refused.select("raw.*", "first_line_no", "line_count", "reasons")
+    """The server records that got no id, as they were written and with their `reasons`."""
+    reasons = broken_rules(SERVER.attributes).alias("reasons")
+    return records.where("server_id IS NULL").select("raw.*", "first_line_no", "line_count", reasons)
 
 
 def employee_servers(servers: DataFrame) -> DataFrame:
@@ -107,7 +99,7 @@ def employee_servers(servers: DataFrame) -> DataFrame:
 def postings(raw_visits: DataFrame) -> DataFrame:
     """One record per restaurant name and employee id on the lines that name a server."""
     details = {"rest_name": F.col("restaurant"), "server_emp_id": F.col("server_emp_id")}
-    return _records(_served_lines(raw_visits), details)
+    return _records(served_lines(raw_visits), details)
 
 
 def customer_records(raw_visits: DataFrame) -> DataFrame:
@@ -116,29 +108,24 @@ def customer_records(raw_visits: DataFrame) -> DataFrame:
     return _records(raw_visits, details).dropna(how="all", subset=CUSTOMER_IDENTITY)
 
 
-def number_customers(records: DataFrame) -> DataFrame:
+def number_customers(records: DataFrame) -> Numbered:
     """The valid records with their `cust_id`. A phone and email pair goes to its first holder."""
     valid = records.where(is_valid(CUSTOMER.attributes))
     kept = keep_unique(valid, CUSTOMER_CONTACT, "first_line_no")
     kept = kept.select("first_line_no", *CUSTOMER_IDENTITY, "loyalty_member")
-    return number_rows(kept, ["first_line_no"], "cust_id").rows
+    return number_rows(kept, ["first_line_no"], "cust_id")
 
 
 def refused_customers(records: DataFrame, customers: DataFrame) -> DataFrame:
     """The invalid records, and those that lost their contact to the customer `kept_cust_id`."""
-    holders = customers.dropna(subset=CUSTOMER_CONTACT).select(
-        *CUSTOMER_CONTACT,
-        F.col("cust_id").alias("kept_cust_id"),
-        F.col("first_line_no").alias("kept_line_no"),
-    )
-    contenders = records.where(is_valid(CUSTOMER.attributes)).dropna(subset=CUSTOMER_CONTACT)
-    losers = (
-        lookup(contenders, holders, CUSTOMER_CONTACT, "inner", spread_by="first_line_no")
-        .where("first_line_no != kept_line_no")
-        .drop("kept_line_no")
-        .withColumn("reasons", F.lit([DUPLICATE_CONTACT]))
+    holders = customers.dropna(subset=CUSTOMER_CONTACT).selectExpr(
+        *CUSTOMER_CONTACT, "cust_id", "first_line_no AS holder_line_no"
     )
-    return union_all([_invalid(records, CUSTOMER.attributes), losers])
+    valid = is_valid(CUSTOMER.attributes)
+    contested = lookup(records, holders, CUSTOMER_CONTACT, spread_by="first_line_no")
+    refused = contested.where(~valid | F.expr("first_line_no != holder_line_no"))
+    reasons = F.when(valid, F.lit([DUPLICATE_CONTACT])).otherwise(broken_rules(CUSTOMER.attributes))
+    return refused.withColumns({"reasons": reasons, "kept_cust_id": F.when(valid, F.col("cust_id"))})
 
 
 def customer_directory(customers: DataFrame) -> DataFrame:
@@ -146,7 +133,8 @@ def customer_directory(customers: DataFrame) -> DataFrame:
     return customers.groupBy(*CUSTOMER_IDENTITY).agg(F.max("cust_id").alias("cust_id"))
 
 
-def _served_lines(raw_visits: DataFrame) -> DataFrame:
+def served_lines(raw_visits: DataFrame) -> DataFrame:
+    """The lines that name a server."""
     return raw_visits.where(~F.col("server_name").isin("", cleaning.NOT_AVAILABLE))
 
 
@@ -154,7 +142,3 @@ def _records(lines: DataFrame, details: Mapping[str, Column]) -> DataFrame:
     return lines.groupBy(*cleaning.named(details)).agg(
         F.min("line_no").alias("first_line_no"), F.count("*").alias("line_count")
     )
-
-
-def _invalid(records: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
-    return records.where(~is_valid(fields)).withColumn("reasons", broken_rules(fields))

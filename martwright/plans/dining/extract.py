@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,34 +37,44 @@ class Extract:
         self.spark = self.raw.sparkSession
 
     @cached_property
-    def lines(self) -> DataFrame:
-        """Every line, cleaned."""
-        return cleaning.clean_lines(self.raw)
+    def restaurant_records(self) -> Numbered:
+        return entities.restaurant_records(self.raw)
 
     @cached_property
-    def restaurant_names(self) -> DataFrame:
-        return entities.number_restaurants(entities.restaurant_records(self.raw))
+    def server_records(self) -> Numbered:
+        return entities.server_records(self.raw)
 
     @cached_property
+    def kept_customers(self) -> Numbered:
+        return entities.number_customers(entities.customer_records(self.raw))
+
+    @property
+    def restaurant_names(self) -> DataFrame:
+        """Each restaurant's id and name, which take no match with the master."""
+        return self.restaurant_records.rows.select("rest_id", "rest_name").dropna()
+
+    @property
     def restaurants(self) -> DataFrame:
         return entities.locate_restaurants(self.restaurant_names, self._inputs["restaurants"])
 
-    @cached_property
+    @property
     def servers(self) -> DataFrame:
-        return entities.number_servers(entities.server_records(self.raw))
+        return self.server_records.rows.where("server_id IS NOT NULL")
+
+    @property
+    def customers(self) -> DataFrame:
+        return self.kept_customers.rows
 
     @cached_property
     def employees(self) -> DataFrame:
+        """The server that each employee id stands for."""
         return materialize(entities.employee_servers(self.servers))
 
-    @cached_property
-    def customers(self) -> DataFrame:
-        return entities.number_customers(entities.customer_records(self.raw))
-
     @cached_property
     def restaurant_servers(self) -> DataFrame:
         """Which server works at which restaurant, with the `line_count` that shows it."""
-        postings = with_ids(entities.postings(self.raw), self.directories("rest_id", "server_id"))
+        directories = self.directories("rest_id", "server_id")
+        postings = with_ids(entities.postings(self.raw), directories, "first_line_no")
         pairs = postings.dropna(subset=["rest_id", "server_id"]).groupBy("rest_id", "server_id")
         return pairs.agg(F.sum("line_count").alias("line_count"))
 
@@ -77,30 +87,40 @@ class Extract:
         }
         return dict(zip(ids, together(self.spark, *(builders[name] for name in ids)), strict=True))
 
+    def number_parties(self) -> None:
+        """Give restaurants, servers and customers their ids now, side by side."""
+        together(
+            self.spark,
+            lambda: self.restaurant_records,
+            lambda: self.server_records,
+            lambda: self.kept_customers,
+        )
+
     def parent_keys(self) -> dict[str, DataFrame]:
         """By table name, the keys that a visit, order or payment could point to after a load."""
-        restaurants, servers, customers = together(
-            self.spark, lambda: self.restaurant_names, lambda: self.servers, lambda: self.customers
-        )
+        self.number_parties()
         return {
-            schema.RESTAURANT.name: restaurants,
-            schema.SERVER.name: servers,
-            schema.CUSTOMER.name: customers,
+            schema.RESTAURANT.name: self.restaurant_names,
+            schema.SERVER.name: self.servers,
+            schema.CUSTOMER.name: self.customers,
             **{table.name: seed_rows(self.spark, table) for table in schema.SEEDS},
         }
 
     def visits(self, *columns: str) -> DataFrame:
         """One row per accepted line, with the given ids and columns of its cleaned line."""
         ids = [name for name in NATURAL_KEYS if name in columns]
-        needed = {"line_no", *columns, *(key for name in ids for key in NATURAL_KEYS[name])}
-        lines = cleaning.accepted(self.lines)
-        lines = lines.select(*(name for name in lines.columns if name in needed))
+        keys = [key for name in ids for key in NATURAL_KEYS[name]]
+        details = [name for name in columns if name not in ("visit_id", "line_no", *ids, *keys)]
         if "visit_id" in columns:
-            directories, (lines, _) = together(
-                self.spark, partial(self.directories, *ids), partial(number_visits, lines)
+            directories, (numbered, _) = together(
+                self.spark,
+                partial(self.directories, *ids),
+                partial(number_lines, self.raw, [*keys, *details]),
             )
+            lines = numbered.where("visit_id IS NOT NULL")
         else:
             directories = self.directories(*ids)
+            lines = cleaning.accepted(cleaning.clean_lines(self.raw))
         return with_ids(lines, directories).select(*columns)
 
 
@@ -109,16 +129,26 @@ def seed_rows(spark: SparkSession, table: Table) -> DataFrame:
     return literal_rows(spark, schema.SEEDS[table].items(), table.schema)
 
 
-def number_visits(lines: DataFrame, after: int = 0) -> Numbered:
-    """Give accepted lines their `visit_id`, in the order of the extract."""
-    return number_rows(lines, ["line_no"], "visit_id", after)
+def number_lines(raw_visits: DataFrame, columns: Sequence[str], after: int = 0) -> Numbered:
+    """The given columns of every cleaned line. Accepted lines get a `visit_id`, in their order."""
+
+    def clean(raw: DataFrame) -> DataFrame:
+        lines = cleaning.clean_lines(raw).withColumn("is_accepted", cleaning.is_accepted())
+        return lines.select("line_no", "is_accepted", *columns)
 
+    accepted = F.col("is_accepted")
+    return number_rows(raw_visits, ["line_no"], "visit_id", after, only=accepted, prepare=clean)
 
-def with_ids(lines: DataFrame, directories: Mapping[str, DataFrame]) -> DataFrame:
+
+def with_ids(
+    lines: DataFrame, directories: Mapping[str, DataFrame], position: str = "line_no"
+) -> DataFrame:
     """Add each id from its directory; null where the line's natural key is not in it."""
     keyed = lines
     for name, directory in directories.items():
-        key = NATURAL_KEYS[name]
+        key, may_be_partial = NATURAL_KEYS[name], name == "cust_id"
         table = directory.select(*key, name)
-        keyed = lookup(keyed, table, key, null_safe=name == "cust_id", sample_from=lines)
+        keyed = lookup(
+            keyed, table, key, null_safe=may_be_partial, spread_by=position, sample_from=lines
+        )
     return keyed

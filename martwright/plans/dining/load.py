@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from martwright.plans.dining import cleaning, entities, schema
 from martwright.plans.dining.extract import (
     NATURAL_KEYS,
     Extract,
-    number_visits,
+    number_lines,
     seed_rows,
     with_ids,
 )
@@ -34,6 +33,11 @@ _REFUSED_ENTITIES = {
     "server": schema.REJECTED_SERVER,
     "customer": schema.REJECTED_CUSTOMER,
 }
+_LINE_COLUMNS = (
+    *(column for key in NATURAL_KEYS.values() for column in key),
+    *(field.name for field in schema.VISIT_DETAILS),
+    "refusal",
+)
 _LOGS = (schema.REJECTED_LINE, schema.VISIT_CALL_LOG, schema.NEW_VISIT_CALL_LOG)
 
 
@@ -53,9 +57,8 @@ def drop_tables(warehouse: Warehouse) -> None:
 
 def row_counts(warehouse: Warehouse, tables: Iterable[Table] = schema.TABLES) -> dict[str, int]:
     """The number of stored rows of each table."""
-    counts = {table.name: 0 for table in tables}
-    labelled = union_all(warehouse.read(name).select(F.lit(name).alias("name")) for name in counts)
-    return counts | dict(labelled.groupBy("name").count().collect())
+    counts = {table.name: warehouse.read(table).count for table in tables}
+    return dict(zip(counts, together(warehouse.spark, *counts.values()), strict=True))
 
 
 def load(warehouse: Warehouse, extract: Extract, strict: bool = False) -> dict[str, int]:
@@ -66,23 +69,23 @@ def load(warehouse: Warehouse, extract: Extract, strict: bool = False) -> dict[s
     """
     with scratch_scope(), warehouse.change() as change:
         if strict:
-            cleaning.require_none(cleaning.rejected(extract.lines), "line")
+            cleaning.require_none(cleaning.rejected(cleaning.clean_lines(extract.raw)), "line")
             for entity, refused in _refused_entities(extract).items():
                 cleaning.require_none(refused, entity)
         _start_afresh(change)
-        change.append(schema.REJECTED_LINE, cleaning.rejected(extract.lines))
 
-        def number_and_bill() -> Numbered:
-            numbered = number_visits(cleaning.accepted(extract.lines).drop("recorded_size"))
-            _append_bills(change, numbered)
+        def store_entities() -> dict[str, DataFrame]:
+            replace_parties(change, extract)
+            _replace_refused_entities(change, extract)
+            return extract.directories(*NATURAL_KEYS)
+
+        def store_bills() -> Numbered:
+            numbered = number_lines(extract.raw, _LINE_COLUMNS)
+            _append_bills_and_rejects(change, numbered)
             return numbered
 
-        directories, visits = together(
-            extract.spark, partial(extract.directories, *NATURAL_KEYS), number_and_bill
-        )
-        change.append(schema.VISIT, with_ids(visits.rows, directories), visits.highest)
-        replace_parties(change, extract)
-        _replace_refused_entities(change, extract)
+        directories, lines = together(extract.spark, store_entities, store_bills)
+        _append_visits(change, lines, directories)
     counts = row_counts(warehouse)
     logger.info("Loaded rows: %s", counts)
     return counts
@@ -115,7 +118,7 @@ def load_in_batches(
     }
     for last_line in _remaining_batch_ends(extract.raw, warehouse.notes[PROGRESS], batch_size):
         with scratch_scope():
-            _load_batch(warehouse, extract.lines, directories, last_line, on_commit)
+            _load_batch(warehouse, extract.raw, directories, last_line, on_commit)
 
 
 def replace_parties(
@@ -124,18 +127,20 @@ def replace_parties(
     """Store the extract's restaurants, its servers with their links, or its customers."""
     extract.directories(*(table.key_column for table in parties))
     if schema.RESTAURANT in parties:
-        change.replace(schema.RESTAURANT, extract.restaurants)
+        highest = extract.restaurant_records.highest
+        change.replace(schema.RESTAURANT, extract.restaurants, highest_key=highest)
     if schema.SERVER in parties:
-        change.replace(schema.SERVER, extract.servers)
+        change.replace(schema.SERVER, extract.servers, highest_key=extract.server_records.highest)
         change.replace(schema.EMPLOYEE_SERVER, extract.employees)
         change.replace(schema.RESTAURANT_SERVER, extract.restaurant_servers)
     if schema.CUSTOMER in parties:
-        change.replace(schema.CUSTOMER, extract.customers)
+        customers, highest = extract.kept_customers
+        change.replace(schema.CUSTOMER, customers, highest_key=highest)
 
 
 def quarantine_lines(warehouse: Warehouse, extract: Extract, strict: bool = False) -> DataFrame:
     """Store only the rejected lines, and return their faults. With `strict`, raise instead."""
-    rejected = cleaning.rejected(extract.lines)
+    rejected = cleaning.rejected(cleaning.clean_lines(extract.raw))
     if strict:
         cleaning.require_none(rejected, "line")
     with warehouse.change() as change:
@@ -183,11 +188,12 @@ def _start_afresh(change: Change) -> None:
 
 
 def _refused_entities(extract: Extract) -> dict[str, DataFrame]:
-    raw = extract.raw
+    extract.number_parties()
+    customers = entities.customer_records(extract.raw)
     return {
-        "restaurant": entities.refused_restaurants(entities.restaurant_records(raw)),
-        "server": entities.refused_servers(entities.server_records(raw)),
-        "customer": entities.refused_customers(entities.customer_records(raw), extract.customers),
+        "restaurant": entities.refused_restaurants(extract.restaurant_records.rows),
+        "server": entities.refused_servers(extract.server_records.rows),
+        "customer": entities.refused_customers(customers, extract.customers),
     }
 
 
@@ -196,11 +202,18 @@ def _replace_refused_entities(change: Change, extract: Extract) -> None:
         change.replace(_REFUSED_ENTITIES[entity], refused)
 
 
-def _append_bills(change: Change, visits: Numbered) -> None:
-    """Give each loaded visit one order and one payment, both under the visit's own number."""
-    bills = visits.rows.selectExpr("*", "visit_id AS order_id", "visit_id AS pay_id")
-    change.append(schema.ORDER, bills, visits.highest)
-    change.append(schema.PAYMENT, bills, visits.highest)
+def _append_visits(change: Change, lines: Numbered, directories: dict[str, DataFrame]) -> None:
+    visits = with_ids(lines.rows.where("is_accepted"), directories)
+    change.append(schema.VISIT, visits, lines.highest)
+
+
+def _append_bills_and_rejects(change: Change, lines: Numbered) -> None:
+    """Give each visit one order and one payment under its own number; quarantine other lines."""
+    visits = lines.rows.where("is_accepted")
+    bills = visits.selectExpr("*", "visit_id AS order_id", "visit_id AS pay_id")
+    change.append(schema.ORDER, bills, lines.highest)
+    change.append(schema.PAYMENT, bills, lines.highest)
+    change.append(schema.REJECTED_LINE, cleaning.rejected(lines.rows))
 
 
 def _lines_after(lines: DataFrame, line_no: int | None) -> DataFrame:
@@ -222,28 +235,25 @@ def _remaining_batch_ends(raw_visits: DataFrame, progress: dict, batch_size: int
 
 def _load_batch(
     warehouse: Warehouse,
-    lines: DataFrame,
+    raw_visits: DataFrame,
     directories: dict[str, DataFrame],
     last_line: int,
     on_commit: Callable[[str], None],
 ) -> None:
     progress = warehouse.notes[PROGRESS]
     batch_no = progress["batches"] + 1
-    batch = _lines_after(lines, progress["bills_through"]).where(F.col("line_no") <= last_line)
+    batch = _lines_after(raw_visits, progress["bills_through"]).where(F.col("line_no") <= last_line)
     # Orders are stored last, so counting on from them gives a half-stored batch its ids again.
-    visits = number_visits(
-        cleaning.accepted(batch).drop("recorded_size"), after=warehouse.highest_key(schema.ORDER)
-    )
+    lines = number_lines(batch, _LINE_COLUMNS, after=warehouse.highest_key(schema.ORDER))
 
     if progress["visits_through"] != last_line:
         with warehouse.change() as change:
-            change.append(schema.VISIT, with_ids(visits.rows, directories), visits.highest)
+            _append_visits(change, lines, directories)
             change.notes[PROGRESS] = progress | {"visits_through": last_line}
         on_commit(f"Stored the visits of batch {batch_no}")
 
     with warehouse.change() as change:
-        _append_bills(change, visits)
-        change.append(schema.REJECTED_LINE, cleaning.rejected(batch))
+        _append_bills_and_rejects(change, lines)
         finished = {"batches": batch_no, "bills_through": last_line}
         change.notes[PROGRESS] = warehouse.notes[PROGRESS] | finished
     on_commit(f"Finished batch {batch_no}")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,51 +71,48 @@ class Feeds:
     @cached_property
     def asset_sport_keys(self) -> DataFrame:
         """`asset_sports` with each asset's `sport_pk`."""
-        keyed = lookup(self.asset_sports, self.dim_sport.rows, ["sport_name"], spread_by="asset_id")
-        return keyed.select("asset_id", "sport_name", _or_unknown("sport_pk"), "sport_count")
+        keyed = self._with_sport_pk(self.asset_sports, "asset_id")
+        return keyed.select("asset_id", "sport_name", "sport_pk", "sport_count")
 
     def store_lookups(self) -> None:
-        """Work out the user and asset maps once, for a job that will `describe` many batches."""
-        self.user_countries, self.asset_sport_keys = together(
+        """Work out the user and asset maps once, for a job that looks up many batches."""
+        self.user_countries, self.asset_sports = together(
             self.inputs["assets"].sparkSession,
             lambda: materialize(self.user_countries),
-            lambda: materialize(self.asset_sport_keys),
+            lambda: materialize(self.asset_sports),
         )
 
-    def viewings(self, *attributes: str) -> DataFrame:
-        """The viewings with their measures and the given attributes; see `describe`."""
-        return self.describe(self.staged, *attributes, sample_from=self.candidates)
+    def viewings(self, *attributes: str, of: DataFrame | None = None) -> DataFrame:
+        """The viewings among all staged transactions, or those `of` a batch, with their measures.
 
-    def describe(
-        self, transactions: DataFrame, *attributes: str, sample_from: DataFrame | None = None
-    ) -> DataFrame:
-        """Keep the transactions inside the calendar, and add the measures and given attributes.
-
-        `country_pk` and `sport_pk` are 0 where unknown. `country_id`, `country_name` and
-        `sport_name` are null there.
+        Of the attributes, `country_pk` and `sport_pk` are 0 where unknown, while `country_id`,
+        `country_name` and `sport_name` are null there.
         """
-        rows = transactions.where(self.calendar.holds("streaming_date"))
-        sample_from = rows if sample_from is None else sample_from
-
-        def join(frame: DataFrame, table: DataFrame, key: str) -> DataFrame:
-            return lookup(frame, table, [key], spread_by="source_position", sample_from=sample_from)
-
-        if "sport_pk" in attributes:
-            rows = join(rows, self.asset_sport_keys.drop("sport_count"), "asset_id")
-            rows = rows.withColumn("sport_pk", _or_unknown("sport_pk"))
-        elif "sport_name" in attributes:
-            rows = join(rows, self.asset_sports.drop("sport_count"), "asset_id")
-        if {"country_id", "country_pk", "country_name"} & set(attributes):
-            users = self.user_countries.drop("candidate_count")
-            if "country_name" in attributes:
-                names = known_members(self.dim_country, "country_pk").toDF("country_id", "country_name")
-                users = lookup(users, names, ["country_id"], spread_by="user_id")
-            rows = join(rows, users, "user_id").withColumn("country_pk", _or_unknown("country_id"))
+        transactions, sample = (self.staged, self.candidates) if of is None else (of, of)
+        inside = transactions.where(self.calendar.holds("streaming_date"))
+        join = partial(lookup, spread_by="source_position")
+
+        rows, wanted = inside, set(attributes)
+        if wanted & {"sport_name", "sport_pk"}:
+            sports = self.asset_sports.drop("sport_count")
+            rows = join(rows, sports, ["asset_id"], sample_from=sample)
+        if "sport_pk" in wanted:
+            rows = self._with_sport_pk(rows, "source_position")
+        if wanted & {"country_id", "country_pk", "country_name"}:
+            countries = self.user_countries.drop("candidate_count")
+            rows = join(rows, countries, ["user_id"], sample_from=sample)
+            rows = rows.withColumn("country_pk", F.coalesce("country_id", F.lit(UNKNOWN_MEMBER)))
+        if "country_name" in wanted:
+            rows = join(rows, known_members(self.dim_country, "country_pk"), ["country_pk"])
         return rows.select(*transactions.columns, *attributes, *measures())
 
-    def fact_cells(self) -> DataFrame:
-        """The daily fact, without `fact_pk`."""
-        return fact_cells(self.viewings("country_pk", "sport_pk"))
+    def fact_cells(self, of: DataFrame | None = None) -> DataFrame:
+        """The daily fact of the `viewings`, without `fact_pk`."""
+        return fact_cells(self.viewings("country_pk", "sport_pk", of=of))
+
+    def _with_sport_pk(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        keyed = lookup(rows, self.dim_sport.rows, ["sport_name"], spread_by=spread_by)
+        return keyed.fillna({"sport_pk": UNKNOWN_MEMBER})
 
 
 def measures() -> list[Column]:
@@ -147,7 +144,3 @@ def number_cells(cells: DataFrame, after: int = 0) -> Numbered:
 def known_members(dimension: DataFrame, key: str) -> DataFrame:
     """The rows of a dimension that reports show: those keyed above the unknown member."""
     return dimension.where(F.col(key) > UNKNOWN_MEMBER)
-
-
-def _or_unknown(key: str) -> Column:
-    return F.coalesce(key, F.lit(UNKNOWN_MEMBER)).alias(key)

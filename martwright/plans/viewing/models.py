@@ -83,8 +83,8 @@ def recommend(
     are scored, and the result is still exactly that of scoring all.
     """
     past = transactions.where(F.col("streaming_date") < cutoff).select("user_id", "asset_id").dropna()
-    sports = asset_sport_keys.selectExpr("asset_id", "sport_pk AS shelf")
-    history = lookup(materialize(past.distinct()), sports, ["asset_id"], spread_by="user_id")
+    sports = materialize(asset_sport_keys.selectExpr("asset_id", "sport_pk AS shelf"))
+    history = lookup(past.distinct(), sports, ["asset_id"], spread_by="user_id")
     history = materialize(history.fillna({"shelf": UNKNOWN_MEMBER}))
     shelved = history.withColumn("shelf", F.explode(F.array("shelf", F.lit(_ALL_SPORTS))))
 

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_key
 from martwright.functions.parsing import parse_iso_date, parse_whole_number
+from martwright.operators.partitions import by_partition, stored_rivals
 from martwright.operators.ranking import first_per_group
 from martwright.operators.upsert import classify_arrivals
 from martwright.plans.viewing.schema import CSV_FEED, OPERATIONAL_FEED, STAGING, STREAMING_TXNS
 from martwright.sources.scratch import materialize
-from martwright.sources.warehouse import Change, Warehouse, by_partition, touched_partitions
+from martwright.sources.warehouse import Change, Warehouse
 
 _COLUMNS = [field.name for field in STREAMING_TXNS.attributes]
 
@@ -66,7 +67,7 @@ def add_new_transactions(change: Change, candidates: DataFrame) -> DataFrame:
     """
     change.create(STAGING)
     arrivals = with_month(candidates)
-    stored = change.read(STAGING, touched_partitions(STAGING, arrivals))
+    stored = stored_rivals(change, STAGING, arrivals)
     judged = materialize(classify_arrivals(arrivals, stored, STAGING.key, "source_position"))
     inserted = judged.where("outcome = 'inserted'")
     if not inserted.isEmpty():

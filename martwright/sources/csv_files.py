@@ -51,14 +51,11 @@ def read_csv(spark: SparkSession, location: str, columns: Sequence[str], positio
     files = lookup(files.join(headers, "_file"), layouts, ["header"], "inner")
     files = files.select("_file", "indexes", F.expr("_before - _first + 1 AS _offset"))
 
-    fields = records.select("_file", "_slot", F.array(*parsed.columns).alias("fields"))
-    return lookup(fields, materialize(files), ["_file"], spread_by="_slot").select(
-        (F.col("_slot") + F.col("_offset")).alias(position),
-        *(
-            null_if_in(F.expr(f"fields[indexes[{index}]]"), *NULL_TEXTS).alias(name)
-            for index, name in enumerate(columns)
-        ),
-    )
+    fields = ", ".join(parsed.columns)
+    picked = (f"elt(indexes[{index}] + 1, {fields}) AS `{name}`" for index, name in enumerate(columns))
+    placed = lookup(records, materialize(files), ["_file"], spread_by="_slot")
+    texts = placed.selectExpr(f"_slot + _offset AS `{position}`", *picked)
+    return texts.withColumns({name: null_if_in(F.col(name), *NULL_TEXTS) for name in columns})
 
 
 def _with_origin(scan: DataFrame) -> DataFrame:

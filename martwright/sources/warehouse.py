@@ -238,13 +238,3 @@ class Change:
         writer.partitionBy(table.partition_by).parquet(location)
         names = Folder(self.warehouse.spark, location).names()
         return [f"{write}/{name}" for name in names if name.startswith(f"{table.partition_by}=")]
-
-
-def by_partition(table: Table, rows: DataFrame) -> DataFrame:
-    """Gather the rows of each partition into few files; Spark splits a large one over tasks."""
-    return rows.select(*table.columns).hint("rebalance", table.partition_by)
-
-
-def touched_partitions(table: Table, rows: DataFrame) -> list[Any]:
-    """The partitions of `table` that the rows fall in: at most one value per year or month."""
-    return [row[0] for row in rows.select(table.partition_by).distinct().collect()]

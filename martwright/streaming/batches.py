@@ -5,16 +5,15 @@ None of the jobs sets a watermark, because a late row must reach its own day how
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.operators.joins import join_on, union_all
 from martwright.schema import Table
-from martwright.sources.scratch import materialize, scratch_scope
-from martwright.sources.warehouse import Change, Warehouse, by_partition, touched_partitions
+from martwright.sources.scratch import scratch_scope
+from martwright.sources.warehouse import Change, Warehouse
 
 
 def read_arrivals(
@@ -63,22 +62,12 @@ def start(
     )
 
 
-def swap_rows(change: Change, table: Table, removed: DataFrame, added: DataFrame) -> None:
-    """Remove stored rows by key and add others. Only partitions that lose a row are rewritten."""
-    partitions = touched_partitions(table, removed)
-    stored = change.warehouse.read(table, partitions)
-    kept = join_on(stored, removed.select(*table.key), table.key, "left_anti", null_safe=True)
-    change.replace(table, by_partition(table, union_all([kept, added])), partitions)
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of the stream once, in the batch that first holds it. For update mode.
 
-
-def add_to_totals(change: Change, table: Table, gains: DataFrame, count: str) -> None:
-    """Add each row of `gains` to the stored row of its key, rewriting only their partitions.
-
-    Gains may be negative. A row whose `count` of contributions falls to zero is removed.
+    `dropDuplicates` would send every copy of a row to one task. A grouping merges copies before
+    the shuffle, and the time of a batch, which a repeated batch keeps, tells new rows from known.
     """
-    gains = materialize(gains)
-    partitions = touched_partitions(table, gains)
-    keys: Sequence[str] = [table.partition_by, *table.key]
-    sums = (F.sum(f.name).cast(f.type).alias(f.name) for f in table.fields if f.name not in keys)
-    totals = union_all([change.warehouse.read(table, partitions), gains]).groupBy(*keys).agg(*sums)
-    change.replace(table, by_partition(table, totals.where(F.col(count) != 0)), partitions)
+    timed = stream.withColumn("_seen", F.current_timestamp()).groupBy(*stream.columns)
+    grouped = timed.agg((F.min("_seen") == F.max("_seen")).alias("_is_new"))
+    return grouped.where("_is_new").drop("_is_new")

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
+from martwright.operators.partitions import add_to_totals
 from martwright.plans.dining import calls, cleaning
 from martwright.plans.dining.sales import net_amount, visit_year
 from martwright.plans.dining.schema import REJECTED_LINE
 from martwright.schema import BIGINT, DATE, INT, TEXT, Field, Table
 from martwright.sources.warehouse import Change, Warehouse
-from martwright.streaming.batches import add_to_totals, start
+from martwright.streaming.batches import start
 
 DAILY_REVENUE = Table(
     "daily_revenue",
@@ -50,7 +51,7 @@ def keep_daily_revenue(
         )
         add_to_totals(change, DAILY_REVENUE, gains, count="visits")
 
-    lines = cleaning.clean_lines(raw_visits).select("line_no", "raw", *cleaning.CHECKED_SOURCES)
+    lines = cleaning.clean_lines(raw_visits).select("line_no", "refusal", *cleaning.CHECKED_SOURCES)
     return start("daily_revenue", lines, warehouse, apply, interval)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.dates import monday_week
 from martwright.operators.joins import narrow_to, union_all
+from martwright.operators.partitions import add_to_totals, by_partition, stored_rivals, swap_rows
 from martwright.operators.periods import with_spell_numbers
 from martwright.operators.upsert import challenge
 from martwright.plans.viewing import staging
@@ -23,8 +24,8 @@ from martwright.plans.viewing.schema import FACT, FACT_GRAIN, MEASURES, STAGING
 from martwright.plans.viewing.star import with_stored_sports
 from martwright.schema import BIGINT, DATE, INT, TEXT, Field, Table
 from martwright.sources.scratch import materialize
-from martwright.sources.warehouse import Change, Warehouse, by_partition, touched_partitions
-from martwright.streaming.batches import add_to_totals, start, swap_rows
+from martwright.sources.warehouse import Change, Warehouse
+from martwright.streaming.batches import first_sightings, start
 
 # A viewing at most this many days after the one before continues a spell.
 SPELL_GAP_DAYS = 7
@@ -96,7 +97,7 @@ def keep_daily_fact(
     def apply(change: Change, batch: DataFrame) -> None:
         changes = upsert_staging(change, batch)
         signed = changes.selectExpr("stack(2, 1, winner, -1, beaten) AS (sign, copy)")
-        viewings = feeds.describe(signed.select("sign", "copy.*"), "country_pk", "sport_pk")
+        viewings = feeds.viewings("country_pk", "sport_pk", of=signed.select("sign", "copy.*"))
         gains = viewings.withColumns({name: F.col(name) * F.col("sign") for name in MEASURES})
         add_to_totals(change, DAILY_FACT, fact_cells(gains), count="streaming_event_count")
 
@@ -129,18 +130,17 @@ def keep_weekly_audience(
             ) AS (measure, id, asset_id, day)"""
         ),
     )
-    counts = (
+    counts = [
         F.count_if(F.col("measure") == field.name).alias(field.name)
         for field in WEEKLY_AUDIENCE.attributes
-    )
-    weekly = sightings.dropDuplicates().groupBy(*WEEKLY_AUDIENCE.key).agg(*counts)
+    ]
 
     def apply(change: Change, batch: DataFrame) -> None:
-        changed = materialize(batch)
-        swap_rows(change, WEEKLY_AUDIENCE, removed=changed, added=changed)
+        gains = batch.groupBy(*WEEKLY_AUDIENCE.key).agg(*counts)
+        add_to_totals(change, WEEKLY_AUDIENCE, gains, count="total_events")
 
     with _state_on_disk(warehouse.spark):
-        return start("weekly_audience", weekly, warehouse, apply, interval, "update")
+        return start("weekly_audience", first_sightings(sightings), warehouse, apply, interval, "update")
 
 
 def keep_viewing_spells(
@@ -153,8 +153,7 @@ def keep_viewing_spells(
     warehouse.create(VIEWING_DAY, VIEWING_SPELL)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        stored = change.warehouse.read(VIEWING_DAY, touched_partitions(VIEWING_DAY, batch))
-        known = narrow_to(stored, batch, ["user_id"])
+        known = stored_rivals(change, VIEWING_DAY, batch)
         new_days = materialize(batch.distinct().join(known, VIEWING_DAY.columns, "left_anti"))
         change.append(VIEWING_DAY, by_partition(VIEWING_DAY, new_days))
         _grow_spells(change, new_days, gap_days)
@@ -166,7 +165,7 @@ def keep_viewing_spells(
 def upsert_staging(change: Change, candidates: DataFrame) -> DataFrame:
     """Store the candidates that are new or beat a stored copy; return them as `challenge` does."""
     arrivals = staging.with_month(candidates)
-    stored = change.warehouse.read(STAGING, touched_partitions(STAGING, arrivals))
+    stored = stored_rivals(change, STAGING, arrivals)
     changes = materialize(challenge(arrivals, stored, STAGING.key, staging.precedence()))
     beaten = changes.where("beaten IS NOT NULL").select("beaten.*")
     swap_rows(change, STAGING, removed=beaten, added=changes.select("winner.*"))
