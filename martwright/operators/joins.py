@@ -74,8 +74,8 @@ def lookup(
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
         # Equal keys must hash alike even where the two sides differ in type.
         key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-        marked = frame.join(F.broadcast(hot), key == F.col("_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_slices")
+        marked = frame.join(F.broadcast(hot), key == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_slices")
 
     slices = F.coalesce("_slices", F.lit(1))
     spread = F.xxhash64(*([spread_by] if spread_by else rows.columns))
@@ -115,10 +115,10 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     """
     spark = rows.sparkSession
     all_slices = int(spark.conf.get("spark.sql.shuffle.partitions")) * SLICES_PER_PARTITION
-    sample = rows.select(F.xxhash64(*on).alias("_key")).sample(SAMPLE_FRACTION, seed=0)
-    largest = sample.rollup("_key").count().orderBy(F.desc("count")).limit(all_slices + 1)
+    sample = rows.select(F.xxhash64(*on).alias("_hot_key")).sample(SAMPLE_FRACTION, seed=0)
+    largest = sample.rollup("_hot_key").count().orderBy(F.desc("count")).limit(all_slices + 1)
     counts = dict(largest.collect())
     sampled = counts.pop(None, 0)
     slices = {key: math.ceil(all_slices * count / sampled) for key, count in counts.items()}
     hot = [(key, count) for key, count in slices.items() if count > 1]
-    return literal_rows(spark, hot, "_key bigint, _slices bigint") if hot else None
+    return literal_rows(spark, hot, "_hot_key bigint, _slices bigint") if hot else None

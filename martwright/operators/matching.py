@@ -35,7 +35,8 @@ def match_names(
     # Lower-casing can turn one character into two.
     parts = _substrings(entries, F.lower(master_name), 2 * max_length)
     offers = whole.union(parts.select("_entry", _tiered(CONTAINED, F.col("_part"))))
-    hits = lookup(offers, wanted, ["_key"], "left_semi").groupBy("_key").agg(F.min("_entry"))
+    hits = lookup(offers, wanted, ["_key"], "left_semi").groupBy("_key")
+    hits = materialize(hits.agg(F.min("_entry").alias("_entry")))
 
     matched = rows
     for tier, probe in probes.items():

@@ -13,6 +13,7 @@ from martwright.operators.joins import lookup
 from martwright.operators.numbering import Numbered, number_rows
 from martwright.plans.dining import cleaning, entities, schema
 from martwright.schema import Table
+from martwright.sources.inputs import Inputs
 from martwright.sources.literals import literal_rows
 from martwright.sources.scratch import materialize
 
@@ -31,7 +32,7 @@ class Extract:
     one without customers neither numbers nor joins them.
     """
 
-    def __init__(self, inputs: Mapping[str, DataFrame]) -> None:
+    def __init__(self, inputs: Inputs) -> None:
         self._inputs = inputs
         self.raw = inputs["raw_visits"]
         self.spark = self.raw.sparkSession
@@ -53,7 +54,7 @@ class Extract:
         """Each restaurant's id and name, which take no match with the master."""
         return self.restaurant_records.rows.select("rest_id", "rest_name").dropna()
 
-    @property
+    @cached_property
     def restaurants(self) -> DataFrame:
         return entities.locate_restaurants(self.restaurant_names, self._inputs["restaurants"])
 

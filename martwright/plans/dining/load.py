@@ -20,6 +20,7 @@ from martwright.plans.dining.extract import (
     with_ids,
 )
 from martwright.schema import Table
+from martwright.sources.inputs import Inputs
 from martwright.sources.scratch import scratch_scope
 from martwright.sources.warehouse import Change, Warehouse
 
@@ -61,17 +62,23 @@ def row_counts(warehouse: Warehouse, tables: Iterable[Table] = schema.TABLES) ->
     return dict(zip(counts, together(warehouse.spark, *counts.values()), strict=True))
 
 
-def load(warehouse: Warehouse, extract: Extract, strict: bool = False) -> dict[str, int]:
+def require_valid(inputs: Inputs) -> None:
+    """The strict mode: raise `ConstraintViolation` if a load would set any line or entity aside."""
+    extract = Extract(inputs)
+    cleaning.require_none(cleaning.rejected(cleaning.clean_lines(extract.raw)), "line")
+    with scratch_scope():
+        for entity, refused in _refused_entities(extract).items():
+            cleaning.require_none(refused, entity)
+
+
+def load(warehouse: Warehouse, inputs: Inputs) -> dict[str, int]:
     """Replace the dining tables with the extract's content, and return their row counts.
 
-    Rejected lines and entities go to quarantine tables with their reasons. With `strict`, any of
-    them raises `ConstraintViolation` before a table is written.
+    Rejected lines and entities go to quarantine tables with their reasons. Visits that calls had
+    added are replaced too, and those calls are forgotten.
     """
+    extract = Extract(inputs)
     with scratch_scope(), warehouse.change() as change:
-        if strict:
-            cleaning.require_none(cleaning.rejected(cleaning.clean_lines(extract.raw)), "line")
-            for entity, refused in _refused_entities(extract).items():
-                cleaning.require_none(refused, entity)
         _start_afresh(change)
 
         def store_entities() -> dict[str, DataFrame]:
@@ -93,7 +100,7 @@ def load(warehouse: Warehouse, extract: Extract, strict: bool = False) -> dict[s
 
 def load_in_batches(
     warehouse: Warehouse,
-    extract: Extract,
+    inputs: Inputs,
     batch_size: int,
     on_commit: Callable[[str], None] = logger.info,
 ) -> None:
@@ -103,6 +110,7 @@ def load_in_batches(
     payments and rejected lines. Every such step saves the progress with its rows, and is reported
     to `on_commit`. The batch size may differ between runs; the ids do not depend on it.
     """
+    extract = Extract(inputs)
     if PROGRESS not in warehouse.notes:
         with scratch_scope(), warehouse.change() as change:
             _start_afresh(change)
@@ -138,9 +146,9 @@ def replace_parties(
         change.replace(schema.CUSTOMER, customers, highest_key=highest)
 
 
-def quarantine_lines(warehouse: Warehouse, extract: Extract, strict: bool = False) -> DataFrame:
+def quarantine_lines(warehouse: Warehouse, inputs: Inputs, strict: bool = False) -> DataFrame:
     """Store only the rejected lines, and return their faults. With `strict`, raise instead."""
-    rejected = cleaning.rejected(cleaning.clean_lines(extract.raw))
+    rejected = cleaning.rejected(cleaning.clean_lines(inputs["raw_visits"]))
     if strict:
         cleaning.require_none(rejected, "line")
     with warehouse.change() as change:
@@ -148,10 +156,10 @@ def quarantine_lines(warehouse: Warehouse, extract: Extract, strict: bool = Fals
     return cleaning.faults(warehouse.read(schema.REJECTED_LINE))
 
 
-def quarantine_entities(warehouse: Warehouse, extract: Extract) -> DataFrame:
+def quarantine_entities(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
     """Store only the refused entity records, and return one summary row for each."""
     with scratch_scope(), warehouse.change() as change:
-        _replace_refused_entities(change, extract)
+        _replace_refused_entities(change, Extract(inputs))
     refused = union_all(
         warehouse.read(table).select(
             F.lit(entity).alias("entity"),

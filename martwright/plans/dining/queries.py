@@ -48,12 +48,12 @@ def clean_visit_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_visits(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each fault that keeps a line out of the warehouse, with the raw text at fault."""
-    return load.quarantine_lines(Warehouse.temporary(spark), _extract(spark, data_dir), strict)
+    return load.quarantine_lines(Warehouse.temporary(spark), _inputs(spark, data_dir), strict)
 
 
 def quarantine_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurant, server and customer records that are kept out, and why."""
-    return load.quarantine_entities(Warehouse.temporary(spark), _extract(spark, data_dir))
+    return load.quarantine_entities(Warehouse.temporary(spark), _inputs(spark, data_dir))
 
 
 def build_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def build_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dining_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the nine tables, and return each stored visit with its order and payment."""
-    warehouse = _loaded(_extract(spark, data_dir))
+    warehouse = _loaded(spark, _inputs(spark, data_dir))
     details = (field.name for field in (*schema.VISIT_PARTIES, *schema.VISIT_DETAILS))
     visits = warehouse.read(schema.VISIT).join(stored_bills(warehouse.read), "visit_id")
     return visits.select("visit_id", "line_no", "order_id", "pay_id", *details)
@@ -92,8 +92,8 @@ def dining_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dining_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tables, and prove them against the extract with four counts and four sums."""
-    extract = _extract(spark, data_dir)
-    return audits.reconcile_load(_loaded(extract), extract.raw)
+    inputs = _inputs(spark, data_dir)
+    return audits.reconcile_load(_loaded(spark, inputs), inputs["raw_visits"])
 
 
 def dining_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,13 +105,13 @@ def dining_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tables, then add the visits of the calls that name their parties by id."""
     inputs = _inputs(spark, data_dir)
-    return calls.store_visits(_loaded(Extract(inputs)), inputs["visit_calls"])
+    return calls.store_visits(_loaded(spark, inputs), inputs["visit_calls"])
 
 
 def store_new_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tables, then add the visits of the calls whose parties may be new."""
     inputs = _inputs(spark, data_dir)
-    return calls.store_new_visits(_loaded(Extract(inputs)), inputs["new_visit_calls"])
+    return calls.store_new_visits(_loaded(spark, inputs), inputs["new_visit_calls"])
 
 
 def get_or_create_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,19 +145,19 @@ def delete_restaurants_cascade(
     spark: SparkSession, data_dir: str, condition: str = f"state = '{entities.UNKNOWN_STATE}'"
 ) -> DataFrame:
     """Load the tables, delete the restaurants that meet the condition, and list what went."""
-    return maintenance.delete_restaurants(_loaded(_extract(spark, data_dir)), condition)
+    return maintenance.delete_restaurants(_loaded(spark, _inputs(spark, data_dir)), condition)
 
 
 def delete_people_keep_visits(
     spark: SparkSession, data_dir: str, cutoff: date = date(2022, 1, 1)
 ) -> DataFrame:
     """Load the tables, delete former servers and lapsed customers, and show each visit's ids."""
-    return maintenance.delete_inactive_people(_loaded(_extract(spark, data_dir)), cutoff)
+    return maintenance.delete_inactive_people(_loaded(spark, _inputs(spark, data_dir)), cutoff)
 
 
 def rekey_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tables, renumber restaurants and visits, and show each order's old and new ids."""
-    warehouse = _loaded(_extract(spark, data_dir))
+    warehouse = _loaded(spark, _inputs(spark, data_dir))
     before = warehouse.read(schema.VISIT).selectExpr("visit_id AS old_key", "rest_id AS old_rest_id")
     maintenance.renumber(warehouse)
     moves = warehouse.read(maintenance.key_map_name(schema.VISIT)).join(before, "old_key")
@@ -174,7 +174,7 @@ def revenue_report(
     recent_years: int = reports.DEFAULT_RECENT_YEARS,
 ) -> DataFrame:
     """Load the tables, publish the revenue report, and return all its figures."""
-    warehouse, report = _loaded(_extract(spark, data_dir)), Warehouse.temporary(spark)
+    warehouse, report = _loaded(spark, _inputs(spark, data_dir)), Warehouse.temporary(spark)
     return reports.publish_revenue_report(warehouse, report, state, recent_years)
 
 
@@ -263,12 +263,12 @@ def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tables, and count breaches of the rules that no constraint enforces."""
-    return audits.business_rule_breaches(_loaded(_extract(spark, data_dir)).read)
+    return audits.business_rule_breaches(_loaded(spark, _inputs(spark, data_dir)).read)
 
 
 def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tables, and count breaches of every declared rule and key."""
-    return audits.constraint_breaches(_loaded(_extract(spark, data_dir)).read)
+    return audits.constraint_breaches(_loaded(spark, _inputs(spark, data_dir)).read)
 
 
 def visits_outside_employment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,9 +319,9 @@ def _extract(spark: SparkSession, data_dir: str) -> Extract:
     return Extract(_inputs(spark, data_dir))
 
 
-def _loaded(extract: Extract) -> Warehouse:
-    warehouse = Warehouse.temporary(extract.spark)
-    load.load(warehouse, extract)
+def _loaded(spark: SparkSession, inputs: InputFolder) -> Warehouse:
+    warehouse = Warehouse.temporary(spark)
+    load.load(warehouse, inputs)
     return warehouse
 
 

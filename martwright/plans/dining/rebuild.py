@@ -1,30 +1,29 @@
-"""The whole dining job: reset, load, check, extend and report."""
+"""The whole dining job: reset, create, load, check, extend and report."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
-from martwright.plans.dining import audits, calls, load, reports
-from martwright.plans.dining.extract import Extract
+from martwright.plans.dining import audits, calls, load, reports, schema
+from martwright.sources.inputs import Inputs
 from martwright.sources.literals import literal_rows
 from martwright.sources.warehouse import Warehouse
 
 
-def rebuild(warehouse: Warehouse, report: Warehouse, inputs: Mapping[str, DataFrame]) -> DataFrame:
+def rebuild(warehouse: Warehouse, report: Warehouse, inputs: Inputs) -> DataFrame:
     """Build the dining warehouse anew from the extract and both kinds of calls, and report on it.
 
     Returns each table's rows after the load and after the calls. Running it again gives the same.
     """
-    extract = Extract(inputs)
-    visit_calls, new_visit_calls = inputs["visit_calls"], inputs["new_visit_calls"]
+    # Opening every input first makes a missing table or column fail before anything is dropped.
+    inputs = {table.name: inputs[table.name] for table in schema.INPUTS}
 
     load.drop_tables(warehouse)
-    loaded = load.load(warehouse, extract)
-    audits.reconcile_load(warehouse, extract.raw)
-    calls.store_visits(warehouse, visit_calls)
-    calls.store_new_visits(warehouse, new_visit_calls)
+    load.create_tables(warehouse)
+    loaded = load.load(warehouse, inputs)
+    audits.reconcile_load(warehouse, inputs["raw_visits"])
+    calls.store_visits(warehouse, inputs["visit_calls"])
+    calls.store_new_visits(warehouse, inputs["new_visit_calls"])
     reports.publish_revenue_report(warehouse, report)
 
     final = load.row_counts(warehouse)

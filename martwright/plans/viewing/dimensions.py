@@ -20,8 +20,8 @@ from martwright.operators.numbering import Numbered, number_rows
 class Calendar:
     """The days that the star covers, both ends included. Other transactions are not counted."""
 
-    first: date = date(2019, 1, 1)
-    last: date = date(2025, 12, 31)
+    first: date
+    last: date
 
     def __post_init__(self) -> None:
         if self.last < self.first:
@@ -36,6 +36,9 @@ class Calendar:
         return F.expr(f"`{day}` >= DATE '{self.first}' AND `{day}` <= DATE '{self.last}'")
 
 
+CALENDAR = Calendar(date(2019, 1, 1), date(2025, 12, 31))
+
+
 def dim_date(spark: SparkSession, calendar: Calendar) -> DataFrame:
     """One row per day of the calendar."""
     days = spark.range(0, (calendar.last - calendar.first).days + 1, numPartitions=1)

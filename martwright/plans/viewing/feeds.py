@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import ChainMap
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,10 @@ from martwright.functions.measures import SECONDS_PER_MINUTE
 from martwright.operators.joins import lookup
 from martwright.operators.numbering import Numbered, number_rows
 from martwright.plans.viewing import dimensions, staging
-from martwright.plans.viewing.dimensions import Calendar
-from martwright.plans.viewing.schema import FACT_GRAIN, MEASURES, UNKNOWN_MEMBER
+from martwright.plans.viewing.dimensions import CALENDAR, Calendar
+from martwright.plans.viewing.schema import CSV_TXNS, FACT_GRAIN, MEASURES, UNKNOWN_MEMBER
+from martwright.sources.inputs import Inputs
+from martwright.sources.literals import literal_rows
 from martwright.sources.scratch import materialize
 
 
@@ -28,23 +30,16 @@ class Feeds:
     """
 
     def __init__(
-        self,
-        inputs: Mapping[str, DataFrame],
-        calendar: Calendar | None = None,
-        include_csv: bool = True,
-        stored_sports: Numbered | None = None,
+        self, inputs: Inputs, calendar: Calendar = CALENDAR, stored_sports: Numbered | None = None
     ) -> None:
         self.inputs = inputs
-        self.calendar = calendar or Calendar()
-        self._include_csv = include_csv
+        self.calendar = calendar
         self._stored_sports = stored_sports
 
     @cached_property
     def candidates(self) -> DataFrame:
         """The typed rows of the feeds, duplicates included."""
         operational = staging.operational_candidates(self.inputs["streaming_txns"])
-        if not self._include_csv:
-            return operational
         return operational.unionByName(staging.csv_candidates(self.inputs["csv_txns"]))
 
     @cached_property
@@ -115,6 +110,12 @@ class Feeds:
         return keyed.fillna({"sport_pk": UNKNOWN_MEMBER})
 
 
+def without_csv_feed(inputs: Inputs) -> Inputs:
+    """The inputs with an empty CSV feed, for a first load that deliveries are merged into later."""
+    spark = inputs["streaming_txns"].sparkSession
+    return ChainMap({CSV_TXNS.name: literal_rows(spark, [], CSV_TXNS.schema)}, inputs)
+
+
 def measures() -> list[Column]:
     """What one transaction adds to the fact: its seconds, 0 if unknown, and one event."""
     return [

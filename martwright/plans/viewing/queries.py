@@ -20,10 +20,10 @@ from martwright.plans.viewing import (
     schema,
     staging,
 )
-from martwright.plans.viewing.dimensions import Calendar
-from martwright.plans.viewing.feeds import Feeds, add_up, number_cells
+from martwright.plans.viewing.dimensions import CALENDAR, Calendar
+from martwright.plans.viewing.feeds import Feeds, add_up, number_cells, without_csv_feed
 from martwright.plans.viewing.ranges import YearRanges
-from martwright.plans.viewing.star import Star, load_counts, load_star, merge_delivery
+from martwright.plans.viewing.star import load_counts, load_star, merge_delivery
 from martwright.sources.inputs import InputFolder
 from martwright.sources.jdbc import Database
 from martwright.sources.warehouse import Warehouse
@@ -51,7 +51,7 @@ def map_assets_to_sports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_coverage(
-    spark: SparkSession, data_dir: str, calendar: Calendar | None = None
+    spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """Store the calendar dimension, and return it with each day's number of transactions."""
     feeds, warehouse = _feeds(spark, data_dir, calendar), Warehouse.temporary(spark)
@@ -62,20 +62,20 @@ def calendar_coverage(
 
 def viewing_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and check the star, and return the stored fact."""
-    feeds = _feeds(spark, data_dir)
-    star = _loaded(spark, feeds)
-    together(spark, lambda: audits.check_star(star), lambda: load_counts(star, feeds))
+    inputs = _inputs(spark, data_dir)
+    star = load_star(Warehouse.temporary(spark), inputs)
+    together(spark, lambda: audits.check_star(star), lambda: load_counts(star, inputs))
     return star.warehouse.read(schema.FACT)
 
 
 def viewing_fact_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star, and run the five validations of its fact."""
-    return audits.check_star(_loaded(spark, _feeds(spark, data_dir)))
+    return audits.check_star(load_star(Warehouse.temporary(spark), _inputs(spark, data_dir)))
 
 
 def viewing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star, publish the audience report, and return its headline figures."""
-    star = _loaded(spark, _feeds(spark, data_dir))
+    star = load_star(Warehouse.temporary(spark), _inputs(spark, data_dir))
     return reports.publish_audience_report(star, Warehouse.temporary(spark))
 
 
@@ -84,19 +84,18 @@ def append_new_transactions(spark: SparkSession, data_dir: str, deliveries: int
 
     The feed is delivered several times, as a sender that retries would; only the first adds rows.
     """
-    feeds, warehouse = _feeds(spark, data_dir, include_csv=False), Warehouse.temporary(spark)
+    inputs, warehouse = _inputs(spark, data_dir), Warehouse.temporary(spark)
     with warehouse.change() as change:
-        staging.replace_staging(change, feeds.staged)
-    delivery = feeds.inputs["csv_txns"]
-    outcomes = [staging.append_delivery(warehouse, delivery) for _ in range(deliveries)]
+        staging.replace_staging(change, Feeds(without_csv_feed(inputs)).staged)
+    outcomes = [staging.append_delivery(warehouse, inputs["csv_txns"]) for _ in range(deliveries)]
     return outcomes[0]
 
 
 def merge_feed_into_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star from the operational feed, merge the CSV feed in, and show each cell's fate."""
-    feeds = _feeds(spark, data_dir, include_csv=False)
-    star = _loaded(spark, feeds, keep_staging=True)
-    return merge_delivery(star, feeds.inputs, feeds.inputs["csv_txns"])
+    inputs = _inputs(spark, data_dir)
+    star = load_star(Warehouse.temporary(spark), without_csv_feed(inputs), keep_staging=True)
+    return merge_delivery(star, inputs, inputs["csv_txns"])
 
 
 def write_fact_year_ranges(
@@ -130,7 +129,7 @@ def sport_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, hours and active days per week of the calendar's last year."""
-    last_year = Calendar().last_years(reports.WEEKLY_YEARS)
+    last_year = CALENDAR.last_years(reports.WEEKLY_YEARS)
     return reports.weeks(_feeds(spark, data_dir, last_year).viewings())
 
 
@@ -256,16 +255,8 @@ def _inputs(spark: SparkSession, data_dir: str) -> InputFolder:
     return InputFolder(spark, data_dir, schema.INPUTS)
 
 
-def _feeds(
-    spark: SparkSession, data_dir: str, calendar: Calendar | None = None, include_csv: bool = True
-) -> Feeds:
-    return Feeds(_inputs(spark, data_dir), calendar, include_csv)
-
-
-def _loaded(spark: SparkSession, feeds: Feeds, keep_staging: bool = False) -> Star:
-    warehouse = Warehouse.temporary(spark)
-    load_star(warehouse, feeds, keep_staging)
-    return Star(warehouse)
+def _feeds(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> Feeds:
+    return Feeds(_inputs(spark, data_dir), calendar)
 
 
 def _named_cells(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
@@ -276,5 +267,5 @@ def _named_cells(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
 
 
 def _weekdays(spark: SparkSession, data_dir: str, member: str) -> DataFrame:
-    recent = Calendar().last_years(reports.WEEKDAY_YEARS)
+    recent = CALENDAR.last_years(reports.WEEKDAY_YEARS)
     return reports.weekdays(_feeds(spark, data_dir, recent).viewings(member), member)

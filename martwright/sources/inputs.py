@@ -11,10 +11,14 @@ from martwright.schema import Table
 from martwright.sources.columns import MissingColumns
 from martwright.sources.csv_files import read_csv
 from martwright.sources.files import Folder, parquet_columns
+from martwright.sources.scratch import outside_scopes
 from martwright.sources.sqlite import read_sqlite, sqlite_columns
 
 SQLITE_SUFFIXES = (".sqlite", ".sqlitedb", ".db")
 
+# What jobs take as their raw inputs: an `InputFolder`, or any DataFrames by table name.
+Inputs = Mapping[str, DataFrame]
+
 
 class InputFolder(Mapping[str, DataFrame]):
     """The declared tables of a folder by name. Each is opened when it is first used.
@@ -33,7 +37,8 @@ class InputFolder(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._open(self._declared[name])
+            with outside_scopes():
+                self._opened[name] = self._open(self._declared[name])
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:

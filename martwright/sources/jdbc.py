@@ -44,8 +44,9 @@ class Database:
         The count exposes that, and publishing again repairs it.
         """
         self._write(table, rows, "overwrite", batch_size)
-        written = rows.count()
-        (stored,) = self.query(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {table}").first()
+        spark, written = rows.sparkSession, rows.count()
+        counting = f"SELECT COUNT(*) AS n FROM {self.quoted(spark, table)}"
+        (stored,) = self.query(spark, counting).first()
         if stored != written:
             raise RuntimeError(f"{written} rows were written to {table}, but it holds {stored}.")
         return written
@@ -60,11 +61,22 @@ class Database:
         `low` and `high` only place the ranges; rows outside them are read too.
         """
         return spark.read.jdbc(
-            self.url, table, key, low, max(low, high), self.connections, None, dict(self.options)
+            self.url,
+            self.quoted(spark, table),
+            column=key,
+            lowerBound=low,
+            upperBound=max(low, high),
+            numPartitions=self.connections,
+            properties=dict(self.options),
         )
 
+    def quoted(self, spark: SparkSession, name: str) -> str:
+        """The name as this database quotes it, so that a table may be called `order`."""
+        dialects = java_class(spark, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self.url).quoteIdentifier(name)
+
     def _write(self, table: str, rows: DataFrame, mode: str, batch_size: int) -> None:
         writer = rows.write.options(
             batchsize=batch_size, numPartitions=self.connections, truncate=True
         )
-        writer.jdbc(self.url, table, mode, dict(self.options))
+        writer.jdbc(self.url, self.quoted(rows.sparkSession, table), mode, dict(self.options))

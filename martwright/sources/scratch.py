@@ -48,6 +48,16 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def outside_scopes() -> Iterator[None]:
+    """Let the scratch folders made inside outlive the enclosing scope, as a cached table must."""
+    token = _scope.set(None)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, by writing them to a scratch table.
 

@@ -5,7 +5,7 @@ The results do not depend on how the feeds are cut into batches, or on the order
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,11 +18,12 @@ from martwright.operators.partitions import add_to_totals, by_partition, stored_
 from martwright.operators.periods import with_spell_numbers
 from martwright.operators.upsert import challenge
 from martwright.plans.viewing import staging
-from martwright.plans.viewing.dimensions import Calendar
+from martwright.plans.viewing.dimensions import CALENDAR, Calendar
 from martwright.plans.viewing.feeds import fact_cells
 from martwright.plans.viewing.schema import FACT, FACT_GRAIN, MEASURES, STAGING
 from martwright.plans.viewing.star import with_stored_sports
 from martwright.schema import BIGINT, DATE, INT, TEXT, Field, Table
+from martwright.sources.inputs import Inputs
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Change, Warehouse
 from martwright.streaming.batches import first_sightings, start
@@ -79,8 +80,8 @@ def keep_staging(
 def keep_daily_fact(
     warehouse: Warehouse,
     streaming_txns: DataFrame,
-    inputs: Mapping[str, DataFrame],
-    calendar: Calendar | None = None,
+    inputs: Inputs,
+    calendar: Calendar = CALENDAR,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the daily fact current. `inputs` holds the subscribers, places and assets.
@@ -88,7 +89,6 @@ def keep_daily_fact(
     The job owns the warehouse's staging table, where it remembers which copy of a transaction it
     has counted. When an earlier copy turns up later, the counted one is taken out again.
     """
-    calendar = calendar or Calendar()
     with warehouse.change() as change:
         change.create(STAGING, DAILY_FACT)
         feeds = with_stored_sports(change, inputs, calendar)
@@ -108,7 +108,7 @@ def keep_daily_fact(
 def keep_weekly_audience(
     warehouse: Warehouse,
     streaming_txns: DataFrame,
-    calendar: Calendar | None = None,
+    calendar: Calendar = CALENDAR,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each week's exact numbers of transactions, viewers and active days current.
@@ -118,7 +118,7 @@ def keep_weekly_audience(
     """
     warehouse.create(WEEKLY_AUDIENCE)
     counted = streaming_txns.where("user_id IS NOT NULL")
-    counted = counted.where((calendar or Calendar()).holds("streaming_date"))
+    counted = counted.where(calendar.holds("streaming_date"))
     sightings = counted.select(
         F.year("streaming_date").alias("year"),
         monday_week(F.col("streaming_date")).alias("week_number"),
