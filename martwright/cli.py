@@ -223,6 +223,11 @@ def show(spark: SparkSession, target: str, tables: Sequence[str] = ()) -> None:
             warehouse.read(name).show(SHOWN_ROWS, truncate=False)
 
 
+def compact(spark: SparkSession, target: str, tables: Sequence[str]) -> None:
+    """Rewrite stored tables that many appends have left in small files."""
+    Warehouse(spark, target).compact(*tables)
+
+
 def unused_folders(spark: SparkSession, target: str) -> None:
     """List the folders that no table uses any more, for a retention job to remove."""
     for folder in Warehouse(spark, target).unused_folders():
@@ -247,6 +252,7 @@ COMMANDS = (
     publish,
     query,
     show,
+    compact,
     unused_folders,
 )
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -84,6 +84,25 @@ def lookup(
     return join_on(sliced, copied, [*on, "_salt"], how, null_safe).drop("_salt")
 
 
+def lookup_chain(
+    rows: DataFrame, steps: Mapping[str, DataFrame], *, spread_by: str, sample_from: DataFrame
+) -> DataFrame:
+    """Left-join tables that each hold the key of the next, given by their own key columns.
+
+    The rows are shuffled once at most: later tables that are too large to broadcast are joined to
+    the first table and not to the rows.
+    """
+    (key, table), *later = steps.items()
+    if not all(fits_broadcast(next_table) for _, next_table in later):
+        while later:
+            next_key, next_table = later.pop(0)
+            table = lookup(table, next_table, [next_key], spread_by=key)
+    joined = lookup(rows, table, [key], spread_by=spread_by, sample_from=sample_from)
+    for next_key, next_table in later:
+        joined = joined.join(F.broadcast(next_table), next_key, "left")
+    return joined
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """`sift` the rows if `wanted` passes the size check, and otherwise keep them all."""
     keys = wanted.select(*on)

@@ -13,17 +13,12 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import join_on, sift, union_all
 from martwright.schema import Table
 from martwright.sources.scratch import materialize
-from martwright.sources.warehouse import Change
+from martwright.sources.warehouse import Change, by_partition
 
 # The most key hashes, of eight bytes each, that are broadcast to sift stored partitions.
 MAX_SIFTED_KEYS = 1_000_000
 
 
-def by_partition(table: Table, rows: DataFrame) -> DataFrame:
-    """Gather the rows of each partition into few files; Spark splits a large one over tasks."""
-    return rows.select(*table.columns).hint("rebalance", table.partition_by)
-
-
 def touched_partitions(table: Table, rows: DataFrame) -> dict[int, int]:
     """Each partition of `table` that the rows fall in, with their number there."""
     return dict(rows.groupBy(table.partition_by).count().collect())

@@ -12,6 +12,8 @@ from martwright.functions.measures import sum_or_zero
 from martwright.operators.joins import union_all
 from martwright.sources.literals import literal_rows
 
+TASKS_PER_SPLIT = 4
+
 
 def profile_text(rows: DataFrame, sentinels: Mapping[str, Collection[str]]) -> DataFrame:
     """One row per column of `sentinels`, which gives the texts that stand for no value there.
@@ -28,8 +30,8 @@ def profile_text(rows: DataFrame, sentinels: Mapping[str, Collection[str]]) -> D
     labelled = [f"{name}={text}" for name, texts in sentinels.items() for text in texts]
     is_sentinel = F.concat("column_name", F.lit("="), value).isin(labelled)
     is_real = (value != "") & ~is_sentinel
-    profile = union_all([histogram, every_column]).groupBy("column_name")
-    profile = profile.agg(
+    per_column = union_all([histogram, every_column]).groupBy("column_name")
+    return per_column.agg(
         sum_or_zero(F.when(value.isNull(), count)).alias("null_count"),
         sum_or_zero(F.when(value == "", count)).alias("empty_count"),
         sum_or_zero(F.when(is_sentinel, count)).alias("sentinel_count"),
@@ -38,7 +40,6 @@ def profile_text(rows: DataFrame, sentinels: Mapping[str, Collection[str]]) -> D
         F.min_by(value, F.when(is_real, F.struct(-count, value))).alias("top_value"),
         F.max(F.when(is_real, count)).alias("top_count"),
     )
-    return profile
 
 
 def dependency_breaches(
@@ -63,20 +64,21 @@ def dependency_breaches(
     return values.where("variants > 1").drop(*determinant)
 
 
-def dependency_strengths(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def dependency_strengths(rows: DataFrame, columns: Sequence[str], position: str) -> DataFrame:
     """For each ordered pair of text columns, how nearly the first determines the second.
 
     `violating_lines` is the fewest rows that must go for the dependency to hold, out of the
     `checked_lines` whose determinant is not null. Each pair of values is counted once and serves
-    both directions, and every step is a grouping that map tasks pre-aggregate.
+    both directions. A row gives hundreds of pairs, so the rows are first sorted into many small
+    tasks, where similar ones meet and most of their pairs merge before the shuffle. The unique
+    `position` keeps those tasks even when rows repeat.
     """
     spark = rows.sparkSession
-    values = rows.select(F.array(*columns).alias("line"))
-    # Each row becomes hundreds, so even a small input is worth spreading over all cores.
-    cores = spark.sparkContext.defaultParallelism
-    if values.rdd.getNumPartitions() < cores:
-        values = values.repartition(cores)
-    cells = values.selectExpr("line", "posexplode(line) AS (i, a)").where("i > 0")
+    splits = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    ranged = rows.repartitionByRange(TASKS_PER_SPLIT * splits, *columns, position)
+    lines = ranged.sortWithinPartitions(*columns).select(F.array(*columns).alias("line"))
+    # From a plain `posexplode` Spark would infer a filter on all columns, and never finish planning.
+    cells = lines.selectExpr("line", "posexplode_outer(line) AS (i, a)").where("i > 0")
     pairs = cells.withColumn("j", F.expr("explode(sequence(0, i - 1))"))
     joint = pairs.groupBy("i", "j", "a", F.expr("line[j] AS b")).count()
 

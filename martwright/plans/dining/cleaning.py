@@ -70,6 +70,15 @@ def customer_identity() -> dict[str, Column]:
     }
 
 
+def natural_keys() -> dict[str, Column]:
+    """What a line calls its restaurant, employee and customer."""
+    return {
+        "rest_name": null_if_in(F.col("restaurant"), ""),
+        "server_emp_id": F.col("server_emp_id"),
+        **customer_identity(),
+    }
+
+
 def employment_dates() -> dict[str, Column]:
     """The three dates of a line's employee."""
     return {
@@ -126,8 +135,7 @@ def clean_lines(raw_visits: DataFrame) -> DataFrame:
     A rejected line also has the struct `refusal`, with its untouched columns and its `reasons`.
     """
     values = {
-        "rest_name": null_if_in(F.col("restaurant"), ""),
-        **customer_identity(),
+        **natural_keys(),
         **visit_moment(),
         **visit_values(),
         "recorded_size": recorded_party_size(),
@@ -137,7 +145,7 @@ def clean_lines(raw_visits: DataFrame) -> DataFrame:
     # Spark would copy each parser into every rule that tests its result. It cannot move a filter
     # past a generator, so emitting the checked values from one has them parsed once per line.
     parsed_once = F.inline(F.array(F.struct(*named(checked))))
-    lines = raw_visits.select("line_no", "server_emp_id", parsed_once, *named(values))
+    lines = raw_visits.select("line_no", parsed_once, *named(values))
     refusal = F.col("refusal").withField("reasons", broken_rules(CHECKED_FIELDS))
     return lines.withColumn("refusal", F.when(~is_accepted(), refusal))
 

@@ -110,19 +110,17 @@ class Extract:
     def visits(self, *columns: str) -> DataFrame:
         """One row per accepted line, with the given ids and columns of its cleaned line."""
         ids = [name for name in NATURAL_KEYS if name in columns]
-        keys = [key for name in ids for key in NATURAL_KEYS[name]]
-        details = [name for name in columns if name not in ("visit_id", "line_no", *ids, *keys)]
-        if "visit_id" in columns:
-            directories, (numbered, _) = together(
-                self.spark,
-                partial(self.directories, *ids),
-                partial(number_lines, self.raw, [*keys, *details]),
-            )
-            lines = numbered.where("visit_id IS NOT NULL")
-        else:
-            directories = self.directories(*ids)
+        if "visit_id" not in columns:
             lines = cleaning.accepted(cleaning.clean_lines(self.raw))
-        return with_ids(lines, directories).select(*columns)
+            keys_only = self.raw.select(*cleaning.named(cleaning.natural_keys()))
+            return with_ids(lines, self.directories(*ids), sample_from=keys_only).select(*columns)
+
+        stored = [key for name in ids for key in NATURAL_KEYS[name]]
+        stored += [name for name in columns if name not in ("visit_id", "line_no", *ids, *stored)]
+        directories, numbered = together(
+            self.spark, partial(self.directories, *ids), partial(number_lines, self.raw, stored)
+        )
+        return with_ids(numbered.rows.where("is_accepted"), directories).select(*columns)
 
 
 def seed_rows(spark: SparkSession, table: Table) -> DataFrame:
@@ -142,14 +140,17 @@ def number_lines(raw_visits: DataFrame, columns: Sequence[str], after: int = 0)
 
 
 def with_ids(
-    lines: DataFrame, directories: Mapping[str, DataFrame], position: str = "line_no"
+    lines: DataFrame,
+    directories: Mapping[str, DataFrame],
+    position: str = "line_no",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add each id from its directory; null where the line's natural key is not in it."""
-    keyed = lines
+    keyed, sample = lines, lines if sample_from is None else sample_from
     for name, directory in directories.items():
         key, may_be_partial = NATURAL_KEYS[name], name == "cust_id"
         table = directory.select(*key, name)
         keyed = lookup(
-            keyed, table, key, null_safe=may_be_partial, spread_by=position, sample_from=lines
+            keyed, table, key, null_safe=may_be_partial, spread_by=position, sample_from=sample
         )
     return keyed

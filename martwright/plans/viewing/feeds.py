@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.concurrency import together
 from martwright.functions.dates import date_key
 from martwright.functions.measures import SECONDS_PER_MINUTE
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, lookup_chain
 from martwright.operators.numbering import Numbered, number_rows
 from martwright.plans.viewing import dimensions, staging
 from martwright.plans.viewing.dimensions import CALENDAR, Calendar
@@ -66,7 +66,8 @@ class Feeds:
     @cached_property
     def asset_sport_keys(self) -> DataFrame:
         """`asset_sports` with each asset's `sport_pk`."""
-        keyed = self._with_sport_pk(self.asset_sports, "asset_id")
+        keyed = lookup(self.asset_sports, self.dim_sport.rows, ["sport_name"], spread_by="asset_id")
+        keyed = keyed.fillna({"sport_pk": UNKNOWN_MEMBER})
         return keyed.select("asset_id", "sport_name", "sport_pk", "sport_count")
 
     def store_lookups(self) -> None:
@@ -84,31 +85,28 @@ class Feeds:
         `country_name` and `sport_name` are null there.
         """
         transactions, sample = (self.staged, self.candidates) if of is None else (of, of)
-        inside = transactions.where(self.calendar.holds("streaming_date"))
-        join = partial(lookup, spread_by="source_position")
+        rows, wanted = transactions.where(self.calendar.holds("streaming_date")), set(attributes)
+        follow = partial(lookup_chain, spread_by="source_position", sample_from=sample)
 
-        rows, wanted = inside, set(attributes)
         if wanted & {"sport_name", "sport_pk"}:
-            sports = self.asset_sports.drop("sport_count")
-            rows = join(rows, sports, ["asset_id"], sample_from=sample)
-        if "sport_pk" in wanted:
-            rows = self._with_sport_pk(rows, "source_position")
+            steps = {"asset_id": self.asset_sports.drop("sport_count")}
+            if "sport_pk" in wanted:
+                steps["sport_name"] = self.dim_sport.rows
+            rows = follow(rows, steps)
         if wanted & {"country_id", "country_pk", "country_name"}:
-            countries = self.user_countries.drop("candidate_count")
-            rows = join(rows, countries, ["user_id"], sample_from=sample)
-            rows = rows.withColumn("country_pk", F.coalesce("country_id", F.lit(UNKNOWN_MEMBER)))
-        if "country_name" in wanted:
-            rows = join(rows, known_members(self.dim_country, "country_pk"), ["country_pk"])
-        return rows.select(*transactions.columns, *attributes, *measures())
+            steps = {"user_id": self.user_countries.drop("candidate_count")}
+            if "country_name" in wanted:
+                names = known_members(self.dim_country, "country_pk")
+                steps["country_id"] = names.withColumnRenamed("country_pk", "country_id")
+            rows = follow(rows, steps).withColumn("country_pk", F.col("country_id"))
+
+        described = rows.select(*transactions.columns, *attributes, *measures())
+        return described.fillna(UNKNOWN_MEMBER, [name for name in attributes if name in FACT_GRAIN])
 
     def fact_cells(self, of: DataFrame | None = None) -> DataFrame:
         """The daily fact of the `viewings`, without `fact_pk`."""
         return fact_cells(self.viewings("country_pk", "sport_pk", of=of))
 
-    def _with_sport_pk(self, rows: DataFrame, spread_by: str) -> DataFrame:
-        keyed = lookup(rows, self.dim_sport.rows, ["sport_name"], spread_by=spread_by)
-        return keyed.fillna({"sport_pk": UNKNOWN_MEMBER})
-
 
 def without_csv_feed(inputs: Inputs) -> Inputs:
     """The inputs with an empty CSV feed, for a first load that deliveries are merged into later."""

@@ -39,6 +39,11 @@ def map_users_to_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feeds(spark, data_dir).user_countries
 
 
+def build_dim_sport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue's distinct sports, keyed in the order of their names."""
+    return _feeds(spark, data_dir).dim_sport.rows
+
+
 def map_assets_to_sports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's one sport. Also stores the sport dimension and the overruled catalogue rows."""
     feeds, warehouse = _feeds(spark, data_dir), Warehouse.temporary(spark)

@@ -1,16 +1,12 @@
 -- Each asset's first sport, with its key.
-WITH sports AS (
-    SELECT sport AS sport_name, row_number() OVER (ORDER BY sport) AS sport_pk
-    FROM assets
-    WHERE sport IS NOT NULL
-    GROUP BY sport
-),
-firsts AS (
-    SELECT asset_id, first(sport ORDER BY row_no) AS sport_name, count(DISTINCT [sport]) AS sport_count
+-- Uses: build_dim_sport
+WITH firsts AS (
+    SELECT
+        asset_id, first(sport ORDER BY row_no) AS sport_name, count(DISTINCT [sport]) AS sport_count
     FROM assets
     WHERE asset_id IS NOT NULL
     GROUP BY asset_id
 )
 SELECT asset_id, sport_name, coalesce(sport_pk, 0) AS sport_pk, sport_count
 FROM firsts
-LEFT JOIN sports USING (sport_name)
+LEFT JOIN build_dim_sport USING (sport_name)

@@ -1,5 +1,5 @@
 -- The five validations of the fact, and their summary.
--- Uses: viewing_star_load, calendar_days, map_assets_to_sports
+-- Uses: viewing_star_load, calendar_days, build_dim_sport
 WITH fact AS (
     SELECT *, streaming_time_sec AS secs, streaming_event_count AS events FROM viewing_star_load
 ),
@@ -7,7 +7,7 @@ faults (check_name, n) AS (
     SELECT 'references',
         count(*) FILTER (country_pk NOT IN (SELECT country_id FROM countries))
         + count(*) FILTER (date_pk NOT IN (SELECT date_pk FROM calendar_days))
-        + count(*) FILTER (sport_pk NOT IN (SELECT sport_pk FROM map_assets_to_sports UNION SELECT 0))
+        + count(*) FILTER (sport_pk NOT IN (SELECT sport_pk FROM build_dim_sport UNION SELECT 0))
     FROM fact
     UNION ALL
     SELECT 'nulls', 4 * count(*) - count(date_pk) - count(country_pk) - count(secs) - count(events)

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_key
 from martwright.functions.parsing import parse_iso_date, parse_whole_number
-from martwright.operators.partitions import by_partition, stored_rivals
+from martwright.operators.partitions import stored_rivals
 from martwright.operators.ranking import first_per_group
 from martwright.operators.upsert import classify_arrivals
 from martwright.plans.viewing.schema import CSV_FEED, OPERATIONAL_FEED, STAGING, STREAMING_TXNS
 from martwright.sources.scratch import materialize
-from martwright.sources.warehouse import Change, Warehouse
+from martwright.sources.warehouse import Change, Warehouse, by_partition
 
 _COLUMNS = [field.name for field in STREAMING_TXNS.attributes]
 

@@ -40,6 +40,7 @@ class _Stored:
     """What a version file says about one table."""
 
     schema: dict[str, Any]
+    partition_by: str | None
     folders: list[str] = field(default_factory=list)
     highest_key: int | None = None
 
@@ -120,6 +121,14 @@ class Warehouse:
             yield change
             self._publish(change.finish_writes(), change.notes)
 
+    def compact(self, *names: str) -> None:
+        """Rewrite tables that many appends have left in small files. Their rows stay the same."""
+        with self.change() as change:
+            for name in names:
+                rows, stored = self.read(name), self._tables[name]
+                table = replace(Table.from_schema(name, rows.schema), partition_by=stored.partition_by)
+                change.replace(table, by_partition(table, rows), highest_key=stored.highest_key)
+
     def unused_folders(self) -> list[str]:
         """The folders of replaced, dropped or unfinished writes."""
         unused = []
@@ -177,8 +186,9 @@ class Change:
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent, and check the columns of the others."""
         for table in tables:
-            schema = table.schema.jsonValue()
-            if self._tables.setdefault(table.name, _Stored(schema)).schema != schema:
+            empty = _Stored(table.schema.jsonValue(), table.partition_by)
+            stored = self._tables.setdefault(table.name, empty)
+            if (stored.schema, stored.partition_by) != (empty.schema, empty.partition_by):
                 raise ValueError(f"The stored table {table.name!r} has other columns.")
 
     def drop(self, *names: str) -> None:
@@ -201,6 +211,9 @@ class Change:
 
         A caller that knows the table's highest key afterwards saves the next one a scan.
         """
+        missing = set(table.columns) - set(rows.columns)
+        if missing:
+            raise ValueError(f"The rows for {table.name!r} lack the columns {sorted(missing)}.")
         self.create(table)
         written = submit(self._pool, self.warehouse.spark, lambda: self._write(table, rows))
         self._running.append((table.name, partitions, highest_key, written))
@@ -229,12 +242,15 @@ class Change:
         write = f"write=v{self.warehouse.version + 1}-{uuid4().hex[:8]}"
         location = f"{self.warehouse.location}/{table.name}/{write}"
         writer = rows.to(table.schema).write
-        missing = set(table.columns) - set(rows.columns)
-        if missing:
-            raise ValueError(f"The rows for {table.name!r} lack the columns {sorted(missing)}.")
         if table.partition_by is None:
             writer.parquet(location)
             return [write]
         writer.partitionBy(table.partition_by).parquet(location)
         names = Folder(self.warehouse.spark, location).names()
         return [f"{write}/{name}" for name in names if name.startswith(f"{table.partition_by}=")]
+
+
+def by_partition(table: Table, rows: DataFrame) -> DataFrame:
+    """Gather the rows of each partition into few files; Spark splits a large one over tasks."""
+    partition = [table.partition_by] if table.partition_by else []
+    return rows.select(*table.columns).hint("rebalance", *partition)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.dates import monday_week
 from martwright.operators.joins import narrow_to, union_all
-from martwright.operators.partitions import add_to_totals, by_partition, stored_rivals, swap_rows
+from martwright.operators.partitions import add_to_totals, stored_rivals, swap_rows
 from martwright.operators.periods import with_spell_numbers
 from martwright.operators.upsert import challenge
 from martwright.plans.viewing import staging
@@ -25,7 +25,7 @@ from martwright.plans.viewing.star import with_stored_sports
 from martwright.schema import BIGINT, DATE, INT, TEXT, Field, Table
 from martwright.sources.inputs import Inputs
 from martwright.sources.scratch import materialize
-from martwright.sources.warehouse import Change, Warehouse
+from martwright.sources.warehouse import Change, Warehouse, by_partition
 from martwright.streaming.batches import first_sightings, start
 
 # A viewing at most this many days after the one before continues a spell.

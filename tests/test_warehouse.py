@@ -90,6 +90,15 @@ def test_only_partitions_that_lose_a_row_are_rewritten(spark, warehouse):
     assert not before[2021] & files_of(warehouse, 2021)
 
 
+def test_compaction_keeps_the_rows_and_their_partitions(spark, warehouse):
+    for key in range(3):
+        with warehouse.change() as change:
+            change.append(YEARLY, yearly(spark, (2020, key, 1), (2021, key + 10, 1)))
+    before = rows(warehouse.read(YEARLY))
+    warehouse.compact(YEARLY.name)
+    assert (rows(warehouse.read(YEARLY)), len(files_of(warehouse, 2020))) == (before, 1)
+
+
 def test_totals_that_fall_to_zero_are_removed(spark, warehouse):
     warehouse.create(YEARLY)
     for gains in ([(2020, 1, 2), (2021, 2, 1)], [(2020, 1, 3), (2021, 2, -1)]):
