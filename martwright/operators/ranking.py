@@ -34,10 +34,10 @@ def first_per_group(
     return top_per_group(rows, group_by, order_by, 1, "_place").drop("_place")
 
 
-def top(rows: DataFrame, order_by: Sequence[Column | str], k: int, name: str) -> DataFrame:
+def top_rows(rows: DataFrame, order_by: Sequence[Column | str], k: int, name: str) -> DataFrame:
     """The first `k` rows of all, with their place as column `name`. Only they meet in one task."""
-    place = F.row_number().over(Window.orderBy(*order_by))
-    return rows.orderBy(*order_by).limit(k).withColumn(name, place)
+    leaders = rows.orderBy(*order_by).limit(k).coalesce(1).sortWithinPartitions(*order_by)
+    return leaders.withColumn(name, (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def quantile_scores(rows: DataFrame, measures: Mapping[str, Column], levels: int) -> DataFrame:

@@ -118,9 +118,9 @@ def publish_fact_to_database(
 ) -> DataFrame:
     """Publish the fact to a relational database, each time in place of the last, and read it back.
 
-    Without a `database`, one inside the session's own process stands in.
+    Without a `database`, the one that the session names is used, or else an embedded one.
     """
-    target = database or Database.embedded(spark)
+    target = database or Database.of_session(spark)
     fact, highest_key = number_cells(_feeds(spark, data_dir).fact_cells())
     for _ in range(publications):
         target.publish(schema.FACT.name, fact)

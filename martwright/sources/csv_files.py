@@ -1,87 +1,140 @@
-"""Headered CSV extracts, read by column name and in record order."""
+"""Headered UTF-8 CSV extracts (RFC 4180), read by column name and in record order.
+
+Spark's own reader gives a whole file to one task if fields may span lines, and matches columns by
+position. This one reads lines in ordinary splits instead. A line begins a record exactly if an even
+number of quotes precedes it in its file, so one count per split places every line.
+"""
 
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.parsing import null_if_in
 from martwright.operators.joins import lookup
 from martwright.operators.numbering import total_before
-from martwright.sources.columns import locate_columns, plain_name
-from martwright.sources.literals import literal_rows
+from martwright.sources.columns import locate_columns
 from martwright.sources.scratch import materialize
 
-# RFC 4180: quotes are escaped by doubling them, and padding is part of a field.
-DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# Quotes are escaped by doubling them, and padding is part of a field.
+DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # The field texts that mean no value.
 NULL_TEXTS = ("", "NA")
 
+_SPLIT = ["file", "block"]
+
 
 def write_csv(rows: DataFrame, location: str) -> None:
-    """Write one UTF-8 file with a header per partition, to a folder that is new or empty."""
-    rows.write.mode("append").options(**DIALECT).csv(location)
+    """Write one file with a header per partition, to a folder that is new or empty."""
+    rows.write.mode("append").options(**DIALECT, header=True).csv(location)
 
 
-def read_csv(spark: SparkSession, location: str, columns: Sequence[str], position: str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, location: str, columns: Sequence[str], position: str
+) -> DataFrame:
     """Read the columns as text, with `position` counting the records by file name and place.
 
-    Each file may order its columns as it likes and hold further ones. `MissingColumns` is raised
-    before any record is parsed. Fields may span lines, so a file is the unit of parallelism:
-    deliver a large extract as many files.
+    Each file may order its columns as it likes and hold further ones. A file that lacks a column
+    raises `MissingColumns`, and one that ends inside quotes `ValueError`.
     """
-    headers = materialize(_first_lines(spark, location, columns))
-    layouts, width = _layouts(headers, columns)
+    lines = materialize(_counted_lines(spark, location))
+    splits = materialize(_placed_splits(lines))
+    layouts, width = _layouts(splits, columns)
 
     schema = ", ".join(f"field_{index} string" for index in range(width))
-    parsed = spark.read.options(**DIALECT, multiLine="true").schema(schema).csv(location)
-    records = materialize(_with_origin(parsed))
-
-    # A file is read by one task, so its records have consecutive slots.
-    sizes = records.groupBy("_file").agg(F.min("_slot").alias("_first"), F.count("*").alias("_size"))
-    files = total_before(sizes, ["_file"], "_size", "_before").rows
-    files = lookup(files.join(headers, "_file"), layouts, ["header"], "inner")
-    files = files.select("_file", "indexes", F.expr("_before - _first + 1 AS _offset"))
-
-    fields = ", ".join(parsed.columns)
-    picked = (f"elt(indexes[{index}] + 1, {fields}) AS `{name}`" for index, name in enumerate(columns))
-    placed = lookup(records, materialize(files), ["_file"], spread_by="_slot")
-    texts = placed.selectExpr(f"_slot + _offset AS `{position}`", *picked)
+    parsed = _records(lines, splits).withColumn("parsed", F.from_csv("text", schema, DIALECT))
+    picked = (_pick(layouts, place).alias(name) for place, name in enumerate(columns))
+    texts = parsed.select(F.col("record_no").alias(position), *picked)
     return texts.withColumns({name: null_if_in(F.col(name), *NULL_TEXTS) for name in columns})
 
 
-def _with_origin(scan: DataFrame) -> DataFrame:
-    return scan.select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_slot"),
-        "*",
-    )
+def _counted_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every line, with the `parity` of the quotes before it in its split.
 
+    Whether a split begins inside quotes is not known yet, so the records begun up to a line are
+    counted both ways: `begun_0` among the lines of parity 0, and `begun_1` among the others.
+    """
+    lines = spark.read.text(location, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS slot",
+        "value AS text",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
+    )
+    so_far = Window.partitionBy(*_SPLIT).orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
+    is_header = (F.col("block") == 0) & (F.count("*").over(so_far) == 1)
+    marked = lines.withColumns(
+        {
+            "parity": (F.sum("flips").over(so_far) - F.col("flips")) % 2,
+            "is_header": is_header,
+            "has_content": ~is_header & ~F.col("text").isin("", "\r"),
+        }
+    )
+    begun = {
+        f"begun_{parity}": F.count_if(F.expr(f"has_content AND parity = {parity}")).over(so_far)
+        for parity in (0, 1)
+    }
+    return marked.withColumns(begun)
 
-def _first_lines(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
-    """Each file's first line as `header`, or empty text if that cannot be a header at all."""
-    lines = _with_origin(spark.read.text(location)).where("_block = 0")
-    # Blanking the lines that name neither the first nor the last column leaves little to group.
-    names = "|".join("[_ ]*".join(plain_name(name)) for name in (columns[0], columns[-1]))
-    header = F.when(F.col("value").rlike(f"(?i){names}"), F.col("value")).otherwise("")
-    candidates = lines.groupBy("_file", header.alias("header")).agg(F.min("_slot").alias("_slot"))
-    return candidates.groupBy("_file").agg(F.min_by("header", "_slot").alias("header"))
 
+def _placed_splits(lines: DataFrame) -> DataFrame:
+    """Each split with its file's `header`, the `records_before` it, and its `outer_parity`.
 
-def _layouts(headers: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
-    """Each distinct `header` with the `indexes` of the columns, and the most fields of any."""
-    layouts, width = [], len(columns)
-    for header, example in headers.groupBy("header").agg(F.min("_file")).collect():
-        names = next(csv.reader([header]))
-        layouts.append((header, locate_columns(columns, names, example)))
+    That is the parity of its lines that begin outside quotes.
+    """
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.sum("flips").alias("flips"), F.array(F.max("begun_0"), F.max("begun_1")).alias("begun")
+    )
+    in_file = Window.partitionBy("file")
+    flips_before = F.sum("flips").over(in_file.orderBy("block")) - F.col("flips")
+    splits = splits.withColumns(
+        {"outer_parity": flips_before % 2, "is_unclosed": F.sum("flips").over(in_file) % 2 == 1}
+    )
+    sized = splits.withColumn("records", F.expr("begun[outer_parity]"))
+    placed = total_before(sized, _SPLIT, "records", "records_before").rows
+    headers = lines.where("is_header").selectExpr("file", "text AS header", "md5(text) AS layout")
+    return lookup(placed, headers, ["file"], "inner", spread_by="block")
+
+
+def _layouts(splits: DataFrame, columns: Sequence[str]) -> tuple[dict[str, list[int]], int]:
+    """The indexes of the columns in each distinct layout, and the most fields of any."""
+    layouts, width = {}, len(columns)
+    kinds = splits.groupBy("layout", "header", "is_unclosed").agg(F.min("file"))
+    for layout, header, is_unclosed, file in kinds.collect():
+        if is_unclosed:
+            raise ValueError(f"{file} has a quote that is never closed.")
+        names = next(csv.reader([header]), [])
+        layouts[layout] = locate_columns(columns, names, file)
         width = max(width, len(names))
-    return literal_rows(headers.sparkSession, layouts, "header string, indexes array<int>"), width
+    return layouts, width
+
+
+def _pick(layouts: Mapping[str, Sequence[int]], place: int) -> Column:
+    """The parsed field that holds the wanted column `place`, according to the record's layout."""
+    users = defaultdict(list)
+    for layout, indexes in layouts.items():
+        users[f"parsed.field_{indexes[place]}"].append(layout)
+    usual, *others = users or [f"parsed.field_{place}"]
+    picked = F.col(usual)
+    for field in others:
+        picked = F.when(F.col("layout").isin(users[field]), F.col(field)).otherwise(picked)
+    return picked
+
+
+def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Each record's number, `layout` and whole `text`. Only those that span lines are shuffled."""
+    places = splits.select(*_SPLIT, "outer_parity", "records_before", "layout")
+    placed = lookup(lines, places, _SPLIT, spread_by="slot").selectExpr(
+        "*",
+        "records_before + if(outer_parity = 0, begun_0, begun_1) AS record_no",
+        "parity = outer_parity AND flips = 0 AS stands_alone",
+    )
+    whole = placed.where("stands_alone AND has_content").select("record_no", "layout", "text")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "slot", "text")))
+    pieces = placed.where("NOT stands_alone").groupBy("record_no", "layout")
+    rejoined = pieces.agg(F.array_join(in_order["text"], "\n").alias("text"))
+    return whole.union(rejoined).withColumn("text", F.rtrim("text", F.lit("\r")))

@@ -11,7 +11,7 @@ from martwright.schema import Table
 from martwright.sources.columns import MissingColumns
 from martwright.sources.csv_files import read_csv
 from martwright.sources.files import Folder, parquet_columns
-from martwright.sources.scratch import outside_scopes
+from martwright.sources.scratch import materialize, outside_scopes, scratch_scope
 from martwright.sources.sqlite import read_sqlite, sqlite_columns
 
 SQLITE_SUFFIXES = (".sqlite", ".sqlitedb", ".db")
@@ -26,6 +26,7 @@ class InputFolder(Mapping[str, DataFrame]):
     A table may come as `<name>.parquet` or `<name>.csv`, either a file or a folder of files, or as
     a table of that name in the folder's SQLite files. The key of a declaration is the order of
     arrival: Parquet holds it as a column, and CSV and SQLite give it by the order of their rows.
+    Those two are copied to a scratch table once, because jobs scan an input several times.
     """
 
     def __init__(self, spark: SparkSession, location: str, tables: Iterable[Table]) -> None:
@@ -37,8 +38,7 @@ class InputFolder(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            with outside_scopes():
-                self._opened[name] = self._open(self._declared[name])
+            self._opened[name] = self._open(self._declared[name])
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -48,18 +48,22 @@ class InputFolder(Mapping[str, DataFrame]):
         return len(self._declared)
 
     def _open(self, table: Table) -> DataFrame:
-        stem = f"{self._folder.location}/{table.name}"
         if f"{table.name}.parquet" in self._entries:
-            return read_parquet(self._spark, f"{stem}.parquet", table)
+            return read_parquet(self._spark, f"{self._folder.location}/{table.name}.parquet", table)
+        typed = (F.col(field.name).try_cast(field.type).alias(field.name) for field in table.fields)
+        with scratch_scope():
+            rows = self._read_in_order(table).select(*typed)
+            with outside_scopes():
+                return materialize(rows)
 
+    def _read_in_order(self, table: Table) -> DataFrame:
         position = table.key_column if table.key else "_position"
         if f"{table.name}.csv" in self._entries:
+            location = f"{self._folder.location}/{table.name}.csv"
             columns = [field.name for field in table.attributes]
-            rows = read_csv(self._spark, f"{stem}.csv", columns, position)
-        else:
-            files = self._databases_with(table.name)
-            rows = read_sqlite(self._spark, files, table.name, table.attributes, position)
-        return rows.select(*(F.col(f.name).try_cast(f.type).alias(f.name) for f in table.fields))
+            return read_csv(self._spark, location, columns, position)
+        files = self._databases_with(table.name)
+        return read_sqlite(self._spark, files, table.name, table.attributes, position)
 
     def _databases_with(self, table: str) -> list[str]:
         location = self._folder.location

@@ -9,10 +9,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.files import java_class
-from martwright.sources.scratch import scratch_folder
-from martwright.sources.sqlite import mounted_path
 
 BATCH_SIZE = 50_000
+PUBLICATION_ATTEMPTS = 3
+# The session setting that names the database for jobs which are given none.
+URL_SETTING = "spark.martwright.jdbc.url"
 
 
 @dataclass(frozen=True)
@@ -24,13 +25,19 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def embedded(cls, spark: SparkSession) -> Database:
-        """A new Derby database inside the session's own process, for trying jobs out locally.
+    def of_session(cls, spark: SparkSession) -> Database:
+        """The database that `URL_SETTING` names, or else an embedded one."""
+        url = spark.conf.get(URL_SETTING, None)
+        return cls(url) if url else cls.embedded(spark)
 
-        Executors in other processes cannot see it, so a cluster needs a real database.
-        """
-        log = mounted_path(scratch_folder(spark)) / "derby.log"
-        java_class(spark, "java.lang.System").setProperty("derby.stream.error.file", str(log))
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> Database:
+        """A new Derby database in the memory of the session's process, for trying jobs out."""
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Executors cannot see an embedded database. Set {URL_SETTING}.")
+        # Derby would otherwise leave a log file in the working folder.
+        system = java_class(spark, "java.lang.System")
+        system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(f"jdbc:derby:memory:{uuid4().hex};create=true", connections=4)
 
     def append(self, table: str, rows: DataFrame, batch_size: int = BATCH_SIZE) -> None:
@@ -40,16 +47,17 @@ class Database:
     def publish(self, table: str, rows: DataFrame, batch_size: int = BATCH_SIZE) -> int:
         """Create or empty the table, add the rows, and return their number once it is verified.
 
-        Each task commits on its own, so one that is retried after its commit doubles its rows.
-        The count exposes that, and publishing again repairs it.
+        Each task commits on its own, so one whose executor is lost just after its commit runs
+        again and doubles its rows. The count exposes that, and the publication then starts over.
         """
-        self._write(table, rows, "overwrite", batch_size)
         spark, written = rows.sparkSession, rows.count()
         counting = f"SELECT COUNT(*) AS n FROM {self.quoted(spark, table)}"
-        (stored,) = self.query(spark, counting).first()
-        if stored != written:
-            raise RuntimeError(f"{written} rows were written to {table}, but it holds {stored}.")
-        return written
+        for _ in range(PUBLICATION_ATTEMPTS):
+            self._write(table, rows, "overwrite", batch_size)
+            (stored,) = self.query(spark, counting).first()
+            if stored == written:
+                return written
+        raise RuntimeError(f"{written} rows were written to {table}, but it holds {stored}.")
 
     def query(self, spark: SparkSession, sql: str) -> DataFrame:
         """The result of a query that the database runs, fetched over a single connection."""
@@ -67,7 +75,7 @@ class Database:
             lowerBound=low,
             upperBound=max(low, high),
             numPartitions=self.connections,
-            properties=dict(self.options),
+            properties={"fetchsize": str(BATCH_SIZE), **self.options},
         )
 
     def quoted(self, spark: SparkSession, name: str) -> str:

@@ -59,29 +59,36 @@ def read_sqlite(
     """Read the fields of a table that is spread over the files, with the row id as `position`.
 
     SQLite itself applies the column list and `where`, a condition in its dialect. It lets a column
-    hold values of any type; those that do not fit the declared one become null.
+    hold values of any type; those that do not fit the declared one become null. Spark cannot tell
+    how large the result is, so materialize it before joining it.
     """
-    offered = sqlite_columns(files[0], table)
     wanted = [field.name for field in fields]
-    names = [offered[index] for index in locate_columns(wanted, offered, f"{table} in {files[0]}")]
+    schema = ", ".join([f"`{position}` bigint", *(f"`{name}` string" for name in wanted)])
+    if files:
+        query = f"{_selection(files[0], table, wanted)} WHERE rowid BETWEEN ? AND ? AND ({where})"
+        shape = pa.schema([(position, pa.int64()), *((name, pa.string()) for name in wanted)])
+        ranges = _ranges(spark, files, table, rows_per_range)
+        rows = ranges.mapInArrow(partial(_read_ranges, query=query, shape=shape), schema)
+    else:
+        rows = literal_rows(spark, [], schema)
+    return rows.select(position, *(_typed(field).alias(field.name) for field in fields))
+
+
+def _selection(file: str, table: str, wanted: Sequence[str]) -> str:
+    offered = sqlite_columns(file, table)
+    names = [offered[index] for index in locate_columns(wanted, offered, f"{table} in {file}")]
     texts = ", ".join(f"CAST(t.{_quoted(name)} AS TEXT)" for name in names)
-    query = f"SELECT rowid, {texts} FROM {_quoted(table)} t WHERE rowid BETWEEN ? AND ? AND ({where})"
-    shape = pa.schema([(position, pa.int64()), *((name, pa.string()) for name in wanted)])
-
-    tasks = max(len(files), spark.sparkContext.defaultParallelism)
-    ranges = (
-        literal_rows(spark, zip(files), "file string")
-        .repartition(len(files))
-        .mapInArrow(
-            partial(_list_ranges, table=table, size=rows_per_range),
-            "file string, low bigint, high bigint",
-        )
-    )
-    rows = ranges.repartition(tasks).mapInArrow(
-        partial(_read_ranges, query=query, shape=shape),
-        ", ".join([f"`{position}` bigint", *(f"`{name}` string" for name in wanted)]),
+    return f"SELECT rowid, {texts} FROM {_quoted(table)} t"
+
+
+def _ranges(spark: SparkSession, files: Sequence[str], table: str, size: int) -> DataFrame:
+    """The files' ranges of row ids, dealt out over the tasks so that a large file takes many."""
+    paths = [str(mounted_path(file)) for file in files]
+    listed = literal_rows(spark, zip(paths), "file string").repartition(len(paths))
+    ranges = listed.mapInArrow(
+        partial(_list_ranges, table=table, size=size), "file string, low bigint, high bigint"
     )
-    return rows.select(position, *(_typed(field).alias(field.name) for field in fields))
+    return ranges.repartition(max(len(files), 2 * spark.sparkContext.defaultParallelism))
 
 
 def _typed(field: Field) -> Column:
@@ -103,7 +110,7 @@ def _list_ranges(
     batches: Iterator[pa.RecordBatch], table: str, size: int
 ) -> Iterator[pa.RecordBatch]:
     """Cut each file into ranges of `size` rows. Counting rows keeps them even despite gaps."""
-    nth_from = f"SELECT rowid FROM {_quoted(table)} WHERE rowid >= ? ORDER BY rowid LIMIT 1 OFFSET ?"
+    nth_from = f"SELECT rowid FROM {_quoted(table)} WHERE rowid >= ? ORDER BY 1 LIMIT 1 OFFSET ?"
     for file in (file for batch in batches for file in batch["file"].to_pylist()):
         with closing(_connect(file)) as database:
             start = database.execute(nth_from, [-_HIGHEST_ROW_ID - 1, 0]).fetchone()

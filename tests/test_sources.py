@@ -25,9 +25,9 @@ def awkward_texts(count):
     return ["".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(count)]
 
 
-def write_file(path, *records):
+def write_file(path, *records, end="\n"):
     with path.open("w", newline="", encoding="utf-8") as file:
-        csv.writer(file, lineterminator="\n").writerows(records)
+        csv.writer(file, lineterminator=end).writerows(records)
 
 
 def write_database(path, script):
@@ -45,16 +45,18 @@ def test_csv_text_survives_a_round_trip_in_order(spark, tmp_path, as_if_large):
     assert rows(read_csv(spark, str(tmp_path), ["a", "b"], "n")) == records
 
 
-def test_csv_from_another_writer_keeps_its_text(spark, tmp_path):
-    texts = awkward_texts(2000)
-    write_file(tmp_path / "1.csv", ["a", "b"], *([text, "x"] for text in texts))
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_csv_file_is_split_even_inside_its_fields(spark, tmp_path, configure, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    texts = [*awkward_texts(1500), 'a "long"\n\nnote\n' * 200, *awkward_texts(10)]
+    write_file(tmp_path / "1.csv", ["b", "a"], *(["x", text] for text in texts), [], end=line_end)
     read = read_csv(spark, str(tmp_path), ["a", "b"], "n")
     assert rows(read, "n", "a") == list(enumerate(texts, start=1))
 
 
 def test_each_csv_file_may_lay_its_columns_out_differently(spark, tmp_path):
     write_file(tmp_path / "b.csv", ["extra", "Tip Amount", "MealType"], ["?", "3", "Dinner"])
-    write_file(tmp_path / "a.csv", ["﻿meal_type", "tip_amount"], ["NA", ""], ["meal_type", "N/A"])
+    write_file(tmp_path / "a.csv", ["\N{BYTE ORDER MARK}meal_type", "tip_amount"], ["NA", ""], ["meal_type", "N/A"])
     write_file(tmp_path / "ab.csv", ["tip_amount", "meal_type"])
     read = read_csv(spark, str(tmp_path), ["meal_type", "tip_amount"], "n")
     assert rows(read) == [(1, None, None), (2, "meal_type", "N/A"), (3, "Dinner", "3")]
@@ -67,6 +69,12 @@ def test_a_csv_file_that_lacks_a_column_is_named(spark, tmp_path):
         read_csv(spark, str(tmp_path), ["meal", "tip"], "n")
 
 
+def test_a_csv_file_that_ends_inside_quotes_is_named(spark, tmp_path):
+    (tmp_path / "cut.csv").write_text('meal,tip\nLunch,"1')
+    with pytest.raises(ValueError, match=r"cut\.csv has a quote"):
+        read_csv(spark, str(tmp_path), ["meal", "tip"], "n")
+
+
 @pytest.mark.parametrize("rows_per_range", [1, 3, 1000])
 def test_sqlite_ranges_neither_lose_nor_double_rows(spark, tmp_path, rows_per_range):
     ids = {"a.db": [-(2**63), -1, 0, 5, 6, 7, 2**40], "b.db": [8, 2**63 - 1], "empty.db": []}
@@ -125,3 +133,16 @@ def test_a_second_publication_replaces_the_first(spark):
 
     database.append("order", frame.where("id = 3"))
     assert database.read(spark, "order", "id", 0, 0).count() == len(records) + 1
+
+
+def test_a_publication_whose_task_committed_twice_starts_over(spark, monkeypatch):
+    write, modes = Database._write, []
+
+    def write_with_one_repeat(database, table, frame, mode, batch_size):
+        write(database, table, frame if modes else frame.union(frame), mode, batch_size)
+        modes.append(mode)
+
+    monkeypatch.setattr(Database, "_write", write_with_one_repeat)
+    database = Database.embedded(spark)
+    assert (database.publish("t", spark.range(3)), len(modes)) == (3, 2)
+    assert rows(database.read(spark, "t", "id", 0, 2)) == [(0,), (1,), (2,)]
