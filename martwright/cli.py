@@ -12,11 +12,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans.dining import audits as dining_audits
-from martwright.plans.dining import calls, load, maintenance
+from martwright.plans.dining import calls, load, maintenance, quarantine
 from martwright.plans.dining import queries as dining_queries
 from martwright.plans.dining import reports as dining_reports
 from martwright.plans.dining import schema as dining_schema
 from martwright.plans.dining.rebuild import rebuild
+from martwright.plans.dining.tables import create_tables, drop_tables
 from martwright.plans.viewing import audits as viewing_audits
 from martwright.plans.viewing import queries as viewing_queries
 from martwright.plans.viewing import reports as viewing_reports
@@ -87,21 +88,25 @@ def dining_rebuild(spark: SparkSession, inputs: str, target: str, report: str) -
 
 def dining_create(spark: SparkSession, target: str) -> None:
     """Create the nine dining tables where absent, and seed meals and payment types."""
-    load.create_tables(Warehouse(spark, target))
+    create_tables(Warehouse(spark, target))
 
 
 def dining_drop(spark: SparkSession, target: str) -> None:
     """Drop the dining tables."""
-    load.drop_tables(Warehouse(spark, target))
+    drop_tables(Warehouse(spark, target))
 
 
 def dining_load(
-    spark: SparkSession, inputs: str, target: str, batch_size: int | None = None, strict: bool = False
+    spark: SparkSession,
+    inputs: str,
+    target: str,
+    batch_size: int | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Load the visits extract, and reconcile the tables with it."""
     warehouse, tables = Warehouse(spark, target), _open(spark, inputs)
     if strict:
-        load.require_valid(tables)
+        quarantine.require_valid(tables)
     if batch_size is None:
         load.load(warehouse, tables)
     else:
@@ -195,7 +200,11 @@ def stream(
 
 
 def publish(
-    spark: SparkSession, target: str, url: str, tables: Sequence[str], properties: Path | None = None
+    spark: SparkSession,
+    target: str,
+    url: str,
+    tables: Sequence[str],
+    properties: Path | None = None,
 ) -> None:
     """Copy stored tables into a relational database, in place of their earlier rows."""
     lines = properties.read_text().splitlines() if properties else []
@@ -258,6 +267,7 @@ COMMANDS = (
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand per function. Parameters without a default are its required options."""
     parser = argparse.ArgumentParser("martwright", description="Warehouse jobs on Spark.")
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)

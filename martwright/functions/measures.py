@@ -18,7 +18,7 @@ def figure(value: Column, places: int = 2) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
     """The exact quotient, rounded once with halves away from zero; null for a zero denominator.
 
-    Decimal division rounds by itself, and rounding that again can tip a near half the wrong way.
+    A decimal quotient is rounded already, and rounding it again can tip a near half the wrong way.
     Whole-number division cuts the quotient after one spare digit instead, which cannot.
     """
     scale = F.lit(10 ** (places + 1))

@@ -138,7 +138,9 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group_id, a, b, a_at, b_at in zip(*columns, strict=True):
             neighbours[a].append(b)
             neighbours[b].append(a)
-            seeds.update((at, end, group_id) for at, end in ((a_at, a), (b_at, b)) if at is not None)
+            seeds.update(
+                (at, end, group_id) for at, end in ((a_at, a), (b_at, b)) if at is not None
+            )
     frontier, reached = sorted(seeds), []
     while frontier:
         distance, node, group_id = heapq.heappop(frontier)

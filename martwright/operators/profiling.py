@@ -77,7 +77,7 @@ def dependency_strengths(rows: DataFrame, columns: Sequence[str], position: str)
     splits = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
     ranged = rows.repartitionByRange(TASKS_PER_SPLIT * splits, *columns, position)
     lines = ranged.sortWithinPartitions(*columns).select(F.array(*columns).alias("line"))
-    # From a plain `posexplode` Spark would infer a filter on all columns, and never finish planning.
+    # From `posexplode` Spark would infer a filter on all columns, and never finish planning.
     cells = lines.selectExpr("line", "posexplode_outer(line) AS (i, a)").where("i > 0")
     pairs = cells.withColumn("j", F.expr("explode(sequence(0, i - 1))"))
     joint = pairs.groupBy("i", "j", "a", F.expr("line[j] AS b")).count()

@@ -39,7 +39,9 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float) -> DataFra
     partial = (
         cells.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("column_name", "_merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.count("*").alias("n"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.count("*").alias("n")
+        )
     )
     merged = partial.groupBy("column_name").agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total_rows")

@@ -1,8 +1,8 @@
 """Adding visits to a loaded warehouse from typed calls, a whole batch at a time.
 
 The result is always that of handling the calls one by one in `call_no` order. Calls are validated
-but not cleansed. Each is logged in the same change as its rows, and a logged call number is skipped,
-so a batch may be sent again after a stop.
+but not cleansed. Each is logged in the same change as its rows, and a logged call number is
+skipped, so a batch may be sent again after a stop.
 """
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ from martwright.operators.constraints import (
     is_valid,
     with_missing_parents,
 )
-from martwright.operators.joins import narrow_to, union_all
+from martwright.operators.joins import narrow_to
 from martwright.operators.numbering import Numbered, number_rows
 from martwright.operators.upsert import Identity, get_or_create
 from martwright.plans.dining import cleaning, entities, schema
 from martwright.plans.dining.sales import net_amount
+from martwright.plans.dining.tables import require_finished_load
 from martwright.schema import Field, Table
 from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.warehouse import Change, Warehouse
@@ -76,6 +77,7 @@ def store_visits(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
     A call that breaks a rule or names an unknown id is refused whole and uses no ids. Returns each
     call's verdict, new ids and net amount.
     """
+    require_finished_load(warehouse)
     log = schema.VISIT_CALL_LOG
     with scratch_scope(), warehouse.change() as change:
         fresh = with_unknown_ids(_not_logged(calls, warehouse.read(log)), warehouse.read)
@@ -104,14 +106,15 @@ def add_new_visits(change: Change, calls: DataFrame) -> None:
     A call stops at the first stage that fails, and what it created until then stays.
     """
     warehouse, log = change.warehouse, schema.NEW_VISIT_CALL_LOG
+    require_finished_load(warehouse)
     resolved = resolve_parties(change, _not_logged(calls, warehouse.read(log)))
     reasons = F.when(F.isnull("outcome"), _reasons(schema.VISIT_DETAILS))
     for table in schema.PARTIES:
         reasons = reasons.when(F.col("outcome") == table.name, _reasons_not_created(table))
-    judged = with_unknown_ids(resolved, warehouse.read, _CODES).withColumn("reasons", reasons)
+    checked = with_unknown_ids(resolved, warehouse.read, _CODES).withColumn("reasons", reasons)
 
     last_stage = F.when(F.isnull("visit_id"), schema.VISIT.name).otherwise("stored")
-    handled = _append_visits(change, judged.drop(*_MATCH_COLUMNS, "entity"))
+    handled = _append_visits(change, checked.drop(*_MATCH_COLUMNS, "entity"))
     change.append(log, handled.withColumn("outcome", F.coalesce("outcome", last_stage)))
 
 
@@ -167,9 +170,10 @@ def _with_match_keys(rows: DataFrame, parties: Sequence[Table]) -> DataFrame:
         details = F.transform(F.array(*entities.CUSTOMER_IDENTITY), fold)
         is_named = F.coalesce(*entities.CUSTOMER_IDENTITY).isNotNull()
         # A whole phone and email pair belongs to one customer, whatever the name.
-        claim = "if(cust_phone IS NULL OR cust_email IS NULL, customer_key, slice(customer_key, 2, 2))"
+        has_pair = F.expr("cust_phone IS NOT NULL AND cust_email IS NOT NULL")
+        claim = F.when(has_pair, F.slice("customer_key", 2, 2)).otherwise(F.col("customer_key"))
         rows = rows.withColumn("customer_key", F.when(is_named, details))
-        rows = rows.withColumn("customer_claim", F.expr(claim))
+        rows = rows.withColumn("customer_claim", claim)
     return rows
 
 

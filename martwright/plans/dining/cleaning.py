@@ -18,7 +18,7 @@ from martwright.functions.parsing import (
     parse_time_of_day,
     parse_whole_number,
 )
-from martwright.operators.constraints import ConstraintViolation, broken_rules, is_valid
+from martwright.operators.constraints import broken_rules, is_valid
 from martwright.plans.dining import schema
 from martwright.schema import MONEY
 
@@ -53,6 +53,7 @@ def optional_text(column: str) -> Column:
 
 
 def is_loyalty_member() -> Column:
+    """A line's loyalty flag, which is written as a word or a digit."""
     return parse_flag(F.col("loyalty_member"), "true", "1")
 
 
@@ -165,30 +166,6 @@ def rejected(lines: DataFrame) -> DataFrame:
     return lines.where("refusal IS NOT NULL").select("line_no", "refusal.*")
 
 
-def faults(rejected_lines: DataFrame) -> DataFrame:
-    """One row per rejected line and raw column at fault: `column_name` and its `raw_value`."""
-    candidates = ", ".join(
-        f"'{name} ', '{source}', {source}" for name, source in CHECKED_SOURCES.items()
-    )
-    return (
-        rejected_lines.withColumn("reason", F.explode("reasons"))
-        .selectExpr(
-            "line_no",
-            "reason",
-            f"stack({len(CHECKED_SOURCES)}, {candidates}) AS (subject, column_name, raw_value)",
-        )
-        .where("startswith(reason, subject)")
-        .select("line_no", "column_name", "raw_value")
-    )
-
-
-def require_none(refused: DataFrame, what: str) -> None:
-    """Raise `ConstraintViolation`, with one example's reasons, if anything was refused."""
-    example = refused.select("reasons").first()
-    if example is not None:
-        raise ConstraintViolation(f"The extract has an invalid {what}: {'; '.join(example[0])}.")
-
-
 def _party_gender(letters: Column) -> Column:
     """The kind of party. Only lower-case f and m count; any other letter is an unknown guest."""
     women, men = letters.contains("f"), letters.contains("m")

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from martwright.functions.parsing import parse_decimal, parse_flag
 from martwright.operators.constraints import broken_rules, is_valid, keep_unique
-from martwright.operators.joins import lookup, union_all
+from martwright.operators.joins import lookup
 from martwright.operators.matching import NO_MATCH, match_names
-from martwright.operators.numbering import number_rows
+from martwright.operators.numbering import Numbered, number_rows
 from martwright.plans.dining import cleaning
 from martwright.plans.dining.schema import CUSTOMER, EMPLOYEE_COLUMNS, RESTAURANT, SERVER
-from martwright.schema import RATE, Field
+from martwright.schema import RATE
 
 # The place of a restaurant that the master does not locate.
 UNKNOWN_CITY = "Unknown"
@@ -81,7 +81,9 @@ def server_records(raw_visits: DataFrame) -> Numbered:
 def refused_servers(records: DataFrame) -> DataFrame:
     """The server records that got no id, as they were written and with their `reasons`."""
     reasons = broken_rules(SERVER.attributes).alias("reasons")
-    return records.where("server_id IS NULL").select("raw.*", "first_line_no", "line_count", reasons)
+    return records.where("server_id IS NULL").select(
+        "raw.*", "first_line_no", "line_count", reasons
+    )
 
 
 def employee_servers(servers: DataFrame) -> DataFrame:
@@ -125,7 +127,9 @@ def refused_customers(records: DataFrame, customers: DataFrame) -> DataFrame:
     contested = lookup(records, holders, CUSTOMER_CONTACT, spread_by="first_line_no")
     refused = contested.where(~valid | F.expr("first_line_no != holder_line_no"))
     reasons = F.when(valid, F.lit([DUPLICATE_CONTACT])).otherwise(broken_rules(CUSTOMER.attributes))
-    return refused.withColumns({"reasons": reasons, "kept_cust_id": F.when(valid, F.col("cust_id"))})
+    return refused.withColumns(
+        {"reasons": reasons, "kept_cust_id": F.when(valid, F.col("cust_id"))}
+    )
 
 
 def customer_directory(customers: DataFrame) -> DataFrame:

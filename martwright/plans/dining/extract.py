@@ -5,16 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.concurrency import together
 from martwright.operators.joins import lookup
 from martwright.operators.numbering import Numbered, number_rows
 from martwright.plans.dining import cleaning, entities, schema
-from martwright.schema import Table
+from martwright.plans.dining.tables import seed_rows
 from martwright.sources.inputs import Inputs
-from martwright.sources.literals import literal_rows
 from martwright.sources.scratch import materialize
 
 # Each id of a visit, and the columns of a cleaned line that it replaces.
@@ -123,11 +122,6 @@ class Extract:
         return with_ids(numbered.rows.where("is_accepted"), directories).select(*columns)
 
 
-def seed_rows(spark: SparkSession, table: Table) -> DataFrame:
-    """The rows that a lookup table starts with."""
-    return literal_rows(spark, schema.SEEDS[table].items(), table.schema)
-
-
 def number_lines(raw_visits: DataFrame, columns: Sequence[str], after: int = 0) -> Numbered:
     """The given columns of every cleaned line. Accepted lines get a `visit_id`, in their order."""
 

@@ -114,7 +114,7 @@ def customer_value_scores(sales: DataFrame, customers: DataFrame) -> DataFrame:
 def visit_quantiles(sales: DataFrame) -> DataFrame:
     """Estimated quantiles of the wait and of the gross bill, per restaurant and meal."""
 
-    def in_hundredths(value):
+    def in_hundredths(value: Column) -> Column:
         return F.percentile_approx(
             (value.cast("decimal(16, 2)") * 100).cast("bigint"),
             list(QUANTILES.values()),
@@ -131,7 +131,9 @@ def visit_quantiles(sales: DataFrame) -> DataFrame:
         F.expr(f"CAST(hundredths[{index}] * 0.01 AS decimal(18, 2)) AS {name}")
         for index, name in enumerate(QUANTILES)
     )
-    measured = summaries.unpivot([*group, "visits"], ["wait_time", "gross"], "measure", "hundredths")
+    measured = summaries.unpivot(
+        [*group, "visits"], ["wait_time", "gross"], "measure", "hundredths"
+    )
     return measured.select(*group, "measure", "visits", *estimates)
 
 

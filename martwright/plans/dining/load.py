@@ -3,22 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.concurrency import together
-from martwright.operators.joins import union_all
 from martwright.operators.numbering import Numbered, number_rows
 from martwright.plans.dining import cleaning, entities, schema
-from martwright.plans.dining.extract import (
-    NATURAL_KEYS,
-    Extract,
-    number_lines,
-    seed_rows,
-    with_ids,
-)
+from martwright.plans.dining.extract import NATURAL_KEYS, Extract, number_lines, with_ids
+from martwright.plans.dining.quarantine import replace_refused_entities
+from martwright.plans.dining.tables import PROGRESS, row_counts, start_afresh
 from martwright.schema import Table
 from martwright.sources.inputs import Inputs
 from martwright.sources.scratch import scratch_scope
@@ -26,49 +22,22 @@ from martwright.sources.warehouse import Change, Warehouse
 
 logger = logging.getLogger(__name__)
 
-# The warehouse note in which a batched load keeps its progress.
-PROGRESS = "dining_load"
-
-_REFUSED_ENTITIES = {
-    "restaurant": schema.REJECTED_RESTAURANT,
-    "server": schema.REJECTED_SERVER,
-    "customer": schema.REJECTED_CUSTOMER,
-}
 _LINE_COLUMNS = (
     *(column for key in NATURAL_KEYS.values() for column in key),
     *(field.name for field in schema.VISIT_DETAILS),
     "refusal",
 )
-_LOGS = (schema.REJECTED_LINE, schema.VISIT_CALL_LOG, schema.NEW_VISIT_CALL_LOG)
-
-
-def create_tables(warehouse: Warehouse) -> None:
-    """Create the nine tables where absent and add missing seed rows. Safe to repeat."""
-    with warehouse.change() as change:
-        _create_and_seed(change)
-
-
-def drop_tables(warehouse: Warehouse) -> None:
-    """Drop the nine tables, children first, with the records of their loads and calls."""
-    records = (*_LOGS, *_REFUSED_ENTITIES.values(), schema.EMPLOYEE_SERVER)
-    with warehouse.change() as change:
-        change.drop(*(table.name for table in (*records, *reversed(schema.TABLES))))
-        change.notes.pop(PROGRESS, None)
 
 
-def row_counts(warehouse: Warehouse, tables: Iterable[Table] = schema.TABLES) -> dict[str, int]:
-    """The number of stored rows of each table."""
-    counts = {table.name: warehouse.read(table).count for table in tables}
-    return dict(zip(counts, together(warehouse.spark, *counts.values()), strict=True))
+@dataclass(frozen=True)
+class _Progress:
+    """The size of a batched load's extract, and the lines through which it is stored."""
 
-
-def require_valid(inputs: Inputs) -> None:
-    """The strict mode: raise `ConstraintViolation` if a load would set any line or entity aside."""
-    extract = Extract(inputs)
-    cleaning.require_none(cleaning.rejected(cleaning.clean_lines(extract.raw)), "line")
-    with scratch_scope():
-        for entity, refused in _refused_entities(extract).items():
-            cleaning.require_none(refused, entity)
+    line_count: int
+    last_line: int | None
+    batches: int = 0
+    visits_through: int | None = None
+    bills_through: int | None = None
 
 
 def load(warehouse: Warehouse, inputs: Inputs) -> dict[str, int]:
@@ -79,11 +48,11 @@ def load(warehouse: Warehouse, inputs: Inputs) -> dict[str, int]:
     """
     extract = Extract(inputs)
     with scratch_scope(), warehouse.change() as change:
-        _start_afresh(change)
+        start_afresh(change)
 
         def store_entities() -> dict[str, DataFrame]:
             replace_parties(change, extract)
-            _replace_refused_entities(change, extract)
+            replace_refused_entities(change, extract)
             return extract.directories(*NATURAL_KEYS)
 
         def store_bills() -> Numbered:
@@ -110,107 +79,45 @@ def load_in_batches(
     payments and rejected lines. Every such step saves the progress with its rows, and is reported
     to `on_commit`. The batch size may differ between runs; the ids do not depend on it.
     """
+    if batch_size < 1:
+        raise ValueError("A batch must hold at least one line.")
     extract = Extract(inputs)
+    size = tuple(extract.raw.agg(F.count("*"), F.max("line_no")).first())
     if PROGRESS not in warehouse.notes:
         with scratch_scope(), warehouse.change() as change:
-            _start_afresh(change)
+            start_afresh(change)
             replace_parties(change, extract)
-            _replace_refused_entities(change, extract)
-            change.notes[PROGRESS] = {"batches": 0, "visits_through": None, "bills_through": None}
+            replace_refused_entities(change, extract)
+            change.notes[PROGRESS] = asdict(_Progress(*size))
         on_commit("Stored the entities")
 
-    directories = {
-        "rest_id": warehouse.read(schema.RESTAURANT),
-        "server_id": warehouse.read(schema.EMPLOYEE_SERVER),
-        "cust_id": entities.customer_directory(warehouse.read(schema.CUSTOMER)),
-    }
-    for last_line in _remaining_batch_ends(extract.raw, warehouse.notes[PROGRESS], batch_size):
+    progress = _Progress(**warehouse.notes[PROGRESS])
+    if size != (progress.line_count, progress.last_line):
+        raise ValueError(f"{warehouse.location} holds another extract. Drop its tables first.")
+    for last_line in _remaining_batch_ends(extract.raw, progress, batch_size):
         with scratch_scope():
-            _load_batch(warehouse, extract.raw, directories, last_line, on_commit)
+            _load_batch(warehouse, extract.raw, last_line, on_commit)
 
 
 def replace_parties(
     change: Change, extract: Extract, parties: Sequence[Table] = schema.PARTIES
 ) -> None:
     """Store the extract's restaurants, its servers with their links, or its customers."""
+    # Asking for them all at once has them built side by side.
     extract.directories(*(table.key_column for table in parties))
-    if schema.RESTAURANT in parties:
-        highest = extract.restaurant_records.highest
-        change.replace(schema.RESTAURANT, extract.restaurants, highest_key=highest)
+    if schema.CUSTOMER in parties:
+        customers, highest = extract.kept_customers
+        change.replace(schema.CUSTOMER, customers, highest_key=highest)
     if schema.SERVER in parties:
         change.replace(schema.SERVER, extract.servers, highest_key=extract.server_records.highest)
         change.replace(schema.EMPLOYEE_SERVER, extract.employees)
         change.replace(schema.RESTAURANT_SERVER, extract.restaurant_servers)
-    if schema.CUSTOMER in parties:
-        customers, highest = extract.kept_customers
-        change.replace(schema.CUSTOMER, customers, highest_key=highest)
-
-
-def quarantine_lines(warehouse: Warehouse, inputs: Inputs, strict: bool = False) -> DataFrame:
-    """Store only the rejected lines, and return their faults. With `strict`, raise instead."""
-    rejected = cleaning.rejected(cleaning.clean_lines(inputs["raw_visits"]))
-    if strict:
-        cleaning.require_none(rejected, "line")
-    with warehouse.change() as change:
-        change.replace(schema.REJECTED_LINE, rejected)
-    return cleaning.faults(warehouse.read(schema.REJECTED_LINE))
+    if schema.RESTAURANT in parties:
+        highest = extract.restaurant_records.highest
+        change.replace(schema.RESTAURANT, extract.restaurants, highest_key=highest)
 
 
-def quarantine_entities(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
-    """Store only the refused entity records, and return one summary row for each."""
-    with scratch_scope(), warehouse.change() as change:
-        _replace_refused_entities(change, Extract(inputs))
-    refused = union_all(
-        warehouse.read(table).select(
-            F.lit(entity).alias("entity"),
-            *{"first_line_no", "reasons", "kept_cust_id", "line_count"} & set(table.columns),
-        )
-        for entity, table in _REFUSED_ENTITIES.items()
-    )
-    reason = F.when(F.col("kept_cust_id").isNull(), "invalid").otherwise("duplicate_contact")
-    return refused.select(
-        "entity", "first_line_no", reason.alias("reason"), "kept_cust_id", "line_count"
-    )
-
-
-def _create_and_seed(change: Change) -> None:
-    warehouse = change.warehouse
-    change.create(*schema.TABLES)
-    for table in schema.SEEDS:
-        seeds = seed_rows(warehouse.spark, table)
-        if table.name in warehouse.table_names:
-            for key in (table.key, *table.unique):
-                seeds = seeds.join(warehouse.read(table), list(key), "left_anti")
-            if seeds.isEmpty():
-                continue
-        change.append(table, seeds)
-
-
-def _start_afresh(change: Change) -> None:
-    """Empty the visits and everything that records where they came from."""
-    emptied = (schema.PAYMENT, schema.ORDER, schema.VISIT, *_LOGS)
-    change.drop(*(table.name for table in emptied))
-    change.notes.pop(PROGRESS, None)
-    change.create(*_LOGS)
-    _create_and_seed(change)
-
-
-def _refused_entities(extract: Extract) -> dict[str, DataFrame]:
-    extract.number_parties()
-    customers = entities.customer_records(extract.raw)
-    return {
-        "restaurant": entities.refused_restaurants(extract.restaurant_records.rows),
-        "server": entities.refused_servers(extract.server_records.rows),
-        "customer": entities.refused_customers(customers, extract.customers),
-    }
-
-
-def _replace_refused_entities(change: Change, extract: Extract) -> None:
-    for entity, refused in _refused_entities(extract).items():
-        change.replace(_REFUSED_ENTITIES[entity], refused)
-
-
-def _append_visits(change: Change, lines: Numbered, directories: dict[str, DataFrame]) -> None:
+def _append_visits(change: Change, lines: Numbered, directories: Mapping[str, DataFrame]) -> None:
     visits = with_ids(lines.rows.where("is_accepted"), directories)
     change.append(schema.VISIT, visits, lines.highest)
 
@@ -228,12 +135,12 @@ def _lines_after(lines: DataFrame, line_no: int | None) -> DataFrame:
     return lines if line_no is None else lines.where(F.col("line_no") > line_no)
 
 
-def _remaining_batch_ends(raw_visits: DataFrame, progress: dict, batch_size: int) -> list[int]:
+def _remaining_batch_ends(raw_visits: DataFrame, progress: _Progress, batch_size: int) -> list[int]:
     """The last line of a half-stored batch, if there is one, and of each batch still to begin."""
-    if batch_size < 1:
-        raise ValueError("A batch must hold at least one line.")
-    begun = progress["visits_through"]
-    ends = [] if begun == progress["bills_through"] else [begun]
+    begun = progress.visits_through
+    ends = [] if begun == progress.bills_through else [begun]
+    if begun == progress.last_line:
+        return ends
     with scratch_scope():
         waiting = _lines_after(raw_visits, begun).select("line_no")
         ranked, count = number_rows(waiting, ["line_no"], "place")
@@ -242,26 +149,28 @@ def _remaining_batch_ends(raw_visits: DataFrame, progress: dict, batch_size: int
 
 
 def _load_batch(
-    warehouse: Warehouse,
-    raw_visits: DataFrame,
-    directories: dict[str, DataFrame],
-    last_line: int,
-    on_commit: Callable[[str], None],
+    warehouse: Warehouse, raw_visits: DataFrame, last_line: int, on_commit: Callable[[str], None]
 ) -> None:
-    progress = warehouse.notes[PROGRESS]
-    batch_no = progress["batches"] + 1
-    batch = _lines_after(raw_visits, progress["bills_through"]).where(F.col("line_no") <= last_line)
+    progress = _Progress(**warehouse.notes[PROGRESS])
+    batch_no = progress.batches + 1
+    batch = _lines_after(raw_visits, progress.bills_through).where(F.col("line_no") <= last_line)
     # Orders are stored last, so counting on from them gives a half-stored batch its ids again.
     lines = number_lines(batch, _LINE_COLUMNS, after=warehouse.highest_key(schema.ORDER))
 
-    if progress["visits_through"] != last_line:
+    if progress.visits_through != last_line:
+        directories = {
+            "rest_id": warehouse.read(schema.RESTAURANT),
+            "server_id": warehouse.read(schema.EMPLOYEE_SERVER),
+            "cust_id": entities.customer_directory(warehouse.read(schema.CUSTOMER)),
+        }
+        progress = replace(progress, visits_through=last_line)
         with warehouse.change() as change:
             _append_visits(change, lines, directories)
-            change.notes[PROGRESS] = progress | {"visits_through": last_line}
+            change.notes[PROGRESS] = asdict(progress)
         on_commit(f"Stored the visits of batch {batch_no}")
 
+    progress = replace(progress, batches=batch_no, bills_through=last_line)
     with warehouse.change() as change:
         _append_bills_and_rejects(change, lines)
-        finished = {"batches": batch_no, "bills_through": last_line}
-        change.notes[PROGRESS] = warehouse.notes[PROGRESS] | finished
+        change.notes[PROGRESS] = asdict(progress)
     on_commit(f"Finished batch {batch_no}")

@@ -15,6 +15,7 @@ from martwright.operators.constraints import ConstraintViolation, count_orphans
 from martwright.operators.joins import union_all
 from martwright.operators.numbering import number_rows
 from martwright.plans.dining import schema
+from martwright.plans.dining.tables import require_finished_load
 from martwright.schema import Table
 from martwright.sources.literals import literal_rows
 from martwright.sources.scratch import materialize, scratch_scope
@@ -32,6 +33,7 @@ def delete(warehouse: Warehouse, requested: Mapping[Table, DataFrame]) -> Deleti
 
     Nothing is published unless the written tables are verified to be free of orphans.
     """
+    require_finished_load(warehouse)
     by_name = {table.name: keys for table, keys in requested.items()}
     deletion = cascade_delete(schema.TABLES, warehouse.read, by_name)
     if not all(deletion.removed[name].isEmpty() for name in by_name):
@@ -85,7 +87,7 @@ def delete_unused_codes(warehouse: Warehouse, codes: Mapping[Table, Collection[i
     Returns each request's `table_name`, `code` and `child_rows`, and whether it was `deleted`.
     """
 
-    def judge(table: Table) -> DataFrame:
+    def decide(table: Table) -> DataFrame:
         keys = literal_rows(warehouse.spark, zip(codes[table]), f"{table.key_column} int")
         return count_children(schema.TABLES, warehouse.read, table, keys).select(
             F.lit(table.name).alias("table_name"),
@@ -94,7 +96,7 @@ def delete_unused_codes(warehouse: Warehouse, codes: Mapping[Table, Collection[i
             (F.col("child_rows") == 0).alias("deleted"),
         )
 
-    verdicts = materialize(union_all(map(judge, codes)))
+    verdicts = materialize(union_all(map(decide, codes)))
     with warehouse.change() as change:
         for table in codes:
             granted = verdicts.where(F.col("deleted") & (F.col("table_name") == table.name))
@@ -108,6 +110,7 @@ def rekey(warehouse: Warehouse, key_maps: Mapping[Table, DataFrame]) -> None:
 
     The maps are stored with the change, under the names that `key_map_name` gives.
     """
+    require_finished_load(warehouse)
     by_name = {table.name: key_map for table, key_map in key_maps.items()}
     changed = cascade_rekey(schema.TABLES, warehouse.read, by_name)
     with warehouse.change() as change:
@@ -122,7 +125,7 @@ def renumber(
     """Give each table the ids 1 to N in the order of the given columns, then of its old ids."""
 
     def key_map(table: Table) -> DataFrame:
-        rows = warehouse.read(table).select(*orders[table], F.col(table.key_column).alias("old_key"))
+        rows = warehouse.read(table).selectExpr(*orders[table], f"{table.key_column} AS old_key")
         return number_rows(rows, rows.columns, "new_key").rows
 
     with scratch_scope():
@@ -131,6 +134,7 @@ def renumber(
 
 
 def key_map_name(table: Table) -> str:
+    """The table that holds the latest map from a table's old keys to its new ones."""
     return f"{table.name}_key_map"
 
 

@@ -72,7 +72,9 @@ def link_people(raw_visits: DataFrame, new_visit_calls: DataFrame) -> DataFrame:
     contacts = materialize(contacts)
     named = contacts.dropna(subset=["name"])
 
-    variants = materialize(_name_variants(named).select("record_id", "kind", "contact", "remainder"))
+    variants = materialize(
+        _name_variants(named).select("record_id", "kind", "contact", "remainder")
+    )
     links = links_by_shared_key(variants, "record_id", ["kind", "contact", "remainder"])
     people = materialize(with_group_ids(records, "record_id", links, "person_id"))
 
@@ -84,11 +86,12 @@ def link_people(raw_visits: DataFrame, new_visit_calls: DataFrame) -> DataFrame:
 
 def _contacts(customers: DataFrame) -> DataFrame:
     """One row per phone or email, as `kind` and `contact`, without formatting, case or padding."""
-    plain = customers.withColumns(
-        {"cust_phone": digits_only(F.col("cust_phone")), "cust_email": F.lower(F.trim("cust_email"))}
-    )
-    others = [name for name in customers.columns if name not in ("cust_phone", "cust_email")]
-    contacts = plain.unpivot(others, ["cust_phone", "cust_email"], "kind", "contact")
+    plain = {
+        "cust_phone": digits_only(F.col("cust_phone")),
+        "cust_email": F.lower(F.trim("cust_email")),
+    }
+    others = [name for name in customers.columns if name not in plain]
+    contacts = customers.withColumns(plain).unpivot(others, list(plain), "kind", "contact")
     return contacts.where("contact != ''")
 
 
@@ -123,7 +126,7 @@ def _comparable_name(name: Column) -> Column:
 
 
 def _name_variants(named: DataFrame) -> DataFrame:
-    """Keys that two names share if one word differs by a dropped, added, changed or swapped letter."""
+    """Keys that names share if one word differs by a dropped, added, changed or moved letter."""
     words = named.select("*", F.posexplode(F.split("name", " ")).alias("index", "word"))
     others = "concat_ws(' ', filter(split(name, ' '), (other, place) -> place != index))"
     words = words.withColumn("other_words", F.expr(others))

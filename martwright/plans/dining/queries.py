@@ -22,6 +22,7 @@ from martwright.plans.dining import (
     maintenance,
     models,
     networks,
+    quarantine,
     reports,
     schema,
 )
@@ -48,12 +49,12 @@ def clean_visit_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_visits(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each fault that keeps a line out of the warehouse, with the raw text at fault."""
-    return load.quarantine_lines(Warehouse.temporary(spark), _inputs(spark, data_dir), strict)
+    return quarantine.quarantine_lines(Warehouse.temporary(spark), _inputs(spark, data_dir), strict)
 
 
 def quarantine_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurant, server and customer records that are kept out, and why."""
-    return load.quarantine_entities(Warehouse.temporary(spark), _inputs(spark, data_dir))
+    return quarantine.quarantine_entities(Warehouse.temporary(spark), _inputs(spark, data_dir))
 
 
 def build_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +159,9 @@ def delete_people_keep_visits(
 def rekey_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tables, renumber restaurants and visits, and show each order's old and new ids."""
     warehouse = _loaded(spark, _inputs(spark, data_dir))
-    before = warehouse.read(schema.VISIT).selectExpr("visit_id AS old_key", "rest_id AS old_rest_id")
+    before = warehouse.read(schema.VISIT).selectExpr(
+        "visit_id AS old_key", "rest_id AS old_rest_id"
+    )
     maintenance.renumber(warehouse)
     moves = warehouse.read(maintenance.key_map_name(schema.VISIT)).join(before, "old_key")
     after = warehouse.read(schema.ORDER).join(warehouse.read(schema.VISIT), "visit_id")

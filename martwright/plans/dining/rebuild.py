@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from martwright.plans.dining import audits, calls, load, reports, schema
+from martwright.plans.dining.tables import create_tables, drop_tables, row_counts
 from martwright.sources.inputs import Inputs
 from martwright.sources.literals import literal_rows
 from martwright.sources.warehouse import Warehouse
@@ -18,15 +19,15 @@ def rebuild(warehouse: Warehouse, report: Warehouse, inputs: Inputs) -> DataFram
     # Opening every input first makes a missing table or column fail before anything is dropped.
     inputs = {table.name: inputs[table.name] for table in schema.INPUTS}
 
-    load.drop_tables(warehouse)
-    load.create_tables(warehouse)
+    drop_tables(warehouse)
+    create_tables(warehouse)
     loaded = load.load(warehouse, inputs)
     audits.reconcile_load(warehouse, inputs["raw_visits"])
     calls.store_visits(warehouse, inputs["visit_calls"])
     calls.store_new_visits(warehouse, inputs["new_visit_calls"])
     reports.publish_revenue_report(warehouse, report)
 
-    final = load.row_counts(warehouse)
+    final = row_counts(warehouse)
     counts = [(name, loaded[name], final[name]) for name in loaded]
     shape = "table_name string, loaded_rows bigint, final_rows bigint"
     report.save({"row_counts": literal_rows(warehouse.spark, counts, shape)})

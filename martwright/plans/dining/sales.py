@@ -31,6 +31,7 @@ def paid_amount() -> Column:
 
 
 def visit_year() -> Column:
+    """The calendar year of the visit, named `year`."""
     return F.year("visit_date").alias("year")
 
 

@@ -258,6 +258,11 @@ REJECTED_SERVER = Table("rejected_server", (*RAW_VISITS.pick(*EMPLOYEE_COLUMNS),
 REJECTED_CUSTOMER = Table(
     "rejected_customer", (*CUSTOMER.attributes, *_REFUSAL, Field("kept_cust_id", BIGINT))
 )
+REJECTED_ENTITIES = {
+    "restaurant": REJECTED_RESTAURANT,
+    "server": REJECTED_SERVER,
+    "customer": REJECTED_CUSTOMER,
+}
 
 # Every call that was handled and what came of it. A logged call number is never handled again.
 VISIT_CALL_LOG = Table(

@@ -5,10 +5,12 @@ WITH counts (names, loaded, added) AS (
         (SELECT count(*) FROM get_or_create_restaurants WHERE action = 'created')
     FROM build_restaurants
     UNION ALL
-    SELECT ['server'], count(*), (SELECT count(*) FROM get_or_create_servers WHERE action = 'created')
+    SELECT ['server'], count(*),
+        (SELECT count(*) FROM get_or_create_servers WHERE action = 'created')
     FROM build_servers
     UNION ALL
-    SELECT ['restaurant_server'], count(*), (SELECT count(linked_rest_id) FROM get_or_create_servers)
+    SELECT ['restaurant_server'], count(*),
+        (SELECT count(linked_rest_id) FROM get_or_create_servers)
     FROM build_restaurant_servers
     UNION ALL
     SELECT ['customer'], count(*),

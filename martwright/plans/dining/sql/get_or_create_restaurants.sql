@@ -1,7 +1,9 @@
 -- Each new-visit call's restaurant.
 -- Uses: build_restaurants
 WITH calls AS (SELECT *, lower(strip_accents(rest_name)) AS folded FROM new_visit_calls),
-loaded AS (SELECT rest_id, rest_name, lower(strip_accents(rest_name)) AS folded FROM build_restaurants),
+loaded AS (
+    SELECT rest_id, rest_name, lower(strip_accents(rest_name)) AS folded FROM build_restaurants
+),
 created AS (
     SELECT
         (SELECT count(*) FROM loaded) + row_number() OVER (ORDER BY min(call_no)) AS rest_id,

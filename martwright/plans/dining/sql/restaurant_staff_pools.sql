@@ -16,11 +16,16 @@ reach (origin, rest_id) AS (
     UNION
     SELECT origin, there FROM reach JOIN links ON here = rest_id
 ),
-pools AS (SELECT rest_id, min(origin) AS pool_id, count(*) AS pool_size FROM reach GROUP BY rest_id),
+pools AS (
+    SELECT rest_id, min(origin) AS pool_id, count(*) AS pool_size FROM reach GROUP BY rest_id
+),
 walks (rest_id, steps, pool_size) AS (
     SELECT rest_id, 0, pool_size FROM pools WHERE rest_id = pool_id
     UNION
-    SELECT there, steps + 1, pool_size FROM walks JOIN links ON here = rest_id WHERE steps < pool_size
+    SELECT there, steps + 1, pool_size
+    FROM walks
+    JOIN links ON here = rest_id
+    WHERE steps < pool_size
 )
 SELECT rest_id, pool_id, pool_size, hops
 FROM pools

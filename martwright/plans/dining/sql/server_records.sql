@@ -19,7 +19,7 @@ typed AS (
     JOIN raw_visits USING (line_no)
     JOIN clean_visit_dates USING (line_no)
 ),
-judged AS (
+checked AS (
     SELECT
         *,
         (
@@ -32,4 +32,4 @@ SELECT
     *,
     if(is_valid, row_number() OVER (PARTITION BY is_valid ORDER BY first_line_no), NULL)
         AS server_id
-FROM judged
+FROM checked

@@ -20,6 +20,7 @@ WITH handled AS (
 SELECT
     *,
     CASE WHEN outcome = 'stored' THEN
-        (SELECT count(*) FROM dining_load) + row_number() OVER (PARTITION BY outcome ORDER BY call_no)
+        (SELECT count(*) FROM dining_load)
+        + row_number() OVER (PARTITION BY outcome ORDER BY call_no)
     END AS visit_id
 FROM handled

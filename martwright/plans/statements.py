@@ -21,7 +21,7 @@ def statement(name: str) -> str:
 
 
 def with_dependencies(sql: str) -> str:
-    """The statement, preceded by a `WITH` clause for every file that it uses, however indirectly."""
+    """The statement, preceded by a `WITH` clause for each file that it depends on."""
     parts: dict[str, str] = {}
 
     def gather(text: str) -> None:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.measures import sum_or_zero
@@ -59,27 +59,36 @@ def cube(viewings: DataFrame) -> DataFrame:
 
 def top_assets(viewings: DataFrame, k: int = TOP_ASSETS) -> DataFrame:
     """The `k` assets with most minutes in each year and `country_id`."""
-    placed = viewings.where("country_id IS NOT NULL AND asset_id IS NOT NULL")
-    assets = placed.groupBy(F.year("streaming_date").alias("year"), "country_id", "asset_id").agg(
-        sum_or_zero("minutes_streamed").alias("total_minutes"),
-        F.count("*").alias("total_events"),
-        F.count_distinct("user_id").alias("viewers"),
+    totals = {
+        "total_minutes": sum_or_zero("minutes_streamed"),
+        "total_events": F.count("*"),
+        "viewers": F.count_distinct("user_id"),
+    }
+    assets = (
+        viewings.where("country_id IS NOT NULL AND asset_id IS NOT NULL")
+        .groupBy(F.year("streaming_date").alias("year"), "country_id", "asset_id")
+        .agg(*(total.alias(name) for name, total in totals.items()))
     )
     chart = ["year", "country_id"]
     ranked = top_per_group(assets, chart, [F.desc("total_minutes"), "asset_id"], k, "asset_rank")
-    return ranked.select(*chart, "asset_rank", "asset_id", "total_minutes", "total_events", "viewers")
+    return ranked.select(*chart, "asset_rank", "asset_id", *totals)
 
 
 def cohort_retention(viewings: DataFrame) -> DataFrame:
     """For each month's first-time viewers, how many watch again in each later month."""
-    months = _with_user(viewings).select("user_id", F.trunc("streaming_date", "month").alias("month"))
-    first_month = F.min("month").over(Window.partitionBy("user_id"))
-    cohorts = months.distinct().withColumn("cohort_month", first_month)
-    age = F.months_between("month", "cohort_month").cast("int").alias("months_since")
-    active = cohorts.groupBy("cohort_month", age).agg(F.count("*").alias("active_users"))
+    age = F.months_between("month", "cohort_month").cast("int")
     # All of a cohort's users are active in its own month, so no later month has more.
-    sized = active.withColumn("cohort_size", F.max("active_users").over(Window.partitionBy("cohort_month")))
-    return sized.withColumn("retention", F.col("active_users") / F.col("cohort_size"))
+    cohort_size = F.max("active_users").over(Window.partitionBy("cohort_month"))
+    return (
+        _with_user(viewings)
+        .select("user_id", _month())
+        .distinct()
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+        .groupBy("cohort_month", age.alias("months_since"))
+        .agg(F.count("*").alias("active_users"))
+        .withColumn("cohort_size", cohort_size)
+        .withColumn("retention", F.col("active_users") / F.col("cohort_size"))
+    )
 
 
 def sport_overlap(viewings: DataFrame) -> DataFrame:
@@ -88,40 +97,60 @@ def sport_overlap(viewings: DataFrame) -> DataFrame:
     Users with the same set of sports are counted together first, so pairs are only formed once
     per distinct set, and never per user or viewing.
     """
-    watched = _with_user(viewings).where("sport_name IS NOT NULL")
-    watched = watched.select("user_id", "sport_name").distinct()
-    sets = watched.groupBy("user_id").agg(F.sort_array(F.collect_list("sport_name")).alias("sports"))
-    tastes = sets.groupBy("sports").count()
-    firsts = tastes.select("*", F.posexplode("sports").alias("index", "sport_a"))
+    tastes = (
+        _with_user(viewings)
+        .select("user_id", "sport_name")
+        .distinct()
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list("sport_name")).alias("sports"))
+        .groupBy("sports")
+        .count()
+    )
     # Pairing a sport with itself too gives the size of its audience.
-    pairs = firsts.withColumn("sport_b", F.explode(F.expr("slice(sports, index + 1, size(sports))")))
-    shared = materialize(pairs.groupBy("sport_a", "sport_b").agg(F.sum("count").alias("shared_viewers")))
+    shared = materialize(
+        tastes.select("*", F.posexplode("sports").alias("index", "sport_a"))
+        .withColumn("sport_b", F.expr("explode(slice(sports, index + 1, size(sports)))"))
+        .groupBy("sport_a", "sport_b")
+        .agg(F.sum("count").alias("shared_viewers"))
+    )
 
     sizes = shared.where("sport_a = sport_b").select("sport_a", "shared_viewers")
     overlaps = shared.where("sport_a != sport_b")
-    for side in ("a", "b"):
-        overlaps = lookup(overlaps, sizes.toDF(f"sport_{side}", f"viewers_{side}"), [f"sport_{side}"])
+    for sport, viewers in (("sport_a", "viewers_a"), ("sport_b", "viewers_b")):
+        overlaps = lookup(overlaps, sizes.toDF(sport, viewers), [sport])
     return overlaps.selectExpr(
-        *("sport_a", "sport_b", "viewers_a", "viewers_b", "shared_viewers"),
+        "sport_a",
+        "sport_b",
+        "viewers_a",
+        "viewers_b",
+        "shared_viewers",
         "shared_viewers / (viewers_a + viewers_b - shared_viewers) AS overlap",
     )
 
 
 def monthly_sketches(viewings: DataFrame) -> DataFrame:
     """Per sport and month: the events, and a sketch of the viewers whose size is bounded."""
-    month = F.trunc("streaming_date", "month").alias("month")
-    return _with_user(viewings).groupBy("sport_pk", month).agg(
-        F.count("*").alias("events"), distinct_sketch("user_id").alias("viewer_sketch")
+    return (
+        _with_user(viewings)
+        .groupBy("sport_pk", _month())
+        .agg(F.count("*").alias("events"), distinct_sketch("user_id").alias("viewer_sketch"))
     )
 
 
 def viewers_by_period(sketches: DataFrame) -> DataFrame:
     """Each sport's events and estimated viewers per month, per year and in all, from sketches."""
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
-    return sketches.withColumn("period", F.explode(periods)).groupBy("sport_pk", "period").agg(
-        F.sum("events").alias("total_events"), distinct_estimate("viewer_sketch").alias("viewers")
+    periods = [F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all")]
+    viewers = distinct_estimate("viewer_sketch")
+    return (
+        sketches.withColumn("period", F.explode(F.array(*periods)))
+        .groupBy("sport_pk", "period")
+        .agg(F.sum("events").alias("total_events"), viewers.alias("viewers"))
     )
 
 
+def _month() -> Column:
+    return F.trunc("streaming_date", "month").alias("month")
+
+
 def _with_user(viewings: DataFrame) -> DataFrame:
     return viewings.where("user_id IS NOT NULL")

@@ -87,7 +87,9 @@ def overruled_assets(assets: DataFrame, sports: DataFrame) -> DataFrame:
     return conflicting.where("NOT sport <=> kept_sport")
 
 
-def user_countries(subscribers: DataFrame, postal_cities: DataFrame, cities: DataFrame) -> DataFrame:
+def user_countries(
+    subscribers: DataFrame, postal_cities: DataFrame, cities: DataFrame
+) -> DataFrame:
     """Each user's lowest `country_id` by postal code and city, and the `candidate_count` of all.
 
     Cities and postal codes are first reduced to their set of countries, so that repeated rows in

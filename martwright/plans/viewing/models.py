@@ -65,7 +65,10 @@ def predict_lapse(transactions: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Dat
         model = LogisticRegression(maxIter=20, regParam=0.001, tol=1e-4).fit(training)
         scored, chance = model.transform(recent), vector_to_array("probability")[1]
     return scored.select(
-        "user_id", F.col("events").alias("recent_events"), "lapsed", chance.alias("lapse_probability")
+        "user_id",
+        F.col("events").alias("recent_events"),
+        "lapsed",
+        chance.alias("lapse_probability"),
     )
 
 
@@ -82,7 +85,9 @@ def recommend(
     the first `k` unwatched assets of each sport they know and of the whole catalogue. Only those
     are scored, and the result is still exactly that of scoring all.
     """
-    past = transactions.where(F.col("streaming_date") < cutoff).select("user_id", "asset_id").dropna()
+    past = transactions.where(F.col("streaming_date") < cutoff).select(
+        "user_id", "asset_id"
+    ).dropna()
     sports = materialize(asset_sport_keys.selectExpr("asset_id", "sport_pk AS shelf"))
     history = lookup(past.distinct(), sports, ["asset_id"], spread_by="user_id")
     history = materialize(history.fillna({"shelf": UNKNOWN_MEMBER}))
@@ -171,6 +176,8 @@ def _slots_to_score(shelved: DataFrame, slots: DataFrame, k: int) -> DataFrame:
         F.expr(f"least(first + count + {k - 1}, end) AS last"),
     )
     # Two steps, so that a user who has watched nearly everything needs no huge array.
-    chunks = spans.withColumn("first", F.expr(f"explode(sequence(first, last, {_SLOTS_PER_CHUNK}))"))
+    chunks = spans.withColumn(
+        "first", F.expr(f"explode(sequence(first, last, {_SLOTS_PER_CHUNK}))")
+    )
     in_chunk = f"explode(sequence(first, least(first + {_SLOTS_PER_CHUNK - 1}, last))) AS slot"
     return chunks.selectExpr("user_id", "lift", in_chunk)

@@ -7,10 +7,12 @@ orphans (link, missing_key) AS (
     UNION ALL
     SELECT 'txn_asset', asset_id FROM feeds ANTI JOIN assets USING (asset_id)
     UNION ALL
-    SELECT 'subscriber_postal', postal_code FROM subscribers ANTI JOIN postal2city USING (postal_code)
+    SELECT 'subscriber_postal', postal_code
+    FROM subscribers ANTI JOIN postal2city USING (postal_code)
     UNION ALL
     SELECT 'postal_city', CAST(city_id AS TEXT) FROM postal2city ANTI JOIN cities USING (city_id)
     UNION ALL
-    SELECT 'city_country', CAST(country_id AS TEXT) FROM cities ANTI JOIN countries USING (country_id)
+    SELECT 'city_country', CAST(country_id AS TEXT)
+    FROM cities ANTI JOIN countries USING (country_id)
 )
 SELECT link, missing_key, count(*) AS child_rows FROM orphans WHERE missing_key <> '' GROUP BY ALL

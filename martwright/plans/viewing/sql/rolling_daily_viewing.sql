@@ -17,6 +17,7 @@ SELECT
     CAST(events AS BIGINT) AS day_events,
     CAST(sum(events) OVER (by_day RANGE INTERVAL 6 DAYS PRECEDING) AS BIGINT) AS events_7d,
     CAST(sum(secs) OVER (by_day RANGE INTERVAL 27 DAYS PRECEDING) AS BIGINT) AS seconds_28d,
-    CAST(sum(events) OVER (PARTITION BY sport_name, year ORDER BY full_date) AS BIGINT) AS events_ytd
+    CAST(sum(events) OVER (PARTITION BY sport_name, year ORDER BY full_date) AS BIGINT)
+        AS events_ytd
 FROM daily
 WINDOW by_day AS (PARTITION BY sport_name ORDER BY full_date)

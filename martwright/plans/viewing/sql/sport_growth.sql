@@ -1,7 +1,8 @@
 -- Each sport's growth over the year before, and its share of the year.
 -- Uses: named_facts
 WITH yearly AS (
-    SELECT sport_name, year, CAST(sum(events) AS BIGINT) AS events, CAST(sum(secs) AS BIGINT) AS secs
+    SELECT
+        sport_name, year, CAST(sum(events) AS BIGINT) AS events, CAST(sum(secs) AS BIGINT) AS secs
     FROM named_facts
     WHERE sport_name IS NOT NULL
     GROUP BY sport_name, year

@@ -12,7 +12,8 @@ FROM (
         sport_name,
         year,
         CAST(sum(events) AS BIGINT) AS total_events,
-        CAST(CAST(round(sum(secs) / 36) AS BIGINT) * 0.01 AS DECIMAL(28, 2)) AS total_streaming_hours
+        CAST(CAST(round(sum(secs) / 36) AS BIGINT) * 0.01 AS DECIMAL(28, 2))
+            AS total_streaming_hours
     FROM named_facts
     WHERE sport_name IS NOT NULL
     GROUP BY sport_name, year

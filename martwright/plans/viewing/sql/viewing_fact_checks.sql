@@ -13,7 +13,8 @@ faults (check_name, n) AS (
     SELECT 'nulls', 4 * count(*) - count(date_pk) - count(country_pk) - count(secs) - count(events)
     FROM fact
     UNION ALL
-    SELECT 'positive_measures', count(*) FILTER (secs <= 0) + count(*) FILTER (events <= 0) FROM fact
+    SELECT 'positive_measures', count(*) FILTER (secs <= 0) + count(*) FILTER (events <= 0)
+    FROM fact
 ),
 results (check_name, observed, lowest, highest, passed) AS (
     SELECT check_name, CAST(n AS DOUBLE), NULL, NULL, n = 0 FROM faults

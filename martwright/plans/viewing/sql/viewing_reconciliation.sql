@@ -5,7 +5,9 @@ WITH feeds (source_system, rows_read, no_user) AS (
     UNION ALL
     SELECT 'csv', count(*), 0 FROM csv_txns
 ),
-staged AS (SELECT *, year(streaming_date) BETWEEN 2019 AND 2025 AS is_inside FROM stage_transactions)
+staged AS (
+    SELECT *, year(streaming_date) BETWEEN 2019 AND 2025 AS is_inside FROM stage_transactions
+)
 SELECT
     source_system,
     rows_read,

@@ -27,7 +27,8 @@ leaders AS (
     GROUP BY section, member, week, weekday
     QUALIFY row_number() OVER (
         PARTITION BY section
-        ORDER BY if(section = 'sport_hours' OR weekday IS NOT NULL, leader_hours, leader_events) DESC,
+        ORDER BY
+            if(section = 'sport_hours' OR weekday IS NOT NULL, leader_hours, leader_events) DESC,
             week, member, weekday
     ) = 1
 ),

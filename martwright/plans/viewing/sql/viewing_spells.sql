@@ -3,7 +3,8 @@ WITH days AS (
     SELECT
         user_id,
         streaming_date,
-        streaming_date - lag(streaming_date) OVER (PARTITION BY user_id ORDER BY streaming_date) AS gap
+        streaming_date - lag(streaming_date) OVER (PARTITION BY user_id ORDER BY streaming_date)
+            AS gap
     FROM streaming_txns
     WHERE user_id IS NOT NULL AND streaming_date IS NOT NULL
     GROUP BY user_id, streaming_date

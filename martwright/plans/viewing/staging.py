@@ -68,15 +68,15 @@ def add_new_transactions(change: Change, candidates: DataFrame) -> DataFrame:
     change.create(STAGING)
     arrivals = with_month(candidates)
     stored = stored_rivals(change, STAGING, arrivals)
-    judged = materialize(classify_arrivals(arrivals, stored, STAGING.key, "source_position"))
-    inserted = judged.where("outcome = 'inserted'")
+    classified = materialize(classify_arrivals(arrivals, stored, STAGING.key, "source_position"))
+    inserted = classified.where("outcome = 'inserted'")
     if not inserted.isEmpty():
         change.append(STAGING, by_partition(STAGING, inserted))
-    return judged
+    return classified
 
 
 def append_delivery(warehouse: Warehouse, csv_txns: DataFrame) -> DataFrame:
     """Append a CSV delivery to the staging table and say what came of each line. Safe to repeat."""
     with warehouse.change() as change:
-        judged = add_new_transactions(change, csv_candidates(csv_txns))
-    return judged.selectExpr("source_position AS line_no", "outcome", "kept_position")
+        classified = add_new_transactions(change, csv_candidates(csv_txns))
+    return classified.selectExpr("source_position AS line_no", "outcome", "kept_position")

@@ -62,9 +62,10 @@ class Table:
     partition_by: str | None = None
 
     @classmethod
-    def from_schema(cls, name: str, schema: T.StructType) -> Table:
+    def from_schema(cls, name: str, schema: T.StructType, partition_by: str | None = None) -> Table:
         """Declare a table without keys or rules, such as a section of a report."""
-        return cls(name, tuple(Field(field.name, field.dataType) for field in schema))
+        fields = tuple(Field(field.name, field.dataType) for field in schema)
+        return cls(name, fields, partition_by=partition_by)
 
     @property
     def columns(self) -> list[str]:

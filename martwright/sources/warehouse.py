@@ -35,6 +35,10 @@ from martwright.sources.scratch import scratch_folder
 CONCURRENT_WRITES = 16
 
 
+class UnfinishedLoad(RuntimeError):
+    """Raised by a job that finds its tables part of the way through a load."""
+
+
 @dataclass(frozen=True)
 class _Stored:
     """What a version file says about one table."""
@@ -126,7 +130,7 @@ class Warehouse:
         with self.change() as change:
             for name in names:
                 rows, stored = self.read(name), self._tables[name]
-                table = replace(Table.from_schema(name, rows.schema), partition_by=stored.partition_by)
+                table = Table.from_schema(name, rows.schema, stored.partition_by)
                 change.replace(table, by_partition(table, rows), highest_key=stored.highest_key)
 
     def unused_folders(self) -> list[str]:

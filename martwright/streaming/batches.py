@@ -26,6 +26,12 @@ def read_arrivals(
     return reader.parquet(location)
 
 
+def prepare(warehouse: Warehouse, *tables: Table) -> None:
+    """Catch up with what earlier runs of a stream stored, and create its tables if absent."""
+    warehouse.refresh()
+    warehouse.create(*tables)
+
+
 def start(
     name: str,
     stream: DataFrame,

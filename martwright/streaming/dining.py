@@ -15,7 +15,7 @@ from martwright.plans.dining.sales import net_amount, visit_year
 from martwright.plans.dining.schema import REJECTED_LINE
 from martwright.schema import BIGINT, DATE, INT, TEXT, Field, Table
 from martwright.sources.warehouse import Change, Warehouse
-from martwright.streaming.batches import start
+from martwright.streaming.batches import prepare, start
 
 DAILY_REVENUE = Table(
     "daily_revenue",
@@ -38,7 +38,7 @@ def keep_daily_revenue(
     warehouse: Warehouse, raw_visits: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Clean extract lines as they arrive: total the accepted ones and quarantine the others."""
-    warehouse.create(DAILY_REVENUE, REJECTED_ARRIVAL)
+    prepare(warehouse, DAILY_REVENUE, REJECTED_ARRIVAL)
 
     def apply(change: Change, lines: DataFrame) -> None:
         change.append(REJECTED_ARRIVAL, cleaning.rejected(lines))

@@ -26,7 +26,7 @@ from martwright.schema import BIGINT, DATE, INT, TEXT, Field, Table
 from martwright.sources.inputs import Inputs
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Change, Warehouse, by_partition
-from martwright.streaming.batches import first_sightings, start
+from martwright.streaming.batches import first_sightings, prepare, start
 
 # A viewing at most this many days after the one before continues a spell.
 SPELL_GAP_DAYS = 7
@@ -72,7 +72,7 @@ def keep_staging(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Upsert both feeds into the staging table. A better copy replaces the stored one whole."""
-    warehouse.create(STAGING)
+    prepare(warehouse, STAGING)
     feeds = [staging.operational_candidates(streaming_txns), staging.csv_candidates(csv_txns)]
     return start("staging", union_all(feeds), warehouse, upsert_staging, interval)
 
@@ -89,8 +89,8 @@ def keep_daily_fact(
     The job owns the warehouse's staging table, where it remembers which copy of a transaction it
     has counted. When an earlier copy turns up later, the counted one is taken out again.
     """
+    prepare(warehouse, STAGING, DAILY_FACT)
     with warehouse.change() as change:
-        change.create(STAGING, DAILY_FACT)
         feeds = with_stored_sports(change, inputs, calendar)
     feeds.store_lookups()
 
@@ -116,7 +116,7 @@ def keep_weekly_audience(
     Spark's state remembers which of the three a week has seen, spread over all tasks by value and
     not by week. Each batch publishes only the weeks that it changes.
     """
-    warehouse.create(WEEKLY_AUDIENCE)
+    prepare(warehouse, WEEKLY_AUDIENCE)
     counted = streaming_txns.where("user_id IS NOT NULL")
     counted = counted.where(calendar.holds("streaming_date"))
     sightings = counted.select(
@@ -139,8 +139,9 @@ def keep_weekly_audience(
         gains = batch.groupBy(*WEEKLY_AUDIENCE.key).agg(*counts)
         add_to_totals(change, WEEKLY_AUDIENCE, gains, count="total_events")
 
+    unseen = first_sightings(sightings)
     with _state_on_disk(warehouse.spark):
-        return start("weekly_audience", first_sightings(sightings), warehouse, apply, interval, "update")
+        return start("weekly_audience", unseen, warehouse, apply, interval, "update")
 
 
 def keep_viewing_spells(
@@ -150,7 +151,7 @@ def keep_viewing_spells(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each viewer's spells of regular watching current. A late day can extend or join them."""
-    warehouse.create(VIEWING_DAY, VIEWING_SPELL)
+    prepare(warehouse, VIEWING_DAY, VIEWING_SPELL)
 
     def apply(change: Change, batch: DataFrame) -> None:
         known = stored_rivals(change, VIEWING_DAY, batch)
@@ -158,7 +159,9 @@ def keep_viewing_spells(
         change.append(VIEWING_DAY, by_partition(VIEWING_DAY, new_days))
         _grow_spells(change, new_days, gap_days)
 
-    days = streaming_txns.selectExpr("user_id", "streaming_date AS day", "year(streaming_date) AS year")
+    days = streaming_txns.selectExpr(
+        "user_id", "streaming_date AS day", "year(streaming_date) AS year"
+    )
     return start("viewing_spells", days.dropna(), warehouse, apply, interval)
 
 

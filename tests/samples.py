@@ -1,4 +1,4 @@
-"""Input rows for tests. All names, contacts and tax numbers are made up, as is the damage to them."""
+"""Input rows for tests. All names, contacts, tax numbers and damaged texts are made up."""
 
 import random
 from datetime import date, timedelta
@@ -219,7 +219,10 @@ _ODDITIES = {
     "assets": (
         30,
         0.9,
-        {"asset_id": _ASSETS[:-2], "sport": [None, "", "rowing", "Rowing ", "Épée", "Judo", "Golf"]},
+        {
+            "asset_id": _ASSETS[:-2],
+            "sport": [None, "", "rowing", "Rowing ", "Épée", "Judo", "Golf"],
+        },
     ),
     "subscribers": (30, 0.8, {"user_id": _USERS[:-2], "postal_code": _CODES}),
     "postal2city": (14, 0.9, {"postal_code": _CODES[:-1], "city_id": [None, 2, 3, 4, 9]}),
@@ -261,12 +264,18 @@ def awkward_inputs(seed=1):
     Their positions have gaps, begin below zero and end beyond 32 bits.
     """
     chance = random.Random(seed)
-    tables = {"countries": [{"country_id": key, "country": name} for key, name in _COUNTRIES.items()]}
+    tables = {
+        "countries": [{"country_id": key, "country": name} for key, name in _COUNTRIES.items()]
+    }
     for name, (count, share, oddities) in _ODDITIES.items():
         position, changes = -20, []
         for _ in range(count):
             position += chance.choice([1, 1, 1, 7, 2**28])
-            odd = {c: chance.choice(values) for c, values in oddities.items() if chance.random() < share}
+            odd = {
+                column: chance.choice(values)
+                for column, values in oddities.items()
+                if chance.random() < share
+            }
             repeated = changes[-1] if changes and chance.random() < 0.05 else odd
             changes.append(repeated | dict.fromkeys(INPUTS[name].key, position))
         chance.shuffle(changes)

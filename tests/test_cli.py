@@ -28,7 +28,8 @@ def delivered(spark, sample_dir, tmp_path_factory):
                 shutil.copyfile(f"{sample_dir}/{name}.parquet", folder / f"{name}.parquet")
                 continue
             frame = pd.read_parquet(f"{sample_dir}/{name}.parquet", dtype_backend="pyarrow")
-            frame = frame.sort_values(list(table.key)).drop(columns=list(table.key)).astype("string")
+            frame = frame.sort_values(list(table.key)).drop(columns=list(table.key))
+            frame = frame.astype("string")
             frame = frame.rename(columns=lambda column: column.title().replace("_", ""))
             if name in AS_CSV:
                 frame.to_csv(folder / f"{name}.csv", index=False)
@@ -79,7 +80,9 @@ def test_the_dining_steps_run_one_at_a_time(spark, sample_dir, tmp_path, capsys)
     assert f"{target}/visit/write=" in capsys.readouterr().out
 
 
-def test_the_viewing_star_is_loaded_merged_and_reported(spark, delivered, sample_dir, tmp_path, capsys):
+def test_the_viewing_star_is_loaded_merged_and_reported(
+    spark, delivered, sample_dir, tmp_path, capsys
+):
     target, report = tmp_path / "star", tmp_path / "report"
     run("viewing-load", inputs=delivered, target=target, keep_staging=True)
     run("viewing-merge", inputs=delivered, target=target)

@@ -32,7 +32,9 @@ def player_table(on_delete):
 @pytest.fixture
 def league(spark):
     return {
-        "team": spark.sql("VALUES (1L, 'a', 1), (2L, 'b', 1), (3L, 'c', 1) t (team_id, name, size)"),
+        "team": spark.sql(
+            "VALUES (1L, 'a', 1), (2L, 'b', 1), (3L, 'c', 1) t (team_id, name, size)"
+        ),
         "player": spark.sql("VALUES (1L, 1L), (2L, 2L), (3L, NULL) t (player_id, team_id)"),
     }
 
@@ -44,9 +46,9 @@ def test_defaults_fill_omitted_columns_but_not_delivered_nulls(spark):
 
 def test_every_broken_rule_is_named_and_a_null_check_passes(spark):
     teams = spark.sql("VALUES (NULL, 'long', 0), (1, '😀😀😀', NULL) t (team_id, name, size)")
-    judged = teams.select(constraints.is_valid(TEAM.fields), constraints.broken_rules(TEAM.fields))
+    checked = teams.select(constraints.is_valid(TEAM.fields), constraints.broken_rules(TEAM.fields))
     faults = ["team_id is missing", "name is too long", "size is out of range"]
-    assert rows(judged) == [(False, faults), (True, [])]
+    assert rows(checked) == [(False, faults), (True, [])]
 
 
 def test_a_unique_key_with_a_null_never_conflicts(spark):

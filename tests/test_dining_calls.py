@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from martwright.plans.dining import audits, calls, load, schema
+from martwright.plans.dining.tables import row_counts
 from martwright.sources.inputs import InputFolder
 from tests import samples
 from tests.support import rows
@@ -114,12 +115,14 @@ def test_new_visits_equal_handling_the_calls_one_by_one(spark, warehouse, awkwar
 
 
 def test_a_call_with_three_new_entities_adds_a_row_to_seven_tables(spark, one_visit):
-    new = {"rest_name": "Elm", "server_name": "Lee", "server_tin": "000-00-0009", "cust_email": None}
+    new = {
+        "rest_name": "Elm", "server_name": "Lee", "server_tin": "000-00-0009", "cust_email": None
+    }
     bill = {"food_bill": Decimal("65.00"), "alcohol_bill": Decimal("22.50")}
     batch = samples.frame(spark, "new_visit_calls", [new | bill])
     for _ in range(2):
         assert rows(calls.store_new_visits(one_visit, batch)) == [(1, "stored", 2, 2, 2, 2)]
-        counts = load.row_counts(one_visit)
+        counts = row_counts(one_visit)
         assert counts == {table.name: 2 for table in schema.TABLES} | {"meal": 4, "payment_type": 3}
     assert rows(one_visit.read("server"), "server_id", "tin")[1] == (2, "000-00-0009")
 

@@ -6,11 +6,12 @@ from decimal import Decimal
 import pytest
 
 from martwright.operators.constraints import ConstraintViolation
-from martwright.plans.dining import audits, load, schema
+from martwright.plans.dining import audits, calls, load, quarantine, schema
 from martwright.plans.dining.extract import Extract
+from martwright.plans.dining.tables import create_tables, drop_tables
 from martwright.plans.statements import statement
 from martwright.sources.inputs import InputFolder
-from martwright.sources.warehouse import Warehouse
+from martwright.sources.warehouse import UnfinishedLoad, Warehouse
 from tests import samples
 from tests.support import assert_matches_sql, rows
 
@@ -41,7 +42,7 @@ def loaded(spark, inputs):
 
 def test_a_faultless_line_fills_every_table_and_reconciles(spark, warehouse):
     tables = inputs_of(spark, {})
-    load.require_valid(tables)
+    quarantine.require_valid(tables)
     counts = load.load(warehouse, tables)
 
     assert counts == {table.name: 1 for table in schema.TABLES} | {"meal": 4, "payment_type": 3}
@@ -84,12 +85,12 @@ def test_what_is_set_aside_is_kept_whole_with_its_reasons(spark, warehouse):
 )
 def test_strict_mode_names_a_fault(spark, fault, message):
     with pytest.raises(ConstraintViolation, match=message):
-        load.require_valid(inputs_of(spark, {}, fault))
+        quarantine.require_valid(inputs_of(spark, {}, fault))
 
 
 def test_strict_quarantine_fails_before_writing(spark, warehouse):
     with pytest.raises(ConstraintViolation):
-        load.quarantine_lines(warehouse, inputs_of(spark, {"food_bill": "$5"}), strict=True)
+        quarantine.quarantine_lines(warehouse, inputs_of(spark, {"food_bill": "$5"}), strict=True)
     assert (warehouse.version, warehouse.unused_folders()) == (0, [])
 
 
@@ -100,21 +101,25 @@ def test_namesakes_map_to_the_first_server(spark):
 
 
 def test_creating_seeding_and_dropping_are_safe_to_repeat(warehouse):
-    load.drop_tables(warehouse)
-    load.create_tables(warehouse)
-    load.create_tables(warehouse)
+    drop_tables(warehouse)
+    create_tables(warehouse)
+    create_tables(warehouse)
     assert warehouse.version == 1
     assert dict(rows(warehouse.read("meal"))) == schema.MEALS
     assert all(warehouse.read(table).schema == table.schema for table in schema.TABLES)
-    load.drop_tables(warehouse)
+    drop_tables(warehouse)
     assert warehouse.table_names == []
 
 
 def test_loaded_tables_keep_every_rule_and_account_for_every_line(inputs, loaded, sample_dir):
     assert rows(audits.constraint_breaches(loaded.read).where("NOT passed")) == []
-    lines = loaded.read("visit").select("line_no").union(loaded.read("rejected_line").select("line_no"))
+    lines = loaded.read("visit").select("line_no").union(
+        loaded.read("rejected_line").select("line_no")
+    )
     assert rows(lines) == rows(inputs["raw_visits"], "line_no")
-    assert_matches_sql(audits.monthly_contents(loaded.read), statement("monthly_contents"), sample_dir)
+    assert_matches_sql(
+        audits.monthly_contents(loaded.read), statement("monthly_contents"), sample_dir
+    )
 
 
 @pytest.mark.parametrize(
@@ -131,6 +136,10 @@ def test_a_stopped_load_resumes_to_the_same_tables(spark, inputs, loaded, wareho
     assert has_unbilled_visits == ("visits" in last_step)
 
     restarted = Warehouse(spark, warehouse.location)
+    with pytest.raises(UnfinishedLoad):
+        calls.store_visits(restarted, inputs["visit_calls"])
+    with pytest.raises(ValueError, match="another extract"):
+        load.load_in_batches(restarted, inputs_of(spark, {}), 390)
     load.load_in_batches(restarted, inputs, 390)
     assert contents(restarted) == contents(loaded)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.constraints import ConstraintViolation
 from martwright.plans.dining import audits, load, maintenance, reports, schema
+from martwright.plans.dining.tables import row_counts
 from martwright.sources.warehouse import Warehouse
 from tests import samples
 from tests.support import rows
@@ -39,7 +40,7 @@ def test_deleting_restaurants_takes_their_rows_and_leaves_the_people(loaded):
         ("restaurant_server", 3, 2),
         ("visit", 1, 1),
     ]
-    counts = load.row_counts(loaded)
+    counts = row_counts(loaded)
     assert [counts[name] for name in ("restaurant", "server", "customer")] == [1, 2, 2]
     assert rows(loaded.read("payment"), "pay_id") == [(2,), (3,)]
     assert rows(loaded.read("restaurant_server")) == [(2, 1), (2, 2)]
@@ -68,8 +69,12 @@ def test_deleting_people_keeps_their_visits(loaded):
 
 
 def test_only_unused_codes_are_deleted(loaded):
-    verdicts = maintenance.delete_unused_codes(loaded, {schema.MEAL: [1, 2], schema.PAYMENT_TYPE: [2]})
-    assert rows(verdicts) == [("meal", 1, 0, True), ("meal", 2, 3, False), ("payment_type", 2, 3, False)]
+    verdicts = maintenance.delete_unused_codes(
+        loaded, {schema.MEAL: [1, 2], schema.PAYMENT_TYPE: [2]}
+    )
+    assert rows(verdicts) == [
+        ("meal", 1, 0, True), ("meal", 2, 3, False), ("payment_type", 2, 3, False)
+    ]
     assert rows(loaded.read("meal"), "meal_type") == [(2,), (3,), (4,)]
     assert loaded.read("payment_type").count() == 3
 
@@ -77,7 +82,9 @@ def test_only_unused_codes_are_deleted(loaded):
 def test_renumbering_keeps_every_child_with_its_parent(spark, loaded):
     before = rows(reports.publish_revenue_report(loaded, Warehouse.temporary(spark)))
     maintenance.renumber(loaded)
-    assert rows(loaded.read("restaurant"), "rest_id", "rest_name") == [(1, "Oak"), (2, "Elm"), (3, "Fir")]
+    assert rows(loaded.read("restaurant"), "rest_id", "rest_name") == [
+        (1, "Oak"), (2, "Elm"), (3, "Fir")
+    ]
     assert rows(loaded.read("visit_key_map")) == [(1, 2), (2, 3), (3, 1)]
     assert rows(loaded.read("restaurant_server")) == [(1, 1), (1, 2), (2, 1), (3, 2)]
     assert rows(reports.publish_revenue_report(loaded, Warehouse.temporary(spark))) == before

@@ -53,8 +53,9 @@ FROM (
         SELECT *, unnest(['wait_time', 'gross']) AS measure, unnest([wait_time, gross]) AS observed
         FROM loaded_sales
     )
-    FULL JOIN (SELECT *, unnest([0.5, 0.9, 0.99]) AS q, unnest([p50, p90, p99]) AS estimate FROM result)
-        USING (rest_id, meal_type, measure)
+    FULL JOIN (
+        SELECT *, unnest([0.5, 0.9, 0.99]) AS q, unnest([p50, p90, p99]) AS estimate FROM result
+    ) USING (rest_id, meal_type, measure)
     GROUP BY rest_id, meal_type, measure, q
 )""",
     )
@@ -71,7 +72,8 @@ SELECT
     count(estimated_rows) FILTER (coalesce(held, 0) < 0.0005 * total_rows) AS light,
     count(*) FILTER (abs(estimated_rows - held) > 0.0005 * total OR total_rows <> total) AS far_off
 FROM (
-    SELECT column_name, key_value, count(*) AS held, sum(held) OVER (PARTITION BY column_name) AS total
+    SELECT
+        column_name, key_value, count(*) AS held, sum(held) OVER (PARTITION BY column_name) AS total
     FROM streaming_txns UNPIVOT (key_value FOR column_name IN (user_id, asset_id))
     GROUP BY column_name, key_value
 )

@@ -54,11 +54,13 @@ def test_times_of_day(spark):
     assert_gives(spark, parsing.parse_time_of_day, readable | dict.fromkeys(unreadable))
 
 
-def test_money_rounds_halves_away_from_zero(spark):
+def test_money_is_rounded_with_halves_away_from_zero(spark):
     readable = {"2.675": "2.68", "-2.675": "-2.68", " 7 ": "7", "2.674" + "9" * 50: "2.67"}
     unreadable = [None, "", "$5", "1,50", "1e2", "+3", ".5", "5.", "\t4", "٣", "99999999.995"]
     expected = {written: Decimal(amount) for written, amount in readable.items()}
-    assert_gives(spark, lambda c: parsing.parse_decimal(c, MONEY), expected | dict.fromkeys(unreadable))
+    assert_gives(
+        spark, lambda c: parsing.parse_decimal(c, MONEY), expected | dict.fromkeys(unreadable)
+    )
 
 
 def test_whole_numbers_drop_their_fraction(spark):
@@ -115,6 +117,8 @@ def test_hours_round_a_half_away_from_zero(spark):
 def test_ratio_is_rounded_exactly_once(spark, pairs):
     just_under_a_half = (10**15 // 20000 - 1, 10**15)
     pairs = [*pairs, just_under_a_half]
-    results = evaluate(spark, lambda c: rounded_ratio(c.n, c.d, 4), pairs, "struct<n: long, d: long>")
+    results = evaluate(
+        spark, lambda c: rounded_ratio(c.n, c.d, 4), pairs, "struct<n: long, d: long>"
+    )
     exact = (Context(prec=60).divide(n, d) for n, d in pairs)
     assert results == [value.quantize(Decimal("0.0001"), ROUND_HALF_UP) for value in exact]

@@ -45,7 +45,9 @@ def test_tiers_equal_a_search_of_the_whole_master(spark, as_if_large):
     master = random_texts(2, 40, "aBbÉ ", 9)
 
     def best(name):
-        hits = [(EQUAL, i) for i, m in enumerate(master) if m.lower().strip() == name.lower().strip()]
+        hits = [
+            (EQUAL, i) for i, m in enumerate(master) if m.lower().strip() == name.lower().strip()
+        ]
         hits += [(CONTAINED, i) for i, m in enumerate(master) if name.lower() in m.lower()]
         return min(hits, default=(NO_MATCH, None))
 

@@ -127,7 +127,9 @@ SELECT
     count(*) FILTER (actual_events IS DISTINCT FROM day_events) AS wrong,
     avg(abs(forecast_events - day_events)) / avg(abs(usual - day_events)) AS error_ratio
 FROM (
-    SELECT *, avg(day_events) FILTER (year(full_date) = 2024) OVER (PARTITION BY sport_name) AS usual
+    SELECT
+        *,
+        avg(day_events) FILTER (year(full_date) = 2024) OVER (PARTITION BY sport_name) AS usual
     FROM rolling_daily_viewing
     QUALIFY year(full_date) = 2025
 )
@@ -171,7 +173,9 @@ WITH history AS (
 ),
 later AS (SELECT user_id, asset_id FROM stage_transactions WHERE year(streaming_date) = 2025),
 unwatched AS (
-    SELECT user_id, asset_id, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, asset_id) AS place
+    SELECT
+        user_id, asset_id,
+        row_number() OVER (PARTITION BY user_id ORDER BY n DESC, asset_id) AS place
     FROM (SELECT asset_id, count(*) AS n, list(user_id) AS users FROM history GROUP BY asset_id)
     JOIN (SELECT DISTINCT user_id FROM history) ON NOT list_contains(users, user_id)
 ),
@@ -180,7 +184,8 @@ SELECT
     (SELECT count(*) FROM popular) AS due,
     (SELECT count(*) FROM result) AS given,
     (SELECT count(*) FROM unwatched SEMI JOIN result USING (user_id, asset_id)) AS sound,
-    (SELECT count(*) FROM popular p JOIN result r ON r.user_id = p.user_id AND rec_rank = place) AS ranked,
+    (SELECT count(*) FROM popular p JOIN result r ON r.user_id = p.user_id AND rec_rank = place)
+        AS ranked,
     (SELECT count(*) FROM result SEMI JOIN later USING (user_id, asset_id))
         / (SELECT count(*) FROM popular SEMI JOIN later USING (user_id, asset_id)) AS hit_ratio"""
 
@@ -192,7 +197,9 @@ def test_recommendations_beat_the_most_popular(spark, folder):
 
 
 def test_a_viewer_with_few_unwatched_assets_gets_them_all(spark, awkward_dir):
-    scores = assess(viewing.recommend_assets(spark, awkward_dir), awkward_dir, RECOMMENDATION_SCORES)
+    scores = assess(
+        viewing.recommend_assets(spark, awkward_dir), awkward_dir, RECOMMENDATION_SCORES
+    )
     assert 0 < scores["due"] == scores["given"] == scores["sound"] == scores["ranked"]
 
 
@@ -203,7 +210,9 @@ def test_segments_are_compact_and_hold_their_nearest_viewers(spark, folder):
     counts = counts.unstack(fill_value=0).sort_index()
     assert counts.sum(axis=1).to_dict() == segments.total_events.to_dict()
 
-    profiles, own = counts.div(counts.sum(axis=1), axis=0).to_numpy(), segments.segment.to_numpy() - 1
+    profiles, own = counts.div(
+        counts.sum(axis=1), axis=0
+    ).to_numpy(), segments.segment.to_numpy() - 1
     assert set(own) == set(range(8))
     centres = np.array([profiles[own == index].mean(axis=0) for index in range(8)])
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)

@@ -14,8 +14,12 @@ def people(spark, lines, calls=()):
     line_columns = ("customer_name", "customer_phone", "customer_email")
     call_columns = ("cust_name", "cust_phone", "cust_email")
     linked = link_people(
-        samples.frame(spark, "raw_visits", [dict(zip(line_columns, r, strict=True)) for r in lines]),
-        samples.frame(spark, "new_visit_calls", [dict(zip(call_columns, r, strict=True)) for r in calls]),
+        samples.frame(
+            spark, "raw_visits", [dict(zip(line_columns, r, strict=True)) for r in lines]
+        ),
+        samples.frame(
+            spark, "new_visit_calls", [dict(zip(call_columns, r, strict=True)) for r in calls]
+        ),
     )
     groups = {}
     for person_id, *record in rows(linked, "person_id", *call_columns):

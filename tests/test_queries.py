@@ -15,7 +15,7 @@ def test_on_the_sample_tables(spark, sample_dir, name):
     assert_matches_sql(QUERIES[name](spark, sample_dir), statement(name), sample_dir)
 
 
-def test_on_awkward_tables_with_nothing_small_enough_to_broadcast(spark, configure, awkward_dir, name):
+def test_on_awkward_tables_without_broadcasts(spark, configure, awkward_dir, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_matches_sql(QUERIES[name](spark, awkward_dir), statement(name), awkward_dir)
 

@@ -21,7 +21,9 @@ from tests.support import rows
 
 def awkward_texts(count):
     chance = random.Random(6)
-    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "é", "😀", "0", "N/A", "b"]
+    pieces = [
+        '"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "é", "😀", "0", "N/A", "b"
+    ]
     return ["".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(count)]
 
 
@@ -56,7 +58,8 @@ def test_one_csv_file_is_split_even_inside_its_fields(spark, tmp_path, configure
 
 def test_each_csv_file_may_lay_its_columns_out_differently(spark, tmp_path):
     write_file(tmp_path / "b.csv", ["extra", "Tip Amount", "MealType"], ["?", "3", "Dinner"])
-    write_file(tmp_path / "a.csv", ["\N{BYTE ORDER MARK}meal_type", "tip_amount"], ["NA", ""], ["meal_type", "N/A"])
+    marked_header = ["\N{BYTE ORDER MARK}meal_type", "tip_amount"]
+    write_file(tmp_path / "a.csv", marked_header, ["NA", ""], ["meal_type", "N/A"])
     write_file(tmp_path / "ab.csv", ["tip_amount", "meal_type"])
     read = read_csv(spark, str(tmp_path), ["meal_type", "tip_amount"], "n")
     assert rows(read) == [(1, None, None), (2, "meal_type", "N/A"), (3, "Dinner", "3")]
@@ -82,7 +85,9 @@ def test_sqlite_ranges_neither_lose_nor_double_rows(spark, tmp_path, rows_per_ra
         write_database(
             tmp_path / name,
             "CREATE TABLE assets (unused, Sport, AssetID);"
-            + "".join(f"INSERT INTO assets (rowid, AssetID) VALUES ({n}, 'A{n}');" for n in row_ids),
+            + "".join(
+                f"INSERT INTO assets (rowid, AssetID) VALUES ({n}, 'A{n}');" for n in row_ids
+            ),
         )
         for name, row_ids in ids.items()
     ]
@@ -110,7 +115,9 @@ def test_sqlite_values_of_the_wrong_type_become_null(spark, tmp_path):
 
 def test_an_input_folder_finds_each_table_in_its_format(spark, tmp_path):
     write_file(tmp_path / "assets.csv", ["sport", "asset_id"], ["Judo", "A1"])
-    write_database(tmp_path / "places.sqlitedb", "CREATE TABLE cities AS SELECT 4 city_id, 2 country_id")
+    write_database(
+        tmp_path / "places.sqlitedb", "CREATE TABLE cities AS SELECT 4 city_id, 2 country_id"
+    )
     inputs = InputFolder(spark, str(tmp_path), [ASSETS, CITIES, STREAMING_TXNS])
     assert (rows(inputs["assets"]), rows(inputs["cities"])) == ([(1, "A1", "Judo")], [(4, 2)])
     with pytest.raises(FileNotFoundError, match="streaming_txns"):
