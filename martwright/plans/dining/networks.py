@@ -18,11 +18,13 @@ from martwright.sources.scratch import materialize
 # In a shorter word of a name, one other letter makes another name (Jan, Jon) and not a typo.
 SHORTEST_MISSPELT_WORD = 5
 
+_CONTACT = ("kind", "contact")
+
 
 def identity_groups(customers: DataFrame) -> DataFrame:
     """Group the customer rows that share a phone or an email, directly or through others."""
     contacts = _contacts(customers.select("cust_id", "cust_phone", "cust_email"))
-    links = links_by_shared_key(contacts, "cust_id", ["kind", "contact"])
+    links = links_by_shared_key(contacts, "cust_id", _CONTACT)
     members = customers.select("cust_id", "loyalty_member")
     grouped = materialize(with_group_ids(members, "cust_id", links, "group_id"))
     groups = grouped.groupBy("group_id").agg(
@@ -72,10 +74,8 @@ def link_people(raw_visits: DataFrame, new_visit_calls: DataFrame) -> DataFrame:
     contacts = materialize(contacts)
     named = contacts.dropna(subset=["name"])
 
-    variants = materialize(
-        _name_variants(named).select("record_id", "kind", "contact", "remainder")
-    )
-    links = links_by_shared_key(variants, "record_id", ["kind", "contact", "remainder"])
+    same_name = links_by_shared_key(named, "record_id", [*_CONTACT, "name"])
+    links = same_name.union(_links_by_typo(named))
     people = materialize(with_group_ids(records, "record_id", links, "person_id"))
 
     adopted = _sole_holders(contacts, named.join(people, "record_id"))
@@ -91,7 +91,7 @@ def _contacts(customers: DataFrame) -> DataFrame:
         "cust_email": F.lower(F.trim("cust_email")),
     }
     others = [name for name in customers.columns if name not in plain]
-    contacts = customers.withColumns(plain).unpivot(others, list(plain), "kind", "contact")
+    contacts = customers.withColumns(plain).unpivot(others, list(plain), *_CONTACT)
     return contacts.where("contact != ''")
 
 
@@ -125,25 +125,36 @@ def _comparable_name(name: Column) -> Column:
     return null_if_in(F.array_join(F.sort_array(words), " "), "", "na", "unknown", "guest")
 
 
-def _name_variants(named: DataFrame) -> DataFrame:
-    """Keys that names share if one word differs by a dropped, added, changed or moved letter."""
-    words = named.select("*", F.posexplode(F.split("name", " ")).alias("index", "word"))
+def _links_by_typo(named: DataFrame) -> DataFrame:
+    """Link the names of one contact that differ by a dropped, added, changed or moved letter.
+
+    Such names share a variant with a letter deleted. Only contacts with several names need any.
+    """
+    spellings = named.groupBy(*_CONTACT, "name").agg(F.min("record_id").alias("record_id"))
+    spellings = materialize(spellings)
+    contested = spellings.groupBy(*_CONTACT).count().where("count > 1").drop("count")
+    rivals = lookup(spellings, contested, _CONTACT, "left_semi", spread_by="record_id")
+
     others = "concat_ws(' ', filter(split(name, ' '), (other, place) -> place != index))"
-    words = words.withColumn("other_words", F.expr(others))
+    words = rivals.select("*", F.posexplode(F.split("name", " ")).alias("index", "word"))
+    words = words.select(
+        "record_id", "word", F.xxhash64(*_CONTACT, F.expr(others)).alias("context")
+    )
     long_enough = F.length("word") >= SHORTEST_MISSPELT_WORD
     variants = [
         with_deletions(words.where(long_enough), "word", 1),
         with_deletions(words.where(~long_enough), "word", 0),
     ]
-    return union_all(variants).withColumn("remainder", F.xxhash64("other_words", "remainder"))
+    stored = materialize(union_all(variants).drop("word"))
+    return links_by_shared_key(stored, "record_id", ["context", "remainder"])
 
 
 def _sole_holders(contacts: DataFrame, named_holdings: DataFrame) -> DataFrame:
     """For each nameless record whose contacts lead to exactly one person, that `holder_id`."""
-    holders = named_holdings.groupBy("kind", "contact").agg(
+    holders = named_holdings.groupBy(*_CONTACT).agg(
         F.min("person_id").alias("lowest"), F.max("person_id").alias("highest")
     )
-    reached = lookup(contacts.where("name IS NULL"), holders, ["kind", "contact"], "inner")
+    reached = lookup(contacts.where("name IS NULL"), holders, _CONTACT, "inner")
     extremes = reached.groupBy("record_id").agg(
         F.min("lowest").alias("holder_id"), F.max("highest").alias("highest")
     )

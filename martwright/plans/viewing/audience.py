@@ -6,16 +6,14 @@ number of them weighs no more than any other in the steps that follow.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.measures import sum_or_zero
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, union_all
 from martwright.operators.ranking import top_per_group
 from martwright.operators.sketches import distinct_estimate, distinct_sketch
-from martwright.plans.viewing.feeds import add_up
+from martwright.plans.viewing.dimensions import Calendar
 from martwright.sources.scratch import materialize
 
 TOP_ASSETS = 10
@@ -25,36 +23,38 @@ HEAVY_SHARE = 0.001
 # What `rolled_up` adds for each column of the cube that is left out.
 ROLLED_UP_FLAGS = {"streaming_year": 8, "country_pk": 4, "sport_pk": 2, "device_type": 1}
 
+_PLACES = ("country_pk", "sport_pk", "device_type")
+_BITS_PER_LONG = 64
+
 
-def cube(viewings: DataFrame) -> DataFrame:
+def cube(viewings: DataFrame, calendar: Calendar) -> DataFrame:
     """Events, seconds and exact viewers for every subset of year, country, sport and device.
 
-    A user has one country, so viewers add up across countries. Only the eight subsets that hold
-    the country therefore need a distinct count; the other eight are sums of those.
+    A distinct count per subset would copy each user's rows sixteen times. Here the years of a user
+    are the bits of one number, and viewers add up across countries because a user has just one.
+    That leaves four copies, for the subsets of sport and device.
     """
-    dated = viewings.withColumn("streaming_year", F.year("streaming_date"))
-    per_user = add_up(dated, *ROLLED_UP_FLAGS, "user_id")
-    others = [name for name in ROLLED_UP_FLAGS if name != "country_pk"]
-    subsets = [
-        ["country_pk", *subset]
-        for size in range(len(others) + 1)
-        for subset in combinations(others, size)
-    ]
-    per_country = per_user.groupingSets(subsets, *ROLLED_UP_FLAGS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("streaming_event_count").alias("total_events"),
-        F.sum("streaming_time_sec").alias("total_seconds"),
-        F.count_distinct("user_id").alias("viewers"),
+    first_year, last_year = calendar.first.year, calendar.last.year
+    if last_year - first_year >= _BITS_PER_LONG:
+        raise ValueError(f"A cube covers at most {_BITS_PER_LONG} years.")
+    year_bit = F.expr(f"shiftleft(1L, year(streaming_date) - {first_year})")
+    owners = ["streaming_year", "user_id"]
+    cells = materialize(
+        viewings.withColumn("streaming_year", F.year("streaming_date"))
+        .groupingSets([[*_PLACES, owner] for owner in owners], *_PLACES, *owners)
+        .agg(
+            F.sum("streaming_event_count").alias("total_events"),
+            F.sum("streaming_time_sec").alias("total_seconds"),
+            F.bit_or(year_bit).alias("years"),
+        )
     )
 
-    totals = ("total_events", "total_seconds", "viewers")
-    without_country = f"rolled_up + {ROLLED_UP_FLAGS['country_pk']}, NULL"
-    both = per_country.selectExpr(
-        f"stack(2, rolled_up, country_pk, {without_country}) AS (rolled_up, country_pk)",
-        *others,
-        *totals,
-    )
-    return both.groupBy("rolled_up", *ROLLED_UP_FLAGS).agg(*(F.sum(n).alias(n) for n in totals))
+    sums = [F.sum(name).alias(name) for name in ("total_events", "total_seconds")]
+    totals = cells.where("streaming_year IS NOT NULL").cube(*ROLLED_UP_FLAGS)
+    totals = totals.agg(F.grouping_id().cast("int").alias("rolled_up"), *sums)
+    viewers = _viewer_counts(_with_user(cells), first_year, last_year)
+    merged = union_all([totals, viewers]).groupBy("rolled_up", *ROLLED_UP_FLAGS)
+    return merged.agg(*sums, sum_or_zero("count").alias("viewers"))
 
 
 def top_assets(viewings: DataFrame, k: int = TOP_ASSETS) -> DataFrame:
@@ -148,6 +148,33 @@ def viewers_by_period(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _viewer_counts(user_years: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """Counts of users that add up to the viewers of each row of the cube."""
+    optional = ("sport_pk", "device_type")
+    subsets = [(), optional[:1], optional[1:], optional]
+    flags = sum(F.grouping(name) * ROLLED_UP_FLAGS[name] for name in optional)
+    patterns = (
+        user_years.groupingSets(
+            [["user_id", "country_pk", *subset] for subset in subsets], "user_id", *_PLACES
+        )
+        .agg(flags.alias("rolled_up"), F.bit_or("years").alias("years"))
+        .groupBy("rolled_up", *_PLACES, "years")
+        .count()
+    )
+    # Each count goes to every year of its pattern and to all years, and to its country and to all.
+    years = f"explode(array_append(sequence({first_year}, {last_year}), int(NULL)))"
+    counts = (
+        patterns.withColumn("streaming_year", F.expr(years))
+        .where(f"streaming_year IS NULL OR bit_get(years, streaming_year - {first_year}) = 1")
+        .withColumn("country_pk", F.expr("explode(array(country_pk, NULL))"))
+    )
+    left_out = (
+        F.isnull(name).cast("int") * ROLLED_UP_FLAGS[name]
+        for name in ("streaming_year", "country_pk")
+    )
+    return counts.withColumn("rolled_up", sum(left_out, F.col("rolled_up")))
+
+
 def _month() -> Column:
     return F.trunc("streaming_date", "month").alias("month")
 

@@ -185,7 +185,8 @@ def rolling_daily_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def viewing_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, seconds and exact viewers for every subset of year, country, sport and device."""
-    return audience.cube(_feeds(spark, data_dir).viewings("country_pk", "sport_pk"))
+    feeds = _feeds(spark, data_dir)
+    return audience.cube(feeds.viewings("country_pk", "sport_pk"), feeds.calendar)
 
 
 def top_assets_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def assert_matches_sql(frame, sql, folder):
         surplus = f"SELECT {values} FROM {{}} EXCEPT ALL SELECT {values} FROM {{}} ORDER BY ALL"
         extra = fetch(surplus.format("actual", "expected"))
         missing = fetch(surplus.format("expected", "actual"))
-        assert not extra and not missing, f"extra: {extra[:3]}\nmissing: {missing[:3]}"
+        assert not extra and not missing, f"{folder}\nextra: {extra[:3]}\nmissing: {missing[:3]}"
 
 
 def assess(frame, folder, sql):

@@ -1,24 +1,28 @@
 """Every query that has a SQL statement gives exactly that statement's result."""
 
+from functools import partial
+
 import pytest
 
 from martwright.cli import QUERIES
+from martwright.concurrency import together
 from martwright.plans.statements import FOLDERS, statement
 from tests.support import assert_matches_sql
 
 STATED = sorted({file.stem for folder in FOLDERS for file in folder.glob("*.sql")} & set(QUERIES))
 
-pytestmark = pytest.mark.parametrize("name", STATED)
-
-
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), statement(name), sample_dir)
 
+@pytest.fixture(scope="module")
+def cases(spark, sample_dir, awkward_dir, empty_dir):
+    """Sessions and input folders. The awkward tables take the joins that large ones would."""
+    without_broadcasts = spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return [(spark, sample_dir), (without_broadcasts, awkward_dir), (spark, empty_dir)]
 
-def test_on_awkward_tables_without_broadcasts(spark, configure, awkward_dir, name):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), statement(name), awkward_dir)
 
+@pytest.mark.parametrize("name", STATED)
+def test_on_sample_awkward_and_empty_tables(spark, cases, name):
+    def check(session, folder):
+        assert_matches_sql(QUERIES[name](session, folder), statement(name), folder)
 
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), statement(name), empty_dir)
+    together(spark, *(partial(check, *case) for case in cases))
