@@ -20,17 +20,23 @@ from martwright.operators.numbering import total_before
 from martwright.sources.columns import locate_columns
 from martwright.sources.scratch import materialize
 
-# Quotes are escaped by doubling them, and padding is part of a field.
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # The field texts that mean no value.
 NULL_TEXTS = ("", "NA")
 
 _SPLIT = ["file", "block"]
+# A comma and the field after it: in quotes, with inner ones doubled, or up to the next comma.
+_FIELD = ',("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def write_csv(rows: DataFrame, location: str) -> None:
     """Write one file with a header per partition, to a folder that is new or empty."""
-    rows.write.mode("append").options(**DIALECT, header=True).csv(location)
+    rows.write.mode("append").csv(
+        location,
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
 
 
 def read_csv(
@@ -43,12 +49,10 @@ def read_csv(
     """
     lines = materialize(_counted_lines(spark, location))
     splits = materialize(_placed_splits(lines))
-    layouts, width = _layouts(splits, columns)
-
-    schema = ", ".join(f"field_{index} string" for index in range(width))
-    parsed = _records(lines, splits).withColumn("parsed", F.from_csv("text", schema, DIALECT))
+    layouts = _layouts(splits, columns)
+    records = _records(lines, splits).withColumn("fields", _fields(F.col("text")))
     picked = (_pick(layouts, place).alias(name) for place, name in enumerate(columns))
-    texts = parsed.select(F.col("record_no").alias(position), *picked)
+    texts = records.select(F.col("record_no").alias(position), *picked)
     return texts.withColumns({name: null_if_in(F.col(name), *NULL_TEXTS) for name in columns})
 
 
@@ -100,29 +104,15 @@ def _placed_splits(lines: DataFrame) -> DataFrame:
     return lookup(placed, headers, ["file"], "inner", spread_by="block")
 
 
-def _layouts(splits: DataFrame, columns: Sequence[str]) -> tuple[dict[str, list[int]], int]:
-    """The indexes of the columns in each distinct layout, and the most fields of any."""
-    layouts, width = {}, len(columns)
+def _layouts(splits: DataFrame, columns: Sequence[str]) -> dict[str, list[int]]:
+    """The indexes of the columns under each distinct header."""
+    layouts = {}
     kinds = splits.groupBy("layout", "header", "is_unclosed").agg(F.min("file"))
     for layout, header, is_unclosed, file in kinds.collect():
         if is_unclosed:
             raise ValueError(f"{file} has a quote that is never closed.")
-        names = next(csv.reader([header]), [])
-        layouts[layout] = locate_columns(columns, names, file)
-        width = max(width, len(names))
-    return layouts, width
-
-
-def _pick(layouts: Mapping[str, Sequence[int]], place: int) -> Column:
-    """The parsed field that holds the wanted column `place`, according to the record's layout."""
-    users = defaultdict(list)
-    for layout, indexes in layouts.items():
-        users[f"parsed.field_{indexes[place]}"].append(layout)
-    usual, *others = users or [f"parsed.field_{place}"]
-    picked = F.col(usual)
-    for field in others:
-        picked = F.when(F.col("layout").isin(users[field]), F.col(field)).otherwise(picked)
-    return picked
+        layouts[layout] = locate_columns(columns, next(csv.reader([header]), []), file)
+    return layouts
 
 
 def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
@@ -138,3 +128,28 @@ def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
     pieces = placed.where("NOT stands_alone").groupBy("record_no", "layout")
     rejoined = pieces.agg(F.array_join(in_order["text"], "\n").alias("text"))
     return whole.union(rejoined).withColumn("text", F.rtrim("text", F.lit("\r")))
+
+
+def _fields(record: Column) -> Column:
+    """The record's fields. `from_csv` would take the character U+FFFF for the end of the record."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.substring(field, F.lit(2), F.length(field) - 2)
+        undoubled = F.replace(inner, F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), undoubled).otherwise(field)
+
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
+    has_quotes = record.contains('"')
+    return F.when(has_quotes, F.transform(written, unquoted)).otherwise(F.split(record, ","))
+
+
+def _pick(layouts: Mapping[str, Sequence[int]], place: int) -> Column:
+    """The field that holds the wanted column `place`, according to the record's layout."""
+    users = defaultdict(list)
+    for layout, indexes in layouts.items():
+        users[indexes[place]].append(layout)
+    usual, *others = users or [place]
+    index = F.lit(usual)
+    for other in others:
+        index = F.when(F.col("layout").isin(users[other]), other).otherwise(index)
+    return F.get("fields", index)

@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.ui.retainedExecutions": "10",
     }
-    session = build_session("local[*]", settings)
+    # All cores, and two attempts per task as a cluster would allow.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

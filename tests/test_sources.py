@@ -21,9 +21,7 @@ from tests.support import rows
 
 def awkward_texts(count):
     chance = random.Random(6)
-    pieces = [
-        '"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "é", "😀", "0", "N/A", "b"
-    ]
+    pieces = ['""', "\r\n", "N/A", *"\",\\\n\r \t#'é😀0b\0\uffff"]
     return ["".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(count)]
 
 
