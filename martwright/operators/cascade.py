@@ -66,9 +66,12 @@ def count_children(
         if any(link.parent == parent.name for link in table.foreign_keys)
     ]
     asked = keys.select(column, F.lit(True).alias("_asked"))
-    counted = union_all([asked, *uses]).groupBy(column)
-    counted = counted.agg(
-        F.count_if(~F.col("_asked")).alias("child_rows"), F.bool_or("_asked").alias("_asked")
+    counted = (
+        union_all([asked, *uses])
+        .groupBy(column)
+        .agg(
+            F.count_if(~F.col("_asked")).alias("child_rows"), F.bool_or("_asked").alias("_asked")
+        )
     )
     return counted.where("_asked").drop("_asked")
 

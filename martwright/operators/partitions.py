@@ -55,6 +55,9 @@ def add_to_totals(change: Change, table: Table, gains: DataFrame, count: str) ->
     partitions = touched_partitions(table, gains)
     keys = dict.fromkeys([table.partition_by, *table.key])
     measures = [field for field in table.fields if field.name not in keys]
-    totals = union_all([change.warehouse.read(table, partitions), gains]).groupBy(*keys)
-    totals = totals.agg(*(F.sum(m.name).cast(m.type).alias(m.name) for m in measures))
+    totals = (
+        union_all([change.warehouse.read(table, partitions), gains])
+        .groupBy(*keys)
+        .agg(*(F.sum(m.name).cast(m.type).alias(m.name) for m in measures))
+    )
     change.replace(table, by_partition(table, totals.where(F.col(count) != 0)), partitions)

@@ -88,10 +88,13 @@ def refused_servers(records: DataFrame) -> DataFrame:
 
 def employee_servers(servers: DataFrame) -> DataFrame:
     """Map each employee id to the first server that bears the employee's latest name."""
-    employees = servers.where("server_emp_id != ''").groupBy("server_emp_id")
-    employees = employees.agg(
-        F.max_by("server_name", "server_id").alias("server_name"),
-        F.count("*").alias("record_count"),
+    employees = (
+        servers.where("server_emp_id != ''")
+        .groupBy("server_emp_id")
+        .agg(
+            F.max_by("server_name", "server_id").alias("server_name"),
+            F.count("*").alias("record_count"),
+        )
     )
     namesakes = servers.groupBy("server_name").agg(F.min("server_id").alias("server_id"))
     mapped = lookup(employees, namesakes, ["server_name"], sample_from=servers)

@@ -37,13 +37,16 @@ def revenue_rollup(sales: DataFrame, restaurants: DataFrame) -> DataFrame:
     keys = ["year", "state", "city", "rest_name"]
     levels = [keys[:depth] for depth in range(1, len(keys) + 1)]
     grain = F.get(F.lit(["restaurant", "city", "state", "all"]), F.bit_count(F.grouping_id()))
-    totals = yearly.join(restaurants, "rest_id").groupingSets(levels, *keys)
-    totals = totals.agg(
-        grain.alias("grain"),
-        F.sum("visits").alias("visits"),
-        figure(F.sum("gross")).alias("gross"),
-        figure(F.sum("net"), 4).alias("net"),
-        figure(F.sum("total_paid")).alias("total_paid"),
+    totals = (
+        yearly.join(restaurants, "rest_id")
+        .groupingSets(levels, *keys)
+        .agg(
+            grain.alias("grain"),
+            F.sum("visits").alias("visits"),
+            figure(F.sum("gross")).alias("gross"),
+            figure(F.sum("net"), 4).alias("net"),
+            figure(F.sum("total_paid")).alias("total_paid"),
+        )
     )
     return totals.select("grain", *keys, "visits", "gross", "net", "total_paid")
 
@@ -66,19 +69,25 @@ def meal_payment_mix(sales: DataFrame) -> DataFrame:
 def server_tip_ranking(sales: DataFrame) -> DataFrame:
     """Each restaurant's servers ranked by tips over gross, with their guests' exact median wait."""
     server = ["rest_id", "server_id"]
-    waits = sales.dropna(subset=["server_id"]).groupBy(*server, "wait_time")
-    waits = waits.agg(
-        F.count_if("is_first_sale").alias("visits"),
-        F.sum("tip").alias("tips"),
-        F.sum(gross_amount()).alias("gross"),
+    waits = (
+        sales.dropna(subset=["server_id"])
+        .groupBy(*server, "wait_time")
+        .agg(
+            F.count_if("is_first_sale").alias("visits"),
+            F.sum("tip").alias("tips"),
+            F.sum(gross_amount()).alias("gross"),
+        )
     )
-    servers = with_median_share(waits, server, "wait_time", "visits", "share").groupBy(*server)
-    servers = servers.agg(
-        F.sum("visits").alias("visits"),
-        figure(F.sum("tips")).alias("total_tips"),
-        figure(F.sum("gross")).alias("gross"),
-        rounded_ratio(F.sum("tips"), F.sum("gross"), 4).alias("tip_rate"),
-        F.sum("share").alias("median_wait"),
+    servers = (
+        with_median_share(waits, server, "wait_time", "visits", "share")
+        .groupBy(*server)
+        .agg(
+            F.sum("visits").alias("visits"),
+            figure(F.sum("tips")).alias("total_tips"),
+            figure(F.sum("gross")).alias("gross"),
+            rounded_ratio(F.sum("tips"), F.sum("gross"), 4).alias("tip_rate"),
+            F.sum("share").alias("median_wait"),
+        )
     )
     return with_rank(materialize(servers), ["rest_id"], "tip_rate", "tip_rank")
 
@@ -149,6 +158,9 @@ def pay_history(raw_visits: DataFrame) -> DataFrame:
         parse_decimal(F.col("hourly_rate"), RATE).alias("rate"),
     )
     readable = stated.select("server_emp_id", "line_no", F.inline(F.array(typed)))
-    daily = readable.where("day IS NOT NULL AND rate >= 0").groupBy("server_emp_id", "day")
-    daily = daily.agg(F.max_by("rate", "line_no").alias("hourly_rate"))
+    daily = (
+        readable.where("day IS NOT NULL AND rate >= 0")
+        .groupBy("server_emp_id", "day")
+        .agg(F.max_by("rate", "line_no").alias("hourly_rate"))
+    )
     return value_history(daily, "server_emp_id", "day", "hourly_rate")

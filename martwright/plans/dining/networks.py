@@ -1,30 +1,22 @@
-"""Who belongs together: customers by their contacts and names, restaurants by their staff."""
+"""Who belongs together: customers by their contacts, and restaurants by their staff."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.parsing import null_if_in
-from martwright.functions.text import digits_only, fold
+from martwright.functions.text import digits_only
 from martwright.operators.graph import links_by_shared_key, shortest_distances, with_group_ids
-from martwright.operators.joins import lookup, union_all
-from martwright.operators.matching import with_deletions
-from martwright.operators.numbering import number_rows
-from martwright.plans.dining import cleaning, schema
-from martwright.plans.dining.entities import CUSTOMER_IDENTITY
+from martwright.operators.joins import lookup
 from martwright.sources.scratch import materialize
 
-# In a shorter word of a name, one other letter makes another name (Jan, Jon) and not a typo.
-SHORTEST_MISSPELT_WORD = 5
-
-_CONTACT = ("kind", "contact")
+CONTACT = ("kind", "contact")
 
 
 def identity_groups(customers: DataFrame) -> DataFrame:
     """Group the customer rows that share a phone or an email, directly or through others."""
-    contacts = _contacts(customers.select("cust_id", "cust_phone", "cust_email"))
-    links = links_by_shared_key(contacts, "cust_id", _CONTACT)
+    contacts = plain_contacts(customers.select("cust_id", "cust_phone", "cust_email"))
+    links = links_by_shared_key(contacts, "cust_id", CONTACT)
     members = customers.select("cust_id", "loyalty_member")
     grouped = materialize(with_group_ids(members, "cust_id", links, "group_id"))
     groups = grouped.groupBy("group_id").agg(
@@ -58,104 +50,12 @@ def staff_pools(raw_visits: DataFrame, restaurants: DataFrame) -> DataFrame:
     )
 
 
-def link_people(raw_visits: DataFrame, new_visit_calls: DataFrame) -> DataFrame:
-    """Give each distinct customer name, phone and email of both sources a `person_id`.
-
-    Two records are one person if they share a phone or an email and their names agree, apart from
-    case, accents, punctuation, word order and one typo. Chains of such links follow a person across
-    changed contacts. A shared contact alone links nobody, which keeps households and the guests
-    behind a front-desk phone apart. A record without a name joins the person who has its contacts,
-    if there is exactly one. `person_id` is the lowest `record_id` among the person's named records.
-    """
-    records = _customer_spellings(raw_visits, new_visit_calls)
-    described = records.withColumn("name", _comparable_name(F.col("cust_name")))
-    contacts = _contacts(described.select("record_id", "name", "cust_phone", "cust_email"))
-    contacts = contacts.where(F.col("contact") != cleaning.NOT_AVAILABLE.lower())
-    contacts = materialize(contacts)
-    named = contacts.dropna(subset=["name"])
-
-    same_name = links_by_shared_key(named, "record_id", [*_CONTACT, "name"])
-    links = same_name.union(_links_by_typo(named))
-    people = materialize(with_group_ids(records, "record_id", links, "person_id"))
-
-    adopted = _sole_holders(contacts, named.join(people, "record_id"))
-    return people.join(adopted, "record_id", "left").select(
-        *records.columns, F.coalesce("holder_id", "person_id").alias("person_id")
-    )
-
-
-def _contacts(customers: DataFrame) -> DataFrame:
+def plain_contacts(customers: DataFrame) -> DataFrame:
     """One row per phone or email, as `kind` and `contact`, without formatting, case or padding."""
     plain = {
         "cust_phone": digits_only(F.col("cust_phone")),
         "cust_email": F.lower(F.trim("cust_email")),
     }
     others = [name for name in customers.columns if name not in plain]
-    contacts = customers.withColumns(plain).unpivot(others, list(plain), *_CONTACT)
+    contacts = customers.withColumns(plain).unpivot(others, list(plain), *CONTACT)
     return contacts.where("contact != ''")
-
-
-def _customer_spellings(raw_visits: DataFrame, new_visit_calls: DataFrame) -> DataFrame:
-    """Each source's distinct customers as written, numbered in order of appearance."""
-    from_lines = raw_visits.select(
-        F.lit(schema.RAW_VISITS.name).alias("source"),
-        F.col("line_no").alias("position"),
-        *cleaning.named(cleaning.customer_identity()),
-    )
-    from_calls = new_visit_calls.select(
-        F.lit(schema.NEW_VISIT_CALLS.name).alias("source"),
-        F.col("call_no").alias("position"),
-        *(cleaning.optional_text(name).alias(name) for name in CUSTOMER_IDENTITY),
-    )
-    mentions = union_all([from_lines, from_calls]).dropna(how="all", subset=CUSTOMER_IDENTITY)
-    spellings = mentions.groupBy("source", *CUSTOMER_IDENTITY).agg(
-        F.min("position").alias("first_position"), F.count("*").alias("mentions")
-    )
-    from_calls_last = F.col("source") == schema.NEW_VISIT_CALLS.name
-    return number_rows(spellings, [from_calls_last, "first_position"], "record_id").rows
-
-
-def _comparable_name(name: Column) -> Column:
-    """The name's words, folded and sorted; null for a placeholder.
-
-    A quotation mark, bracket or line break begins a note about the guest, which is not the name.
-    """
-    without_note = F.regexp_replace(fold(name), r'(?s)["(\[\r\n].*|[\'’./]', "")
-    words = F.array_remove(F.split(without_note, r"[^\p{L}\p{N}]+"), "")
-    return null_if_in(F.array_join(F.sort_array(words), " "), "", "na", "unknown", "guest")
-
-
-def _links_by_typo(named: DataFrame) -> DataFrame:
-    """Link the names of one contact that differ by a dropped, added, changed or moved letter.
-
-    Such names share a variant with a letter deleted. Only contacts with several names need any.
-    """
-    spellings = named.groupBy(*_CONTACT, "name").agg(F.min("record_id").alias("record_id"))
-    spellings = materialize(spellings)
-    contested = spellings.groupBy(*_CONTACT).count().where("count > 1").drop("count")
-    rivals = lookup(spellings, contested, _CONTACT, "left_semi", spread_by="record_id")
-
-    others = "concat_ws(' ', filter(split(name, ' '), (other, place) -> place != index))"
-    words = rivals.select("*", F.posexplode(F.split("name", " ")).alias("index", "word"))
-    words = words.select(
-        "record_id", "word", F.xxhash64(*_CONTACT, F.expr(others)).alias("context")
-    )
-    long_enough = F.length("word") >= SHORTEST_MISSPELT_WORD
-    variants = [
-        with_deletions(words.where(long_enough), "word", 1),
-        with_deletions(words.where(~long_enough), "word", 0),
-    ]
-    stored = materialize(union_all(variants).drop("word"))
-    return links_by_shared_key(stored, "record_id", ["context", "remainder"])
-
-
-def _sole_holders(contacts: DataFrame, named_holdings: DataFrame) -> DataFrame:
-    """For each nameless record whose contacts lead to exactly one person, that `holder_id`."""
-    holders = named_holdings.groupBy(*_CONTACT).agg(
-        F.min("person_id").alias("lowest"), F.max("person_id").alias("highest")
-    )
-    reached = lookup(contacts.where("name IS NULL"), holders, _CONTACT, "inner")
-    extremes = reached.groupBy("record_id").agg(
-        F.min("lowest").alias("holder_id"), F.max("highest").alias("highest")
-    )
-    return extremes.where("holder_id = highest").drop("highest")

@@ -22,6 +22,7 @@ from martwright.plans.dining import (
     maintenance,
     models,
     networks,
+    people,
     quarantine,
     reports,
     schema,
@@ -301,7 +302,7 @@ def restaurant_staff_pools(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which customer records of the extract and the calls are one person."""
     inputs = _inputs(spark, data_dir)
-    return networks.link_people(inputs["raw_visits"], inputs["new_visit_calls"])
+    return people.link_people(inputs["raw_visits"], inputs["new_visit_calls"])
 
 
 def impute_party_size(spark: SparkSession, data_dir: str) -> DataFrame:

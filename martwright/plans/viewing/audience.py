@@ -50,8 +50,11 @@ def cube(viewings: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
     sums = [F.sum(name).alias(name) for name in ("total_events", "total_seconds")]
-    totals = cells.where("streaming_year IS NOT NULL").cube(*ROLLED_UP_FLAGS)
-    totals = totals.agg(F.grouping_id().cast("int").alias("rolled_up"), *sums)
+    totals = (
+        cells.where("streaming_year IS NOT NULL")
+        .cube(*ROLLED_UP_FLAGS)
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums)
+    )
     viewers = _viewer_counts(_with_user(cells), first_year, last_year)
     merged = union_all([totals, viewers]).groupBy("rolled_up", *ROLLED_UP_FLAGS)
     return merged.agg(*sums, sum_or_zero("count").alias("viewers"))

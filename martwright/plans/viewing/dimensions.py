@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import date_key, monday_week, month_name, weekday_name
 from martwright.operators.joins import lookup
 from martwright.operators.numbering import Numbered, number_rows
+from martwright.plans.viewing.schema import UNKNOWN_MEMBER
 
 
 @dataclass(frozen=True)
@@ -80,6 +81,13 @@ def asset_sports(assets: DataFrame) -> DataFrame:
     )
 
 
+def asset_sport_keys(sports: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The result of `asset_sports` with each asset's `sport_pk` in the sport dimension."""
+    keyed = lookup(sports, dimension, ["sport_name"], spread_by="asset_id")
+    listed = keyed.select("asset_id", "sport_name", "sport_pk", "sport_count")
+    return listed.fillna({"sport_pk": UNKNOWN_MEMBER})
+
+
 def overruled_assets(assets: DataFrame, sports: DataFrame) -> DataFrame:
     """The catalogue rows that give their asset another sport than its `kept_sport`."""
     kept = sports.where("sport_count > 1").selectExpr("asset_id", "sport_name AS kept_sport")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.concurrency import together
 from martwright.functions.dates import date_key
 from martwright.functions.measures import SECONDS_PER_MINUTE
-from martwright.operators.joins import lookup, lookup_chain
+from martwright.operators.joins import lookup_chain
 from martwright.operators.numbering import Numbered, number_rows
 from martwright.plans.viewing import dimensions, staging
 from martwright.plans.viewing.dimensions import CALENDAR, Calendar
@@ -63,13 +63,6 @@ class Feeds:
     def asset_sports(self) -> DataFrame:
         return dimensions.asset_sports(self.inputs["assets"])
 
-    @cached_property
-    def asset_sport_keys(self) -> DataFrame:
-        """`asset_sports` with each asset's `sport_pk`."""
-        keyed = lookup(self.asset_sports, self.dim_sport.rows, ["sport_name"], spread_by="asset_id")
-        keyed = keyed.fillna({"sport_pk": UNKNOWN_MEMBER})
-        return keyed.select("asset_id", "sport_name", "sport_pk", "sport_count")
-
     def store_lookups(self) -> None:
         """Work out the user and asset maps once, for a job that looks up many batches."""
         self.user_countries, self.asset_sports = together(
@@ -79,13 +72,17 @@ class Feeds:
         )
 
     def viewings(self, *attributes: str, of: DataFrame | None = None) -> DataFrame:
-        """The viewings among all staged transactions, or those `of` a batch, with their measures.
+        """The `described` transactions that lie inside the calendar."""
+        return self.described(*attributes, of=of).where(self.calendar.holds("streaming_date"))
+
+    def described(self, *attributes: str, of: DataFrame | None = None) -> DataFrame:
+        """All staged transactions, or those `of` a batch, with their measures and the attributes.
 
-        Of the attributes, `country_pk` and `sport_pk` are 0 where unknown, while `country_id`,
-        `country_name` and `sport_name` are null there.
+        `country_pk` and `sport_pk` are 0 where unknown, while `country_id`, `country_name` and
+        `sport_name` are null there.
         """
         transactions, sample = (self.staged, self.candidates) if of is None else (of, of)
-        rows, wanted = transactions.where(self.calendar.holds("streaming_date")), set(attributes)
+        rows, wanted = transactions, set(attributes)
         follow = partial(lookup_chain, spread_by="source_position", sample_from=sample)
 
         if wanted & {"sport_name", "sport_pk"}:

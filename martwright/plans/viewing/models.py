@@ -73,10 +73,7 @@ def predict_lapse(transactions: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Dat
 
 
 def recommend(
-    transactions: DataFrame,
-    asset_sport_keys: DataFrame,
-    cutoff: date = DEFAULT_CUTOFF,
-    k: int = RECOMMENDATIONS,
+    transactions: DataFrame, cutoff: date = DEFAULT_CUTOFF, k: int = RECOMMENDATIONS
 ) -> DataFrame:
     """Each viewer's `k` best assets among those that others, but not they, watched before then.
 
@@ -85,12 +82,13 @@ def recommend(
     the first `k` unwatched assets of each sport they know and of the whole catalogue. Only those
     are scored, and the result is still exactly that of scoring all.
     """
-    past = transactions.where(F.col("streaming_date") < cutoff).select(
-        "user_id", "asset_id"
-    ).dropna()
-    sports = materialize(asset_sport_keys.selectExpr("asset_id", "sport_pk AS shelf"))
-    history = lookup(past.distinct(), sports, ["asset_id"], spread_by="user_id")
-    history = materialize(history.fillna({"shelf": UNKNOWN_MEMBER}))
+    history = materialize(
+        transactions.where(F.col("streaming_date") < cutoff)
+        .selectExpr("user_id", "asset_id", "sport_pk AS shelf")
+        .dropna()
+        .distinct()
+    )
+    # A shelf lists assets by popularity. There is one per sport, and one of the whole catalogue.
     shelved = history.withColumn("shelf", F.explode(F.array("shelf", F.lit(_ALL_SPORTS))))
 
     popularity = shelved.groupBy("shelf", "asset_id").agg(F.count("*").alias("viewers"))
@@ -111,10 +109,14 @@ def recommend(
 def segment(viewings: DataFrame, sport_count: int, segments: int = SEGMENTS) -> DataFrame:
     """Divide the viewers by k-means on each sport's share of their viewings."""
     known = viewings.where(f"user_id IS NOT NULL AND sport_pk != {UNKNOWN_MEMBER}")
-    users = known.groupBy("user_id", "sport_pk").count().groupBy("user_id")
-    users = users.agg(
-        F.sum("count").alias("total_events"),
-        F.map_from_entries(F.collect_list(F.struct("sport_pk", "count"))).alias("events"),
+    users = (
+        known.groupBy("user_id", "sport_pk")
+        .count()
+        .groupBy("user_id")
+        .agg(
+            F.sum("count").alias("total_events"),
+            F.map_from_entries(F.collect_list(F.struct("sport_pk", "count"))).alias("events"),
+        )
     )
     shares = f"transform(sequence(1L, {sport_count}), pk -> coalesce(events[pk], 0) / total_events)"
     profiles = materialize(users.selectExpr("user_id", "total_events", f"{shares} AS features"))
@@ -136,11 +138,14 @@ def _viewer_periods(transactions: DataFrame, cutoff: date) -> DataFrame:
     dated = transactions.where("user_id IS NOT NULL").withColumn(
         "period", F.expr(f"int(floor(({months}) / {LAPSE_MONTHS}))")
     )
-    periods = dated.where("period <= 0").groupBy("user_id", "period")
-    periods = periods.agg(
-        F.count("*").alias("events"),
-        F.min("streaming_date").alias("first_day"),
-        F.max("streaming_date").alias("last_day"),
+    periods = (
+        dated.where("period <= 0")
+        .groupBy("user_id", "period")
+        .agg(
+            F.count("*").alias("events"),
+            F.min("streaming_date").alias("first_day"),
+            F.max("streaming_date").alias("last_day"),
+        )
     )
 
     so_far = Window.partitionBy("user_id").orderBy("period")

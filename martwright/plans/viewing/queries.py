@@ -51,8 +51,7 @@ def map_assets_to_sports(spark: SparkSession, data_dir: str) -> DataFrame:
         overruled = dimensions.overruled_assets(feeds.inputs["assets"], feeds.asset_sports)
         change.save("overruled_asset", overruled)
         change.replace(schema.DIM_SPORT, feeds.dim_sport.rows)
-        change.save("asset_sport", feeds.asset_sport_keys)
-    return warehouse.read("asset_sport")
+    return dimensions.asset_sport_keys(feeds.asset_sports, feeds.dim_sport.rows)
 
 
 def calendar_coverage(
@@ -247,8 +246,7 @@ def predict_viewer_lapse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unwatched videos for each viewer."""
-    feeds = _feeds(spark, data_dir)
-    return models.recommend(feeds.staged, feeds.asset_sport_keys)
+    return models.recommend(_feeds(spark, data_dir).described("sport_pk"))
 
 
 def segment_viewers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,9 @@ class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._spark = spark
         self.location = location.rstrip("/")
-        self._path = java_class(spark, "org.apache.hadoop.fs.Path")(self.location)
+        self._to_path = java_class(spark, "org.apache.hadoop.fs.Path")
+        self._path = self._to_path(f"{self.location}/")
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
@@ -30,13 +30,14 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
     def read_text(self, name: str) -> str:
-        with closing(self._system.open(self._path.suffix(f"/{name}"))) as stream:
+        """The content of a small file."""
+        with closing(self._system.open(self._to_path(self._path, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
-        target = self._path.suffix(f"/{name}")
-        draft = self._path.suffix(f"/.{uuid4().hex}.draft")
+        target = self._to_path(self._path, name)
+        draft = self._to_path(self._path, f".{uuid4().hex}.draft")
         with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
         if self._system.exists(target) or not self._system.rename(draft, target):

@@ -42,12 +42,15 @@ def keep_daily_revenue(
 
     def apply(change: Change, lines: DataFrame) -> None:
         change.append(REJECTED_ARRIVAL, cleaning.rejected(lines))
-        gains = cleaning.accepted(lines).groupBy(*DAILY_REVENUE.key, visit_year())
-        gains = gains.agg(
-            F.count("*").alias("visits"),
-            F.sum("party_size").alias("guests"),
-            F.sum(net_amount()).alias("net_revenue"),
-            F.sum("tip").alias("total_tips"),
+        gains = (
+            cleaning.accepted(lines)
+            .groupBy(*DAILY_REVENUE.key, visit_year())
+            .agg(
+                F.count("*").alias("visits"),
+                F.sum("party_size").alias("guests"),
+                F.sum(net_amount()).alias("net_revenue"),
+                F.sum("tip").alias("total_tips"),
+            )
         )
         add_to_totals(change, DAILY_REVENUE, gains, count="visits")
 

@@ -1,5 +1,6 @@
 """The models beat plain guesses on held-out rows, and never learn from those rows."""
 
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -110,7 +111,7 @@ def test_held_out_viewings_influence_nothing(inputs):
         return (
             rows(demand, "sport_name", "full_date", F.round("forecast_events", 6)),
             rows(lapses, "user_id", F.round("lapse_probability", 6)),
-            rows(viewing_models.recommend(staged, feeds.asset_sport_keys)),
+            rows(viewing_models.recommend(feeds.described("sport_pk", of=staged))),
         )
 
     assert estimates(feeds.staged) == estimates(feeds.staged.where(past))
@@ -203,6 +204,28 @@ def test_a_viewer_with_few_unwatched_assets_gets_them_all(spark, awkward_dir):
     assert 0 < scores["due"] == scores["given"] == scores["sound"] == scores["ranked"]
 
 
+def test_recommendations_equal_scoring_every_asset_for_every_viewer(inputs):
+    transactions = Feeds(inputs).described("sport_pk")
+    past = transactions.where("year(streaming_date) < 2025").dropna(subset=["user_id", "asset_id"])
+    history = set(rows(past, "user_id", "asset_id", "sport_pk"))
+    viewers = Counter((asset, sport) for _, asset, sport in history)
+    tastes = Counter((user, sport) for user, _, sport in history)
+    watches = Counter(sport for _, _, sport in history)
+
+    def best(user):
+        def score(asset, sport):
+            favour = tastes[user, sport] / watches[sport] * len(history)
+            return (viewing_models.TASTE_PRIOR + favour) * viewers[asset, sport]
+
+        ranked = sorted(
+            (-score(*item), item[0]) for item in viewers if (user, *item) not in history
+        )
+        return [(user, place, asset) for place, (_, asset) in enumerate(ranked[:2], start=1)]
+
+    expected = [pick for user in sorted({user for user, _ in tastes}) for pick in best(user)]
+    assert rows(viewing_models.recommend(transactions, k=2)) == expected
+
+
 def test_segments_are_compact_and_hold_their_nearest_viewers(spark, folder):
     segments = viewing.segment_viewers(spark, folder).toPandas().set_index("user_id").sort_index()
     known = f"FROM ({statement('viewings')}) WHERE user_id IS NOT NULL AND sport_pk > 0"

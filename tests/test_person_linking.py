@@ -4,7 +4,7 @@ import random
 from itertools import combinations
 
 from martwright.plans.dining import queries
-from martwright.plans.dining.networks import link_people
+from martwright.plans.dining.people import link_people
 from tests import samples
 from tests.support import rows
 
