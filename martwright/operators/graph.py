@@ -1,7 +1,7 @@
 """Connected groups and distances in graphs that may be long chains or have huge hubs.
 
-Both algorithms alternate between a shuffle and a pass in which each task settles whatever its own
-partition of the edges allows. That takes far fewer shuffles than one per link of a chain. Both run
+Both algorithms alternate between a shuffle and a pass in which tasks settle whatever a bounded
+slice of the edges allows. That takes far fewer shuffles than one per link of a chain. Both run
 until the result is complete, and store their state after every pass.
 """
 
@@ -10,7 +10,9 @@ from __future__ import annotations
 import heapq
 import sys
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from martwright.sources.scratch import materialize
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A group with more edges than this is searched in several slices at once.
+# About the most edges that a task holds in memory at a time.
 EDGES_PER_SLICE = 500_000
 
 _STAR_EDGES = "node bigint, parent bigint"
@@ -47,12 +49,13 @@ def with_group_ids(rows: DataFrame, node: str, edges: DataFrame, name: str) -> D
 
     `edges` has two bigint columns. This is the alternating large-star and small-star method of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), with a union-find over
-    each partition standing in for the small star.
+    each slice standing in for the small star.
     """
     stars = edges.toDF("node", "parent").mapInArrow(_contract, _STAR_EDGES)
     while True:
-        # After a contraction a node has one edge per partition, so this shuffle has no hot key.
-        stars = materialize(stars.repartition("node").mapInArrow(_contract, _STAR_EDGES))
+        # A node has only one edge per slice by now, so this shuffle has no hot key.
+        by_node = stars.repartition("node").sortWithinPartitions("node")
+        stars = materialize(by_node.mapInArrow(_contract, _STAR_EDGES))
         if _is_settled(stars):
             break
         stars = _skip_to_grandparents(stars)
@@ -60,9 +63,7 @@ def with_group_ids(rows: DataFrame, node: str, edges: DataFrame, name: str) -> D
     return labelled.select(*rows.columns, F.coalesce(name, node).alias(name))
 
 
-def shortest_distances(
-    edges: DataFrame, starts: DataFrame, edges_per_slice: int = EDGES_PER_SLICE
-) -> DataFrame:
+def shortest_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each reachable `node` with its `distance`, in edges, from the nearest of `starts`.
 
     `edges` has the undirected ends `a` and `b`, both text, and their connected `group_id`.
@@ -70,7 +71,7 @@ def shortest_distances(
     The slices of a larger one exchange their distances until none improves.
     """
     edges = materialize(edges)
-    sizes = edges.groupBy("group_id").agg(F.ceil(F.count("*") / edges_per_slice).alias("slices"))
+    sizes = edges.groupBy("group_id").agg(F.ceil(F.count("*") / EDGES_PER_SLICE).alias("slices"))
     sliced = lookup(edges, sizes, ["group_id"])
     sliced = sliced.withColumn("slice", F.pmod(F.xxhash64("a", "b"), F.col("slices")))
 
@@ -81,7 +82,8 @@ def shortest_distances(
         for end in ("a", "b"):
             at_end = known.select(F.col("node").alias(end), F.col("distance").alias(f"{end}_at"))
             seeded = lookup(seeded, at_end, [end], sample_from=edges)
-        reached = seeded.repartition("group_id", "slice").mapInArrow(_spread, known.schema)
+        by_slice = seeded.repartition("group_id", "slice").sortWithinPartitions("group_id", "slice")
+        reached = by_slice.mapInArrow(_spread, known.schema)
         merged = union_all([known.withColumn("earlier", F.col("distance")), reached])
         merged = materialize(
             merged.groupBy("group_id", "node").agg(
@@ -112,11 +114,22 @@ def _skip_to_grandparents(stars: DataFrame) -> DataFrame:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a partition's edges by one edge from each node to the lowest that they reach."""
-    blocks = [np.column_stack([batch["node"], batch["parent"]]) for batch in batches]
-    if not blocks:
-        return
-    nodes, ends = np.unique(np.concatenate(blocks), return_inverse=True)
+    """Turn a partition's edges into stars, in slices that keep a node's run of edges together."""
+    blocks, size = [], 0
+    for batch in filter(len, batches):
+        block = np.column_stack([batch["node"], batch["parent"]])
+        if size >= EDGES_PER_SLICE and block[0, 0] != blocks[-1][-1, 0]:
+            yield _stars(np.concatenate(blocks))
+            blocks, size = [], 0
+        blocks.append(block)
+        size += len(block)
+    if blocks:
+        yield _stars(np.concatenate(blocks))
+
+
+def _stars(edges: np.ndarray) -> pa.RecordBatch:
+    """One edge from each node to the lowest that the given edges connect it to."""
+    nodes, ends = np.unique(edges, return_inverse=True)
     ends = ends.reshape(-1, 2)
     roots = np.arange(len(nodes))
     while len(ends):
@@ -127,26 +140,32 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = ends[ends[:, 0] != ends[:, 1]]
     parents = nodes[roots]
     is_child = nodes != parents
-    yield pa.record_batch({"node": nodes[is_child], "parent": parents[is_child]})
+    return pa.record_batch({"node": nodes[is_child], "parent": parents[is_child]})
 
 
 def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Carry the known distances as far as a partition's edges go, nearest node first."""
+    """Search each slice of a partition that is sorted by group and slice."""
+    edges = (edge for batch in batches for edge in batch.to_pylist())
+    for (group_id, _), in_slice in groupby(edges, itemgetter("group_id", "slice")):
+        reached = _search(in_slice)
+        if reached:
+            columns = [[group_id] * len(reached), list(reached), list(reached.values())]
+            yield pa.record_batch(columns, names=["group_id", "node", "distance"])
+
+
+def _search(edges: Iterable[dict]) -> dict[str, int]:
+    """Carry the distances known at the edges' ends as far as the edges go, nearest node first."""
     neighbours, seeds = defaultdict(list), set()
-    for batch in batches:
-        columns = batch.select(["group_id", "a", "b", "a_at", "b_at"]).to_pydict().values()
-        for group_id, a, b, a_at, b_at in zip(*columns, strict=True):
-            neighbours[a].append(b)
-            neighbours[b].append(a)
-            seeds.update(
-                (at, end, group_id) for at, end in ((a_at, a), (b_at, b)) if at is not None
-            )
-    frontier, reached = sorted(seeds), []
+    for edge in edges:
+        for end, other in ("ab", "ba"):
+            neighbours[edge[end]].append(edge[other])
+            if edge[f"{end}_at"] is not None:
+                seeds.add((edge[f"{end}_at"], edge[end]))
+    frontier, reached = sorted(seeds), {}
     while frontier:
-        distance, node, group_id = heapq.heappop(frontier)
-        if node in neighbours:
-            reached.append({"group_id": group_id, "node": node, "distance": distance})
-            for neighbour in neighbours.pop(node):
-                heapq.heappush(frontier, (distance + 1, neighbour, group_id))
-    if reached:
-        yield pa.RecordBatch.from_pylist(reached)
+        distance, node = heapq.heappop(frontier)
+        if node not in reached:
+            reached[node] = distance
+            for neighbour in neighbours[node]:
+                heapq.heappush(frontier, (distance + 1, neighbour))
+    return reached

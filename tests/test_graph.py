@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import pytest
 
+from martwright.operators import graph
 from martwright.operators.graph import links_by_shared_key, shortest_distances, with_group_ids
 from tests.support import rows
 
@@ -36,7 +37,9 @@ def mixed_graph(chain_length):
     return nodes, edges
 
 
-def test_groups_are_complete_across_many_partitions(spark, as_if_large):
+def test_groups_are_complete_across_many_slices(spark, as_if_large, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    monkeypatch.setattr(graph, "EDGES_PER_SLICE", 50)
     nodes, edges = mixed_graph(chain_length=2000)
     grouped = with_group_ids(
         spark.createDataFrame(zip(nodes), "node long"),
@@ -49,9 +52,10 @@ def test_groups_are_complete_across_many_partitions(spark, as_if_large):
 
 @pytest.mark.parametrize(("chain_length", "edges_per_slice"), [(2000, 5000), (12, 60)])
 def test_distances_are_exact_whether_or_not_a_group_is_sliced(
-    spark, configure, chain_length, edges_per_slice
+    spark, configure, monkeypatch, chain_length, edges_per_slice
 ):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(graph, "EDGES_PER_SLICE", edges_per_slice)
     nodes, edges = mixed_graph(chain_length)
     found = search(nodes, edges)
     grouped = [(found[a][0], str(a), str(b)) for a, b in edges]
@@ -59,7 +63,6 @@ def test_distances_are_exact_whether_or_not_a_group_is_sliced(
     distances = shortest_distances(
         spark.createDataFrame(grouped, "group_id long, a string, b string"),
         spark.createDataFrame(starts, "group_id long, node string"),
-        edges_per_slice,
     )
     assert dict(rows(distances)) == {str(node): distance for node, (_, distance) in found.items()}
 
