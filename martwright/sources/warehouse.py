@@ -19,7 +19,7 @@ from collections.abc import Collection, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +55,14 @@ class _Stored:
         return [folder for folder in self.folders if folder.rpartition("=")[2] in wanted]
 
 
+class _Write(NamedTuple):
+    """A running write: the partitions that it empties, and the folders that it will add."""
+
+    partitions: Collection[object] | None
+    highest_key: int | None
+    folders: Future[list[str]]
+
+
 class Warehouse:
     """The tables at `location`, as they were when it was opened or last changed through it.
 
@@ -89,7 +97,7 @@ class Warehouse:
 
     def read(self, table: Table | str, partitions: Collection[object] | None = None) -> DataFrame:
         """The stored rows. With `partitions`, the folders of other values are not even listed."""
-        return self._read(self._tables, table, partitions)
+        return self._read(self._tables, _name_of(table), partitions)
 
     def highest_key(self, table: Table) -> int:
         """The highest stored primary key, or 0. Scans only if the last write did not state it."""
@@ -123,7 +131,7 @@ class Warehouse:
         with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
             change = Change(self, dict(self._tables), pool)
             yield change
-            self._publish(change.finish_writes(), change.notes)
+            self._publish(change._finish_all(), change.notes)
 
     def compact(self, *names: str) -> None:
         """Rewrite tables that many appends have left in small files. Their rows stay the same."""
@@ -146,12 +154,8 @@ class Warehouse:
         return unused
 
     def _read(
-        self,
-        tables: Mapping[str, _Stored],
-        table: Table | str,
-        partitions: Collection[object] | None,
+        self, tables: Mapping[str, _Stored], name: str, partitions: Collection[object] | None
     ) -> DataFrame:
-        name = table if isinstance(table, str) else table.name
         if name not in tables:
             raise LookupError(f"There is no table {name!r} in {self.location}.")
         schema = StructType.fromJson(tables[name].schema)
@@ -185,7 +189,7 @@ class Change:
         self.notes = dict(warehouse.notes)
         self._tables = tables
         self._pool = pool
-        self._running: list[tuple[str, Collection[object] | None, int | None, Future]] = []
+        self._running: dict[str, list[_Write]] = {}
 
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent, and check the columns of the others."""
@@ -198,6 +202,7 @@ class Change:
     def drop(self, *names: str) -> None:
         """Drop the tables that are present."""
         for name in names:
+            self._finish(name)
             self._tables.pop(name, None)
 
     def append(self, table: Table, rows: DataFrame, highest_key: int | None = None) -> None:
@@ -220,7 +225,7 @@ class Change:
             raise ValueError(f"The rows for {table.name!r} lack the columns {sorted(missing)}.")
         self.create(table)
         written = submit(self._pool, self.warehouse.spark, lambda: self._write(table, rows))
-        self._running.append((table.name, partitions, highest_key, written))
+        self._running.setdefault(table.name, []).append(_Write(partitions, highest_key, written))
 
     def save(self, name: str, rows: DataFrame) -> None:
         """Store a result with all its columns, in place of any earlier table of that name."""
@@ -229,17 +234,21 @@ class Change:
 
     def read(self, table: Table | str, partitions: Collection[object] | None = None) -> DataFrame:
         """The table with this change's writes so far, for which it waits."""
-        return self.warehouse._read(self.finish_writes(), table, partitions)
+        name = _name_of(table)
+        self._finish(name)
+        return self.warehouse._read(self._tables, name, partitions)
 
-    def finish_writes(self) -> dict[str, _Stored]:
-        """Wait for the running writes, and return the tables as they leave them."""
-        while self._running:
-            name, partitions, highest_key, written = self._running.pop(0)
+    def _finish(self, name: str) -> None:
+        for partitions, highest_key, written in self._running.pop(name, []):
             stored = self._tables[name]
             emptied = set(stored.folders_of(partitions))
             kept = [folder for folder in stored.folders if folder not in emptied]
             folders = kept + written.result()
             self._tables[name] = replace(stored, folders=folders, highest_key=highest_key)
+
+    def _finish_all(self) -> dict[str, _Stored]:
+        for name in list(self._running):
+            self._finish(name)
         return self._tables
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
@@ -258,3 +267,7 @@ def by_partition(table: Table, rows: DataFrame) -> DataFrame:
     """Gather the rows of each partition into few files; Spark splits a large one over tasks."""
     partition = [table.partition_by] if table.partition_by else []
     return rows.select(*table.columns).hint("rebalance", *partition)
+
+
+def _name_of(table: Table | str) -> str:
+    return table if isinstance(table, str) else table.name
