@@ -1,4 +1,4 @@
-"""Learning from past viewing: demand, lapsing viewers, recommendations and audience segments."""
+"""Learning from past viewing: demand, lapsing viewers and audience segments."""
 
 from __future__ import annotations
 
@@ -11,25 +11,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.forecasting import forecast_daily_counts
-from martwright.operators.joins import lookup, union_all
-from martwright.operators.numbering import number_rows
-from martwright.operators.ranking import top_per_group
 from martwright.plans.viewing.dimensions import Calendar
 from martwright.plans.viewing.feeds import add_up
 from martwright.plans.viewing.schema import UNKNOWN_MEMBER
 from martwright.sources.scratch import materialize
 
 DEFAULT_CUTOFF = date(2025, 1, 1)
-RECOMMENDATIONS = 10
 SEGMENTS = 8
 
 # A viewer has lapsed after this many months without a viewing.
 LAPSE_MONTHS = 6
-# A viewer's taste is estimated as if they had also watched this many assets of the common taste.
-TASTE_PRIOR = 2.0
-
-_ALL_SPORTS = -1
-_SLOTS_PER_CHUNK = 1000
 
 
 def forecast_demand(facts: DataFrame, calendar: Calendar) -> DataFrame:
@@ -72,40 +63,6 @@ def predict_lapse(transactions: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Dat
     )
 
 
-def recommend(
-    transactions: DataFrame, cutoff: date = DEFAULT_CUTOFF, k: int = RECOMMENDATIONS
-) -> DataFrame:
-    """Each viewer's `k` best assets among those that others, but not they, watched before then.
-
-    An asset's score is its number of viewers times how much more than others the user favours its
-    sport. Within a sport the order is thus the same for everyone, so a user's best `k` lie among
-    the first `k` unwatched assets of each sport they know and of the whole catalogue. Only those
-    are scored, and the result is still exactly that of scoring all.
-    """
-    history = materialize(
-        transactions.where(F.col("streaming_date") < cutoff)
-        .selectExpr("user_id", "asset_id", "sport_pk AS shelf")
-        .dropna()
-        .distinct()
-    )
-    # A shelf lists assets by popularity. There is one per sport, and one of the whole catalogue.
-    shelved = history.withColumn("shelf", F.explode(F.array("shelf", F.lit(_ALL_SPORTS))))
-
-    popularity = shelved.groupBy("shelf", "asset_id").agg(F.count("*").alias("viewers"))
-    slots = number_rows(popularity, ["shelf", F.desc("viewers"), "asset_id"], "slot").rows
-    wanted = _slots_to_score(shelved, slots, k)
-    offers = lookup(wanted, slots.drop("shelf"), ["slot"], "inner", spread_by="user_id")
-
-    scores = offers.select("user_id", "asset_id", (F.col("lift") * F.col("viewers")).alias("score"))
-    watched = history.select("user_id", "asset_id", F.lit(True).alias("is_watched"))
-    merged = union_all([scores, watched]).groupBy("user_id", "asset_id")
-    unwatched = merged.agg(F.max("score").alias("score"), F.count("is_watched").alias("watches"))
-    best = top_per_group(
-        unwatched.where("watches = 0"), ["user_id"], [F.desc("score"), "asset_id"], k, "rec_rank"
-    )
-    return best.select("user_id", "rec_rank", "asset_id")
-
-
 def segment(viewings: DataFrame, sport_count: int, segments: int = SEGMENTS) -> DataFrame:
     """Divide the viewers by k-means on each sport's share of their viewings."""
     known = viewings.where(f"user_id IS NOT NULL AND sport_pk != {UNKNOWN_MEMBER}")
@@ -164,25 +121,3 @@ def _viewer_periods(transactions: DataFrame, cutoff: date) -> DataFrame:
         F.array(*map(F.log1p, features)).alias("features"),
         (~returned).alias("lapsed"),
     )
-
-
-def _slots_to_score(shelved: DataFrame, slots: DataFrame, k: int) -> DataFrame:
-    """Per user and shelf they watched from, its first slots: `k` more than they have watched."""
-    shelves = slots.groupBy("shelf").agg(
-        F.min("slot").alias("first"), F.max("slot").alias("end"), F.sum("viewers").alias("watches")
-    )
-    all_watches = shelves.agg(F.max("watches")).scalar()
-    visited = lookup(shelved.groupBy("user_id", "shelf").count(), shelves, ["shelf"], "inner")
-    favour = F.when(F.col("shelf") != _ALL_SPORTS, F.col("count") / F.col("watches") * all_watches)
-    spans = visited.select(
-        "user_id",
-        (TASTE_PRIOR + F.coalesce(favour, F.lit(0.0))).alias("lift"),
-        "first",
-        F.expr(f"least(first + count + {k - 1}, end) AS last"),
-    )
-    # Two steps, so that a user who has watched nearly everything needs no huge array.
-    chunks = spans.withColumn(
-        "first", F.expr(f"explode(sequence(first, last, {_SLOTS_PER_CHUNK}))")
-    )
-    in_chunk = f"explode(sequence(first, least(first + {_SLOTS_PER_CHUNK - 1}, last))) AS slot"
-    return chunks.selectExpr("user_id", "lift", in_chunk)

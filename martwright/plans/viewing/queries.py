@@ -16,6 +16,7 @@ from martwright.plans.viewing import (
     dimensions,
     models,
     ranges,
+    recommendations,
     reports,
     schema,
     staging,
@@ -246,7 +247,7 @@ def predict_viewer_lapse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unwatched videos for each viewer."""
-    return models.recommend(_feeds(spark, data_dir).described("sport_pk"))
+    return recommendations.recommend(_feeds(spark, data_dir).described("sport_pk"))
 
 
 def segment_viewers(spark: SparkSession, data_dir: str) -> DataFrame:

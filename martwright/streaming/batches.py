@@ -5,7 +5,8 @@ None of the jobs sets a watermark, because a late row must reach its own day how
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,14 @@ from martwright.schema import Table
 from martwright.sources.scratch import scratch_scope
 from martwright.sources.warehouse import Change, Warehouse
 
+# State that never expires must be able to outgrow memory. Counting it would cost a read per write.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_arrivals(
     spark: SparkSession, location: str, table: Table, files_per_batch: int | None = None
@@ -68,12 +77,40 @@ def start(
     )
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of the stream once, in the batch that first holds it. For update mode.
+def start_on_first_sightings(
+    name: str,
+    stream: DataFrame,
+    warehouse: Warehouse,
+    apply: Callable[[Change, DataFrame], None],
+    interval: str | None = None,
+) -> StreamingQuery:
+    """As `start`, but `apply` gets each distinct row only once, in the batch that first holds it.
 
     `dropDuplicates` would send every copy of a row to one task. A grouping merges copies before
     the shuffle, and the time of a batch, which a repeated batch keeps, tells new rows from known.
     """
-    timed = stream.withColumn("_seen", F.current_timestamp()).groupBy(*stream.columns)
-    grouped = timed.agg((F.min("_seen") == F.max("_seen")).alias("_is_new"))
-    return grouped.where("_is_new").drop("_is_new")
+    unseen = (
+        stream.withColumn("_seen", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_seen") == F.max("_seen")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+    with _settings(stream.sparkSession, LARGE_STATE_SETTINGS):
+        return start(name, unseen, warehouse, apply, interval, output_mode="update")
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings only for the queries started inside, each of which takes its own copy."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -5,10 +5,7 @@ The results do not depend on how the feeds are cut into batches, or on the order
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +23,7 @@ from martwright.schema import BIGINT, DATE, INT, TEXT, Field, Table
 from martwright.sources.inputs import Inputs
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Change, Warehouse, by_partition
-from martwright.streaming.batches import first_sightings, prepare, start
+from martwright.streaming.batches import prepare, start, start_on_first_sightings
 
 # A viewing at most this many days after the one before continues a spell.
 SPELL_GAP_DAYS = 7
@@ -61,9 +58,6 @@ VIEWING_SPELL = Table(
     partition_by="last_year",
 )
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def keep_staging(
     warehouse: Warehouse,
@@ -139,9 +133,7 @@ def keep_weekly_audience(
         gains = batch.groupBy(*WEEKLY_AUDIENCE.key).agg(*counts)
         add_to_totals(change, WEEKLY_AUDIENCE, gains, count="total_events")
 
-    unseen = first_sightings(sightings)
-    with _state_on_disk(warehouse.spark):
-        return start("weekly_audience", unseen, warehouse, apply, interval, "update")
+    return start_on_first_sightings("weekly_audience", sightings, warehouse, apply, interval)
 
 
 def keep_viewing_spells(
@@ -198,14 +190,3 @@ def _grow_spells(change: Change, new_days: DataFrame, gap_days: int) -> None:
         "grown.*", "year(grown.last_day) AS last_year"
     )
     swap_rows(change, VIEWING_SPELL, removed=touched.where("is_new IS NULL"), added=added)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have the queries started inside keep their state in RocksDB, where it can outgrow memory."""
-    before = spark.conf.get(_STATE_PROVIDER)
-    spark.conf.set(_STATE_PROVIDER, _ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.set(_STATE_PROVIDER, before)

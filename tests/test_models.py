@@ -14,6 +14,7 @@ from martwright.plans.statements import statement
 from martwright.plans.viewing import models as viewing_models
 from martwright.plans.viewing import queries as viewing
 from martwright.plans.viewing.feeds import Feeds
+from martwright.plans.viewing.recommendations import TASTE_PRIOR, recommend
 from martwright.sources.inputs import InputFolder
 from tests import samples
 from tests.support import assess, database, rows
@@ -111,7 +112,7 @@ def test_held_out_viewings_influence_nothing(inputs):
         return (
             rows(demand, "sport_name", "full_date", F.round("forecast_events", 6)),
             rows(lapses, "user_id", F.round("lapse_probability", 6)),
-            rows(viewing_models.recommend(feeds.described("sport_pk", of=staged))),
+            rows(recommend(feeds.described("sport_pk", of=staged))),
         )
 
     assert estimates(feeds.staged) == estimates(feeds.staged.where(past))
@@ -215,7 +216,7 @@ def test_recommendations_equal_scoring_every_asset_for_every_viewer(inputs):
     def best(user):
         def score(asset, sport):
             favour = tastes[user, sport] / watches[sport] * len(history)
-            return (viewing_models.TASTE_PRIOR + favour) * viewers[asset, sport]
+            return (TASTE_PRIOR + favour) * viewers[asset, sport]
 
         ranked = sorted(
             (-score(*item), item[0]) for item in viewers if (user, *item) not in history
@@ -223,7 +224,7 @@ def test_recommendations_equal_scoring_every_asset_for_every_viewer(inputs):
         return [(user, place, asset) for place, (_, asset) in enumerate(ranked[:2], start=1)]
 
     expected = [pick for user in sorted({user for user, _ in tastes}) for pick in best(user)]
-    assert rows(viewing_models.recommend(transactions, k=2)) == expected
+    assert rows(recommend(transactions, k=2)) == expected
 
 
 def test_segments_are_compact_and_hold_their_nearest_viewers(spark, folder):
