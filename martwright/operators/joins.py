@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -135,9 +134,7 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     spark = rows.sparkSession
     all_slices = int(spark.conf.get("spark.sql.shuffle.partitions")) * SLICES_PER_PARTITION
     sample = rows.select(F.xxhash64(*on).alias("_hot_key")).sample(SAMPLE_FRACTION, seed=0)
-    largest = sample.rollup("_hot_key").count().orderBy(F.desc("count")).limit(all_slices + 1)
-    counts = dict(largest.collect())
-    sampled = counts.pop(None, 0)
-    slices = {key: math.ceil(all_slices * count / sampled) for key, count in counts.items()}
-    hot = [(key, count) for key, count in slices.items() if count > 1]
+    counts = sample.groupBy("_hot_key").count()
+    slices = F.ceil(all_slices * F.col("count") / counts.agg(F.sum("count")).scalar())
+    hot = counts.select("_hot_key", slices.alias("_slices")).where("_slices > 1").collect()
     return literal_rows(spark, hot, "_hot_key bigint, _slices bigint") if hot else None

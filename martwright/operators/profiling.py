@@ -70,12 +70,12 @@ def dependency_strengths(rows: DataFrame, columns: Sequence[str], position: str)
     `violating_lines` is the fewest rows that must go for the dependency to hold, out of the
     `checked_lines` whose determinant is not null. Each pair of values is counted once and serves
     both directions. A row gives hundreds of pairs, so the rows are first sorted into many small
-    tasks, where similar ones meet and most of their pairs merge before the shuffle. The unique
-    `position` keeps those tasks even when rows repeat.
+    tasks, where those alike in their leading columns meet and most of their pairs merge before the
+    shuffle. The unique `position` keeps the tasks of equal size however often values repeat.
     """
     spark = rows.sparkSession
     splits = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
-    ranged = rows.repartitionByRange(TASKS_PER_SPLIT * splits, *columns, position)
+    ranged = rows.repartitionByRange(TASKS_PER_SPLIT * splits, *columns[:2], position)
     lines = ranged.sortWithinPartitions(*columns).select(F.array(*columns).alias("line"))
     # From `posexplode` Spark would infer a filter on all columns, and never finish planning.
     cells = lines.selectExpr("line", "posexplode_outer(line) AS (i, a)").where("i > 0")

@@ -6,7 +6,7 @@ from contextlib import closing
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def java_class(spark: SparkSession, name: str) -> JavaClass:
@@ -19,6 +19,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = location.rstrip("/")
+        self._spark = spark
         self._to_path = java_class(spark, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(f"{self.location}/")
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -27,7 +28,11 @@ class Folder:
         """The sorted names of the files and folders directly inside."""
         if not self._system.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        # Fetched as one text, since every call into the JVM is a message over a socket.
+        entries = self._system.listStatus(self._path)
+        paths = java_class(self._spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = java_class(self._spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -58,9 +63,12 @@ class TemporaryFolder(Folder):
         self._system.cancelDeleteOnExit(self._path)
 
 
-def parquet_columns(spark: SparkSession, file_uri: str) -> list[str]:
-    """The column names in a Parquet file's footer, read without starting a Spark job."""
-    uri = java_class(spark, "java.net.URI")(file_uri)
+def parquet_columns(scan: DataFrame) -> list[str] | None:
+    """The columns in the footer of a scan's first file, if it has one. Starts no Spark job."""
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if len(files) == 0:
+        return None
+    uri = java_class(spark, "java.net.URI")(files[0])
     file = java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(
         java_class(spark, "org.apache.hadoop.fs.Path")(uri), spark._jsc.hadoopConfiguration()
     )

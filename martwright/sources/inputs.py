@@ -77,9 +77,8 @@ class InputFolder(Mapping[str, DataFrame]):
 def read_parquet(spark: SparkSession, location: str, table: Table) -> DataFrame:
     """Read the declared columns. Spark would fill a missing one with nulls; this raises."""
     rows = spark.read.schema(table.schema).parquet(location)
-    for file in rows.inputFiles()[:1]:
-        present = {name.lower() for name in parquet_columns(spark, file)}
-        missing = [name for name in table.columns if name not in present]
-        if missing:
-            raise MissingColumns(f"{location} lacks the columns {', '.join(missing)}.")
+    present = {name.lower() for name in parquet_columns(rows) or table.columns}
+    missing = [name for name in table.columns if name not in present]
+    if missing:
+        raise MissingColumns(f"{location} lacks the columns {', '.join(missing)}.")
     return rows

@@ -73,6 +73,18 @@ def test_lookup_spreads_hot_and_null_keys_over_the_tasks(spark, as_if_large):
     assert max(task[1] for task in per_task) < 300_000 / 4
 
 
+@pytest.mark.parametrize("size_limit", ["-1", "2000", "10m"])
+def test_a_chain_of_lookups_gives_the_same_whichever_tables_are_small(spark, configure, size_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": size_limit})
+    facts = skewed(spark, 3000)
+    kinds = spark.range(2000).selectExpr("int(id) AS key", "id % 12 AS kind")
+    names = spark.range(10).selectExpr("id AS kind", "'kind ' || id AS name")
+    steps = {"key": kinds, "kind": names}
+    chained = joins.lookup_chain(facts, steps, spread_by="id", sample_from=facts)
+    plain = facts.join(kinds, "key", "left").join(names, "kind", "left")
+    assert rows(chained, *plain.columns) == rows(plain)
+
+
 def test_only_a_table_within_the_size_limit_is_broadcast(spark):
     facts = spark.range(10)
     assert "BroadcastHashJoin" in plan(joins.lookup(facts, spark.range(1000), ["id"]))
