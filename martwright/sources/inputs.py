@@ -68,7 +68,7 @@ class InputFolder(Mapping[str, DataFrame]):
     def _databases_with(self, table: str) -> list[str]:
         location = self._folder.location
         files = [f"{location}/{name}" for name in self._entries if name.endswith(SQLITE_SUFFIXES)]
-        holding = [file for file in files if sqlite_columns(file, table)]
+        holding = [file for file in files if sqlite_columns(self._spark, file, table)]
         if not holding:
             raise FileNotFoundError(f"{location} holds {table} as neither Parquet, CSV nor SQLite.")
         return holding

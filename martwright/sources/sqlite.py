@@ -1,7 +1,8 @@
-"""Operational tables in SQLite files, read in parallel by ranges of row ids.
+"""Operational tables in SQLite files, read in parallel and without changing the files.
 
-SQLite needs ordinary file access, so on a cluster the files must lie on a mount that all executors
-share. They are opened read-only.
+Files on a mount that all executors share are opened in place and read by ranges of row ids, however
+large they are. SQLite cannot open a file on HDFS or an object store, so there each file is loaded
+into the memory of one task; Spark refuses one of more than 2 GB.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from martwright.functions.parsing import parse_iso_date, parse_whole_number
 from martwright.schema import DATE, INT, Field
@@ -29,22 +31,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROWS_PER_RANGE = 250_000
 _ROWS_PER_FETCH = 20_000
-_HIGHEST_ROW_ID = 2**63 - 1
+_LOWEST_ROW_ID, _HIGHEST_ROW_ID = -(2**63), 2**63 - 1
 
 
-def mounted_path(location: str) -> Path:
-    """The location as an ordinary path. Raises for HDFS and object stores."""
-    address = urlparse(location)
-    if address.scheme not in ("", "file"):
-        raise ValueError(f"{location} is not on a mounted file system.")
-    return Path(address.path if address.scheme else location).absolute()
-
-
-def sqlite_columns(file: str, table: str) -> list[str]:
+def sqlite_columns(spark: SparkSession, file: str, table: str) -> list[str]:
     """The column names of a table; none if the file does not hold it."""
-    with closing(_connect(file)) as database:
-        found = database.execute("SELECT name FROM pragma_table_info(?)", [table])
-        return [name for (name,) in found]
+    query = "SELECT name FROM pragma_table_info(:name)"
+    if _is_mounted(file):
+        with closing(_connect({"uri": _read_only_uri(file)})) as database:
+            return [name for (name,) in database.execute(query, {"name": table})]
+    copy = _copies(spark, [file]).withColumn("name", F.lit(table))
+    return [name for (name,) in _run(copy, query, pa.schema({"name": pa.string()})).collect()]
 
 
 def read_sqlite(
@@ -63,34 +60,38 @@ def read_sqlite(
     how large the result is, so materialize it before joining it.
     """
     wanted = [field.name for field in fields]
-    schema = ", ".join([f"`{position}` bigint", *(f"`{name}` string" for name in wanted)])
+    shape = pa.schema({position: pa.int64()} | dict.fromkeys(wanted, pa.string()))
     if files:
-        query = f"{_selection(files[0], table, wanted)} WHERE rowid BETWEEN ? AND ? AND ({where})"
-        shape = pa.schema([(position, pa.int64()), *((name, pa.string()) for name in wanted)])
-        ranges = _ranges(spark, files, table, rows_per_range)
-        rows = ranges.mapInArrow(partial(_read_ranges, query=query, shape=shape), schema)
+        selection = _selection(spark, files[0], table, wanted)
+        query = f"{selection} WHERE rowid BETWEEN :low AND :high AND ({where})"
+        in_place = all(map(_is_mounted, files))
+        parts = _ranges(spark, files, table, rows_per_range) if in_place else _copies(spark, files)
+        rows = _run(parts, query, shape)
     else:
-        rows = literal_rows(spark, [], schema)
+        rows = literal_rows(spark, [], from_arrow_schema(shape))
     return rows.select(position, *(_typed(field).alias(field.name) for field in fields))
 
 
-def _selection(file: str, table: str, wanted: Sequence[str]) -> str:
-    offered = sqlite_columns(file, table)
+def _is_mounted(file: str) -> bool:
+    return urlparse(file).scheme in ("", "file")
+
+
+def _read_only_uri(file: str) -> str:
+    path = urlparse(file).path if file.startswith("file:") else file
+    return f"{Path(path).absolute().as_uri()}?mode=ro"
+
+
+def _quoted(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _selection(spark: SparkSession, file: str, table: str, wanted: Sequence[str]) -> str:
+    offered = sqlite_columns(spark, file, table)
     names = [offered[index] for index in locate_columns(wanted, offered, f"{table} in {file}")]
     texts = ", ".join(f"CAST(t.{_quoted(name)} AS TEXT)" for name in names)
     return f"SELECT rowid, {texts} FROM {_quoted(table)} t"
 
 
-def _ranges(spark: SparkSession, files: Sequence[str], table: str, size: int) -> DataFrame:
-    """The files' ranges of row ids, dealt out over the tasks so that a large file takes many."""
-    paths = [str(mounted_path(file)) for file in files]
-    listed = literal_rows(spark, zip(paths), "file string").repartition(len(paths))
-    ranges = listed.mapInArrow(
-        partial(_list_ranges, table=table, size=size), "file string, low bigint, high bigint"
-    )
-    return ranges.repartition(max(len(files), 2 * spark.sparkContext.defaultParallelism))
-
-
 def _typed(field: Field) -> Column:
     text = F.col(field.name)
     if field.type == DATE:
@@ -98,12 +99,31 @@ def _typed(field: Field) -> Column:
     return parse_whole_number(text) if field.type == INT else text.try_cast(field.type)
 
 
-def _quoted(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
+def _ranges(spark: SparkSession, files: Sequence[str], table: str, size: int) -> DataFrame:
+    """Mounted files' ranges of row ids, dealt out so that a large file gets many tasks."""
+    uris = literal_rows(spark, zip(map(_read_only_uri, files)), "uri string")
+    ranges = uris.repartition(len(files)).mapInArrow(
+        partial(_list_ranges, table=table, size=size), "uri string, low bigint, high bigint"
+    )
+    return ranges.repartition(max(len(files), 2 * spark.sparkContext.defaultParallelism))
+
+
+def _copies(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Each file's whole `content`, with a range that holds all row ids."""
+    contents = spark.read.format("binaryFile").load(list(files)).select("content")
+    return contents.withColumns({"low": F.lit(_LOWEST_ROW_ID), "high": F.lit(_HIGHEST_ROW_ID)})
+
+
+def _run(parts: DataFrame, query: str, shape: pa.Schema) -> DataFrame:
+    """Run the query on the database of each row, whose other columns are its named parameters."""
+    return parts.mapInArrow(partial(_fetch, query=query, shape=shape), from_arrow_schema(shape))
 
 
-def _connect(file: str) -> sqlite3.Connection:
-    return sqlite3.connect(f"{mounted_path(file).as_uri()}?mode=ro", uri=True)
+def _connect(part: dict) -> sqlite3.Connection:
+    database = sqlite3.connect(part.get("uri", ":memory:"), uri=True)
+    if "content" in part:
+        database.deserialize(part["content"])
+    return database
 
 
 def _list_ranges(
@@ -111,21 +131,21 @@ def _list_ranges(
 ) -> Iterator[pa.RecordBatch]:
     """Cut each file into ranges of `size` rows. Counting rows keeps them even despite gaps."""
     nth_from = f"SELECT rowid FROM {_quoted(table)} WHERE rowid >= ? ORDER BY 1 LIMIT 1 OFFSET ?"
-    for file in (file for batch in batches for file in batch["file"].to_pylist()):
+    for file in (file for batch in batches for file in batch.to_pylist()):
         with closing(_connect(file)) as database:
-            start = database.execute(nth_from, [-_HIGHEST_ROW_ID - 1, 0]).fetchone()
+            start = database.execute(nth_from, [_LOWEST_ROW_ID, 0]).fetchone()
             while start is not None:
                 (low,) = start
                 start = database.execute(nth_from, [low, size]).fetchone()
                 high = _HIGHEST_ROW_ID if start is None else start[0] - 1
-                yield pa.record_batch({"file": [file], "low": [low], "high": [high]})
+                yield pa.RecordBatch.from_pylist([file | {"low": low, "high": high}])
 
 
-def _read_ranges(
+def _fetch(
     batches: Iterator[pa.RecordBatch], query: str, shape: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    for span in (span for batch in batches for span in batch.to_pylist()):
-        with closing(_connect(span["file"])) as database:
-            cursor = database.execute(query, [span["low"], span["high"]])
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        with closing(_connect(part)) as database:
+            cursor = database.execute(query, part)
             while rows := cursor.fetchmany(_ROWS_PER_FETCH):
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(shape)))

@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -55,6 +56,16 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def remote_path(spark, tmp_path):
+    """`tmp_path` under an address that only Hadoop can resolve, as on HDFS or an object store."""
+    cluster = uuid4().hex
+    spark._jsc.hadoopConfiguration().set(
+        f"fs.viewfs.mounttable.{cluster}.link./data", tmp_path.as_uri()
+    )
+    return f"viewfs://{cluster}/data"
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

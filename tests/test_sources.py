@@ -111,12 +111,14 @@ def test_sqlite_values_of_the_wrong_type_become_null(spark, tmp_path):
         read_sqlite(spark, [file], "t", STREAMING_TXNS.attributes, "n")
 
 
-def test_an_input_folder_finds_each_table_in_its_format(spark, tmp_path):
+@pytest.mark.parametrize("address", ["tmp_path", "remote_path"])
+def test_an_input_folder_finds_each_table_in_its_format(spark, tmp_path, request, address):
     write_file(tmp_path / "assets.csv", ["sport", "asset_id"], ["Judo", "A1"])
     write_database(
         tmp_path / "places.sqlitedb", "CREATE TABLE cities AS SELECT 4 city_id, 2 country_id"
     )
-    inputs = InputFolder(spark, str(tmp_path), [ASSETS, CITIES, STREAMING_TXNS])
+    location = str(request.getfixturevalue(address))
+    inputs = InputFolder(spark, location, [ASSETS, CITIES, STREAMING_TXNS])
     assert (rows(inputs["assets"]), rows(inputs["cities"])) == ([(1, "A1", "Judo")], [(4, 2)])
     with pytest.raises(FileNotFoundError, match="streaming_txns"):
         inputs["streaming_txns"]

@@ -126,10 +126,8 @@ def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
     assert rows(outside) == [(0,), (1,)]
 
 
-def test_tables_can_lie_on_a_file_system_that_is_not_a_local_disk(spark, tmp_path):
-    mount = f"fs.viewfs.mounttable.{tmp_path.parent.name}.link./data"
-    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
-    location = f"viewfs://{tmp_path.parent.name}/data/warehouse"
+def test_tables_can_lie_on_a_file_system_that_is_not_a_local_disk(spark, remote_path):
+    location = f"{remote_path}/warehouse"
     with Warehouse(spark, location).change() as change:
         change.append(YEARLY, yearly(spark, (2020, 1, 1), (2021, 2, 1)))
     assert rows(Warehouse(spark, location).read(YEARLY, [2021])) == [(2021, 2, 1)]
