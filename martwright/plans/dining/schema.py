@@ -223,14 +223,15 @@ RESTAURANT_MASTER = Table(
     key=("row_no",),
 )
 
-VISIT_CALLS = Table(
-    "visit_calls", (Field("call_no", BIGINT), *VISIT_PARTIES, *VISIT_DETAILS), key=("call_no",)
-)
+# The sender numbers its calls across all deliveries, which is how one sent again is recognised.
+_CALL_NO = Field("call_no", BIGINT, required=True)
+
+VISIT_CALLS = Table("visit_calls", (_CALL_NO, *VISIT_PARTIES, *VISIT_DETAILS), key=("call_no",))
 
 NEW_VISIT_CALLS = Table(
     "new_visit_calls",
     (
-        Field("call_no", BIGINT),
+        _CALL_NO,
         *RESTAURANT.attributes,
         Field("server_name", TEXT),
         Field("server_tin", TEXT),

@@ -24,9 +24,11 @@ class InputFolder(Mapping[str, DataFrame]):
     """The declared tables of a folder by name. Each is opened when it is first used.
 
     A table may come as `<name>.parquet` or `<name>.csv`, either a file or a folder of files, or as
-    a table of that name in the folder's SQLite files. The key of a declaration is the order of
-    arrival: Parquet holds it as a column, and CSV and SQLite give it by the order of their rows.
-    Those two are copied to a scratch table once, because jobs scan an input several times.
+    a table of that name in the folder's SQLite files. CSV and SQLite are copied to a scratch table
+    once, because jobs scan an input several times.
+
+    The key of a declaration is the order of arrival. Parquet holds it as a column. CSV and SQLite
+    give it by the order of their rows, unless it is declared as required.
     """
 
     def __init__(self, spark: SparkSession, location: str, tables: Iterable[Table]) -> None:
@@ -57,13 +59,14 @@ class InputFolder(Mapping[str, DataFrame]):
                 return materialize(rows)
 
     def _read_in_order(self, table: Table) -> DataFrame:
-        position = table.key_column if table.key else "_position"
+        is_implicit = any(not field.required for field in table.pick(*table.key))
+        position = table.key_column if is_implicit else "_position"
+        fields = [field for field in table.fields if field.name != position]
         if f"{table.name}.csv" in self._entries:
             location = f"{self._folder.location}/{table.name}.csv"
-            columns = [field.name for field in table.attributes]
-            return read_csv(self._spark, location, columns, position)
+            return read_csv(self._spark, location, [field.name for field in fields], position)
         files = self._databases_with(table.name)
-        return read_sqlite(self._spark, files, table.name, table.attributes, position)
+        return read_sqlite(self._spark, files, table.name, fields, position)
 
     def _databases_with(self, table: str) -> list[str]:
         location = self._folder.location

@@ -5,6 +5,8 @@ The results do not depend on how the feeds are cut into batches, or on the order
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,7 @@ from martwright.streaming.batches import prepare, start, start_on_first_sighting
 # A viewing at most this many days after the one before continues a spell.
 SPELL_GAP_DAYS = 7
 
+COUNTED_TRANSACTION = replace(STAGING, name="counted_transaction")
 DAILY_FACT = Table("daily_fact", FACT.attributes, key=FACT_GRAIN, partition_by="streaming_year")
 WEEKLY_AUDIENCE = Table(
     "weekly_audience",
@@ -68,7 +71,7 @@ def keep_staging(
     """Upsert both feeds into the staging table. A better copy replaces the stored one whole."""
     prepare(warehouse, STAGING)
     feeds = [staging.operational_candidates(streaming_txns), staging.csv_candidates(csv_txns)]
-    return start("staging", union_all(feeds), warehouse, upsert_staging, interval)
+    return start("staging", union_all(feeds), warehouse, _upsert, interval)
 
 
 def keep_daily_fact(
@@ -80,16 +83,16 @@ def keep_daily_fact(
 ) -> StreamingQuery:
     """Keep the daily fact current. `inputs` holds the subscribers, places and assets.
 
-    The job owns the warehouse's staging table, where it remembers which copy of a transaction it
-    has counted. When an earlier copy turns up later, the counted one is taken out again.
+    The job remembers which copy of each transaction it has counted. When an earlier copy turns up
+    later, the counted one is taken out again, so `inputs` must not change for stored transactions.
     """
-    prepare(warehouse, STAGING, DAILY_FACT)
+    prepare(warehouse, COUNTED_TRANSACTION, DAILY_FACT)
     with warehouse.change() as change:
         feeds = with_stored_sports(change, inputs, calendar)
     feeds.store_lookups()
 
     def apply(change: Change, batch: DataFrame) -> None:
-        changes = upsert_staging(change, batch)
+        changes = _upsert(change, batch, COUNTED_TRANSACTION)
         signed = changes.selectExpr("stack(2, 1, winner, -1, beaten) AS (sign, copy)")
         viewings = feeds.viewings("country_pk", "sport_pk", of=signed.select("sign", "copy.*"))
         gains = viewings.withColumns({name: F.col(name) * F.col("sign") for name in MEASURES})
@@ -108,7 +111,7 @@ def keep_weekly_audience(
     """Keep each week's exact numbers of transactions, viewers and active days current.
 
     Spark's state remembers which of the three a week has seen, spread over all tasks by value and
-    not by week. Each batch publishes only the weeks that it changes.
+    not by week. Each batch adds what is new to the stored weeks.
     """
     prepare(warehouse, WEEKLY_AUDIENCE)
     counted = streaming_txns.where("user_id IS NOT NULL")
@@ -157,13 +160,13 @@ def keep_viewing_spells(
     return start("viewing_spells", days.dropna(), warehouse, apply, interval)
 
 
-def upsert_staging(change: Change, candidates: DataFrame) -> DataFrame:
+def _upsert(change: Change, candidates: DataFrame, table: Table = STAGING) -> DataFrame:
     """Store the candidates that are new or beat a stored copy; return them as `challenge` does."""
     arrivals = staging.with_month(candidates)
-    stored = stored_rivals(change, STAGING, arrivals)
-    changes = materialize(challenge(arrivals, stored, STAGING.key, staging.precedence()))
+    stored = stored_rivals(change, table, arrivals)
+    changes = materialize(challenge(arrivals, stored, table.key, staging.precedence()))
     beaten = changes.where("beaten IS NOT NULL").select("beaten.*")
-    swap_rows(change, STAGING, removed=beaten, added=changes.select("winner.*"))
+    swap_rows(change, table, removed=beaten, added=changes.select("winner.*"))
     return changes
 
 

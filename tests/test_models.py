@@ -234,9 +234,8 @@ def test_segments_are_compact_and_hold_their_nearest_viewers(spark, folder):
     counts = counts.unstack(fill_value=0).sort_index()
     assert counts.sum(axis=1).to_dict() == segments.total_events.to_dict()
 
-    profiles, own = counts.div(
-        counts.sum(axis=1), axis=0
-    ).to_numpy(), segments.segment.to_numpy() - 1
+    profiles = counts.div(counts.sum(axis=1), axis=0).to_numpy()
+    own = segments.segment.to_numpy() - 1
     assert set(own) == set(range(8))
     centres = np.array([profiles[own == index].mean(axis=0) for index in range(8)])
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)

@@ -9,6 +9,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from martwright.plans.dining.schema import VISIT_CALLS
 from martwright.plans.viewing.schema import ASSETS, CITIES, STREAMING_TXNS
 from martwright.sources.columns import MissingColumns
 from martwright.sources.csv_files import read_csv, write_csv
@@ -124,6 +125,12 @@ def test_an_input_folder_finds_each_table_in_its_format(spark, tmp_path, request
         inputs["streaming_txns"]
 
 
+def test_calls_in_csv_keep_their_own_numbers_and_types(spark, tmp_path):
+    calls = samples.frame(spark, "visit_calls", [{"call_no": 2**40}, {"call_no": 7, "tip": None}])
+    write_csv(calls, str(tmp_path / "visit_calls.csv"))
+    assert rows(InputFolder(spark, str(tmp_path), [VISIT_CALLS])["visit_calls"]) == rows(calls)
+
+
 def test_a_parquet_input_that_lacks_a_column_is_refused(spark, tmp_path):
     pq.write_table(samples.table_of("assets", [{}]).drop(["sport"]), tmp_path / "assets.parquet")
     with pytest.raises(MissingColumns, match="sport"):
