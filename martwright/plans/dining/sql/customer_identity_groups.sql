@@ -1,4 +1,5 @@
--- The groups of customers that chains of shared phones or emails connect.
+-- The groups of customers that chains of shared phones or emails connect. Each step hands a
+-- contact's lowest group to all its holders.
 -- Uses: build_customers
 WITH RECURSIVE contacts AS (
     SELECT
@@ -9,21 +10,26 @@ WITH RECURSIVE contacts AS (
         ]) AS contact
     FROM build_customers
 ),
-links AS (
-    SELECT DISTINCT a.cust_id AS here, b.cust_id AS there
-    FROM contacts a
-    JOIN contacts b USING (contact)
-),
-reach (origin, cust_id) AS (
+memberships (cust_id, group_id) USING KEY (cust_id) AS (
     SELECT cust_id, cust_id FROM build_customers
-    UNION
-    SELECT origin, there FROM reach JOIN links ON here = cust_id WHERE there > origin
+    UNION ALL
+    SELECT cust_id, min(offered)
+    FROM (
+        SELECT contact, min(group_id) AS offered
+        FROM memberships
+        JOIN contacts USING (cust_id)
+        GROUP BY contact
+    )
+    JOIN contacts USING (contact)
+    JOIN recurring.memberships held USING (cust_id)
+    WHERE offered < held.group_id
+    GROUP BY cust_id
 )
 SELECT
     cust_id,
     group_id,
     count(*) OVER members AS group_size,
     bool_or(loyalty_member) OVER members AS any_loyalty
-FROM (SELECT cust_id, min(origin) AS group_id FROM reach GROUP BY cust_id)
+FROM memberships
 JOIN build_customers USING (cust_id)
 WINDOW members AS (PARTITION BY group_id)

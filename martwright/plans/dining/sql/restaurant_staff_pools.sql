@@ -1,4 +1,5 @@
--- The pools of restaurants that shared employees connect. No shortest path is longer than its pool.
+-- The pools of restaurants that shared employees connect. A route is a pool and a number of hops,
+-- and each step hands an employee's best route to all their restaurants.
 -- Uses: build_restaurants
 WITH RECURSIVE postings AS (
     SELECT DISTINCT rest_id, server_emp_id
@@ -6,27 +7,24 @@ WITH RECURSIVE postings AS (
     JOIN build_restaurants ON rest_name = restaurant
     WHERE server_emp_id <> ''
 ),
-links AS (
-    SELECT DISTINCT a.rest_id AS here, b.rest_id AS there
-    FROM postings a
-    JOIN postings b USING (server_emp_id)
-),
-reach (origin, rest_id) AS (
-    SELECT rest_id, rest_id FROM build_restaurants
-    UNION
-    SELECT origin, there FROM reach JOIN links ON here = rest_id
-),
-pools AS (
-    SELECT rest_id, min(origin) AS pool_id, count(*) AS pool_size FROM reach GROUP BY rest_id
-),
-walks (rest_id, steps, pool_size) AS (
-    SELECT rest_id, 0, pool_size FROM pools WHERE rest_id = pool_id
-    UNION
-    SELECT there, steps + 1, pool_size
-    FROM walks
-    JOIN links ON here = rest_id
-    WHERE steps < pool_size
+routes (rest_id, route) USING KEY (rest_id) AS (
+    SELECT rest_id, [rest_id, 0] FROM build_restaurants
+    UNION ALL
+    SELECT rest_id, min(offered)
+    FROM (
+        SELECT server_emp_id, min([route[1], route[2] + 1]) AS offered
+        FROM routes
+        JOIN postings USING (rest_id)
+        GROUP BY server_emp_id
+    )
+    JOIN postings USING (server_emp_id)
+    JOIN recurring.routes held USING (rest_id)
+    WHERE offered < held.route
+    GROUP BY rest_id
 )
-SELECT rest_id, pool_id, pool_size, hops
-FROM pools
-JOIN (SELECT rest_id, min(steps) AS hops FROM walks GROUP BY rest_id) USING (rest_id)
+SELECT
+    rest_id,
+    route[1] AS pool_id,
+    count(*) OVER (PARTITION BY route[1]) AS pool_size,
+    CAST(route[2] AS INT) AS hops
+FROM routes
