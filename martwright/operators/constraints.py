@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.measures import sum_or_zero
-from martwright.operators.joins import lookup, orphan_keys, union_all
+from martwright.operators.joins import lookup, needed_part, orphan_keys, union_all
 from martwright.operators.ranking import first_per_group
 from martwright.schema import Field, Table
 
@@ -55,6 +55,7 @@ def with_missing_parents(
     marked, missing = rows, {}
     for column, parent in parents.items():
         keys = parent.select(column, F.lit(True).alias(f"_has_{column}"))
+        keys = needed_part(keys, rows, column)
         marked = lookup(marked, keys, [column], spread_by=spread_by, sample_from=rows)
         missing[column] = f"`{column}` IS NOT NULL AND `_has_{column}` IS NULL"
     return marked.select(*rows.columns, _labels_where(missing).alias(name))

@@ -93,15 +93,23 @@ def lookup_chain(
     """
     (key, table), *later = steps.items()
     if not all(fits_broadcast(next_table) for _, next_table in later):
-        while later:
-            next_key, next_table = later.pop(0)
+        for next_key, next_table in later:
             table = lookup(table, next_table, [next_key], spread_by=key)
+        later = []
     joined = lookup(rows, table, [key], spread_by=spread_by, sample_from=sample_from)
     for next_key, next_table in later:
         joined = joined.join(F.broadcast(next_table), next_key, "left")
     return joined
 
 
+def needed_part(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """All of a small lookup table, and of a large one what `narrow_to` leaves for the batch."""
+    if fits_broadcast(table):
+        return table
+    keys = batch.select(F.col(key).try_cast(table.schema[key].dataType).alias(key))
+    return narrow_to(table, keys, [key])
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """`sift` the rows if `wanted` passes the size check, and otherwise keep them all."""
     keys = wanted.select(*on)

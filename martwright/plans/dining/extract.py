@@ -28,7 +28,8 @@ class Extract:
     """`raw_visits` and the `restaurants` master of `inputs`, normalised.
 
     The load stores all of it. An ad-hoc report asks for a few columns and pays for nothing else:
-    one without customers neither numbers nor joins them.
+    one without customers neither numbers nor joins them. What is worked out is kept in scratch
+    tables, so an instance that was used inside a scratch scope ends with that scope.
     """
 
     def __init__(self, inputs: Inputs) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.concurrency import together
 from martwright.functions.dates import date_key
 from martwright.functions.measures import SECONDS_PER_MINUTE
-from martwright.operators.joins import lookup_chain
+from martwright.operators.joins import lookup_chain, needed_part
 from martwright.operators.numbering import Numbered, number_rows
 from martwright.plans.viewing import dimensions, staging
 from martwright.plans.viewing.dimensions import CALENDAR, Calendar
@@ -26,7 +26,8 @@ class Feeds:
 
     A viewing is a staged transaction inside the calendar. The load counts them all by every
     dimension. An ad-hoc report asks for the dimensions it needs, and no other lookup runs.
-    `stored_sports` is an existing sport dimension whose keys must not change.
+    `stored_sports` is an existing sport dimension whose keys must not change. The sports are kept
+    in a scratch table, so an instance that was used inside a scratch scope ends with that scope.
     """
 
     def __init__(
@@ -81,17 +82,20 @@ class Feeds:
         `country_pk` and `sport_pk` are 0 where unknown, while `country_id`, `country_name` and
         `sport_name` are null there.
         """
-        transactions, sample = (self.staged, self.candidates) if of is None else (of, of)
+        # The candidates hold every key of the staged rows, and take no shuffle to read.
+        transactions, keys = (self.staged, self.candidates) if of is None else (of, of)
         rows, wanted = transactions, set(attributes)
-        follow = partial(lookup_chain, spread_by="source_position", sample_from=sample)
+        follow = partial(lookup_chain, spread_by="source_position", sample_from=keys)
 
         if wanted & {"sport_name", "sport_pk"}:
-            steps = {"asset_id": self.asset_sports.drop("sport_count")}
+            sports = self.asset_sports.drop("sport_count")
+            steps = {"asset_id": needed_part(sports, keys, "asset_id")}
             if "sport_pk" in wanted:
                 steps["sport_name"] = self.dim_sport.rows
             rows = follow(rows, steps)
         if wanted & {"country_id", "country_pk", "country_name"}:
-            steps = {"user_id": self.user_countries.drop("candidate_count")}
+            countries = self.user_countries.drop("candidate_count")
+            steps = {"user_id": needed_part(countries, keys, "user_id")}
             if "country_name" in wanted:
                 names = known_members(self.dim_country, "country_pk")
                 steps["country_id"] = names.withColumnRenamed("country_pk", "country_id")

@@ -1,4 +1,7 @@
-"""A batch of calls has the effect of handling them one by one."""
+"""A batch of calls has the effect of handling them one by one.
+
+All names, contacts and tax numbers are made up for the tests.
+"""
 
 import unicodedata
 from decimal import Decimal

@@ -1,4 +1,7 @@
-"""What the dining load stores, in one step and in batches that stop and resume."""
+"""What the dining load stores, in one step and in batches that stop and resume.
+
+All names, contacts and tax numbers are made up for the tests.
+"""
 
 from datetime import date
 from decimal import Decimal

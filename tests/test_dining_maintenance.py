@@ -1,4 +1,7 @@
-"""What deletes and renumbering leave in the stored tables, and how reports read those."""
+"""What deletes and renumbering leave in the stored tables, and how reports read those.
+
+All names, contacts and tax numbers are made up for the tests.
+"""
 
 from datetime import date
 from decimal import Decimal

@@ -93,6 +93,13 @@ def test_only_a_table_within_the_size_limit_is_broadcast(spark):
     assert rows(joins.narrow_to(facts, spark.range(8, 20), ["id"])) == [(8,), (9,)]
 
 
+def test_a_large_table_is_cut_down_to_what_a_small_batch_needs(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1000"})
+    batch, small = spark.sql("VALUES 3, 3, -1, NULL AS t (id)"), spark.range(10)
+    assert rows(joins.needed_part(spark.range(5000), batch, "id")) == [(3,)]
+    assert joins.needed_part(small, batch, "id") is small
+
+
 def test_orphans_ignore_null_and_repeated_keys(spark):
     child = spark.sql("VALUES 1, 2, 2, NULL AS t (k)")
     parent = spark.sql("VALUES 1, 1, NULL AS t (k)")
