@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.sources.files import parquet_rows
 from martwright.sources.literals import literal_rows
 
 # Hot keys are found in this share of the rows. The sample steers only where rows go, never which
@@ -15,6 +16,8 @@ from martwright.sources.literals import literal_rows
 SAMPLE_FRACTION = 0.01
 # A hot key is cut into slices of which this many fill an average shuffle partition.
 SLICES_PER_PARTITION = 8
+# The least memory that a row takes once it is broadcast.
+BROADCAST_ROW_BYTES = 16
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -23,14 +26,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within the session's `spark.sql.autoBroadcastJoinThreshold`.
+    """Whether the table is within the session's `spark.sql.autoBroadcastJoinThreshold`.
 
-    The size is that of the files behind the table. It takes no credit for filters or grouping,
-    and does not see growth by `explode`: materialize an exploded table before asking.
+    Both the bytes and the rows of the files behind it must be, since a few compressed bytes can
+    stand for very many rows. Neither takes credit for filters or grouping, or sees growth by
+    `explode`: materialize an exploded table before asking.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    spark = table.sparkSession
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
+    if int(str(size)) > limit:
+        return False
+    most_rows, files = limit // BROADCAST_ROW_BYTES, table.inputFiles()
+    if all(file.endswith(".parquet") for file in files):
+        return parquet_rows(spark, files) <= most_rows
+    return table.limit(most_rows + 1).count() <= most_rows
 
 
 def join_on(
@@ -122,16 +132,14 @@ def sift(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     This spares a large stored table a shuffle when only a small batch concerns it. The caller
     must have checked that `wanted` is small, and its key columns must have the same types.
     """
-    hashes = wanted.select(F.xxhash64(*on).alias("_wanted"))
+    hashes = wanted.select(F.xxhash64(*on).alias("_wanted")).distinct()
     return rows.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_wanted"), "left_semi")
 
 
 def orphan_keys(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
     """Each non-null value of the child's column that the parent lacks, with its `child_rows`."""
     counted = child.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias("child_rows"))
-    keys = parent.select(column)
-    present = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
-    return counted.join(present, column, "left_anti")
+    return counted.join(parent.select(column).distinct(), column, "left_anti")
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:

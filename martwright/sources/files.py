@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import closing
+from urllib.parse import unquote
 from uuid import uuid4
 
-from py4j.java_gateway import JavaClass
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_FOOTERS_READ_DIRECTLY = 32
+
 
 def java_class(spark: SparkSession, name: str) -> JavaClass:
     """A class of the session's JVM, by its full name."""
@@ -24,6 +28,10 @@ class Folder:
         self._path = self._to_path(f"{self.location}/")
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, with the session's default file system if the location names none."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""
         if not self._system.exists(self._path):
@@ -65,14 +73,30 @@ class TemporaryFolder(Folder):
 
 def parquet_columns(scan: DataFrame) -> list[str] | None:
     """The columns in the footer of a scan's first file, if it has one. Starts no Spark job."""
-    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    files = scan._jdf.inputFiles()
     if len(files) == 0:
         return None
-    uri = java_class(spark, "java.net.URI")(files[0])
-    file = java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(
-        java_class(spark, "org.apache.hadoop.fs.Path")(uri), spark._jsc.hadoopConfiguration()
-    )
-    readers = java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
-    with closing(readers.open(file)) as reader:
+    with closing(_open_parquet(scan.sparkSession, files[0])) as reader:
         schema = reader.getFileMetaData().getSchema()
         return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+
+
+def parquet_rows(spark: SparkSession, files: Sequence[str]) -> int:
+    """The rows that the footers of these files declare. Only many files take a Spark job."""
+    if len(files) > _FOOTERS_READ_DIRECTLY:
+        return spark.read.schema("unread int").parquet(*map(unquote, files)).count()
+    total = 0
+    for file in files:
+        with closing(_open_parquet(spark, file)) as reader:
+            total += reader.getRecordCount()
+    return total
+
+
+def _open_parquet(spark: SparkSession, address: str) -> JavaObject:
+    uri = java_class(spark, "java.net.URI")(address)
+    settings = spark._jsc.hadoopConfiguration()
+    file = java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(
+        java_class(spark, "org.apache.hadoop.fs.Path")(uri), settings
+    )
+    options = java_class(spark, "org.apache.parquet.HadoopReadOptions").builder(settings).build()
+    return java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file, options)
