@@ -1,18 +1,12 @@
 """Connected groups and distances in graphs that may be long chains or have huge hubs.
 
-Both algorithms alternate between a shuffle and a pass in which tasks settle whatever a bounded
-slice of the edges allows. That takes far fewer shuffles than one per link of a chain. Both run
-until the result is complete, and store their state after every pass.
+Both algorithms run until the result is complete, and store their state after every pass.
 """
 
 from __future__ import annotations
 
-import heapq
 import sys
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +20,7 @@ from martwright.sources.scratch import materialize
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# About the most edges that a task holds in memory at a time.
+# A task holds at most this many edges in memory, plus one Arrow batch.
 EDGES_PER_SLICE = 500_000
 
 _STAR_EDGES = "node bigint, parent bigint"
@@ -66,36 +60,22 @@ def with_group_ids(rows: DataFrame, node: str, edges: DataFrame, name: str) -> D
 def shortest_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each reachable `node` with its `distance`, in edges, from the nearest of `starts`.
 
-    `edges` has the undirected ends `a` and `b`, both text, and their connected `group_id`.
-    `starts` has `group_id` and `node`. A group that fits one slice is done after a single pass.
-    The slices of a larger one exchange their distances until none improves.
+    `edges` has the undirected ends `a` and `b`, and `starts` has `node`; all are bigint. This is a
+    breadth-first search in which each step joins only the frontier to the edges. A neighbour of
+    the frontier is either new or in one of the last two levels, so no step reads the earlier ones.
     """
-    edges = materialize(edges)
-    sizes = edges.groupBy("group_id").agg(F.ceil(F.count("*") / EDGES_PER_SLICE).alias("slices"))
-    sliced = lookup(edges, sizes, ["group_id"])
-    sliced = sliced.withColumn("slice", F.pmod(F.xxhash64("a", "b"), F.col("slices")))
-
-    known = starts.select("group_id", "node", F.lit(0).cast("bigint").alias("distance"))
-    unsettled = sliced
-    while True:
-        seeded = unsettled
-        for end in ("a", "b"):
-            at_end = known.select(F.col("node").alias(end), F.col("distance").alias(f"{end}_at"))
-            seeded = lookup(seeded, at_end, [end], sample_from=edges)
-        by_slice = seeded.repartition("group_id", "slice").sortWithinPartitions("group_id", "slice")
-        reached = by_slice.mapInArrow(_spread, known.schema)
-        merged = union_all([known.withColumn("earlier", F.col("distance")), reached])
-        merged = materialize(
-            merged.groupBy("group_id", "node").agg(
-                F.min("distance").alias("distance"), F.min("earlier").alias("earlier")
-            )
-        )
-        known = merged.drop("earlier")
-        improved = merged.where("NOT distance <=> earlier").select("group_id").distinct()
-        open_groups = sizes.where("slices > 1").join(improved, "group_id").select("group_id")
-        if open_groups.isEmpty():
-            return known.drop("group_id")
-        unsettled = lookup(sliced, open_groups, ["group_id"], "left_semi", sample_from=edges)
+    arcs = materialize(edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)"))
+    levels = [materialize(starts.select("node").distinct())]
+    while not levels[-1].isEmpty():
+        reached = lookup(arcs, levels[-1], ["node"], "left_semi", spread_by="neighbour")
+        known = union_all(levels[-2:]).withColumn("is_known", F.lit(True))
+        marked = union_all([reached.selectExpr("neighbour AS node"), known])
+        fresh = marked.groupBy("node").agg(F.count("is_known").alias("times_known"))
+        levels.append(materialize(fresh.where("times_known = 0").select("node")))
+    return union_all(
+        level.withColumn("distance", F.lit(distance).cast("bigint"))
+        for distance, level in enumerate(levels)
+    )
 
 
 def _is_settled(stars: DataFrame) -> bool:
@@ -114,20 +94,25 @@ def _skip_to_grandparents(stars: DataFrame) -> DataFrame:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a partition's edges into stars, in slices that keep a node's run of edges together."""
+    """Turn a partition's edges into stars, a slice at a time.
+
+    Where a slice ends, its last node's new edge is carried into the next one. A run of one node's
+    edges is thus joined up however long it is.
+    """
     blocks, size = [], 0
     for batch in filter(len, batches):
-        block = np.column_stack([batch["node"], batch["parent"]])
-        if size >= EDGES_PER_SLICE and block[0, 0] != blocks[-1][-1, 0]:
-            yield _stars(np.concatenate(blocks))
-            blocks, size = [], 0
-        blocks.append(block)
-        size += len(block)
+        if size >= EDGES_PER_SLICE:
+            stars = _stars(np.concatenate(blocks))
+            is_carried = stars[:, 0] == blocks[-1][-1, 0]
+            yield _edge_batch(stars[~is_carried])
+            blocks, size = [stars[is_carried]], 0
+        blocks.append(np.column_stack([batch["node"], batch["parent"]]))
+        size += len(batch)
     if blocks:
-        yield _stars(np.concatenate(blocks))
+        yield _edge_batch(_stars(np.concatenate(blocks)))
 
 
-def _stars(edges: np.ndarray) -> pa.RecordBatch:
+def _stars(edges: np.ndarray) -> np.ndarray:
     """One edge from each node to the lowest that the given edges connect it to."""
     nodes, ends = np.unique(edges, return_inverse=True)
     ends = ends.reshape(-1, 2)
@@ -138,34 +123,8 @@ def _stars(edges: np.ndarray) -> pa.RecordBatch:
             roots = roots[roots]
         ends = roots[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
-    parents = nodes[roots]
-    is_child = nodes != parents
-    return pa.record_batch({"node": nodes[is_child], "parent": parents[is_child]})
-
-
-def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search each slice of a partition that is sorted by group and slice."""
-    edges = (edge for batch in batches for edge in batch.to_pylist())
-    for (group_id, _), in_slice in groupby(edges, itemgetter("group_id", "slice")):
-        reached = _search(in_slice)
-        if reached:
-            columns = [[group_id] * len(reached), list(reached), list(reached.values())]
-            yield pa.record_batch(columns, names=["group_id", "node", "distance"])
-
-
-def _search(edges: Iterable[dict]) -> dict[str, int]:
-    """Carry the distances known at the edges' ends as far as the edges go, nearest node first."""
-    neighbours, seeds = defaultdict(list), set()
-    for edge in edges:
-        for end, other in ("ab", "ba"):
-            neighbours[edge[end]].append(edge[other])
-            if edge[f"{end}_at"] is not None:
-                seeds.add((edge[f"{end}_at"], edge[end]))
-    frontier, reached = sorted(seeds), {}
-    while frontier:
-        distance, node = heapq.heappop(frontier)
-        if node not in reached:
-            reached[node] = distance
-            for neighbour in neighbours[node]:
-                heapq.heappush(frontier, (distance + 1, neighbour))
-    return reached
+    return np.column_stack([nodes, nodes[roots]])[nodes != nodes[roots]]
+
+
+def _edge_batch(edges: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"node": edges[:, 0], "parent": edges[:, 1]})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.text import digits_only
 from martwright.operators.graph import links_by_shared_key, shortest_distances, with_group_ids
 from martwright.operators.joins import lookup
+from martwright.operators.numbering import number_rows
 from martwright.sources.scratch import materialize
 
 CONTACT = ("kind", "contact")
@@ -28,22 +29,23 @@ def identity_groups(customers: DataFrame) -> DataFrame:
 
 def staff_pools(raw_visits: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Pool the restaurants that share employees, with each one's `hops` from the pool's first."""
-    postings = raw_visits.where("server_emp_id != ''")
-    postings = postings.select(F.col("restaurant").alias("rest_name"), "server_emp_id").distinct()
+    lines = raw_visits.where("server_emp_id != ''")
+    named = materialize(lines.selectExpr("restaurant AS rest_name", "server_emp_id").distinct())
     ids = restaurants.select("rest_name", "rest_id")
-    postings = materialize(lookup(postings, ids, ["rest_name"], "inner").drop("rest_name"))
+    postings = materialize(lookup(named, ids, ["rest_name"], "inner").drop("rest_name"))
 
     links = links_by_shared_key(postings, "rest_id", ["server_emp_id"])
     pooled = materialize(with_group_ids(ids.select("rest_id"), "rest_id", links, "group_id"))
 
-    # Employees are nodes too, so one who works everywhere adds an edge per restaurant and not per
-    # pair. A hop between restaurants is then two edges.
-    node = F.expr("'restaurant ' || rest_id")
-    edges = lookup(postings, pooled, ["rest_id"]).select(
-        "group_id", node.alias("a"), F.expr("'employee ' || server_emp_id").alias("b")
-    )
-    firsts = pooled.where("rest_id = group_id").withColumn("node", node)
-    located = pooled.withColumn("node", node).join(shortest_distances(edges, firsts), "node")
+    # Shared employees are nodes too, with negative numbers, so one who works everywhere adds an
+    # edge per restaurant and not per pair. A hop between restaurants is then two edges.
+    shared = postings.groupBy("server_emp_id").count().where("count > 1").drop("count")
+    numbered = number_rows(shared, ["server_emp_id"], "employee_no").rows
+    staffed = lookup(postings, numbered, ["server_emp_id"], "inner", spread_by="rest_id")
+    edges = staffed.selectExpr("rest_id AS a", "-employee_no AS b")
+    firsts = pooled.where("rest_id = group_id").selectExpr("rest_id AS node")
+    distances = shortest_distances(edges, firsts).withColumnRenamed("node", "rest_id")
+    located = pooled.join(distances, "rest_id")
     sizes = pooled.groupBy("group_id").agg(F.count("*").alias("pool_size"))
     return lookup(located, sizes, ["group_id"], sample_from=pooled).selectExpr(
         "rest_id", "group_id AS pool_id", "pool_size", "CAST(distance DIV 2 AS int) AS hops"
