@@ -14,6 +14,8 @@ from martwright.llm.expressions import found_in, let, replace_each
 _ALPHABETS = "09 az AZ àö ÀÖ øþ ØÞ αρ ΑΡ σω ΣΩ ая АЯ ぁゖ ァヺ 一龥 가힣".split()
 _LETTER = f"[{''.join(f'{first}-{last}' for first, last in _ALPHABETS)}]"
 _CODE_POINTS = [[(ord(first), ord(last)) for first, last in _ALPHABETS]]
+# Hexadecimal stays hexadecimal.
+_KEY_CHARACTERS = [[(ord(first), ord(last)) for first, last in "09 af gz AF GZ".split()]]
 _DIGITS = [[(0, 9)]]
 
 # The countries whose international bank account numbers have each length.
@@ -76,10 +78,11 @@ class Card(Format):
     """A payment card keeps its first digit and its Luhn remainder, so a valid one stays valid.
 
     Sixteen digits count even with a wrong check digit: a mistyped number still betrays the card.
+    Only four groups that could be a list of years must pass the check.
     """
 
     def numbers(self, value: Column) -> Column:
-        is_card = (_luhn_remainder(value) == 0) | (F.regexp_count(value, F.lit(r"\d")) == 16)
+        is_card = (_luhn_remainder(value) == 0) | value.rlike(r"^(\d{16}|[3-6]\d{3}(\D\d{4}){3})$")
         return F.when(is_card, super().numbers(value))
 
     def written(self, value: Column, numbers: Column) -> Column:
@@ -158,6 +161,7 @@ def _iban_remainder(value: Column) -> Column:
     return F.aggregate(found_in(rotated, r"\w"), F.lit(0), step)
 
 
+_CARD_GROUPS = r"(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5}"
 _SECRET_NAME = r"(?i:token|secret|key|password)[\"']? ?[=:] ?[\"']?"
 _IBAN = "|".join(
     rf"(?:{countries})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
@@ -173,13 +177,19 @@ WORD_FORMATS = (
         _CODE_POINTS,
     ),
     Iban("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN}){_END}", r"(?<=.{4})\w", _CODE_POINTS),
+    Characters(
+        "secret",
+        r"(?:AKIA|gh[pousr]_|xox[abps]-|sk_live_)[\w-]{16,}+",
+        "(?<=.{8})[0-9A-Za-z]",
+        _KEY_CHARACTERS,
+    ),
 )
 
 # Formats that begin with a digit, a bracket or a plus sign.
 NUMBER_FORMATS = (
     Card(
         "card",
-        rf"[2-6]\d{{3}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{4,5}}){_END}",
+        rf"(?:\d{{16}}|[2-6]\d{{3}}(?:\d{{9,15}}|{_CARD_GROUPS})){_END}",
         r"(?<=.)\d(?=.)",
         _DIGITS,
     ),
@@ -210,6 +220,6 @@ NUMBER_FORMATS = (
     Format("phone", rf"\+[2-9](?:[ .()-]{{0,2}}\d){{8,14}}{_END}", r"\d(?!(?:\D*\d){7})", _DIGITS),
 )
 
-# A credential is known by the name that it is assigned to, or by its issuer's prefix.
-SECRET = Characters("secret", r"[\w+/-]{16,}+", "[0-9A-Za-z]", _CODE_POINTS)
-SECRET_CONTEXT = rf"(?=[\w+/-]{{16}})(?:(?=AKIA|gh[pousr]_|xox[abps]-|sk_live_)|(?<={_SECRET_NAME}))"
+# A credential without an issuer's prefix is known only by the name that it is assigned to.
+SECRET = Characters("secret", r"[\w+/-]{16,}+", "[0-9A-Za-z]", _KEY_CHARACTERS)
+SECRET_CONTEXT = rf"(?=[\w+/-]{{16}})(?<={_SECRET_NAME})"
