@@ -33,7 +33,9 @@ def fingerprints(
     sampled = terms.groupBy(*hidden, "text_hash").agg(*lowest)
 
     def digits(sample: Column) -> Column:
-        return F.lpad(F.hex(F.pmod(F.xxhash64(sample), 16**SAMPLE_DIGITS)), SAMPLE_DIGITS, "0")
+        # One term and step bids the same at every weight, but for errors that a float rounds away.
+        hashed = F.xxhash64(sample.cast("float"))
+        return F.lpad(F.hex(F.pmod(hashed, 16**SAMPLE_DIGITS)), SAMPLE_DIGITS, "0")
 
     groups = F.transform(F.array(*(f"sample_{number}" for number in range(samples))), digits)
     return sampled.select(*hidden, F.array_join(groups, "")).toDF(*keys, "fingerprint")
@@ -60,13 +62,12 @@ def _weighted_terms(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
     terms = hashed.withColumn("ends", F.expr(run_ends)).selectExpr(
         "*", "posexplode_outer(ends) AS (run, run_end)"
     )
-    weighted = terms.selectExpr(
+    return terms.selectExpr(
         *keys,
         "text_hash",
         "coalesce(get(terms, run_end - 1), xxhash64('')) AS term",
         "coalesce(run_end, 1) - coalesce(get(ends, run - 1), 0) AS weight",
     )
-    return weighted.withColumn("repeated_term", F.expr("if(weight > 1, term, NULL)"))
 
 
 def _sample(seed: int, number: int) -> Column:
@@ -82,13 +83,13 @@ def _sample(seed: int, number: int) -> Column:
     holds at weight 1, so most terms cost one hash and no logarithm.
     """
 
-    def uniform(draw: int, term: str) -> str:
-        bits = f"shiftrightunsigned(xxhash64(xxhash64({seed}, {number}, {draw}) ^ {term}), 12)"
+    def uniform(draw: int) -> str:
+        bits = f"shiftrightunsigned(xxhash64(xxhash64({seed}, {number}, {draw}) ^ term), 12)"
         return f"(({bits} + 0.5D) * {2.0**-52}D)"
 
-    # These are null, and cost nothing, for a term that occurs once.
-    e0 = f"(-log1p(-{uniform(0, 'repeated_term')}))"
-    c = f"({e0} - ln({uniform(1, 'repeated_term')}))"
-    r = f"ln({c} / ({e0} * {uniform(2, 'repeated_term')}))"
-    t = f"floor(ln(weight / {uniform(2, 'repeated_term')}) / {r})"
-    return F.expr(f"if({t} > 0, -expm1(-{e0} * exp(-{r} * {t})), {uniform(0, 'term')})")
+    u0, u1, u2 = map(uniform, range(3))
+    e0 = f"(-log1p(-{u0}))"
+    r = f"ln((1 - ln({u1}) / {e0}) / {u2})"
+    # `r * t` is `ln(weight) + e2` less its remainder by `r`. So written, `r` is computed once.
+    a = f"{e0} * {u2} / weight * exp(ln(weight / {u2}) % {r})"
+    return F.expr(f"if(weight = 1, {u0}, -expm1(-{a}))")
