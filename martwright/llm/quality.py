@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,19 @@ from martwright.llm.tasks import once_per_worker, with_text_results
 BLOCK_BYTES = 2048
 # A few words say little, so each text is credited with this many bytes of a typical good one.
 PRIOR_BYTES = 80
-
-_LEVEL = 6
+# Differences beyond about this share of a text are all as good as certain, and are squeezed.
+_DECISIVE_SHARE = 0.1
+
+# Tables that index a whole dictionary, and matches long enough to span more than a syllable.
+_COMPRESSION = {
+    "window_log": 21,
+    "hash_log": 20,
+    "chain_log": 20,
+    "search_log": 4,
+    "min_match": 5,
+    "target_length": 8,
+    "strategy": zstandard.STRATEGY_LAZY,
+}
 _FOLDS = 4
 
 
@@ -52,7 +64,7 @@ def fit_quality_model(
 
     `labels` has `doc_id` and `quality`, 1 for good and 0 for bad. Other values are ignored, and a
     document with both counts for both. The calibration uses only differences measured with
-    dictionaries that lack the text in question.
+    dictionaries that lack the text in question, and allows for how common each label really is.
 
     With fewer than two examples of either label nothing can be compared, and every text gets the
     same score: the share of good ones among the examples, counting one more of each.
@@ -61,7 +73,7 @@ def fit_quality_model(
     sample = labelled_sample(docs, known, rows_per_label, chars_per_row)
     good, bad = ([text.encode() for text in sample.get(label, [])] for label in (1, 0))
     if min(len(good), len(bad)) < 2:
-        return QualityModel(intercept=float(np.log((len(good) + 1) / (len(bad) + 1))))
+        return QualityModel(intercept=log((len(good) + 1) / (len(bad) + 1)))
 
     measured, is_good = [], []
     for fold in range(_FOLDS):
@@ -73,6 +85,8 @@ def fit_quality_model(
     savings, sizes = np.concatenate(measured, axis=1)
     typical = float(np.median((savings / sizes)[is_good]))
     slope, intercept = _platt_scaling(_normalised(savings, sizes, typical), np.array(is_good))
+    (good_share,) = known.dropna().agg(F.avg("quality")).first()
+    intercept += log(good_share / (1 - good_share)) - log(len(good) / len(bad))
     contents = (_dictionary(texts, dictionary_bytes) for texts in (good, bad))
     return QualityModel(*contents, typical, slope, intercept)
 
@@ -116,22 +130,23 @@ class Comparer:
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(_LEVEL)
-    return zstandard.ZstdCompressor(_LEVEL, dictionary)
+    settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
 def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
-    """The middle of every text, in equal shares of `size`. Short texts pass on what they leave."""
-    parts = []
-    for place, text in enumerate(sorted(texts, key=len)):
-        share = min(len(text), size // (len(texts) - place))
-        parts.append(text[(len(text) - share) // 2 :][:share])
-        size -= share
-    return b"".join(parts)
+    """The middle of every text, in equal shares of `size`. Short texts pass on what they leave.
+
+    The texts stay in their random order, because the end of a dictionary counts for most.
+    """
+    lengths = np.sort(list(map(len, texts)))
+    share = np.max((size - np.cumsum(lengths) + lengths) // np.arange(len(texts), 0, -1))
+    return b"".join(text[max(len(text) - share, 0) // 2 :][:share] for text in texts)
 
 
 def _normalised(savings: np.ndarray, sizes: np.ndarray, typical: float) -> np.ndarray:
-    return (savings + PRIOR_BYTES * typical) / (sizes + PRIOR_BYTES)
+    return np.tanh((savings + PRIOR_BYTES * typical) / (sizes + PRIOR_BYTES) / _DECISIVE_SHARE)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
