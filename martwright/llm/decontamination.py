@@ -8,7 +8,7 @@ Jaccard similarity of their shingles decides. Case, punctuation and spacing do n
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from math import ceil, log
 from typing import NamedTuple
@@ -75,7 +75,7 @@ def drop_contaminated(
 
 
 def _matches_by_shard(benchmark: DataFrame, settings: Settings) -> Iterator[Column]:
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").where("text != ''").distinct()
+    items = benchmark.where("text != ''").select(F.col("item_id").cast("bigint"), "text").distinct()
     size = _INDEX_BYTES_PER_ITEM + _MEMORY_PER_TEXT_BYTE * F.octet_length("text").cast("bigint")
     n_items, n_bytes = items.agg(F.count("*"), F.sum(size)).first()
     shards = max(ceil((n_bytes or 0) / SHARD_BYTES), 1)
@@ -86,8 +86,11 @@ def _matches_by_shard(benchmark: DataFrame, settings: Settings) -> Iterator[Colu
         texts = list(map(tuple, items.where(in_shard).select("item_id", "text").collect()))
         holders = dict(common.where(in_shard).select("shingle", "holders").collect())
         build = partial(Matcher, texts, holders, n_items, settings)
-        matcher = once_per_worker(benchmark.sparkSession, build)
-        yield text_result(lambda texts, matcher=matcher: matcher()(texts), from_arrow_type(_MATCHES))
+        yield _matches_of(once_per_worker(benchmark.sparkSession, build))
+
+
+def _matches_of(matcher: Callable[[], Matcher]) -> Column:
+    return text_result(lambda texts: matcher()(texts), from_arrow_type(_MATCHES))
 
 
 def _common_shingles(items: DataFrame, width: int) -> DataFrame:

@@ -28,6 +28,7 @@ from martwright.llm.shingle_sets import ranked_sets
 from martwright.operators.graph import links_by_shared_key, with_group_ids
 from martwright.operators.joins import lookup, narrow_to
 from martwright.operators.ranking import first_per_group
+from martwright.sources.literals import literal_rows
 from martwright.sources.scratch import materialize, releasing_shuffles
 
 # The holders of one token are compared in tiles of at most about this many on either side.
@@ -77,8 +78,10 @@ def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 80) -> Similar
     with releasing_shuffles(docs.sparkSession):
         join = _Join(docs, width, percent)
         contested = join.contested_postings(join.prefixes.withColumn("group", F.col("doc_id")))
-        none = join.pairs_with_pivots().limit(0) if contested is None else None
-        links = join.links(join.verify(none or join.pairs_across_groups(contested)))
+        if contested is None:
+            links = literal_rows(docs.sparkSession, [], _VERIFIED)
+        else:
+            links = join.links(join.verify(join.pairs_across_groups(contested)))
     ends = [F.least("a_id", "b_id").alias("left_id"), F.greatest("a_id", "b_id").alias("right_id")]
     pairs = links.groupBy(*ends).agg(F.max(F.expr("overlap / total")).alias("similarity"))
     return SimilarPairs(pairs, join.copies().toDF("doc_id", "representative").distinct())
@@ -218,7 +221,8 @@ def suffix_bound(one: np.ndarray, other: np.ndarray) -> int:
 
 def _postings(prefixes: DataFrame) -> DataFrame:
     exploded = prefixes.select("*", F.posexplode("prefix").alias("place", "token"))
-    return exploded.withColumn("rest", F.expr("n_shared - place")).drop("prefix", "n_shared", "place")
+    rest = F.expr("n_shared - place")
+    return exploded.withColumn("rest", rest).drop("prefix", "n_shared", "place")
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:

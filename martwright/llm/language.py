@@ -70,7 +70,10 @@ def fit_language_model(
     which thus holds as many unlisted words as new text will.
     """
     sample = labelled_sample(docs, docs.select("doc_id", "lang"), rows_per_label, chars_per_row)
-    worded = {lang: [t for t in texts if any(map(str.isalpha, t))] for lang, texts in sample.items()}
+    worded = {
+        lang: [text for text in texts if any(map(str.isalpha, text))]
+        for lang, texts in sample.items()
+    }
     languages = sorted(lang for lang, texts in worded.items() if texts)
     if not languages:
         return None

@@ -16,12 +16,12 @@ class Family(NamedTuple):
 
 
 def _gnu(short: str, title: str, *versions: str) -> Family:
-    forms = (f"the {title}, version {{}}", f"{short}-{{}}", f"the GNU {short} v{{}}", f"{short}v{{}}")
+    stems = (f"the {title}, version ", f"{short}-", f"the GNU {short} v", f"{short}v")
     header = (
         "is free software: you can redistribute it and/or modify it under the terms of the "
         f"{title} as published by the Free Software Foundation"
     )
-    names = (f"the {title}", *(form.format(version) for form in forms for version in versions))
+    names = (f"the {title}", *(stem + version for stem in stems for version in versions))
     return Family(names, (header, f"You should have received a copy of the {title} along with"))
 
 

@@ -20,7 +20,7 @@ INDEX_ENTRY = np.dtype([("base", "<u4"), ("plane", "<u4"), ("exception", "<u4")]
 
 
 class Blocks(NamedTuple):
-    """Coded values. A plane holds one bit of every value of a block, the lowest bit coming first."""
+    """Coded values. A plane holds one bit of every value of a block, the lowest bit first."""
 
     index: np.ndarray
     planes: np.ndarray

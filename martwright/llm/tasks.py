@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 Built = TypeVar("Built")
 
@@ -51,7 +51,7 @@ def portions(
 
 
 def text_result(
-    compute: Callable[[pa.Array], pa.Array], result_type: StructType | str, size: int = PORTION_BYTES
+    compute: Callable[[pa.Array], pa.Array], result_type: DataType | str, size: int = PORTION_BYTES
 ) -> Column:
     """`compute` applied to the column `text` portion by portion, with null read as empty."""
 

@@ -65,7 +65,8 @@ def write_token_files(
             sizes = {"n_documents": len(documents), "n_tokens": len(ids), "n_bytes": len(content)}
             yield pa.RecordBatch.from_pylist([{"file": name, **sizes}])
 
-    ordered = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ranges = ids_and_texts(docs).repartitionByRange("doc_id")
+    ordered = ranges.sortWithinPartitions("doc_id", "text")
     with scratch_scope():
         shards = materialize(ordered.mapInArrow(write, _SHARDS))
         manifest = total_before(shards, ["file"], "n_tokens", "start").rows

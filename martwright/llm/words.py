@@ -105,7 +105,7 @@ def shingles(words: Ragged, width: int) -> Ragged:
 
 
 def distinct_pieces(raw: Ragged, cut_before: np.ndarray) -> tuple[pa.Array, Ragged]:
-    """Cut UTF-8 texts at marked bytes. Gives the distinct pieces, and each text as their indexes."""
+    """Cut UTF-8 texts at marked bytes. Gives the distinct pieces, and each text as indexes."""
     is_cut = np.append(cut_before, True)
     is_cut[raw.bounds] = True
     cuts = np.flatnonzero(is_cut)

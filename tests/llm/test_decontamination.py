@@ -49,8 +49,8 @@ def test_quoted_items_of_every_length_are_located(spark):
     benchmark = [prose(n, length) for n, length in enumerate([*range(5, 70), 400])]
     before = [f"{prose(-n, n % 4 * 900)}\n" * (n % 4 > 0) for n in range(1, len(benchmark) + 1)]
     quoted = [item.upper().replace(" ", ",  ") for item in benchmark]
-    texts = [f"{a}{b} {prose(f'after{n}', n % 3 * 9)}" for n, (a, b) in enumerate(zip(before, quoted))]
-    texts = [text.replace(a, a.replace("a", "ä"), 1) for text, a in zip(texts, before)]
+    after = [prose(f"after {n}", n % 3 * 9) for n in range(len(benchmark))]
+    texts = [f"{a.replace('a', 'ä')}{b} {c}" for a, b, c in zip(before, quoted, after)]
     assert matches(spark, texts, benchmark) == [
         [(len(a), len(a) + len(b), n, 1.0)] for n, (a, b) in enumerate(zip(before, quoted))
     ]

@@ -51,10 +51,12 @@ def drifting_copies(seed):
     chance, texts = random.Random(seed), list(ODD_TEXTS)
     footer = prose("footer", 40).split()
     for family in range(14):
-        versions = [prose(family, chance.choice([3, 8, 30, 60, 120])).split() + footer * (family % 2)]
+        original = prose(family, chance.choice([3, 8, 30, 60, 120])).split()
+        versions = [original + footer * (family % 2)]
         for _ in range(22):
             words = list(chance.choice(versions))
-            place, new = chance.choice([0, -1, chance.randrange(len(words))]), prose(chance.random(), 3)
+            place = chance.choice([0, -1, chance.randrange(len(words))])
+            new = prose(chance.random(), 3)
             words[place : place + chance.randint(0, 2)] = new.split()[: chance.randint(0, 3)]
             versions.append(words or ["gone"])
         texts += map(" ".join, versions)
@@ -83,7 +85,8 @@ def test_the_threshold_short_texts_and_case(spark):
     words = prose(1, 14).split()
     texts = [
         *(" ".join(words[:count]) for count in (14, 12, 10)),
-        *("a b", "A\x0bB", "a b c", "é b", "É b", "a\xa0b", "", " ", None, "x x x x x x x", "x " * 5),
+        *("a b", "A\x0bB", "a b c", "é b", "É b", "a\xa0b"),
+        *("", " ", None, "x x x x x x x", "x " * 5),
     ]
     groups = rows(near_duplicate_groups(dying_once(documents(spark, texts))))
     assert [size for _, size, _ in groups] == [10, 8, 6, 1, 1, 1, 1, 1, 1, 0, 0, 0, 1, 1]

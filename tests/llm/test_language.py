@@ -48,7 +48,11 @@ def test_marginals_and_transitions_equal_sums_over_all_paths(monkeypatch, strip)
 
 
 def test_a_text_that_switches_language_falls_into_spans(spark, model):
-    parts = [f"kalo {speak('aa', 200, 12)} minu", speak("cc", 201, 30).upper(), "schung eitöb ungsch"]
+    parts = [
+        f"kalo {speak('aa', 200, 12)} minu",
+        speak("cc", 201, 30).upper(),
+        "schung eitöb ungsch",
+    ]
     text = f"😀 {parts[0]}, 42: {parts[1]}\n{parts[2]}!"
     (row,) = with_languages(documents(spark, [text]), model).collect()
     spans = [(span.lang, text[span.start : span.end]) for span in row.spans]

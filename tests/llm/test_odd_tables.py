@@ -22,8 +22,9 @@ from tests.llm.texts import documents, odd_rows, prose
 
 # The names of results, and of columns that operators use on the way.
 CLASHING = (
-    "score predicted spans lang_pred n_tokens n_bytes notices licence replaced matches contaminated "
-    "row block size group label place draw start length ids fingerprint term component_id key_0"
+    "score predicted spans lang_pred n_tokens n_bytes notices licence replaced matches "
+    "contaminated row block size group label place draw start length ids fingerprint term "
+    "component_id key_0"
 ).split()
 
 

@@ -40,7 +40,7 @@ def test_each_stage_drops_just_its_own_cases(spark, folder):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, materialize(stage(spark, docs, folder))
         assert docs.dtypes == before.dtypes
-        dropped[name] = {doc_id for (doc_id,) in {*rows(before, "doc_id")} - {*rows(docs, "doc_id")}}
+        dropped[name] = {row.doc_id for row in before.join(docs, "doc_id", "left_anti").collect()}
     assert dropped == {
         "quality": {*JUNK, 90, 91},
         "near_duplicates": set(COPIES),
