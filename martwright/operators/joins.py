@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.sources.files import parquet_rows
+from martwright.sources.files import java_class, parquet_rows
 from martwright.sources.literals import literal_rows
+from martwright.sources.scratch import materialize
 
 # Hot keys are found in this share of the rows. The sample steers only where rows go, never which
 # rows come out.
@@ -72,10 +73,13 @@ def lookup(
 
     `spread_by` names a column that varies within a key; all columns serve by default.
     `sample_from` is a cheaper frame with about the same keys as `rows`, to find the hot ones in.
+    Without one, rows that come from a join, aggregate or window are stored, so that it runs once.
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), on, how, null_safe)
 
+    if sample_from is None and _is_costly(rows):
+        rows = materialize(rows)
     hot = _hot_keys(rows if sample_from is None else sample_from, on)
     if hot is None:
         return join_on(rows, table, on, how, null_safe)
@@ -142,6 +146,12 @@ def orphan_keys(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
     return counted.join(parent.select(column).distinct(), column, "left_anti")
 
 
+def _is_costly(rows: DataFrame) -> bool:
+    kinds = java_class(rows.sparkSession, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return any(map(plan.containsPattern, (kinds.JOIN(), kinds.AGGREGATE(), kinds.WINDOW())))
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     """The hash and number of slices of each key that overfills one slice; None if there is none.
 

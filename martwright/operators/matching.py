@@ -41,7 +41,8 @@ def match_names(
     matched = rows
     for tier, probe in probes.items():
         found = hits.toDF("_key", f"_entry_{tier}")
-        matched = lookup(matched.withColumn("_key", probe), found, ["_key"], spread_by=name)
+        keyed, keys = matched.withColumn("_key", probe), rows.select(probe.alias("_key"))
+        matched = lookup(keyed, found, ["_key"], spread_by=name, sample_from=keys)
     equal, contained = F.col(f"_entry_{EQUAL}"), F.col(f"_entry_{CONTAINED}")
     tier = F.when(equal.isNotNull(), EQUAL).when(contained.isNotNull(), CONTAINED)
     return matched.select(
@@ -58,15 +59,18 @@ def nearest_texts(texts: DataFrame, candidates: DataFrame, max_edits: int) -> Da
     the limit become equal when up to that many characters are deleted from each, so only those
     that share such a remainder are compared.
     """
-    wanted = with_deletions(texts.select("text").distinct(), "text", max_edits)
+    wanted = texts.select("text").distinct()
     entries = candidates.dropna(subset=["text"]).groupBy(F.col("text").alias("candidate"))
-    offered = with_deletions(entries.agg(F.min("entry").alias("entry")), "candidate", max_edits)
+    offered = entries.agg(F.min("entry").alias("entry"))
     # Stored first, so that the join is planned on the sizes after the explosion.
-    pairs = materialize(wanted).join(materialize(offered), "remainder")
-    near = pairs.withColumn("edit_distance", F.levenshtein("text", "candidate"))
-    best = F.min(F.struct("edit_distance", "entry")).alias("best")
-    within_limit = near.where(F.col("edit_distance") <= max_edits)
-    return within_limit.groupBy("text").agg(best).select("text", "best.*")
+    ours, theirs = (
+        materialize(with_deletions(side, column, max_edits).distinct())
+        for side, column in ((wanted, "text"), (offered, "candidate"))
+    )
+    pairs = ours.join(theirs, "remainder").drop("remainder").distinct()
+    near = pairs.withColumn("edit_distance", F.levenshtein("text", "candidate", max_edits))
+    best = F.min(F.expr("if(edit_distance >= 0, struct(edit_distance, entry), NULL)"))
+    return near.groupBy("text").agg(best.alias("best")).dropna().select("text", "best.*")
 
 
 def with_deletions(rows: DataFrame, text: str, max_deletions: int) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
 from martwright.operators import graph
@@ -50,21 +51,26 @@ def test_groups_are_complete_across_many_slices(spark, as_if_large, configure, m
     assert dict(rows(grouped)) == {node: group for node, (group, _) in search(nodes, edges).items()}
 
 
-@pytest.mark.parametrize(("chain_length", "edges_per_slice"), [(2000, 5000), (12, 60)])
-def test_distances_are_exact_whether_or_not_a_group_is_sliced(
-    spark, configure, monkeypatch, chain_length, edges_per_slice
-):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr(graph, "EDGES_PER_SLICE", edges_per_slice)
+def test_a_slice_stays_within_its_bound_even_inside_the_edges_of_one_node(monkeypatch):
+    stars, sizes = graph._stars, []
+    monkeypatch.setattr(graph, "EDGES_PER_SLICE", 20)
+    monkeypatch.setattr(graph, "_stars", lambda edges: sizes.append(len(edges)) or stars(edges))
+    edges = pa.table({"node": [1000] * 200, "parent": range(200)})
+    contracted = pa.Table.from_batches(graph._contract(edges.to_batches(10))).to_pydict()
+    found = search(range(200), zip(contracted["node"], contracted["parent"]))
+    assert max(sizes) <= 21 and {group for group, _ in found.values()} == {0} and 1000 in found
+
+
+@pytest.mark.parametrize(("chain_length", "size_limit"), [(40, "10m"), (8, "-1")])
+def test_distances_are_exact_with_any_kind_of_join(spark, configure, chain_length, size_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": size_limit})
     nodes, edges = mixed_graph(chain_length)
     found = search(nodes, edges)
-    grouped = [(found[a][0], str(a), str(b)) for a, b in edges]
-    starts = [(node, str(node)) for node, (group, _) in found.items() if node == group]
+    starts = [(node,) for node, (group, _) in found.items() if node == group]
     distances = shortest_distances(
-        spark.createDataFrame(grouped, "group_id long, a string, b string"),
-        spark.createDataFrame(starts, "group_id long, node string"),
+        spark.createDataFrame(edges, "a long, b long"), spark.createDataFrame(starts, "node long")
     )
-    assert dict(rows(distances)) == {str(node): distance for node, (_, distance) in found.items()}
+    assert rows(distances) == sorted((node, distance) for node, (_, distance) in found.items())
 
 
 def test_a_shared_key_adds_one_edge_per_holder(spark):

@@ -1,6 +1,7 @@
 """Global numbering, skew-proof lookups and ranking."""
 
 import random
+import re
 import statistics
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators import joins, ranking
 from martwright.operators.numbering import number_rows, total_before
+from martwright.sources.scratch import materialize
 from tests.support import plan, rows
 
 
@@ -93,6 +95,13 @@ def test_only_a_table_within_the_size_limit_is_broadcast(spark):
     assert rows(joins.narrow_to(facts, spark.range(8, 20), ["id"])) == [(8,), (9,)]
 
 
+def test_many_rows_in_few_bytes_are_not_broadcast_and_sifting_sends_each_key_once(spark):
+    squeezed = materialize(spark.range(5_000_000).selectExpr("id DIV 100000 AS id"))
+    assert not joins.fits_broadcast(squeezed)
+    sifting = plan(joins.sift(spark.range(10), squeezed, ["id"]))
+    assert re.search(r"BroadcastExchange \(\d+\)\s+\+- HashAggregate", sifting)
+
+
 def test_a_large_table_is_cut_down_to_what_a_small_batch_needs(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1000"})
     batch, small = spark.sql("VALUES 3, 3, -1, NULL AS t (id)"), spark.range(10)
