@@ -1,17 +1,19 @@
 """Headered UTF-8 CSV extracts (RFC 4180), read by column name and in record order.
 
 Spark's own reader gives a whole file to one task if fields may span lines, and matches columns by
-position. This one reads lines in ordinary splits instead. A line begins a record exactly if an even
-number of quotes precedes it in its file, so one count per split places every line.
+position. This one reads lines in ordinary splits instead. Each split is followed both as if it
+began outside quotes and as if inside, and one small table of the splits then says which is true.
+
+A quote opens a field only at the field's start. Anywhere else in an unquoted field it is text.
 """
 
 from __future__ import annotations
 
 import csv
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.functions.parsing import null_if_in
@@ -23,9 +25,31 @@ from martwright.sources.scratch import materialize
 # The field texts that mean no value.
 NULL_TEXTS = ("", "NA")
 
+# A longer record is taken for the work of a quote that was not meant to open a field.
+MAX_RECORD_BYTES = 256 << 20
+
 _SPLIT = ["file", "block"]
+_OPENED = '"(?:[^"]++|"")*+'
 # A comma and the field after it: in quotes, with inner ones doubled, or up to the next comma.
-_FIELD = ',("(?:[^"]++|"")*+"|[^,]*)'
+_FIELD = f',((?:{_OPENED}")?+[^,]*+)'
+_ENDS_IN_QUOTES = rf'''^(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'''
+_WELL_QUOTED = rf'''^(?:(?:{_OPENED}"|(?!")[^,]*+)(?:,|\z))*+\z'''
+
+# What is done with the records that cannot be read: `file`, `record_no`, `fault` and `text`.
+OnMalformed = Callable[[DataFrame], None]
+
+
+class MalformedRecords(ValueError):
+    """Raised when records have the wrong number of fields, or text after a closing quote."""
+
+
+def refuse(malformed: DataFrame) -> None:
+    """Raise `MalformedRecords`, naming their number and the first of them."""
+    first = malformed.orderBy("record_no").first()
+    raise MalformedRecords(
+        f"Malformed records: {malformed.count()}. The first is record {first.record_no}, "
+        f"in {first.file}, with {first.fault}."
+    )
 
 
 def write_csv(rows: DataFrame, location: str) -> None:
@@ -40,68 +64,101 @@ def write_csv(rows: DataFrame, location: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, location: str, columns: Sequence[str], position: str
+    spark: SparkSession,
+    location: str,
+    columns: Sequence[str],
+    position: str,
+    on_malformed: OnMalformed = refuse,
 ) -> DataFrame:
     """Read the columns as text, with `position` counting the records by file name and place.
 
     Each file may order its columns as it likes and hold further ones. A file that lacks a column
-    raises `MissingColumns`, and one that ends inside quotes `ValueError`.
+    raises `MissingColumns`, and one that ends inside quotes `ValueError`. If any records are
+    malformed, they are all handed to `on_malformed`, and left out unless that raises.
     """
     lines = materialize(_counted_lines(spark, location))
     splits = materialize(_placed_splits(lines))
     layouts = _layouts(splits, columns)
     records = _records(lines, splits).withColumn("fields", _fields(F.col("text")))
-    picked = (_pick(layouts, place).alias(name) for place, name in enumerate(columns))
-    texts = records.select(F.col("record_no").alias(position), *picked)
-    return texts.withColumns({name: null_if_in(F.col(name), *NULL_TEXTS) for name in columns})
+    is_misquoted = F.col("text").contains('"') & ~F.col("text").rlike(_WELL_QUOTED)
+    fault = F.when(is_misquoted, "text after a closing quote").when(
+        F.size("fields") != F.col("width"),
+        F.format_string("%d fields instead of %d", F.size("fields"), "width"),
+    )
+    values = (null_if_in(_pick(layouts, place), *NULL_TEXTS) for place in range(len(columns)))
+    parsed = materialize(
+        records.withColumn("fault", fault).select(
+            "record_no",
+            F.expr("if(fault IS NULL, NULL, struct(file, record_no, fault, text)) AS malformed"),
+            F.struct(*(value.alias(name) for value, name in zip(values, columns))).alias("values"),
+        )
+    )
+    malformed = parsed.where("malformed.fault IS NOT NULL").select("malformed.*")
+    if not malformed.isEmpty():
+        on_malformed(malformed)
+    sound = parsed.where("malformed.fault IS NULL")
+    return sound.select(F.col("record_no").alias(position), "values.*")
 
 
-def _counted_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Every line, with the `parity` of the quotes before it in its split.
+def _with_start_states(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Follow the quotes through consecutive parts of a file. A state is 1 inside them, else 0.
 
-    Whether a split begins inside quotes is not known yet, so the records begun up to a line are
-    counted both ways: `begun_0` among the lines of parity 0, and `begun_1` among the others.
+    `ends` holds the state after a part, by the state before it. This adds `starts`, the state
+    before the part by the state before the first one. A part keeps, flips or fixes the state, so
+    what counts is the last part that fixed it and the flips since.
     """
-    lines = spark.read.text(location, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS slot",
-        "value AS text",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    counted = parts.withColumn("flips", F.count_if(F.expr("ends[0] > ends[1]")).over(earlier))
+    fixed = F.last(F.expr("if(ends[0] = ends[1], ends[0] + flips, NULL)"), True).over(earlier)
+    starts = (F.expr(f"int((coalesce(fixed, {state}) + flips) % 2)") for state in (0, 1))
+    followed = counted.withColumn("fixed", fixed).withColumn("starts", F.array(*starts))
+    return followed.drop("flips", "fixed")
+
+
+def _counted_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every line with its states, and the records `begun` up to it by its split's first state."""
+    text = F.col("value")
+    both_ways = (F.concat(F.lit(lead), text).rlike(_ENDS_IN_QUOTES) for lead in ("", '"'))
+    ends = F.when(text.contains('"'), F.array(*both_ways).cast("array<int>"))
+    lines = spark.read.text(location, lineSep="\n").select(
+        F.expr("_metadata.file_path AS file"),
+        F.expr("_metadata.file_block_start AS block"),
+        F.monotonically_increasing_id().alias("slot"),
+        text.alias("text"),
+        ends.otherwise(F.lit([0, 1])).alias("ends"),
     )
-    so_far = Window.partitionBy(*_SPLIT).orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(*_SPLIT).orderBy("slot")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     is_header = (F.col("block") == 0) & (F.count("*").over(so_far) == 1)
-    marked = lines.withColumns(
-        {
-            "parity": (F.sum("flips").over(so_far) - F.col("flips")) % 2,
-            "is_header": is_header,
-            "has_content": ~is_header & ~F.col("text").isin("", "\r"),
-        }
+    marked = _with_start_states(lines, in_order).withColumns(
+        {"is_header": is_header, "has_content": ~is_header & ~F.col("text").isin("", "\r")}
     )
-    begun = {
-        f"begun_{parity}": F.count_if(F.expr(f"has_content AND parity = {parity}")).over(so_far)
-        for parity in (0, 1)
-    }
-    return marked.withColumns(begun)
+    begun = (F.count_if(F.expr(f"has_content AND starts[{state}] = 0")) for state in (0, 1))
+    return marked.withColumn("begun", F.array(*(count.over(so_far) for count in begun)))
 
 
 def _placed_splits(lines: DataFrame) -> DataFrame:
-    """Each split with its file's `header`, the `records_before` it, and its `outer_parity`.
-
-    That is the parity of its lines that begin outside quotes.
-    """
+    """Each split with its file's `header`, the `records_before` it, and its first `state`."""
     splits = lines.groupBy(*_SPLIT).agg(
-        F.sum("flips").alias("flips"), F.array(F.max("begun_0"), F.max("begun_1")).alias("begun")
+        F.expr("max_by(array(ends[starts[0]], ends[starts[1]]), slot) AS ends"),
+        F.expr("array(max(begun[0]), max(begun[1])) AS begun"),
     )
     in_file = Window.partitionBy("file")
-    flips_before = F.sum("flips").over(in_file.orderBy("block")) - F.col("flips")
-    splits = splits.withColumns(
-        {"outer_parity": flips_before % 2, "is_unclosed": F.sum("flips").over(in_file) % 2 == 1}
+    sized = _with_start_states(splits, in_file.orderBy("block")).withColumns(
+        {
+            "state": F.expr("starts[0]"),
+            "records": F.expr("begun[starts[0]]"),
+            "is_unclosed": F.max_by(F.expr("ends[starts[0]] = 1"), "block").over(in_file),
+        }
     )
-    sized = splits.withColumn("records", F.expr("begun[outer_parity]"))
     placed = total_before(sized, _SPLIT, "records", "records_before").rows
-    headers = lines.where("is_header").selectExpr("file", "text AS header", "md5(text) AS layout")
-    return lookup(placed, headers, ["file"], "inner", spread_by="block")
+    headers = lines.where("is_header").select(
+        "file",
+        F.col("text").alias("header"),
+        F.md5("text").alias("layout"),
+        F.size(_fields(F.col("text"))).alias("width"),
+    )
+    return placed.join(headers, "file")
 
 
 def _layouts(splits: DataFrame, columns: Sequence[str]) -> dict[str, list[int]]:
@@ -116,16 +173,22 @@ def _layouts(splits: DataFrame, columns: Sequence[str]) -> dict[str, list[int]]:
 
 
 def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """Each record's number, `layout` and whole `text`. Only those that span lines are shuffled."""
-    places = splits.select(*_SPLIT, "outer_parity", "records_before", "layout")
+    """Each record's number, origin and whole `text`. Only those that span lines are shuffled."""
+    record = ["record_no", "file", "layout", "width"]
+    places = splits.select("block", "state", "records_before", *record[1:])
     placed = lookup(lines, places, _SPLIT, spread_by="slot").selectExpr(
         "*",
-        "records_before + if(outer_parity = 0, begun_0, begun_1) AS record_no",
-        "parity = outer_parity AND flips = 0 AS stands_alone",
+        "records_before + begun[state] AS record_no",
+        "starts[state] = 0 AND ends[0] = 0 AS stands_alone",
     )
-    whole = placed.where("stands_alone AND has_content").select("record_no", "layout", "text")
+    whole = placed.where("stands_alone AND has_content").select(*record, "text")
+
+    pieces = placed.where("NOT stands_alone").groupBy(*record)
+    sizes = pieces.agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
+    if runaway := sizes.where(F.col("bytes") > MAX_RECORD_BYTES).first():
+        record_no, file, *_ = runaway
+        raise ValueError(f"{file} has a quote that stays open in record {record_no}.")
     in_order = F.sort_array(F.collect_list(F.struct("block", "slot", "text")))
-    pieces = placed.where("NOT stands_alone").groupBy("record_no", "layout")
     rejoined = pieces.agg(F.array_join(in_order["text"], "\n").alias("text"))
     return whole.union(rejoined).withColumn("text", F.rtrim("text", F.lit("\r")))
 

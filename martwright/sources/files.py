@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from urllib.parse import unquote
 from uuid import uuid4
@@ -42,6 +42,10 @@ class Folder:
         listing = java_class(self._spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of that name is directly inside."""
+        return self._system.exists(self._to_path(self._path, name))
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         with closing(self._system.open(self._to_path(self._path, name))) as stream:
@@ -57,6 +61,33 @@ class Folder:
             raise FileExistsError(f"{self.location}/{name}")
 
 
+class DataFile:
+    """A file on any file system. `uri` is its full address, and `location` what Spark reads."""
+
+    def __init__(self, system: JavaObject, status: JavaObject) -> None:
+        self._system, self._path = system, status.getPath()
+        self.name = self._path.getName()
+        self.location = self._path.toString()
+        self.uri = self._path.toUri().toASCIIString()
+        self.changed_at = status.getModificationTime() / 1000
+
+    def starts_with(self, signature: bytes) -> bool:
+        """Whether these are the file's first bytes."""
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readNBytes(len(signature))) == signature
+
+
+def data_files(spark: SparkSession, location: str) -> Iterator[DataFile]:
+    """The file at `location`, or the files directly inside, unless they are hidden or empty."""
+    path = java_class(spark, "org.apache.hadoop.fs.Path")(location)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not system.exists(path):
+        raise FileNotFoundError(f"There is nothing at {location}.")
+    for status in system.listStatus(path):
+        if status.isFile() and status.getLen() and status.getPath().getName()[0] not in "._":
+            yield DataFile(system, status)
+
+
 class TemporaryFolder(Folder):
     """A new, uniquely named folder inside `parent`, removed when the application ends."""
 

@@ -1,4 +1,4 @@
-"""The raw inputs of a job, found by name in one folder and read with declared schemas."""
+"""The raw inputs of a job, from one folder or a place each, read with declared schemas."""
 
 from __future__ import annotations
 
@@ -9,32 +9,38 @@ from pyspark.sql import functions as F
 
 from martwright.schema import Table
 from martwright.sources.columns import MissingColumns
-from martwright.sources.csv_files import read_csv
-from martwright.sources.files import Folder, parquet_columns
+from martwright.sources.csv_files import OnMalformed, read_csv, refuse
+from martwright.sources.files import Folder, data_files, parquet_columns
 from martwright.sources.scratch import materialize, outside_scopes, scratch_scope
 from martwright.sources.sqlite import read_sqlite, sqlite_columns
 
 SQLITE_SUFFIXES = (".sqlite", ".sqlitedb", ".db")
 
-# What jobs take as their raw inputs: an `InputFolder`, or any DataFrames by table name.
+# What jobs take as their raw inputs: `InputFiles`, or any DataFrames by table name.
 Inputs = Mapping[str, DataFrame]
 
 
-class InputFolder(Mapping[str, DataFrame]):
-    """The declared tables of a folder by name. Each is opened when it is first used.
+class InputFiles(Mapping[str, DataFrame]):
+    """The declared tables by name, each from its own location. Each is opened when first used.
 
-    A table may come as `<name>.parquet` or `<name>.csv`, either a file or a folder of files, or as
-    a table of that name in the folder's SQLite files. CSV and SQLite are copied to a scratch table
-    once, because jobs scan an input several times.
+    A location is a file or a folder of files, under any names: the content tells Parquet and
+    SQLite from CSV. CSV and SQLite are copied to a scratch table once, because jobs scan an input
+    several times.
 
     The key of a declaration is the order of arrival. Parquet holds it as a column. CSV and SQLite
-    give it by the order of their rows, unless it is declared as required.
+    give it by file name and then by the order of their rows, unless it is declared as required.
     """
 
-    def __init__(self, spark: SparkSession, location: str, tables: Iterable[Table]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        locations: Mapping[str, str],
+        tables: Iterable[Table],
+        on_malformed: OnMalformed = refuse,
+    ) -> None:
         self._spark = spark
-        self._folder = Folder(spark, location)
-        self._entries = self._folder.names()
+        self._locations = locations
+        self._on_malformed = on_malformed
         self._declared = {table.name: table for table in tables}
         self._opened: dict[str, DataFrame] = {}
 
@@ -50,31 +56,57 @@ class InputFolder(Mapping[str, DataFrame]):
         return len(self._declared)
 
     def _open(self, table: Table) -> DataFrame:
-        if f"{table.name}.parquet" in self._entries:
-            return read_parquet(self._spark, f"{self._folder.location}/{table.name}.parquet", table)
+        location = self._locations[table.name]
+        first = next(data_files(self._spark, location), None)
+        if first is None:
+            raise FileNotFoundError(f"There is no file of {table.name} in {location}.")
+        if first.starts_with(b"PAR1"):
+            return read_parquet(self._spark, location, table)
+        if first.starts_with(b"SQLite format 3\0"):
+            files = sorted(file.location for file in data_files(self._spark, location))
+            return self._copy(table, location, files)
+        return self._copy(table, location)
+
+    def _copy(self, table: Table, location: str, databases: list[str] | None = None) -> DataFrame:
+        """The typed table from the location's SQLite `databases`, or else from its CSV."""
+        is_implicit = any(not field.required for field in table.pick(*table.key))
+        position = table.key_column if is_implicit else "_position"
+        fields = [field for field in table.fields if field.name != position]
         typed = (F.col(field.name).try_cast(field.type).alias(field.name) for field in table.fields)
+        spark, name = self._spark, table.name
         with scratch_scope():
-            rows = self._read_in_order(table).select(*typed)
+            if databases is None:
+                columns = [field.name for field in fields]
+                rows = read_csv(spark, location, columns, position, self._on_malformed)
+            elif files := [file for file in databases if sqlite_columns(spark, file, name)]:
+                is_ambiguous = is_implicit and len(files) > 1
+                rows = read_sqlite(spark, files, name, fields, position, renumber=is_ambiguous)
+            else:
+                raise FileNotFoundError(f"{location} holds no table {name}.")
             with outside_scopes():
-                return materialize(rows)
+                return materialize(rows.select(*typed))
 
-    def _read_in_order(self, table: Table) -> DataFrame:
-        is_implicit = any(not field.required for field in table.pick(*table.key))
-        position = table.key_column if is_implicit else "_position"
-        fields = [field for field in table.fields if field.name != position]
-        if f"{table.name}.csv" in self._entries:
-            location = f"{self._folder.location}/{table.name}.csv"
-            return read_csv(self._spark, location, [field.name for field in fields], position)
-        files = self._databases_with(table.name)
-        return read_sqlite(self._spark, files, table.name, fields, position)
-
-    def _databases_with(self, table: str) -> list[str]:
-        location = self._folder.location
-        files = [f"{location}/{name}" for name in self._entries if name.endswith(SQLITE_SUFFIXES)]
-        holding = [file for file in files if sqlite_columns(self._spark, file, table)]
-        if not holding:
-            raise FileNotFoundError(f"{location} holds {table} as neither Parquet, CSV nor SQLite.")
-        return holding
+
+class InputFolder(InputFiles):
+    """The declared tables of one folder.
+
+    A table may come as `<name>.parquet` or `<name>.csv`, either a file or a folder of files, or as
+    a table of that name in the folder's SQLite files.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, tables: Iterable[Table]) -> None:
+        folder = Folder(spark, location)
+        entries = {name: f"{folder.location}/{name}" for name in folder.names()}
+        super().__init__(spark, entries, tables)
+        self._location = folder.location
+
+    def _open(self, table: Table) -> DataFrame:
+        if parquet := self._locations.get(f"{table.name}.parquet"):
+            return read_parquet(self._spark, parquet, table)
+        if csv := self._locations.get(f"{table.name}.csv"):
+            return self._copy(table, csv)
+        databases = [file for file in self._locations.values() if file.endswith(SQLITE_SUFFIXES)]
+        return self._copy(table, self._location, databases)
 
 
 def read_parquet(spark: SparkSession, location: str, table: Table) -> DataFrame:

@@ -1,8 +1,8 @@
 """Operational tables in SQLite files, read in parallel and without changing the files.
 
-Files on a mount that all executors share are opened in place and read by ranges of row ids, however
-large they are. SQLite cannot open a file on HDFS or an object store, so there each file is loaded
-into the memory of one task; Spark refuses one of more than 2 GB.
+Every file is read by ranges of row ids, however large it is. One on a mount that all executors
+share is opened in place. SQLite cannot open a file on HDFS or an object store, so Spark gives each
+executor, and each replacement for a lost one, a copy of it.
 """
 
 from __future__ import annotations
@@ -13,18 +13,21 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing
 from functools import partial
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from martwright.functions.parsing import parse_iso_date, parse_whole_number
+from martwright.operators.numbering import number_rows
 from martwright.schema import DATE, INT, Field
 from martwright.sources.columns import locate_columns
+from martwright.sources.files import data_files
 from martwright.sources.literals import literal_rows
+from martwright.sources.scratch import materialize
 
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,12 +39,12 @@ _LOWEST_ROW_ID, _HIGHEST_ROW_ID = -(2**63), 2**63 - 1
 
 def sqlite_columns(spark: SparkSession, file: str, table: str) -> list[str]:
     """The column names of a table; none if the file does not hold it."""
-    query = "SELECT name FROM pragma_table_info(:name)"
-    if _is_mounted(file):
-        with closing(_connect({"uri": _read_only_uri(file)})) as database:
-            return [name for (name,) in database.execute(query, {"name": table})]
-    copy = _copies(spark, [file]).withColumn("name", F.lit(table))
-    return [name for (name,) in _run(copy, query, pa.schema({"name": pa.string()})).collect()]
+    uri = _distribute(spark, file)
+    if uri is None:
+        return []
+    with closing(_connect(uri)) as database:
+        names = database.execute("SELECT name FROM pragma_table_info(?)", [table])
+        return [name for (name,) in names]
 
 
 def read_sqlite(
@@ -52,44 +55,77 @@ def read_sqlite(
     position: str,
     where: str = "true",
     rows_per_range: int = ROWS_PER_RANGE,
+    renumber: bool = False,
 ) -> DataFrame:
     """Read the fields of a table that is spread over the files, with the row id as `position`.
 
+    Where the files each count their own ids, `renumber` makes `position` count all rows from 1, in
+    the order of the files and then of the row ids.
+
     SQLite itself applies the column list and `where`, a condition in its dialect. It lets a column
     hold values of any type; those that do not fit the declared one become null. Spark cannot tell
     how large the result is, so materialize it before joining it.
     """
     wanted = [field.name for field in fields]
-    shape = pa.schema({position: pa.int64()} | dict.fromkeys(wanted, pa.string()))
-    if files:
-        selection = _selection(spark, files[0], table, wanted)
-        query = f"{selection} WHERE rowid BETWEEN :low AND :high AND ({where})"
-        in_place = all(map(_is_mounted, files))
-        parts = _ranges(spark, files, table, rows_per_range) if in_place else _copies(spark, files)
-        rows = _run(parts, query, shape)
+    order = {"_file_no": pa.int64(), "_row_id": pa.int64()}
+    shape = pa.schema(order | dict.fromkeys(wanted, pa.string()))
+    queries = [
+        (
+            _distribute(spark, file),
+            f"SELECT {number}, rowid, {_texts(spark, file, table, wanted)} FROM {_quoted(table)} t "
+            f"WHERE rowid BETWEEN :low AND :high AND ({where})",
+        )
+        for number, file in enumerate(files)
+    ]
+    sources = literal_rows(spark, queries, "uri string, query string")
+    ranges = sources.repartition(max(len(files), 1)).mapInArrow(
+        partial(_list_ranges, table=table, size=rows_per_range),
+        "uri string, query string, low bigint, high bigint",
+    )
+    dealt = ranges.repartition(max(len(files), 2 * spark.sparkContext.defaultParallelism))
+    rows = dealt.mapInArrow(partial(_fetch, shape=shape), from_arrow_schema(shape))
+    if renumber:
+        rows = number_rows(materialize(rows), list(order), position).rows
     else:
-        rows = literal_rows(spark, [], from_arrow_schema(shape))
+        rows = rows.withColumnRenamed("_row_id", position)
     return rows.select(position, *(_typed(field).alias(field.name) for field in fields))
 
 
-def _is_mounted(file: str) -> bool:
-    return urlparse(file).scheme in ("", "file")
+def _distribute(spark: SparkSession, location: str) -> str | None:
+    """Let every executor open the file, and return its full address. None if it is empty."""
+    file = next(data_files(spark, location), None)
+    if file is None or file.uri.startswith("file:"):
+        return file and file.uri
+    # Spark keeps its copies by name alone, and for as long as the application runs.
+    namesakes = [uri for uri in spark.sparkContext.listFiles if _name_in(uri) == file.name]
+    if not namesakes:
+        spark.sparkContext.addFile(file.uri)
+    elif namesakes != [file.uri] or file.changed_at > _copy_of(file.uri).stat().st_mtime:
+        raise ValueError(f"This application has already read another file named {file.name}.")
+    return file.uri
+
+
+def _name_in(uri: str) -> str:
+    return unquote(uri.rpartition("/")[2])
 
 
-def _read_only_uri(file: str) -> str:
-    path = urlparse(file).path if file.startswith("file:") else file
-    return f"{Path(path).absolute().as_uri()}?mode=ro"
+def _copy_of(uri: str) -> Path:
+    return Path(SparkFiles.get(_name_in(uri))).absolute()
+
+
+def _connect(uri: str) -> sqlite3.Connection:
+    local = uri if uri.startswith("file:") else _copy_of(uri).as_uri()
+    return sqlite3.connect(f"{local}?mode=ro", uri=True)
 
 
 def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _selection(spark: SparkSession, file: str, table: str, wanted: Sequence[str]) -> str:
+def _texts(spark: SparkSession, file: str, table: str, wanted: Sequence[str]) -> str:
     offered = sqlite_columns(spark, file, table)
     names = [offered[index] for index in locate_columns(wanted, offered, f"{table} in {file}")]
-    texts = ", ".join(f"CAST(t.{_quoted(name)} AS TEXT)" for name in names)
-    return f"SELECT rowid, {texts} FROM {_quoted(table)} t"
+    return ", ".join(f"CAST(t.{_quoted(name)} AS TEXT)" for name in names)
 
 
 def _typed(field: Field) -> Column:
@@ -99,40 +135,13 @@ def _typed(field: Field) -> Column:
     return parse_whole_number(text) if field.type == INT else text.try_cast(field.type)
 
 
-def _ranges(spark: SparkSession, files: Sequence[str], table: str, size: int) -> DataFrame:
-    """Mounted files' ranges of row ids, dealt out so that a large file gets many tasks."""
-    uris = literal_rows(spark, zip(map(_read_only_uri, files)), "uri string")
-    ranges = uris.repartition(len(files)).mapInArrow(
-        partial(_list_ranges, table=table, size=size), "uri string, low bigint, high bigint"
-    )
-    return ranges.repartition(max(len(files), 2 * spark.sparkContext.defaultParallelism))
-
-
-def _copies(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """Each file's whole `content`, with a range that holds all row ids."""
-    contents = spark.read.format("binaryFile").load(list(files)).select("content")
-    return contents.withColumns({"low": F.lit(_LOWEST_ROW_ID), "high": F.lit(_HIGHEST_ROW_ID)})
-
-
-def _run(parts: DataFrame, query: str, shape: pa.Schema) -> DataFrame:
-    """Run the query on the database of each row, whose other columns are its named parameters."""
-    return parts.mapInArrow(partial(_fetch, query=query, shape=shape), from_arrow_schema(shape))
-
-
-def _connect(part: dict) -> sqlite3.Connection:
-    database = sqlite3.connect(part.get("uri", ":memory:"), uri=True)
-    if "content" in part:
-        database.deserialize(part["content"])
-    return database
-
-
 def _list_ranges(
     batches: Iterator[pa.RecordBatch], table: str, size: int
 ) -> Iterator[pa.RecordBatch]:
     """Cut each file into ranges of `size` rows. Counting rows keeps them even despite gaps."""
     nth_from = f"SELECT rowid FROM {_quoted(table)} WHERE rowid >= ? ORDER BY 1 LIMIT 1 OFFSET ?"
     for file in (file for batch in batches for file in batch.to_pylist()):
-        with closing(_connect(file)) as database:
+        with closing(_connect(file["uri"])) as database:
             start = database.execute(nth_from, [_LOWEST_ROW_ID, 0]).fetchone()
             while start is not None:
                 (low,) = start
@@ -141,11 +150,9 @@ def _list_ranges(
                 yield pa.RecordBatch.from_pylist([file | {"low": low, "high": high}])
 
 
-def _fetch(
-    batches: Iterator[pa.RecordBatch], query: str, shape: pa.Schema
-) -> Iterator[pa.RecordBatch]:
+def _fetch(batches: Iterator[pa.RecordBatch], shape: pa.Schema) -> Iterator[pa.RecordBatch]:
     for part in (part for batch in batches for part in batch.to_pylist()):
-        with closing(_connect(part)) as database:
-            cursor = database.execute(query, part)
+        with closing(_connect(part["uri"])) as database:
+            cursor = database.execute(part["query"], part)
             while rows := cursor.fetchmany(_ROWS_PER_FETCH):
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(shape)))

@@ -8,16 +8,18 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.plans.dining.schema import VISIT_CALLS
 from martwright.plans.viewing.schema import ASSETS, CITIES, STREAMING_TXNS
+from martwright.sources import csv_files
 from martwright.sources.columns import MissingColumns
-from martwright.sources.csv_files import read_csv, write_csv
-from martwright.sources.inputs import InputFolder
+from martwright.sources.csv_files import MalformedRecords, read_csv, write_csv
+from martwright.sources.inputs import InputFiles, InputFolder
 from martwright.sources.jdbc import Database
 from martwright.sources.sqlite import read_sqlite
 from tests import samples
-from tests.support import rows
+from tests.support import plan, rows
 
 
 def awkward_texts(count):
@@ -77,6 +79,73 @@ def test_a_csv_file_that_ends_inside_quotes_is_named(spark, tmp_path):
         read_csv(spark, str(tmp_path), ["meal", "tip"], "n")
 
 
+@pytest.mark.parametrize("stray_quotes", [1, 2, 60])
+def test_a_quote_inside_an_unquoted_field_is_text(spark, tmp_path, configure, stray_quotes):
+    configure({"spark.sql.files.maxPartitionBytes": "90"})
+    chance = random.Random(stray_quotes)
+    names = chance.choices(["Oak", '"Elm, ""the""\ntree"', '"a\n"', '""', '","'], k=100)
+    for place in chance.sample(range(100), stray_quotes):
+        names[place] = chance.choice(['Joe 12" Subs', 'Bo"', ' "x']) + '"' * (place % 3 // 2 * 2)
+    lines = map("{},{}\n".format, ["name", *names], ["bill", *names[::-1]])
+    (tmp_path / "1.csv").write_text("".join(lines))
+    with (tmp_path / "1.csv").open(newline="") as file:
+        expected = [(n, a or None, b or None) for n, (a, b) in enumerate(csv.reader(file))][1:]
+    assert len(expected) == 100
+    assert rows(read_csv(spark, str(tmp_path), ["name", "bill"], "n")) == expected
+
+
+def test_every_malformed_csv_record_is_reported(spark, tmp_path):
+    (tmp_path / "1.csv").write_text('meal,tip\nLunch\n"a\nb",1\nLunch,1,2\n"Din"ner,3\nTea,4\n')
+    with pytest.raises(MalformedRecords, match=r"3\. .* record 1, in .*1\.csv, with 1 fields"):
+        read_csv(spark, str(tmp_path), ["tip"], "n")
+
+    reported = []
+    sound = read_csv(spark, str(tmp_path), ["tip"], "n", reported.append)
+    assert rows(sound) == [(2, "1"), (5, "4")]
+    assert rows(*reported, "record_no", "fault", "text") == [
+        (1, "1 fields instead of 2", "Lunch"),
+        (3, "3 fields instead of 2", "Lunch,1,2"),
+        (4, "text after a closing quote", '"Din"ner,3'),
+    ]
+
+
+def test_a_runaway_quote_is_refused_before_its_lines_are_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 100)
+    (tmp_path / "1.csv").write_text('meal,tip\nTea,1\n"Lunch,2\n' + "Tea,3\n" * 50 + 'Tea",4\n')
+    with pytest.raises(ValueError, match="stays open in record 2"):
+        read_csv(spark, str(tmp_path), ["tip"], "n")
+
+
+def test_a_remote_sqlite_file_is_read_by_ranges_in_several_tasks(spark, tmp_path, remote_path):
+    write_database(
+        tmp_path / "large feed.db",
+        """CREATE TABLE cities AS WITH RECURSIVE n (id) AS (
+            SELECT 1 UNION ALL SELECT id + 1 FROM n LIMIT 500
+        ) SELECT id AS city_id, 7 AS country_id FROM n""",
+    )
+    file = f"{remote_path}/large feed.db"
+    read = read_sqlite(spark, [file], "cities", CITIES.fields, "n", rows_per_range=50)
+    assert rows(read) == [(n, n, 7) for n in range(1, 501)] and "binaryFile" not in plan(read)
+    assert read.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_inputs_of_any_name_are_known_by_content_and_numbered_across_files(spark, tmp_path):
+    (tmp_path / "dump").mkdir()
+    files = {"x1": "'A1' asset_id, 'Judo' sport", "x2": "'Golf' SPORT, 'A1' AssetID"}
+    for name, columns in files.items():
+        write_database(tmp_path / "dump" / name, f"CREATE TABLE assets AS SELECT {columns}")
+    write_file(tmp_path / "places 2024.txt", ["CityID", "CountryID"], [4, 2])
+    places = {"assets": "dump", "cities": "places 2024.txt", "streaming_txns": "dump"}
+    locations = {name: str(tmp_path / place) for name, place in places.items()}
+    tables = [ASSETS, CITIES, STREAMING_TXNS, VISIT_CALLS]
+    inputs = InputFiles(spark, locations | {"visit_calls": str(tmp_path / "absent")}, tables)
+    assert rows(inputs["assets"]) == [(1, "A1", "Judo"), (2, "A1", "Golf")]
+    assert rows(inputs["cities"]) == [(4, 2)]
+    for name, message in (("streaming_txns", "no table streaming_txns"), ("visit_calls", "absent")):
+        with pytest.raises(FileNotFoundError, match=message):
+            inputs[name]
+
+
 @pytest.mark.parametrize("rows_per_range", [1, 3, 1000])
 def test_sqlite_ranges_neither_lose_nor_double_rows(spark, tmp_path, rows_per_range):
     ids = {"a.db": [-(2**63), -1, 0, 5, 6, 7, 2**40], "b.db": [8, 2**63 - 1], "empty.db": []}
