@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.parsing import null_if_in
@@ -18,8 +18,13 @@ from martwright.sources.scratch import materialize
 
 # In a shorter word of a name, one other letter makes another name (Jan, Jon) and not a typo.
 SHORTEST_MISSPELT_WORD = 5
+# A word is a name in its own right, and no typo of a similar one, if it is part of more full
+# names than one household has, and of at least this share as many as the other is.
+ESTABLISHED_NAMES, ESTABLISHED_SHARE = 5, 0.05
 # What staff write when they have no name, as it reads without case and punctuation.
-PLACEHOLDER_NAMES = ("", "na", "unknown", "guest")
+PLACEHOLDER_NAMES = ("na", "unknown", "guest")
+
+_ENCLOSED_NOTE = r'"[^"]*"|\([^()]*\)|\[[^\[\]]*\]'
 
 
 def link_people(raw_visits: DataFrame, new_visit_calls: DataFrame) -> DataFrame:
@@ -30,6 +35,9 @@ def link_people(raw_visits: DataFrame, new_visit_calls: DataFrame) -> DataFrame:
     changed contacts. A shared contact alone links nobody, which keeps households and the guests
     behind a front-desk phone apart. A record without a name joins the person who has its contacts,
     if there is exactly one. `person_id` is the lowest `record_id` among the person's named records.
+
+    Maria and Mario are two people and not a typo if each has a contact that no other name uses, or
+    if both words are established names in the data.
     """
     records = _customer_spellings(raw_visits, new_visit_calls)
     described = records.withColumn("name", _comparable_name(F.col("cust_name")))
@@ -69,37 +77,73 @@ def _customer_spellings(raw_visits: DataFrame, new_visit_calls: DataFrame) -> Da
 
 
 def _comparable_name(name: Column) -> Column:
-    """The name's words, folded and sorted; null for a placeholder.
+    """The words of the whole name, folded and sorted; null for a placeholder.
 
-    A quotation mark, bracket or line break begins a note about the guest, which is not the name.
+    What quotation marks or brackets enclose is a note or nickname, unless there is nothing else.
     """
-    without_note = F.regexp_replace(fold(name), r'(?s)["(\[\r\n].*|[\'’./]', "")
-    words = F.array_remove(F.split(without_note, r"[^\p{L}\p{N}]+"), "")
-    return null_if_in(F.array_join(F.sort_array(words), " "), *PLACEHOLDER_NAMES)
+
+    def words(text: Column) -> Column:
+        found = F.regexp_extract_all(F.translate(text, "'’./", ""), F.lit(r"[\p{L}\p{N}]+"), 0)
+        return F.nullif(F.array_join(F.sort_array(found), " "), F.lit(""))
+
+    def outside_notes(text: Column) -> Column:
+        chosen = F.coalesce(words(F.regexp_replace(text, _ENCLOSED_NOTE, " ")), words(text))
+        return null_if_in(chosen, *PLACEHOLDER_NAMES)
+
+    return F.transform(F.array(fold(name)), outside_notes)[0]
 
 
 def _links_by_typo(named: DataFrame) -> DataFrame:
-    """Link the names of one contact that differ by a dropped, added, changed or moved letter.
+    """Link a name to one of the same contact that differs by a dropped, added or changed letter.
 
-    Such names share a variant with a letter deleted. Only contacts with several names need any.
+    Such names share a variant with a letter deleted. A name follows only its most usual rival, so
+    a typo between two people's names cannot join them.
     """
-    spellings = named.groupBy(*CONTACT, "name").agg(F.min("record_id").alias("record_id"))
-    spellings = materialize(spellings)
-    contested = spellings.groupBy(*CONTACT).count().where("count > 1").drop("count")
-    rivals = lookup(spellings, contested, CONTACT, "left_semi", spread_by="record_id")
-
-    others = "concat_ws(' ', filter(split(name, ' '), (other, place) -> place != index))"
-    words = rivals.select("*", F.posexplode(F.split("name", " ")).alias("index", "word"))
-    words = words.select(
-        "record_id", "word", F.xxhash64(*CONTACT, F.expr(others)).alias("context")
-    )
+    words = _rival_words(named)
     long_enough = F.length("word") >= SHORTEST_MISSPELT_WORD
-    variants = [
-        with_deletions(words.where(long_enough), "word", 1),
-        with_deletions(words.where(~long_enough), "word", 0),
-    ]
-    stored = materialize(union_all(variants).drop("word"))
-    return links_by_shared_key(stored, "record_id", ["context", "remainder"])
+    variants = materialize(
+        with_deletions(words.where(long_enough), "word", 1).union(
+            with_deletions(words.where(~long_enough), "word", 0)
+        )
+    )
+    key = ["context", "remainder"]
+    usual = F.max(F.struct("uses", "has_own_contact", "seen", "word", "record_id")).alias("usual")
+    rivals = variants.groupBy(*key).agg(usual, F.count("*").alias("spellings"))
+    met = lookup(variants, rivals.where("spellings > 1"), key, "inner", spread_by="record_id")
+    typos = met.where(
+        f"""word != usual.word
+        AND NOT (has_own_contact AND usual.has_own_contact)
+        AND uses < greatest({ESTABLISHED_NAMES}, {ESTABLISHED_SHARE} * usual.uses)"""
+    )
+    followed = typos.withColumn("best", F.max("usual").over(Window.partitionBy("record_id")))
+    return followed.where("usual.word = best.word").select("record_id", "usual.record_id")
+
+
+def _rival_words(named: DataFrame) -> DataFrame:
+    """Each word of each name on a contact with several, in the `context` of the name's other words.
+
+    In all the data, `uses` counts the different full names with that word and `seen` its contacts.
+    """
+    contacts = named.groupBy(*CONTACT).agg(F.expr("min(name) != max(name) AS is_shared"))
+    marked = lookup(named, contacts, CONTACT, "inner", spread_by="record_id")
+    has_own = F.bool_or(~F.col("is_shared")).over(Window.partitionBy("record_id"))
+    spellings = (
+        marked.withColumn("has_own_contact", has_own)
+        .where("is_shared")
+        .groupBy(*CONTACT, "name")
+        .agg(
+            F.min("record_id").alias("record_id"),
+            F.bool_or("has_own_contact").alias("has_own_contact"),
+        )
+    )
+    all_words = F.expr("aggregate(split(name, ' '), 0L, (total, word) -> total + hash(word))")
+    each_word = F.explode(F.split("name", " ")).alias("word")
+    words = spellings.withColumn("all_words", all_words).select("*", each_word)
+    context = F.xxhash64(*CONTACT, F.expr("all_words - hash(word)")).alias("context")
+    words = materialize(words.select("record_id", "has_own_contact", "word", context))
+    everywhere = named.groupBy("name").count().select("count", each_word).groupBy("word")
+    uses = materialize(everywhere.agg(F.count("*").alias("uses"), F.sum("count").alias("seen")))
+    return materialize(lookup(words, uses, ["word"], spread_by="record_id"))
 
 
 def _sole_holders(contacts: DataFrame, named_holdings: DataFrame) -> DataFrame:

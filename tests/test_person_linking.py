@@ -52,6 +52,38 @@ def test_households_namesakes_and_front_desk_guests_stay_apart(spark):
     assert people(spark, records) == [{record} for record in records]
 
 
+def test_similar_or_annotated_names_of_a_household_stay_apart(spark):
+    records = [
+        ("Maria Lopez", "555-0101", "maria@example.com"),
+        ("Mario Lopez", "555-0101", "mario@example.com"),
+        ("Daniel Kim", "555-0102", "daniel@example.com"),
+        ("Daniela Kim", "555-0102", "daniela@example.com"),
+        ('Robert "Bob" Smith', "555-0103", None),
+        ("Robert (Rob) Jones", "555-0103", None),
+        ("Robert\nMiller", "555-0103", None),
+        ("Ann Lee", "555-0104", None),
+        ("(Mr) Tom Lee", "555-0104", None),
+    ]
+    between, tom = ("Marioa Lopez", "555-0101", None), ('"Tom Lee"', "555-0104", None)
+    groups = people(spark, [*records, between, tom])
+    assert [group - {between, tom} for group in groups] == [{record} for record in records]
+    assert tom in groups[-1]
+
+
+def test_links_are_precise_among_common_given_names(spark):
+    chance, truth = random.Random(9), []
+    couples = "Maria Mario, Daniel Daniela, Paul Paula, Julia Julian, Louis Louise, Carla Carlo"
+    for household in range(240):
+        surname = "".join(chance.choices("bdglmnrst", k=3)) + chance.choice(["son", "ez", "ini"])
+        for given in chance.choice(couples.split(", ")).split():
+            name, phone = f"{given} {surname}", f"555-3{household:03}"
+            email = chance.choice([None, f"{len(truth)}@example.com"])
+            typo = f"{given} {surname[:2]}{chance.choice('xyzqw')}{surname[3:]}"
+            truth.append({(name, phone, email), (chance.choice([typo, name.upper()]), phone, None)})
+    found = people(spark, [record for person in truth for record in person])
+    assert sum(group in truth for group in found) >= 0.99 * max(len(found), len(truth))
+
+
 def test_links_are_accurate_on_a_population_with_known_identities(spark):
     chance = random.Random(8)
 
