@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import join_on, sift, union_all
+from martwright.operators.joins import sift, union_all
 from martwright.schema import Table
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Change, by_partition
@@ -28,22 +28,28 @@ def stored_rivals(change: Change, table: Table, arrivals: DataFrame) -> DataFram
     """The stored rows that share a key with an arrival, among others. A key must fix its partition.
 
     A delivery has most of its rows in a few partitions and some late ones in many. The late rows'
-    partitions are sifted where they lie, so that only the others enter a shuffle whole.
+    partitions are sifted where they lie, so that only the others enter a shuffle whole. In a table
+    that is sorted by a date, only each partition's span of arriving days is read.
     """
-    counts = touched_partitions(table, arrivals)
+    day = F.col(table.sort_by) if table.sort_by else F.lit(None).cast("date")
+    extremes = (F.min(day).cast("string"), F.max(day).cast("string"))
+    touched = arrivals.groupBy(table.partition_by).agg(F.count("*"), *extremes).collect()
+    spans = (f"`{table.sort_by}` BETWEEN DATE '{a}' AND DATE '{z}'" for *_, a, z in touched if a)
+    in_reach = day.isNull() | F.expr(" OR ".join(spans) or "false")
+
+    counts = {partition: count for partition, count, *_ in touched}
     in_order = sorted(counts, key=counts.get)
     few = sum(total <= MAX_SIFTED_KEYS for total in accumulate(map(counts.get, in_order)))
     sparse, dense = in_order[:few], in_order[few:]
     late = arrivals.where(F.col(table.partition_by).isin(sparse))
-    return change.read(table, dense).union(sift(change.read(table, sparse), late, table.key))
+    sifted = change.read(table, sparse, lambda rows: sift(rows, late, table.key))
+    return change.read(table, dense).union(sifted).where(in_reach)
 
 
 def swap_rows(change: Change, table: Table, removed: DataFrame, added: DataFrame) -> None:
-    """Remove stored rows by key and add others. Only partitions that lose a row are rewritten."""
-    partitions = touched_partitions(table, removed)
-    stored = change.warehouse.read(table, partitions)
-    kept = join_on(stored, removed.select(*table.key), table.key, "left_anti", null_safe=True)
-    change.replace(table, by_partition(table, union_all([kept, added])), partitions)
+    """Remove whole stored rows for good and add others. Just these rows are written."""
+    change.retract(table, by_partition(table, removed))
+    change.append(table, by_partition(table, added))
 
 
 def add_to_totals(change: Change, table: Table, gains: DataFrame, count: str) -> None:

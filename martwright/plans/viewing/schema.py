@@ -50,13 +50,19 @@ STAGING = Table(
     ),
     key=("transaction_id", "asset_id", "streaming_date"),
     partition_by="streaming_month",
+    sort_by="streaming_date",
 )
 
+# The lengths are the least widths of the columns in a relational database. No text is cut to them.
 DIM_COUNTRY = Table(
-    "dim_country", (Field("country_pk", BIGINT), Field("country_name", TEXT)), key=("country_pk",)
+    "dim_country",
+    (Field("country_pk", BIGINT), Field("country_name", TEXT, max_length=255)),
+    key=("country_pk",),
 )
 DIM_SPORT = Table(
-    "dim_sport", (Field("sport_pk", BIGINT), Field("sport_name", TEXT)), key=("sport_pk",)
+    "dim_sport",
+    (Field("sport_pk", BIGINT), Field("sport_name", TEXT, max_length=255)),
+    key=("sport_pk",),
 )
 DIM_DATE = Table(
     "dim_date",
@@ -65,9 +71,9 @@ DIM_DATE = Table(
         Field("full_date", DATE),
         Field("year", INT),
         Field("quarter", INT),
-        Field("month_name", TEXT),
+        Field("month_name", TEXT, max_length=10),
         Field("week_of_year", INT),
-        Field("day_of_week", TEXT),
+        Field("day_of_week", TEXT, max_length=10),
     ),
     key=("date_pk",),
 )
@@ -81,7 +87,7 @@ FACT = Table(
         Field("date_pk", INT),
         Field("country_pk", BIGINT),
         Field("sport_pk", BIGINT),
-        Field("device_type", TEXT),
+        Field("device_type", TEXT, max_length=50),
         Field("streaming_time_sec", BIGINT),
         Field("streaming_event_count", BIGINT, default=1),
     ),

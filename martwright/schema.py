@@ -43,16 +43,24 @@ class Field:
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """A column that holds the key of `parent`, under the same name as there."""
+    """A column that holds the key of `parent`, which has the same name there unless `named`."""
 
     column: str
     parent: str
     on_delete: OnDelete
+    named: str | None = None
+
+    @property
+    def parent_column(self) -> str:
+        return self.named or self.column
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table with its primary key, further unique keys, parents and partition column."""
+    """A table with its primary key, further unique keys, parents and partition column.
+
+    Files that are ordered by the date `sort_by` let a reader skip the other days of a partition.
+    """
 
     name: str
     fields: tuple[Field, ...]
@@ -60,6 +68,7 @@ class Table:
     unique: tuple[tuple[str, ...], ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     partition_by: str | None = None
+    sort_by: str | None = None
 
     @classmethod
     def from_schema(cls, name: str, schema: T.StructType, partition_by: str | None = None) -> Table:

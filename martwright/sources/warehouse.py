@@ -10,12 +10,14 @@ table::
 A job that stops before that file appears has changed nothing, a table can be rebuilt from itself,
 and readers keep a consistent view while a writer works. Nothing is ever overwritten or deleted
 here; `Warehouse.unused_folders` lists what a retention job may remove. One job writes at a time.
+
+Single rows are taken back by appending them to a companion table, which reads subtract.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -27,12 +29,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.concurrency import submit
+from martwright.operators.joins import join_on
 from martwright.schema import Table
 from martwright.sources.files import Folder
 from martwright.sources.literals import literal_rows
 from martwright.sources.scratch import scratch_folder
 
 CONCURRENT_WRITES = 16
+RETRACTED = "_retracted"
 
 
 class UnfinishedLoad(RuntimeError):
@@ -85,15 +89,20 @@ class Warehouse:
 
     def refresh(self) -> None:
         """Catch up with changes that were made elsewhere, such as by a stream."""
-        saved = [name for name in self._versions.names() if name.endswith(".json")]
-        if saved:
-            state = json.loads(self._versions.read_text(saved[-1]))
+        latest = self.version
+        if latest == 0:
+            saved = (name for name in self._versions.names() if name.endswith(".json"))
+            latest = max((int(name.removesuffix(".json")) for name in saved), default=0)
+        while self._versions.has(_version_file(latest + 1)):
+            latest += 1
+        if latest > self.version:
+            state = json.loads(self._versions.read_text(_version_file(latest)))
             self.version, self.notes = state["version"], state["notes"]
             self._tables = {name: _Stored(**entry) for name, entry in state["tables"].items()}
 
     @property
     def table_names(self) -> list[str]:
-        return sorted(self._tables)
+        return sorted(name for name in self._tables if not name.endswith(RETRACTED))
 
     def read(self, table: Table | str, partitions: Collection[object] | None = None) -> DataFrame:
         """The stored rows. With `partitions`, the folders of other values are not even listed."""
@@ -134,7 +143,7 @@ class Warehouse:
             self._publish(change._finish_all(), change.notes)
 
     def compact(self, *names: str) -> None:
-        """Rewrite tables that many appends have left in small files. Their rows stay the same."""
+        """Rewrite tables into few files, without their retracted rows. What they hold stays."""
         with self.change() as change:
             for name in names:
                 rows, stored = self.read(name), self._tables[name]
@@ -154,10 +163,23 @@ class Warehouse:
         return unused
 
     def _read(
-        self, tables: Mapping[str, _Stored], name: str, partitions: Collection[object] | None
+        self,
+        tables: Mapping[str, _Stored],
+        name: str,
+        partitions: Collection[object] | None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         if name not in tables:
             raise LookupError(f"There is no table {name!r} in {self.location}.")
+        rows, companion = narrow(self._scan(tables, name, partitions)), name + RETRACTED
+        if companion not in tables or not tables[companion].folders_of(partitions):
+            return rows
+        retracted = narrow(self._scan(tables, companion, partitions))
+        return join_on(rows, retracted, rows.columns, "left_anti", null_safe=True)
+
+    def _scan(
+        self, tables: Mapping[str, _Stored], name: str, partitions: Collection[object] | None
+    ) -> DataFrame:
         schema = StructType.fromJson(tables[name].schema)
         base = f"{self.location}/{name}"
         paths = [f"{base}/{folder}" for folder in tables[name].folders_of(partitions)]
@@ -173,7 +195,7 @@ class Warehouse:
         entries = {name: asdict(stored) for name, stored in tables.items()}
         state = json.dumps({"version": version, "notes": notes, "tables": entries})
         try:
-            self._versions.create_text(f"{version:010d}.json", state)
+            self._versions.create_text(_version_file(version), state)
         except FileExistsError as error:
             raise RuntimeError(f"Another job has changed {self.location} meanwhile.") from error
         self.version, self.notes, self._tables = version, notes, tables
@@ -201,7 +223,7 @@ class Change:
 
     def drop(self, *names: str) -> None:
         """Drop the tables that are present."""
-        for name in names:
+        for name in (*names, *(name + RETRACTED for name in names)):
             self._finish(name)
             self._tables.pop(name, None)
 
@@ -209,6 +231,10 @@ class Change:
         """Add the table's columns of `rows` to it."""
         self.replace(table, rows, partitions=(), highest_key=highest_key)
 
+    def retract(self, table: Table, rows: DataFrame) -> None:
+        """Take stored rows back without rewriting any. No equal row may be appended later."""
+        self.append(replace(table, name=table.name + RETRACTED), rows)
+
     def replace(
         self,
         table: Table,
@@ -224,6 +250,9 @@ class Change:
         if missing:
             raise ValueError(f"The rows for {table.name!r} lack the columns {sorted(missing)}.")
         self.create(table)
+        if (companion := table.name + RETRACTED) in self._tables:
+            nothing = self._pool.submit(list)
+            self._running.setdefault(companion, []).append(_Write(partitions, None, nothing))
         written = submit(self._pool, self.warehouse.spark, lambda: self._write(table, rows))
         self._running.setdefault(table.name, []).append(_Write(partitions, highest_key, written))
 
@@ -232,11 +261,20 @@ class Change:
         self.drop(name)
         self.replace(Table.from_schema(name, rows.schema), rows)
 
-    def read(self, table: Table | str, partitions: Collection[object] | None = None) -> DataFrame:
-        """The table with this change's writes so far, for which it waits."""
+    def read(
+        self,
+        table: Table | str,
+        partitions: Collection[object] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The table with this change's writes so far, for which it waits.
+
+        `narrow` is a filter to apply where the rows lie, before retracted ones are subtracted.
+        """
         name = _name_of(table)
         self._finish(name)
-        return self.warehouse._read(self._tables, name, partitions)
+        self._finish(name + RETRACTED)
+        return self.warehouse._read(self._tables, name, partitions, narrow)
 
     def _finish(self, name: str) -> None:
         for partitions, highest_key, written in self._running.pop(name, []):
@@ -266,7 +304,12 @@ class Change:
 def by_partition(table: Table, rows: DataFrame) -> DataFrame:
     """Gather the rows of each partition into few files; Spark splits a large one over tasks."""
     partition = [table.partition_by] if table.partition_by else []
-    return rows.select(*table.columns).hint("rebalance", *partition)
+    gathered = rows.select(*table.columns).hint("rebalance", *partition)
+    return gathered.sortWithinPartitions(*partition, table.sort_by) if table.sort_by else gathered
+
+
+def _version_file(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 def _name_of(table: Table | str) -> str:

@@ -5,6 +5,7 @@ None of the jobs sets a watermark, because a late row must reach its own day how
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.schema import Table
+from martwright.sources.files import Folder
 from martwright.sources.scratch import scratch_scope
 from martwright.sources.warehouse import Change, Warehouse
 
@@ -25,6 +27,10 @@ LARGE_STATE_SETTINGS = {
 }
 
 
+class CheckpointMismatch(RuntimeError):
+    """Raised when a stream's checkpoint and its stored rows are not from the same run."""
+
+
 def read_arrivals(
     spark: SparkSession, location: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -54,24 +60,40 @@ def start(
     It runs a batch every `interval`, or without one handles what has arrived and ends. Starting
     the same name again carries on from its checkpoint inside the warehouse. The batch number is
     saved with the rows, so a batch that Spark repeats after a stop changes nothing.
+
+    Batch numbers mean something only within one checkpoint, so its id is saved too. A checkpoint
+    that is lost, replaced, or restored without its tables raises `CheckpointMismatch`.
     """
-    last_batch = f"stream_{name}_last_batch"
+    last_batch, query_id = f"stream_{name}_last_batch", f"stream_{name}_query_id"
+    checkpoint = Folder(warehouse.spark, f"{warehouse.location}/_streams/{name}")
+    mismatch = CheckpointMismatch(
+        f"The checkpoint {checkpoint.location} does not match the stored rows, so rows would be "
+        "lost or doubled. Restore both from the same moment, or start in a new warehouse."
+    )
+    current = Warehouse(warehouse.spark, warehouse.location)
+    if last_batch in current.notes:
+        found = _query_id(checkpoint)
+        if found is None or found != current.notes.get(query_id, found):
+            raise mismatch
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = Warehouse(batch.sparkSession, warehouse.location)
-        if batch_id <= current.notes.get(last_batch, -1):
+        current.refresh()
+        stored_id = current.notes.get(last_batch, -1)
+        if batch_id == stored_id:
             # Spark commits the state of stateful steps only as their output is consumed.
             batch.write.format("noop").mode("append").save()
             return
+        if batch_id != stored_id + 1:
+            raise mismatch
         with scratch_scope(), current.change() as change:
             apply(change, batch)
-            change.notes[last_batch] = batch_id
+            change.notes.update({last_batch: batch_id, query_id: _query_id(checkpoint)})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
+        .option("checkpointLocation", checkpoint.location)
         .trigger(**trigger)
         .start()
     )
@@ -100,6 +122,12 @@ def start_on_first_sightings(
         return start(name, unseen, warehouse, apply, interval, output_mode="update")
 
 
+def _query_id(checkpoint: Folder) -> str | None:
+    if not checkpoint.has("metadata"):
+        return None
+    return json.loads(checkpoint.read_text("metadata"))["id"]
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings only for the queries started inside, each of which takes its own copy."""

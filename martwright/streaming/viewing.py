@@ -47,6 +47,7 @@ VIEWING_DAY = Table(
     (Field("user_id", TEXT), Field("day", DATE), Field("year", INT)),
     key=("user_id", "day"),
     partition_by="year",
+    sort_by="day",
 )
 VIEWING_SPELL = Table(
     "viewing_spell",
@@ -59,6 +60,7 @@ VIEWING_SPELL = Table(
     ),
     key=("user_id", "first_day"),
     partition_by="last_year",
+    sort_by="last_day",
 )
 
 
@@ -172,13 +174,18 @@ def _upsert(change: Change, candidates: DataFrame, table: Table = STAGING) -> Da
 
 def _grow_spells(change: Change, new_days: DataFrame, gap_days: int) -> None:
     """Replace the spells that the new days touch. No day is in two pieces, so their days add up."""
-    in_reach = new_days.agg(F.year(F.date_sub(F.min("day"), gap_days))).scalar()
-    spells = change.warehouse.read(VIEWING_SPELL).where(F.col("last_year") >= in_reach)
+    (earliest,) = new_days.agg(F.unix_date(F.min("day")) - gap_days).first()
+    if earliest is None:
+        return
+    since = f"date_from_unix_date({earliest})"
+    in_reach = f"last_year >= year({since}) AND last_day >= {since}"
+    spells = change.read(
+        VIEWING_SPELL, narrow=lambda rows: narrow_to(rows.where(in_reach), new_days, ["user_id"])
+    )
     single_days = new_days.selectExpr(
         "user_id", "day AS first_day", "day AS last_day", "1L AS active_days", "true AS is_new"
     )
-    pieces = union_all([narrow_to(spells, new_days, ["user_id"]), single_days])
-    pieces = with_spell_numbers(pieces, "user_id", gap_days)
+    pieces = with_spell_numbers(union_all([spells, single_days]), "user_id", gap_days)
 
     spell = Window.partitionBy("user_id", "spell_no")
     grown = F.struct(

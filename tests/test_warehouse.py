@@ -78,16 +78,21 @@ def test_columns_must_match_the_declaration(spark, warehouse):
         change.append(PLAIN, spark.range(1).toDF("other"))
 
 
-def test_only_partitions_that_lose_a_row_are_rewritten(spark, warehouse):
+def test_a_removed_row_is_subtracted_on_reading_until_its_partition_is_rewritten(spark, warehouse):
     with warehouse.change() as change:
-        change.append(YEARLY, yearly(spark, (2020, 1, 1), (2021, 2, 1), (2021, 3, 1)))
-    before = {year: files_of(warehouse, year) for year in (2020, 2021)}
+        change.append(YEARLY, yearly(spark, (2020, 1, 1), (2021, 2, None), (2021, 3, 1)))
+    before = set(warehouse.read(YEARLY).inputFiles())
     with warehouse.change() as change:
-        removed, added = yearly(spark, (2021, 2, 0)), yearly(spark, (2020, 4, 1))
+        removed, added = yearly(spark, (2020, 1, 1), (2021, 2, None)), yearly(spark, (2021, 2, 5))
         partitions.swap_rows(change, YEARLY, removed, added)
-    assert rows(warehouse.read(YEARLY)) == [(2020, 1, 1), (2020, 4, 1), (2021, 3, 1)]
-    assert before[2020] < files_of(warehouse, 2020)
-    assert not before[2021] & files_of(warehouse, 2021)
+    assert rows(warehouse.read(YEARLY)) == [(2021, 2, 5), (2021, 3, 1)]
+    assert before < set(warehouse.read(YEARLY).inputFiles())
+
+    with warehouse.change() as change:
+        change.replace(YEARLY, yearly(spark, (2020, 1, 1)), partitions=[2020])
+    warehouse.compact(YEARLY.name)
+    assert rows(warehouse.read(YEARLY)) == [(2020, 1, 1), (2021, 2, 5), (2021, 3, 1)]
+    assert len(warehouse.read(YEARLY).inputFiles()) == 2 and warehouse.table_names == ["yearly"]
 
 
 def test_compaction_keeps_the_rows_and_their_partitions(spark, warehouse):
