@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.files import java_class
@@ -80,8 +82,26 @@ class Database:
 
     def quoted(self, spark: SparkSession, name: str) -> str:
         """The name as this database quotes it, so that a table may be called `order`."""
-        dialects = java_class(spark, "org.apache.spark.sql.jdbc.JdbcDialects")
-        return dialects.get(self.url).quoteIdentifier(name)
+        return self.dialect(spark).quoteIdentifier(name)
+
+    def dialect(self, spark: SparkSession) -> JavaObject:
+        """What Spark knows of this database's SQL."""
+        return java_class(spark, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+    @contextmanager
+    def connection(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A JDBC connection for statements that move no rows, and for the catalogue."""
+        settings = spark._jvm.PythonUtils.toScalaMap(dict(self.options))
+        options = java_class(spark, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")
+        connect = self.dialect(spark).createConnectionFactory(options(self.url, "none", settings))
+        with closing(connect.apply(-1)) as connection:
+            yield connection
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run the statements in their order."""
+        with self.connection(spark) as connection, closing(connection.createStatement()) as cursor:
+            for statement in statements:
+                cursor.executeUpdate(statement)
 
     def _write(self, table: str, rows: DataFrame, mode: str, batch_size: int) -> None:
         writer = rows.write.options(
