@@ -84,22 +84,49 @@ def cascade_rekey(
     `key_maps` gives a table's `old_key` and `new_key`; keys that it omits stay. Raises
     `ConstraintViolation` for a map that would leave two rows with one key, or a row with two.
     """
-    changed = {}
+    changed = _moved_children(tables, read, key_maps)
     for table in tables:
-        moves = {key.column: key.parent for key in table.foreign_keys if key.parent in key_maps}
         if table.name in key_maps:
-            _check_key_map(table, read(table.name), key_maps[table.name])
-            moves[table.key_column] = table.name
-        if moves:
-            rows = stored = read(table.name)
-            for column, owner in moves.items():
-                rows = _move_keys(rows, column, key_maps[owner], stored)
-            changed[table.name] = rows
+            stored, key_map = read(table.name), key_maps[table.name]
+            _check_key_map(table, stored, key_map)
+            rows = changed.get(table.name, stored)
+            changed[table.name] = _move_keys(rows, table.key_column, key_map, stored)
+    return changed
+
+
+def cascade_merge(
+    tables: Sequence[Table], read: ReadTable, key_maps: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """The changed tables after each `old_key` is deleted and its children pass to `new_key`.
+
+    Rows of a link table that become equal are kept once.
+    """
+    changed = _moved_children(tables, read, key_maps)
+    for table in tables:
+        if table.name in key_maps:
+            gone = key_maps[table.name].select(F.col("old_key").alias(table.key_column))
+            rows = changed.get(table.name, read(table.name))
+            changed[table.name] = rows.join(gone, table.key_column, "left_anti")
+        elif table.name in changed and not table.attributes:
+            changed[table.name] = changed[table.name].distinct()
+    return changed
+
+
+def _moved_children(
+    tables: Sequence[Table], read: ReadTable, key_maps: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    changed = {}
+    for table in tables:
+        for link in table.foreign_keys:
+            if link.parent in key_maps:
+                stored = read(table.name)
+                rows = changed.get(table.name, stored)
+                changed[table.name] = _move_keys(rows, link.column, key_maps[link.parent], stored)
     return changed
 
 
 def _follow(marked: DataFrame, link: ForeignKey, gone: DataFrame, stored: DataFrame) -> DataFrame:
-    causes = gone.withColumnRenamed("cause", "_hit")
+    causes = gone.withColumnsRenamed({"cause": "_hit", link.parent_column: link.column})
     joined = lookup(marked, causes, [link.column], sample_from=stored)
     hit = F.col("_hit").isNotNull()
     if link.on_delete is OnDelete.RESTRICT:

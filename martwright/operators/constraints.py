@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.functions.measures import sum_or_zero
 from martwright.operators.joins import lookup, needed_part, orphan_keys, union_all
 from martwright.operators.ranking import first_per_group
-from martwright.schema import Field, Table
+from martwright.schema import Field, ForeignKey, Table
 
 ReadTable = Callable[[str], DataFrame]
 
@@ -68,8 +68,12 @@ def count_orphans(
 
     With `parents`, only the keys that point to those tables are checked.
     """
+
+    def parent_keys(key: ForeignKey) -> DataFrame:
+        return read(key.parent).select(F.col(key.parent_column).alias(key.column))
+
     return union_all(
-        orphan_keys(read(table.name), read(key.parent), key.column).agg(
+        orphan_keys(read(table.name), parent_keys(key), key.column).agg(
             F.lit(table.name).alias("table_name"),
             F.lit(f"{key.column} is not in {key.parent}").alias("rule"),
             sum_or_zero("child_rows").alias("breaches"),

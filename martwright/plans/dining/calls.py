@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.parsing import null_if_in
@@ -75,7 +75,7 @@ def store_visits(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
     """Add a visit, order and payment for each call that names stored entities by id.
 
     A call that breaks a rule or names an unknown id is refused whole and uses no ids. Returns each
-    call's verdict, new ids and net amount.
+    call's verdict, current ids and net amount; an id is null once its row has been deleted.
     """
     require_finished_load(warehouse)
     log = schema.VISIT_CALL_LOG
@@ -84,7 +84,7 @@ def store_visits(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
         reasons = _reasons((*schema.VISIT_PARTIES, *schema.VISIT_DETAILS))
         change.append(log, _append_visits(change, fresh.withColumn("reasons", reasons)))
 
-    accepted = F.col("visit_id").isNotNull()
+    accepted = F.size("reasons") == 0
     return _logged(calls, warehouse.read(log)).select(
         "call_no",
         accepted.alias("accepted"),
@@ -137,8 +137,7 @@ def resolve_parties(
     resolved = keyed.withColumn("outcome", F.lit(None).cast("string"))
     for table in parties:
         identity = _IDENTITIES[table]
-        known = _with_match_keys(warehouse.read(table), [table])
-        concerned = narrow_to(known, keyed, [identity.claim or identity.match])
+        concerned = narrow_to(_known(change, table), keyed, [identity.claim or identity.match])
         stored = Numbered(concerned, warehouse.highest_key(table))
 
         # A visit can do without a server or customer, but not without a restaurant.
@@ -155,9 +154,30 @@ def resolve_parties(
         resolved = requests.withColumns(
             {table.key_column: F.col(f"entity.{table.key_column}"), "outcome": outcome}
         )
+        resolved = materialize(resolved)
     return resolved
 
 
+def _known(change: Change, table: Table) -> DataFrame:
+    """The stored entities with their match keys. Customers are many, so each is folded once."""
+    warehouse, folded = change.warehouse, schema.FOLDED_CUSTOMER
+    if table is not schema.CUSTOMER:
+        return _with_match_keys(warehouse.read(table), [table])
+    change.create(folded)
+    done, highest = warehouse.highest_key(folded), warehouse.highest_key(table)
+    if highest > done:
+        recent = warehouse.read(table).where(F.col("cust_id") > done)
+        change.append(folded, _with_match_keys(recent, [table]), highest)
+    return _with_claim(change.read(folded))
+
+
+def _with_claim(rows: DataFrame) -> DataFrame:
+    """A whole phone and email pair belongs to one customer, whatever the name."""
+    has_pair = F.expr("customer_key[1] IS NOT NULL AND customer_key[2] IS NOT NULL")
+    claim = F.when(has_pair, F.slice("customer_key", 2, 2)).otherwise(F.col("customer_key"))
+    return rows.withColumn("customer_claim", claim)
+
+
 def _with_match_keys(rows: DataFrame, parties: Sequence[Table]) -> DataFrame:
     """Add the columns by which the parties are matched. They are null where a row names nobody."""
     if schema.RESTAURANT in parties:
@@ -169,11 +189,7 @@ def _with_match_keys(rows: DataFrame, parties: Sequence[Table]) -> DataFrame:
     if schema.CUSTOMER in parties:
         details = F.transform(F.array(*entities.CUSTOMER_IDENTITY), fold)
         is_named = F.coalesce(*entities.CUSTOMER_IDENTITY).isNotNull()
-        # A whole phone and email pair belongs to one customer, whatever the name.
-        has_pair = F.expr("cust_phone IS NOT NULL AND cust_email IS NOT NULL")
-        claim = F.when(has_pair, F.slice("customer_key", 2, 2)).otherwise(F.col("customer_key"))
-        rows = rows.withColumn("customer_key", F.when(is_named, details))
-        rows = rows.withColumn("customer_claim", claim)
+        rows = _with_claim(rows.withColumn("customer_key", F.when(is_named, details)))
     return rows
 
 

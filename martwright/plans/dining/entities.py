@@ -2,7 +2,8 @@
 
 A record is a distinct combination of those details, with its `first_line_no` and `line_count`.
 Records that keep their table's rules get ids in order of first appearance. Every line counts,
-including those whose visit is rejected.
+including those whose visit is rejected. Records that are `known` from an earlier extract are left
+out, and the ids count on from theirs.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.parsing import parse_decimal, parse_flag
 from martwright.operators.constraints import broken_rules, is_valid, keep_unique
-from martwright.operators.joins import lookup
+from martwright.operators.joins import join_on, lookup
 from martwright.operators.matching import NO_MATCH, match_names
 from martwright.operators.numbering import Numbered, number_rows
 from martwright.plans.dining import cleaning
@@ -31,10 +32,11 @@ CUSTOMER_IDENTITY = ("cust_name", *CUSTOMER_CONTACT)
 DUPLICATE_CONTACT = "phone and email belong to an earlier customer"
 
 
-def restaurant_records(raw_visits: DataFrame) -> Numbered:
+def restaurant_records(raw_visits: DataFrame, known: Numbered | None = None) -> Numbered:
     """One record per exact spelling of a restaurant's name, with a `rest_id` if it is usable."""
     names = _records(raw_visits.where("restaurant != ''"), {"rest_name": F.col("restaurant")})
-    return number_rows(names, ["first_line_no"], "rest_id", only=is_valid([REST_NAME]))
+    names, after = _new(names, known)
+    return number_rows(names, ["first_line_no"], "rest_id", after, only=is_valid([REST_NAME]))
 
 
 def refused_restaurants(records: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def locate_restaurants(names: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
-def server_records(raw_visits: DataFrame) -> Numbered:
+def server_records(raw_visits: DataFrame, known: Numbered | None = None) -> Numbered:
     """One typed record per distinct raw employee details, with a `server_id` if it is valid.
 
     Changed details thus make a further server. Grouping comes first, so each record is parsed once
@@ -73,9 +75,9 @@ def server_records(raw_visits: DataFrame) -> Numbered:
         return records.select(*kept, *cleaning.named(typed))
 
     details = {name: F.expr(f"coalesce({name}, '')") for name in EMPLOYEE_COLUMNS}
-    records = _records(served_lines(raw_visits), details)
+    records, after = _new(_records(served_lines(raw_visits), details), known)
     valid = is_valid(SERVER.attributes)
-    return number_rows(records, ["first_line_no"], "server_id", only=valid, prepare=parse)
+    return number_rows(records, ["first_line_no"], "server_id", after, only=valid, prepare=parse)
 
 
 def refused_servers(records: DataFrame) -> DataFrame:
@@ -113,12 +115,12 @@ def customer_records(raw_visits: DataFrame) -> DataFrame:
     return _records(raw_visits, details).dropna(how="all", subset=CUSTOMER_IDENTITY)
 
 
-def number_customers(records: DataFrame) -> Numbered:
+def number_customers(records: DataFrame, after: int = 0) -> Numbered:
     """The valid records with their `cust_id`. A phone and email pair goes to its first holder."""
     valid = records.where(is_valid(CUSTOMER.attributes))
     kept = keep_unique(valid, CUSTOMER_CONTACT, "first_line_no")
     kept = kept.select("first_line_no", *CUSTOMER_IDENTITY, "loyalty_member")
-    return number_rows(kept, ["first_line_no"], "cust_id")
+    return number_rows(kept, ["first_line_no"], "cust_id", after)
 
 
 def refused_customers(records: DataFrame, customers: DataFrame) -> DataFrame:
@@ -128,7 +130,8 @@ def refused_customers(records: DataFrame, customers: DataFrame) -> DataFrame:
     )
     valid = is_valid(CUSTOMER.attributes)
     contested = lookup(records, holders, CUSTOMER_CONTACT, spread_by="first_line_no")
-    refused = contested.where(~valid | F.expr("first_line_no != holder_line_no"))
+    has_lost = F.expr("cust_id IS NOT NULL AND NOT first_line_no <=> holder_line_no")
+    refused = contested.where(~valid | has_lost)
     reasons = F.when(valid, F.lit([DUPLICATE_CONTACT])).otherwise(broken_rules(CUSTOMER.attributes))
     return refused.withColumns(
         {"reasons": reasons, "kept_cust_id": F.when(valid, F.col("cust_id"))}
@@ -145,6 +148,12 @@ def served_lines(raw_visits: DataFrame) -> DataFrame:
     return raw_visits.where(~F.col("server_name").isin("", cleaning.NOT_AVAILABLE))
 
 
+def _new(records: DataFrame, known: Numbered | None) -> Numbered:
+    if known is None:
+        return Numbered(records, 0)
+    return Numbered(join_on(records, known.rows, known.rows.columns, "left_anti"), known.highest)
+
+
 def _records(lines: DataFrame, details: Mapping[str, Column]) -> DataFrame:
     return lines.groupBy(*cleaning.named(details)).agg(
         F.min("line_no").alias("first_line_no"), F.count("*").alias("line_count")

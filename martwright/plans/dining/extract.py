@@ -45,9 +45,13 @@ class Extract:
     def server_records(self) -> Numbered:
         return entities.server_records(self.raw)
 
+    @cached_property
+    def customer_records(self) -> DataFrame:
+        return materialize(entities.customer_records(self.raw))
+
     @cached_property
     def kept_customers(self) -> Numbered:
-        return entities.number_customers(entities.customer_records(self.raw))
+        return entities.number_customers(self.customer_records)
 
     @property
     def restaurant_names(self) -> DataFrame:
@@ -56,12 +60,17 @@ class Extract:
 
     @cached_property
     def restaurants(self) -> DataFrame:
-        return entities.locate_restaurants(self.restaurant_names, self._inputs["restaurants"])
+        names = self.restaurant_records.rows.select("rest_id", "rest_name").dropna()
+        return entities.locate_restaurants(names, self._inputs["restaurants"])
 
     @property
     def servers(self) -> DataFrame:
         return self.server_records.rows.where("server_id IS NOT NULL")
 
+    @property
+    def servers_as_written(self) -> DataFrame:
+        return self.servers.select("raw.*", "server_id")
+
     @property
     def customers(self) -> DataFrame:
         return self.kept_customers.rows

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -17,12 +17,13 @@ from martwright.plans.dining.quarantine import replace_refused_entities
 from martwright.plans.dining.tables import PROGRESS, row_counts, start_afresh
 from martwright.schema import Table
 from martwright.sources.inputs import Inputs
-from martwright.sources.scratch import scratch_scope
+from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.warehouse import Change, Warehouse
 
 logger = logging.getLogger(__name__)
 
-_LINE_COLUMNS = (
+# What a load needs of each cleaned line.
+LINE_COLUMNS = (
     *(column for key in NATURAL_KEYS.values() for column in key),
     *(field.name for field in schema.VISIT_DETAILS),
     "refusal",
@@ -56,7 +57,7 @@ def load(warehouse: Warehouse, inputs: Inputs) -> dict[str, int]:
             return extract.directories(*NATURAL_KEYS)
 
         def store_bills() -> Numbered:
-            numbered = number_lines(extract.raw, _LINE_COLUMNS)
+            numbered = number_lines(extract.raw, LINE_COLUMNS)
             _append_bills_and_rejects(change, numbered)
             return numbered
 
@@ -94,9 +95,17 @@ def load_in_batches(
     progress = _Progress(**warehouse.notes[PROGRESS])
     if size != (progress.line_count, progress.last_line):
         raise ValueError(f"{warehouse.location} holds another extract. Drop its tables first.")
-    for last_line in _remaining_batch_ends(extract.raw, progress, batch_size):
-        with scratch_scope():
-            _load_batch(warehouse, extract.raw, last_line, on_commit)
+    if progress.bills_through == progress.last_line:
+        return
+    with scratch_scope():
+        directories = {
+            "rest_id": warehouse.read(schema.RESTAURANT),
+            "server_id": warehouse.read(schema.EMPLOYEE_SERVER),
+            "cust_id": materialize(entities.customer_directory(warehouse.read(schema.CUSTOMER))),
+        }
+        for last_line in _remaining_batch_ends(extract.raw, progress, batch_size):
+            with scratch_scope():
+                _load_batch(warehouse, extract.raw, last_line, directories, on_commit)
 
 
 def replace_parties(
@@ -111,6 +120,7 @@ def replace_parties(
     if schema.SERVER in parties:
         change.replace(schema.SERVER, extract.servers, highest_key=extract.server_records.highest)
         change.replace(schema.EMPLOYEE_SERVER, extract.employees)
+        change.replace(schema.SERVER_RECORD, extract.servers_as_written)
         change.replace(schema.RESTAURANT_SERVER, extract.restaurant_servers)
     if schema.RESTAURANT in parties:
         highest = extract.restaurant_records.highest
@@ -135,34 +145,31 @@ def _lines_after(lines: DataFrame, line_no: int | None) -> DataFrame:
     return lines if line_no is None else lines.where(F.col("line_no") > line_no)
 
 
-def _remaining_batch_ends(raw_visits: DataFrame, progress: _Progress, batch_size: int) -> list[int]:
+def _remaining_batch_ends(lines: DataFrame, progress: _Progress, batch_size: int) -> Iterator[int]:
     """The last line of a half-stored batch, if there is one, and of each batch still to begin."""
     begun = progress.visits_through
-    ends = [] if begun == progress.bills_through else [begun]
-    if begun == progress.last_line:
-        return ends
-    with scratch_scope():
-        waiting = _lines_after(raw_visits, begun).select("line_no")
-        ranked, count = number_rows(waiting, ["line_no"], "place")
-        closing = ranked.where(f"place % {batch_size} = 0 OR place = {count}")
-        return ends + sorted(row.line_no for row in closing.collect())
+    if begun != progress.bills_through:
+        yield begun
+    ranked, count = number_rows(_lines_after(lines, begun).select("line_no"), ["line_no"], "place")
+    ends = materialize(ranked.where(f"place % {batch_size} = 0 OR place = {count}"))
+    for before in range(0, count, batch_size):
+        yield ends.where(F.col("place") == min(before + batch_size, count)).first().line_no
 
 
 def _load_batch(
-    warehouse: Warehouse, raw_visits: DataFrame, last_line: int, on_commit: Callable[[str], None]
+    warehouse: Warehouse,
+    raw_visits: DataFrame,
+    last_line: int,
+    directories: Mapping[str, DataFrame],
+    on_commit: Callable[[str], None],
 ) -> None:
     progress = _Progress(**warehouse.notes[PROGRESS])
     batch_no = progress.batches + 1
     batch = _lines_after(raw_visits, progress.bills_through).where(F.col("line_no") <= last_line)
     # Orders are stored last, so counting on from them gives a half-stored batch its ids again.
-    lines = number_lines(batch, _LINE_COLUMNS, after=warehouse.highest_key(schema.ORDER))
+    lines = number_lines(batch, LINE_COLUMNS, after=warehouse.highest_key(schema.ORDER))
 
     if progress.visits_through != last_line:
-        directories = {
-            "rest_id": warehouse.read(schema.RESTAURANT),
-            "server_id": warehouse.read(schema.EMPLOYEE_SERVER),
-            "cust_id": entities.customer_directory(warehouse.read(schema.CUSTOMER)),
-        }
         progress = replace(progress, visits_through=last_line)
         with warehouse.change() as change:
             _append_visits(change, lines, directories)

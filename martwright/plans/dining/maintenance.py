@@ -1,4 +1,7 @@
-"""Deleting and renumbering stored dining rows. Each job is published as one change."""
+"""Deleting and renumbering stored dining rows. Each job is published as one change.
+
+The ids in side tables, such as the call logs, follow those of the nine tables.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +18,7 @@ from martwright.operators.constraints import ConstraintViolation, count_orphans
 from martwright.operators.joins import union_all
 from martwright.operators.numbering import number_rows
 from martwright.plans.dining import schema
-from martwright.plans.dining.tables import require_finished_load
+from martwright.plans.dining.tables import linked_tables, require_finished_load
 from martwright.schema import Table
 from martwright.sources.literals import literal_rows
 from martwright.sources.scratch import materialize, scratch_scope
@@ -35,10 +38,10 @@ def delete(warehouse: Warehouse, requested: Mapping[Table, DataFrame]) -> Deleti
     """
     require_finished_load(warehouse)
     by_name = {table.name: keys for table, keys in requested.items()}
-    deletion = cascade_delete(schema.TABLES, warehouse.read, by_name)
+    deletion = cascade_delete(linked_tables(warehouse), warehouse.read, by_name)
     if not all(deletion.removed[name].isEmpty() for name in by_name):
         with warehouse.change() as change:
-            _replace_and_verify(change, deletion.kept)
+            replace_and_verify(change, deletion.kept)
     return deletion
 
 
@@ -112,7 +115,7 @@ def rekey(warehouse: Warehouse, key_maps: Mapping[Table, DataFrame]) -> None:
     """
     require_finished_load(warehouse)
     by_name = {table.name: key_map for table, key_map in key_maps.items()}
-    changed = cascade_rekey(schema.TABLES, warehouse.read, by_name)
+    changed = cascade_rekey(linked_tables(warehouse), warehouse.read, by_name)
     with warehouse.change() as change:
         for table, key_map in key_maps.items():
             change.save(key_map_name(table), key_map.select("old_key", "new_key"))
@@ -138,15 +141,24 @@ def key_map_name(table: Table) -> str:
     return f"{table.name}_key_map"
 
 
-def _replace(change: Change, contents: Mapping[str, DataFrame]) -> list[Table]:
-    tables = [table for table in schema.TABLES if table.name in contents]
-    for table in tables:
-        change.replace(table, contents[table.name])
-    return tables
+def replace_and_verify(change: Change, contents: Mapping[str, DataFrame]) -> None:
+    """Store the tables, and raise `ConstraintViolation` if an id among them leads nowhere."""
 
+    def read(name: str) -> DataFrame:
+        # A refused call may have named ids that never existed.
+        is_log = any(name == log.name for log in schema.CALL_LOGS)
+        return change.read(name).where("size(reasons) = 0" if is_log else "true")
 
-def _replace_and_verify(change: Change, contents: Mapping[str, DataFrame]) -> None:
-    orphans = count_orphans(_replace(change, contents), change.read, parents=contents)
+    orphans = count_orphans(_replace(change, contents), read, parents=contents)
     example = orphans.where("breaches > 0").first()
     if example is not None:
         raise ConstraintViolation(f"In {example.table_name}, {example.rule}.")
+
+
+def _replace(change: Change, contents: Mapping[str, DataFrame]) -> list[Table]:
+    tables = [table for table in linked_tables(change.warehouse) if table.name in contents]
+    for table in tables:
+        change.replace(table, contents[table.name])
+    if schema.CUSTOMER in tables:
+        change.drop(schema.FOLDED_CUSTOMER.name)
+    return tables

@@ -19,7 +19,7 @@ def require_valid(inputs: Inputs) -> None:
     extract = Extract(inputs)
     _require_none(cleaning.rejected(cleaning.clean_lines(extract.raw)), "line")
     with scratch_scope():
-        for entity, refused in _refused_entities(extract).items():
+        for entity, refused in refused_entities(extract).items():
             _require_none(refused, entity)
 
 
@@ -60,17 +60,17 @@ def quarantine_entities(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
 
 def replace_refused_entities(change: Change, extract: Extract) -> None:
     """Store the extract's refused restaurant, server and customer records."""
-    for entity, refused in _refused_entities(extract).items():
+    for entity, refused in refused_entities(extract).items():
         change.replace(schema.REJECTED_ENTITIES[entity], refused)
 
 
-def _refused_entities(extract: Extract) -> dict[str, DataFrame]:
+def refused_entities(extract: Extract) -> dict[str, DataFrame]:
+    """The refused records of each entity, with their `reasons`."""
     extract.number_parties()
-    customers = entities.customer_records(extract.raw)
     return {
         "restaurant": entities.refused_restaurants(extract.restaurant_records.rows),
         "server": entities.refused_servers(extract.server_records.rows),
-        "customer": entities.refused_customers(customers, extract.customers),
+        "customer": entities.refused_customers(extract.customer_records, extract.customers),
     }
 
 

@@ -16,6 +16,7 @@ from martwright.plans.dining import (
     audits,
     calls,
     cleaning,
+    duplicates,
     entities,
     insights,
     load,
@@ -23,6 +24,7 @@ from martwright.plans.dining import (
     models,
     networks,
     people,
+    publication,
     quarantine,
     reports,
     schema,
@@ -32,6 +34,7 @@ from martwright.plans.dining.rebuild import rebuild
 from martwright.plans.dining.sales import extract_sales, stored_bills, visit_year
 from martwright.schema import Table
 from martwright.sources.inputs import InputFolder
+from martwright.sources.jdbc import Database
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Warehouse
 
@@ -171,6 +174,25 @@ def rekey_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_duplicate_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the tables, merge restaurants and customers spelt alike, and show each id's fate."""
+    return duplicates.merge_duplicates(_loaded(spark, _inputs(spark, data_dir)))
+
+
+def publish_dining_to_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Load and publish the tables, reconcile and report from the database, and describe it.
+
+    Without a `database`, the one that the session names is used, or else an embedded one.
+    """
+    inputs, report = _inputs(spark, data_dir), Warehouse.temporary(spark)
+    published = publication.publish(_loaded(spark, inputs), database or Database.of_session(spark))
+    report.save({"reconciliation": audits.reconciliation(inputs["raw_visits"], published.read)})
+    reports.publish_revenue_report(published, report)
+    return published.describe()
+
+
 def revenue_report(
     spark: SparkSession,
     data_dir: str,
@@ -212,8 +234,7 @@ def state_revenue_trend(
     restaurants = materialize(extract.restaurants)
     available = sorted(row.state for row in restaurants.select("state").distinct().collect())
     logger.info("States with restaurants: %s", ", ".join(available))
-    totals = reports.sales_totals(extract_sales(extract, "rest_id"), visit_year())
-    return reports.state_trend(totals, restaurants, state)
+    return reports.state_trend_of_lines(extract.raw, restaurants, state)
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,6 +296,12 @@ def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.constraint_breaches(_loaded(spark, _inputs(spark, data_dir)).read)
 
 
+def audit_lossless_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the tables, and count the extract's values that they kept, lost, added or changed."""
+    inputs = _inputs(spark, data_dir)
+    return audits.lossless_join(inputs["raw_visits"], _loaded(spark, inputs).read)
+
+
 def visits_outside_employment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits credited to a server who was not employed on that day."""
     extract = _extract(spark, data_dir)

@@ -247,9 +247,35 @@ INPUTS = (RAW_VISITS, RESTAURANT_MASTER, VISIT_CALLS, NEW_VISIT_CALLS)
 _REASONS = Field("reasons", TEXT_LIST)
 _REFUSAL = (Field("first_line_no", BIGINT), Field("line_count", BIGINT), _REASONS)
 
-# Which server an employee id of the extract stands for.
+_OF_SERVER = (ForeignKey("server_id", "server", OnDelete.CASCADE),)
+
+
+def _cleared_with(*parents: Table) -> tuple[ForeignKey, ...]:
+    return tuple(ForeignKey(table.key_column, table.name, OnDelete.SET_NULL) for table in parents)
+
+
+# Which server an employee id of the extract stands for, and each server's details as written.
 EMPLOYEE_SERVER = Table(
-    "employee_server", (Field("server_emp_id", TEXT), Field("server_id", BIGINT))
+    "employee_server",
+    (Field("server_emp_id", TEXT), Field("server_id", BIGINT)),
+    foreign_keys=_OF_SERVER,
+)
+SERVER_RECORD = Table(
+    "server_record",
+    (*RAW_VISITS.pick(*EMPLOYEE_COLUMNS), Field("server_id", BIGINT)),
+    foreign_keys=_OF_SERVER,
+)
+# The visits that came with a further extract, and its number. The load is delivery 1.
+DELIVERED_VISIT = Table(
+    "delivered_visit",
+    (Field("visit_id", BIGINT), Field("delivery_no", INT)),
+    foreign_keys=(ForeignKey("visit_id", "visit", OnDelete.CASCADE),),
+)
+# Each customer's name, phone and email without case and accents, kept for matching calls.
+FOLDED_CUSTOMER = Table(
+    "folded_customer",
+    (*CUSTOMER.pick("cust_id", "loyalty_member"), Field("customer_key", TEXT_LIST)),
+    key=("cust_id",),
 )
 
 # What the load set aside, whole and with its reasons.
@@ -257,7 +283,9 @@ REJECTED_LINE = Table("rejected_line", (*RAW_VISITS.fields, _REASONS))
 REJECTED_RESTAURANT = Table("rejected_restaurant", (*RESTAURANT.pick("rest_name"), *_REFUSAL))
 REJECTED_SERVER = Table("rejected_server", (*RAW_VISITS.pick(*EMPLOYEE_COLUMNS), *_REFUSAL))
 REJECTED_CUSTOMER = Table(
-    "rejected_customer", (*CUSTOMER.attributes, *_REFUSAL, Field("kept_cust_id", BIGINT))
+    "rejected_customer",
+    (*CUSTOMER.attributes, *_REFUSAL, Field("kept_cust_id", BIGINT)),
+    foreign_keys=(ForeignKey("kept_cust_id", "customer", OnDelete.SET_NULL, named="cust_id"),),
 )
 REJECTED_ENTITIES = {
     "restaurant": REJECTED_RESTAURANT,
@@ -273,6 +301,7 @@ VISIT_CALL_LOG = Table(
         *(Field(name, BIGINT) for name in ("visit_id", "order_id", "pay_id")),
         _REASONS,
     ),
+    foreign_keys=_cleared_with(*PARTIES, VISIT, ORDER, PAYMENT),
 )
 NEW_VISIT_CALL_LOG = Table(
     "new_visit_call_log",
@@ -283,4 +312,9 @@ NEW_VISIT_CALL_LOG = Table(
         Field("visit_id", BIGINT),
         _REASONS,
     ),
+    foreign_keys=_cleared_with(*PARTIES, VISIT),
 )
+CALL_LOGS = (VISIT_CALL_LOG, NEW_VISIT_CALL_LOG)
+
+# The tables beside the nine that hold their ids, and so follow every delete and change of a key.
+SIDE_TABLES = (EMPLOYEE_SERVER, SERVER_RECORD, DELIVERED_VISIT, REJECTED_CUSTOMER, *CALL_LOGS)

@@ -12,8 +12,10 @@ from martwright.sources.warehouse import Change, UnfinishedLoad, Warehouse
 
 # The warehouse note in which a batched load keeps its progress.
 PROGRESS = "dining_load"
+# The note with a checksum of each further extract that was added.
+DELIVERIES = "dining_deliveries"
 
-_LOGS = (schema.REJECTED_LINE, schema.VISIT_CALL_LOG, schema.NEW_VISIT_CALL_LOG)
+_LOGS = (schema.REJECTED_LINE, *schema.CALL_LOGS)
 
 
 def create_tables(warehouse: Warehouse) -> None:
@@ -24,21 +26,24 @@ def create_tables(warehouse: Warehouse) -> None:
 
 def drop_tables(warehouse: Warehouse) -> None:
     """Drop the nine tables, children first, with the records of their loads and calls."""
-    records = (*_LOGS, *schema.REJECTED_ENTITIES.values(), schema.EMPLOYEE_SERVER)
+    records = (*schema.REJECTED_ENTITIES.values(), *schema.SIDE_TABLES)
     with warehouse.change() as change:
+        _forget_visits(change)
         change.drop(*(table.name for table in (*records, *reversed(schema.TABLES))))
-        change.notes.pop(PROGRESS, None)
 
 
 def start_afresh(change: Change) -> None:
     """Create and seed the tables, and empty the visits and the records of where they came from."""
-    emptied = (schema.PAYMENT, schema.ORDER, schema.VISIT, *_LOGS)
-    change.drop(*(table.name for table in emptied))
-    change.notes.pop(PROGRESS, None)
+    _forget_visits(change)
     change.create(*_LOGS)
     _create_and_seed(change)
 
 
+def linked_tables(warehouse: Warehouse) -> list[Table]:
+    """The nine tables, parents first, and the stored side tables that hold their ids."""
+    return [*schema.TABLES, *(t for t in schema.SIDE_TABLES if t.name in warehouse.table_names)]
+
+
 def require_finished_load(warehouse: Warehouse) -> None:
     """Raise `UnfinishedLoad` while a batched load has lines left, which need the next ids."""
     progress = warehouse.notes.get(PROGRESS)
@@ -57,6 +62,13 @@ def seed_rows(spark: SparkSession, table: Table) -> DataFrame:
     return literal_rows(spark, schema.SEEDS[table].items(), table.schema)
 
 
+def _forget_visits(change: Change) -> None:
+    derived = (schema.DELIVERED_VISIT, schema.FOLDED_CUSTOMER, *_LOGS)
+    change.drop(*(table.name for table in (*derived, schema.PAYMENT, schema.ORDER, schema.VISIT)))
+    for note in (PROGRESS, DELIVERIES):
+        change.notes.pop(note, None)
+
+
 def _create_and_seed(change: Change) -> None:
     warehouse = change.warehouse
     change.create(*schema.TABLES)

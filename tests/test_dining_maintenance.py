@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators.constraints import ConstraintViolation
-from martwright.plans.dining import audits, load, maintenance, reports, schema
+from martwright.plans.dining import audits, calls, load, maintenance, reports, schema
+from martwright.plans.dining.deliveries import append_extract, delivered_visits
+from martwright.plans.dining.duplicates import merge_duplicates
 from martwright.plans.dining.tables import row_counts
 from martwright.sources.warehouse import Warehouse
 from tests import samples
@@ -71,6 +73,78 @@ def test_deleting_people_keeps_their_visits(loaded):
     assert visits == [(1, None, None), (2, 2, 2), (3, None, 2)]
 
 
+def test_side_tables_follow_a_renumbering_and_a_delete(spark, warehouse):
+    rival = {**BO, "customer_name": "Bob", "visit_date": "never"}
+    load.load(warehouse, samples.inputs(spark, raw_visits=[*LINES, rival]))
+    by_id = samples.frame(spark, "visit_calls", [{"visit_date": date(2018, 1, 1)}, {"cust_id": 99}])
+    early = {"visit_date": date(2018, 1, 2), "server_name": "Lee"}
+    by_name = samples.frame(spark, "new_visit_calls", [early])
+
+    def resent():
+        accepted = rows(calls.store_visits(warehouse, by_id), "accepted", "visit_id")[1]
+        return accepted, *rows(calls.store_new_visits(warehouse, by_name).drop("call_no"))
+
+    assert resent() == ((True, 4), ("stored", 2, 1, 2, 5))
+    maintenance.renumber(warehouse, {**maintenance.NEW_ID_ORDERS, schema.CUSTOMER: ("cust_name",)})
+    assert resent() == ((True, 1), ("stored", 1, 1, 1, 2))
+    assert rows(warehouse.read(schema.REJECTED_CUSTOMER), "kept_cust_id") == [(2,)]
+
+    maintenance.delete_inactive_people(warehouse, date(2022, 1, 1))
+    maintenance.delete_restaurants(warehouse, "rest_name = 'Elm'")
+    assert resent() == ((True, None), ("stored", 1, None, 1, 2))
+    assert rows(warehouse.read(schema.EMPLOYEE_SERVER)) == [("7", 2)]
+    assert rows(warehouse.read(schema.SERVER_RECORD), "server_name") == [("Kim",)]
+    assert rows(warehouse.read(schema.REJECTED_CUSTOMER), "kept_cust_id") == [(None,)]
+
+
+def test_duplicates_pass_everything_to_the_lowest_id(spark, warehouse):
+    twin = {"restaurant": " ÖAK", "customer_email": "ADA@example.com "}
+    lines = [{"loyalty_member": "0"}, twin, twin | LEE, twin | {"customer_name": "Bob"}]
+    load.load(warehouse, samples.inputs(spark, raw_visits=lines))
+    assert rows(merge_duplicates(warehouse)) == [
+        ("customer", 1, 1, 1, 3, None, True),
+        ("customer", 2, 1, 2, 3, None, True),
+        ("restaurant", 1, 1, 1, 4, 2, None),
+        ("restaurant", 2, 1, 3, 4, 2, None),
+    ]
+    assert rows(warehouse.read("customer")) == [(1, "Ada", "555-0100", "ada@example.com", True)]
+    assert rows(warehouse.read("restaurant_server")) == [(1, 1), (1, 2)]
+    assert rows(warehouse.read(schema.REJECTED_CUSTOMER), "kept_cust_id") == [(1,)]
+    version = warehouse.version
+    merge_duplicates(warehouse)
+    assert (warehouse.version, rows(warehouse.read("customer_merge_map"))) == (version, [(2, 1)])
+
+
+def test_a_further_extract_reuses_entities_and_is_added_once(spark, loaded):
+    renamed = {"restaurant": "Ash", "server_name": "Kim Li", "customer_phone": "555-0111"}
+    lines = [{"restaurant": "Elm"}, renamed, {**BO, "customer_name": "Bob"}, {"food_bill": "x"}]
+    before = {table: set(rows(loaded.read(table))) for table in schema.TABLES}
+    for _ in range(2):
+        append_extract(loaded, samples.inputs(spark, raw_visits=lines))
+    assert rows(delivered_visits(loaded).drop("net_amount"))[1:] == [
+        (2, 2, 1, 2, 2, 2),
+        (3, 3, 1, 2, 1, 2),
+        (4, 1, 2, 1, 3, 2),
+        (5, 2, 2, 4, 3, 3),
+        (6, 3, 2, 2, 3, None),
+    ]
+    assert all(stored <= set(rows(loaded.read(table))) for table, stored in before.items())
+    assert rows(loaded.read(schema.REJECTED_CUSTOMER), "cust_name", "kept_cust_id") == [("Bob", 1)]
+    assert loaded.read(schema.REJECTED_LINE).count() == 2
+    assert audits.constraint_breaches(loaded.read).where("NOT passed").isEmpty()
+
+
+def test_joining_the_tables_back_shows_what_normalisation_did(spark, warehouse):
+    changed = {"hourly_rate": "16", "meal_type": "Brunch"}
+    lines = [{}, changed, {"server_name": ""}, {"server_emp_id": ""}]
+    inputs = samples.inputs(spark, raw_visits=lines)
+    load.load(warehouse, inputs)
+    audit = audits.lossless_join(inputs["raw_visits"], warehouse.read)
+    fates = {name: counts for name, *counts in rows(audit)}
+    assert (fates["restaurant"], fates["meal_type"]) == ([4, 0, 0, 0], [3, 0, 0, 1])
+    assert (fates["server_name"], fates["hourly_rate"]) == ([2, 1, 1, 0], [2, 1, 0, 1])
+
+
 def test_only_unused_codes_are_deleted(loaded):
     verdicts = maintenance.delete_unused_codes(
         loaded, {schema.MEAL: [1, 2], schema.PAYMENT_TYPE: [2]}

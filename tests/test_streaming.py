@@ -1,20 +1,25 @@
 """Stream jobs reach the batch result however rows are batched, ordered, stopped and replayed."""
 
+import shutil
+from collections import Counter
+from datetime import date
 from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from martwright.plans.dining import calls, load
-from martwright.plans.dining.schema import NEW_VISIT_CALL_LOG, TABLES
+from martwright.plans.dining.schema import FOLDED_CUSTOMER, NEW_VISIT_CALL_LOG, TABLES
 from martwright.plans.statements import statement
 from martwright.plans.viewing.schema import STAGING
 from martwright.sources.inputs import InputFolder
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming import dining, viewing
-from martwright.streaming.batches import read_arrivals
-from tests.samples import INPUTS
+from martwright.streaming.batches import CheckpointMismatch, read_arrivals
+from tests import samples
+from tests.samples import INPUTS, table_of
 from tests.support import assert_matches_sql, database, rows
 
 # Where the batches begin and end, as shares of a table. The awkward tables are stored shuffled, so
@@ -49,6 +54,28 @@ def deliver(spark, warehouse, awkward_dir, tmp_path):
     return run
 
 
+@pytest.fixture
+def arrive(spark, warehouse, tmp_path):
+    """Land rows of the first table and run a job on them; give the rows written to each table."""
+
+    def run(job, changes, *names, target=warehouse):
+        for name in names:
+            (tmp_path / name).mkdir(exist_ok=True)
+        landing = tmp_path / names[0]
+        number = len(list(landing.iterdir()))
+        pq.write_table(table_of(names[0], changes), landing / f"{number}.parquet")
+        before = set(Path(target.location).rglob("*.parquet"))
+        streams = [read_arrivals(spark, str(tmp_path / name), INPUTS[name]) for name in names]
+        job(target, *streams).awaitTermination()
+        target.refresh()
+        written = Counter()
+        for file in set(Path(target.location).rglob("*.parquet")) - before:
+            written[file.relative_to(target.location).parts[0]] += pq.read_metadata(file).num_rows
+        return +written
+
+    return run
+
+
 def forget_that_batch_finished(warehouse, batch_id):
     """Leave the checkpoint as a stop would, just after the batch's rows were published."""
     (commits,) = Path(warehouse.location).glob("_streams/*/commits")
@@ -100,3 +127,76 @@ def test_streamed_calls_store_what_one_batch_would(spark, deliver, inputs, wareh
     deliver(dining.apply_new_visit_calls, "new_visit_calls", sort_by="call_no")
     for table in (*TABLES, NEW_VISIT_CALL_LOG):
         assert rows(warehouse.read(table)) == rows(at_once.read(table))
+
+
+def test_better_copies_write_as_many_rows_as_arrive(arrive, warehouse):
+    stored = [
+        {"row_no": 100 + n, "transaction_id": f"T{n}", "streaming_date": date(2024, n % 6 + 1, 1)}
+        for n in range(600)
+    ]
+    better = [{**row, "row_no": n, "minutes_streamed": 1} for n, row in enumerate(stored[:6])]
+    arrive(viewing.keep_staging, stored, "streaming_txns", "csv_txns")
+    written = arrive(viewing.keep_staging, better, "streaming_txns", "csv_txns")
+    assert written == {"staged_transaction": 6, "staged_transaction_retracted": 6}
+    assert rows(warehouse.read(STAGING).groupBy("minutes_streamed").count()) == [(1, 6), (30, 594)]
+
+
+def test_a_late_day_joins_two_spells_and_writes_nothing_else(arrive, warehouse):
+    others = [{"user_id": f"V{n}", "streaming_date": date(2025, 1, 2)} for n in range(300)]
+    days = [date(2024, 12, 17), date(2024, 12, 25), date(2025, 1, 8), date(2025, 1, 8)]
+    own = [{"streaming_date": day} for day in days]
+    arrive(viewing.keep_viewing_spells, own + others, "streaming_txns")
+    late = [{"streaming_date": date(2025, 1, 1)}, own[0]]
+    written = arrive(viewing.keep_viewing_spells, late, "streaming_txns")
+    assert written == {"viewing_day": 1, "viewing_spell": 1, "viewing_spell_retracted": 2}
+    assert rows(warehouse.read(viewing.VIEWING_SPELL).where("user_id = 'U1'")) == [
+        ("U1", days[0], days[0], 1, 2024),
+        ("U1", days[1], days[2], 3, 2025),
+    ]
+
+
+def test_an_earlier_copy_moves_its_viewing_to_another_cell(spark, arrive, warehouse):
+    job = partial(viewing.keep_daily_fact, inputs=samples.inputs(spark))
+    arrive(job, [{"row_no": 5, "device_type": "phone"}, {"transaction_id": "T2"}], "streaming_txns")
+    arrive(job, [{"minutes_streamed": 10}, {"user_id": None, "asset_id": "A2"}], "streaming_txns")
+    assert rows(warehouse.read(viewing.DAILY_FACT)) == [(2024, 20240506, 1, 1, "tv", 2400, 2)]
+
+
+def test_week_zero_counts_each_viewer_and_day_once_across_batches(arrive, warehouse):
+    sunday, monday = ({"streaming_date": date(2025, 1, day)} for day in (5, 6))
+    arrive(viewing.keep_weekly_audience, [sunday, monday], "streaming_txns")
+    newcomer = {"streaming_date": date(2025, 1, 1), "user_id": "U2"}
+    late = [sunday, {**sunday, "asset_id": "A2"}, newcomer]
+    arrive(viewing.keep_weekly_audience, late, "streaming_txns")
+    assert rows(warehouse.read(viewing.WEEKLY_AUDIENCE)) == [(2025, 0, 3, 2, 2), (2025, 1, 1, 1, 1)]
+
+
+def test_stored_customers_are_folded_only_once(spark, arrive, warehouse):
+    guests = [{"customer_name": f"Zoé {n}", "customer_phone": None} for n in range(200)]
+    load.load(warehouse, samples.inputs(spark, raw_visits=guests))
+    folded = []
+    for call_no, name in enumerate(["New", "NEW", "zoe 7"]):
+        call = {"call_no": call_no, "cust_name": name, "cust_phone": None}
+        written = arrive(dining.apply_new_visit_calls, [call], "new_visit_calls")
+        folded.append(written[FOLDED_CUSTOMER.name])
+    assert folded == [200, 1, 0]
+    logged = rows(warehouse.read(NEW_VISIT_CALL_LOG), "call_no", "cust_id")
+    assert logged == [(0, 201), (1, 201), (2, 8)]
+
+
+def test_a_checkpoint_that_does_not_match_the_rows_is_refused(spark, arrive, warehouse, tmp_path):
+    for _ in range(2):
+        arrive(dining.keep_daily_revenue, [{}, {"food_bill": "-1"}], "raw_visits")
+    stored = rows(warehouse.read(dining.DAILY_REVENUE))
+    assert stored == [("Oak", date(2024, 5, 6), 2, 4, 90, 16, 2024)]
+
+    def copy_without(pattern):
+        copy = tmp_path / f"without {pattern}"
+        shutil.copytree(warehouse.location, copy, ignore=shutil.ignore_patterns(pattern))
+        return Warehouse(spark, str(copy))
+
+    with pytest.raises(CheckpointMismatch):
+        arrive(dining.keep_daily_revenue, [{}], "raw_visits", target=copy_without("_streams"))
+    older_tables = copy_without(f"{warehouse.version:010d}.json")
+    with pytest.raises(StreamingQueryException, match="does not match the stored rows"):
+        arrive(dining.keep_daily_revenue, [{}], "raw_visits", target=older_tables)
