@@ -31,13 +31,16 @@ def cube(viewings: DataFrame, calendar: Calendar) -> DataFrame:
     """Events, seconds and exact viewers for every subset of year, country, sport and device.
 
     A distinct count per subset would copy each user's rows sixteen times. Here the years of a user
-    are the bits of one number, and viewers add up across countries because a user has just one.
+    are bits, 64 to a number, and viewers add up across countries because a user has just one.
     That leaves four copies, for the subsets of sport and device.
     """
-    first_year, last_year = calendar.first.year, calendar.last.year
-    if last_year - first_year >= _BITS_PER_LONG:
-        raise ValueError(f"A cube covers at most {_BITS_PER_LONG} years.")
-    year_bit = F.expr(f"shiftleft(1L, year(streaming_date) - {first_year})")
+    first_years = range(calendar.first.year, calendar.last.year + 1, _BITS_PER_LONG)
+    masks = {f"years_from_{first}": first for first in first_years}
+
+    def year_bit(first: int) -> Column:
+        place = f"year(streaming_date) - {first}"
+        return F.expr(f"if({place} BETWEEN 0 AND {_BITS_PER_LONG - 1}, shiftleft(1L, {place}), 0)")
+
     owners = ["streaming_year", "user_id"]
     cells = materialize(
         viewings.withColumn("streaming_year", F.year("streaming_date"))
@@ -45,7 +48,7 @@ def cube(viewings: DataFrame, calendar: Calendar) -> DataFrame:
         .agg(
             F.sum("streaming_event_count").alias("total_events"),
             F.sum("streaming_time_sec").alias("total_seconds"),
-            F.bit_or(year_bit).alias("years"),
+            *(F.bit_or(year_bit(first)).alias(name) for name, first in masks.items()),
         )
     )
 
@@ -55,7 +58,7 @@ def cube(viewings: DataFrame, calendar: Calendar) -> DataFrame:
         .cube(*ROLLED_UP_FLAGS)
         .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums)
     )
-    viewers = _viewer_counts(_with_user(cells), first_year, last_year)
+    viewers = _viewer_counts(_with_user(cells), masks)
     merged = union_all([totals, viewers]).groupBy("rolled_up", *ROLLED_UP_FLAGS)
     return merged.agg(*sums, sum_or_zero("count").alias("viewers"))
 
@@ -151,7 +154,7 @@ def viewers_by_period(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _viewer_counts(user_years: DataFrame, first_year: int, last_year: int) -> DataFrame:
+def _viewer_counts(user_years: DataFrame, masks: dict[str, int]) -> DataFrame:
     """Counts of users that add up to the viewers of each row of the cube."""
     optional = ("sport_pk", "device_type")
     subsets = [(), optional[:1], optional[1:], optional]
@@ -160,15 +163,18 @@ def _viewer_counts(user_years: DataFrame, first_year: int, last_year: int) -> Da
         user_years.groupingSets(
             [["user_id", "country_pk", *subset] for subset in subsets], "user_id", *_PLACES
         )
-        .agg(flags.alias("rolled_up"), F.bit_or("years").alias("years"))
-        .groupBy("rolled_up", *_PLACES, "years")
+        .agg(flags.alias("rolled_up"), *(F.bit_or(name).alias(name) for name in masks))
+        .groupBy("rolled_up", *_PLACES, *masks)
         .count()
     )
     # Each count goes to every year of its pattern and to all years, and to its country and to all.
-    years = f"explode(array_append(sequence({first_year}, {last_year}), int(NULL)))"
+    bits = f"sequence(0, {_BITS_PER_LONG - 1})"
+    years = (
+        F.expr(f"transform(filter({bits}, bit -> bit_get({name}, bit) = 1), bit -> {first} + bit)")
+        for name, first in masks.items()
+    )
     counts = (
-        patterns.withColumn("streaming_year", F.expr(years))
-        .where(f"streaming_year IS NULL OR bit_get(years, streaming_year - {first_year}) = 1")
+        patterns.withColumn("streaming_year", F.explode(F.concat(*years, F.lit([None]))))
         .withColumn("country_pk", F.expr("explode(array(country_pk, NULL))"))
     )
     left_out = (

@@ -98,7 +98,17 @@ def overruled_assets(assets: DataFrame, sports: DataFrame) -> DataFrame:
 def user_countries(
     subscribers: DataFrame, postal_cities: DataFrame, cities: DataFrame
 ) -> DataFrame:
-    """Each user's lowest `country_id` by postal code and city, and the `candidate_count` of all.
+    """Each user's lowest `country_id` by postal code and city, and the `candidate_count` of all."""
+    return reached_countries(subscribers, postal_cities, cities).groupBy("user_id").agg(
+        F.min("country_id").alias("country_id"),
+        F.count_distinct("country_id").alias("candidate_count"),
+    )
+
+
+def reached_countries(
+    subscribers: DataFrame, postal_cities: DataFrame, cities: DataFrame
+) -> DataFrame:
+    """Each `user_id` with every `country_id` that one of the user's postal codes leads to.
 
     Cities and postal codes are first reduced to their set of countries, so that repeated rows in
     any of the tables do not multiply.
@@ -109,8 +119,4 @@ def user_countries(
         return lookup(rows, sets, [key], "inner").withColumn("country_id", F.explode("countries"))
 
     postal_codes = follow(postal_cities, "city_id", cities)
-    users = follow(subscribers.where("user_id IS NOT NULL"), "postal_code", postal_codes)
-    return users.groupBy("user_id").agg(
-        F.min("country_id").alias("country_id"),
-        F.count_distinct("country_id").alias("candidate_count"),
-    )
+    return follow(subscribers.where("user_id IS NOT NULL"), "postal_code", postal_codes)

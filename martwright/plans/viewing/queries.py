@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.concurrency import together
 from martwright.operators.sketches import heavy_keys
 from martwright.plans.viewing import (
     audience,
     audits,
     dimensions,
     models,
+    publication,
     ranges,
     recommendations,
     reports,
@@ -24,7 +24,7 @@ from martwright.plans.viewing import (
 from martwright.plans.viewing.dimensions import CALENDAR, Calendar
 from martwright.plans.viewing.feeds import Feeds, add_up, number_cells, without_csv_feed
 from martwright.plans.viewing.ranges import YearRanges
-from martwright.plans.viewing.star import load_counts, load_star, merge_delivery
+from martwright.plans.viewing.star import load_star, merge_delivery
 from martwright.sources.inputs import InputFolder
 from martwright.sources.jdbc import Database
 from martwright.sources.warehouse import Warehouse
@@ -67,9 +67,8 @@ def calendar_coverage(
 
 def viewing_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and check the star, and return the stored fact."""
-    inputs = _inputs(spark, data_dir)
-    star = load_star(Warehouse.temporary(spark), inputs)
-    together(spark, lambda: audits.check_star(star), lambda: load_counts(star, inputs))
+    star = load_star(Warehouse.temporary(spark), _inputs(spark, data_dir))
+    audits.check_star(star)
     return star.warehouse.read(schema.FACT)
 
 
@@ -127,6 +126,19 @@ def publish_fact_to_database(
     return target.read(spark, schema.FACT.name, "fact_pk", 1, highest_key)
 
 
+def viewing_report_from_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Load and publish the star, check it and report from the database, and give all peak days.
+
+    Without a `database`, the one that the session names is used, or else an embedded one.
+    """
+    target, report = database or Database.of_session(spark), Warehouse.temporary(spark)
+    publication.publish(load_star(Warehouse.temporary(spark), _inputs(spark, data_dir)), target)
+    publication.check_and_report(spark, target, report)
+    return report.read("peak_days")
+
+
 def sport_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours and events per sport and year, with each sport's place by either."""
     return reports.sport_years(_feeds(spark, data_dir).viewings("sport_name"))

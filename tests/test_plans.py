@@ -3,9 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from martwright.cli import QUERIES
-from tests.support import plan
+from martwright.operators import joins
+from martwright.operators.matching import nearest_texts
+from martwright.plans.dining import load
+from tests import samples
+from tests.support import plan, rows
 
 
 def scan_of(physical_plan, table):
@@ -16,6 +21,20 @@ def shuffles(physical_plan):
     return len(re.findall(r"^\(\d+\) Exchange$", physical_plan, re.MULTILINE))
 
 
+@pytest.fixture
+def written(monkeypatch, configure):
+    """The rows of every write to Parquet, scratch tables included."""
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    frames, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments):
+        frames.append(writer._df)
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return frames
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
@@ -57,3 +76,43 @@ def test_a_dining_report_parses_each_value_once(spark, sample_dir, configure):
     physical_plan = plan(QUERIES["meal_payment_mix"](spark, sample_dir))
     assert physical_plan.count("RLIKE(food_bill") == 1
     assert "customer_name" not in scan_of(physical_plan, "raw_visits")
+
+
+def test_the_trend_drops_other_states_before_it_parses_a_line(spark, sample_dir):
+    tree = plan(QUERIES["state_revenue_trend"](spark, sample_dir)).split("\n\n")[0]
+    assert tree.index("Generate") < tree.index("LeftSemi") and tree.count("Join") == 1
+
+
+def test_ranking_the_members_stores_nothing(spark, sample_dir, written):
+    assert "rangepartitioning" not in plan(QUERIES["sport_metrics"](spark, sample_dir))
+    assert not written
+
+
+def test_the_star_load_reads_each_feed_once(spark, sample_dir, written):
+    QUERIES["viewing_star_load"](spark, sample_dir)
+    assert sum(plan(frame).count("/streaming_txns.parquet]") for frame in written) == 1
+
+
+def test_a_batched_load_groups_customers_and_their_directory_once(spark, warehouse, written):
+    load.load_in_batches(warehouse, samples.inputs(spark, raw_visits=[{}] * 3), batch_size=1)
+    plans = list(map(plan, written))
+    assert sum("partial_max(cust_id" in text for text in plans) == 1
+    assert sum("partial_min(line_no" in text and "AS loyalty_member" in text for text in plans) == 1
+
+
+@pytest.mark.parametrize("name", ["store_new_visits", "recommend_assets", "restaurant_scorecard"])
+def test_no_search_for_hot_keys_repeats_a_join_or_aggregate(
+    spark, sample_dir, configure, monkeypatch, name
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sampled = []
+    monkeypatch.setattr(joins, "_hot_keys", lambda frame, on: sampled.append((on, plan(frame))))
+    QUERIES[name](spark, sample_dir)
+    assert sampled and not [on for on, text in sampled if re.search("Join|Aggregate", text)]
+
+
+def test_a_name_of_equal_letters_has_few_variants(spark, written):
+    texts = spark.sql("SELECT repeat('x', 100) AS text")
+    candidates = spark.sql("SELECT repeat('x', 98) AS text, 1 AS entry")
+    assert rows(nearest_texts(texts, candidates, 2), "edit_distance") == [(2,)]
+    assert [frame.count() for frame in written] == [3, 3]
