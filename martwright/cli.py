@@ -11,19 +11,24 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.plans.delivered import DeliveredFiles, load_delivered_files
 from martwright.plans.dining import audits as dining_audits
-from martwright.plans.dining import calls, load, maintenance, quarantine
+from martwright.plans.dining import calls, deliveries, duplicates, load, maintenance, quarantine
+from martwright.plans.dining import publication as dining_publication
 from martwright.plans.dining import queries as dining_queries
 from martwright.plans.dining import reports as dining_reports
 from martwright.plans.dining import schema as dining_schema
 from martwright.plans.dining.rebuild import rebuild
 from martwright.plans.dining.tables import create_tables, drop_tables
 from martwright.plans.viewing import audits as viewing_audits
+from martwright.plans.viewing import publication as viewing_publication
 from martwright.plans.viewing import queries as viewing_queries
 from martwright.plans.viewing import reports as viewing_reports
 from martwright.plans.viewing import schema as viewing_schema
 from martwright.plans.viewing.dimensions import CALENDAR, Calendar
-from martwright.plans.viewing.star import Star, load_counts, load_star, merge_delivery
+from martwright.plans.viewing.feeds import Feeds
+from martwright.plans.viewing.restatement import restate_fact
+from martwright.plans.viewing.star import Star, load_star, merge_delivery
 from martwright.schema import Table
 from martwright.session import build_session
 from martwright.sources.inputs import InputFolder
@@ -36,6 +41,7 @@ from martwright.streaming.batches import read_arrivals
 logger = logging.getLogger(__name__)
 
 SHOWN_ROWS = 50
+FILES_PER_BATCH = 1000
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -60,6 +66,12 @@ STREAMS: dict[str, tuple[Callable, tuple[Table, ...]]] = {
 OPTIONS = {
     "inputs": {"help": "the folder of raw input tables"},
     "target": {"help": "the folder of the warehouse"},
+    "visits": {"help": "the file or folder of the visits extract"},
+    "master": {"help": "the file or folder of the restaurant master"},
+    "operations": {"help": "the SQLite file or files of the six operational viewing tables"},
+    "feed": {"help": "the file or folder of the CSV feed of viewings"},
+    "dining_target": {"help": "the folder of the dining warehouse"},
+    "viewing_target": {"help": "the folder of the viewing warehouse"},
     "report": {"help": "the folder to write the report's tables to"},
     "batch_size": {"type": int, "help": "load this many lines at a time, resuming after a stop"},
     "strict": {"action": "store_true", "help": "fail on any invalid line or entity"},
@@ -73,6 +85,7 @@ OPTIONS = {
     "job": {"choices": list(STREAMS)},
     "landing": {"help": "the folder in which files arrive, in a subfolder per table"},
     "interval": {"help": "keep running, such as every '10 minutes'; else end when caught up"},
+    "files_per_batch": {"type": int, "help": "the most files of a table that one batch takes"},
     "url": {"help": "the JDBC address of the database"},
     "properties": {"type": Path, "help": "a file of name=value lines, such as user and password"},
     "tables": {"nargs": "+", "help": "the names of stored tables"},
@@ -81,6 +94,20 @@ OPTIONS = {
 }
 
 
+def load_delivered(
+    spark: SparkSession,
+    visits: str,
+    master: str,
+    operations: str,
+    feed: str,
+    dining_target: str,
+    viewing_target: str,
+) -> DataFrame:
+    """Load both warehouses from CSV and SQLite files under their own names."""
+    targets = Warehouse(spark, dining_target), Warehouse(spark, viewing_target)
+    return load_delivered_files(DeliveredFiles(visits, master, operations, feed), *targets)
+
+
 def dining_rebuild(spark: SparkSession, inputs: str, target: str, report: str) -> DataFrame:
     """Reset, load, check, extend and report the dining warehouse."""
     return rebuild(Warehouse(spark, target), Warehouse(spark, report), _open(spark, inputs))
@@ -114,6 +141,11 @@ def dining_load(
     return dining_audits.reconcile_load(warehouse, tables["raw_visits"])
 
 
+def dining_append(spark: SparkSession, inputs: str, target: str) -> None:
+    """Add a further visits extract to the loaded tables."""
+    deliveries.append_extract(Warehouse(spark, target), _open(spark, inputs))
+
+
 def dining_add_visits(spark: SparkSession, inputs: str, target: str) -> DataFrame:
     """Add the visits of `visit_calls`, which name stored entities by id."""
     handled = calls.store_visits(Warehouse(spark, target), _open(spark, inputs)["visit_calls"])
@@ -138,6 +170,12 @@ def dining_delete_people(spark: SparkSession, target: str, cutoff: date) -> Data
     return visits.groupBy("server_cleared", "customer_cleared").count()
 
 
+def dining_merge_duplicates(spark: SparkSession, target: str) -> DataFrame:
+    """Merge restaurants and customers that differ only in case, accents or padding."""
+    merged = duplicates.merge_duplicates(Warehouse(spark, target))
+    return merged.where("old_id != kept_id").groupBy("entity").count()
+
+
 def dining_audit(spark: SparkSession, target: str) -> DataFrame:
     """Check the stored dining tables against every declared rule and key."""
     return dining_audits.constraint_breaches(Warehouse(spark, target).read).orderBy("passed")
@@ -155,6 +193,28 @@ def dining_report(
     return dining_reports.publish_revenue_report(*folders, state, recent_years)
 
 
+def dining_publish(
+    spark: SparkSession, target: str, url: str, properties: Path | None = None
+) -> DataFrame:
+    """Copy the nine dining tables into a relational database, with their types, keys and rules."""
+    database = _database(url, properties)
+    return dining_publication.publish(Warehouse(spark, target), database).describe()
+
+
+def dining_database_report(
+    spark: SparkSession,
+    url: str,
+    report: str,
+    properties: Path | None = None,
+    state: str = dining_reports.DEFAULT_STATE,
+    recent_years: int = dining_reports.DEFAULT_RECENT_YEARS,
+) -> DataFrame:
+    """Write the revenue report from the tables in a relational database."""
+    source = dining_publication.tables_in(spark, _database(url, properties))
+    folder = Warehouse(spark, report)
+    return dining_reports.publish_revenue_report(source, folder, state, recent_years)
+
+
 def viewing_load(
     spark: SparkSession,
     inputs: str,
@@ -166,7 +226,6 @@ def viewing_load(
     """Truncate and reload the viewing star, and check its fact."""
     tables = _open(spark, inputs)
     star = load_star(Warehouse(spark, target), tables, Calendar(first_day, last_day), keep_staging)
-    load_counts(star, tables)
     return viewing_audits.check_star(star)
 
 
@@ -177,12 +236,34 @@ def viewing_merge(spark: SparkSession, inputs: str, target: str) -> DataFrame:
     return cells.groupBy("merge_action").count()
 
 
+def viewing_restate(spark: SparkSession, inputs: str, target: str) -> DataFrame:
+    """Move past viewing to the sports and countries of the current assets and subscribers."""
+    current, star = Feeds(_open(spark, inputs)), Star(Warehouse(spark, target))
+    cells = restate_fact(star, current.asset_sports, current.user_countries)
+    return cells.groupBy("action").count()
+
+
 def viewing_report(spark: SparkSession, target: str, report: str) -> DataFrame:
     """Write the audience report."""
     star = Star(Warehouse(spark, target))
     return viewing_reports.publish_audience_report(star, Warehouse(spark, report))
 
 
+def viewing_publish(
+    spark: SparkSession, target: str, url: str, properties: Path | None = None
+) -> None:
+    """Copy the star into a relational database, with its types and keys."""
+    viewing_publication.publish(Star(Warehouse(spark, target)), _database(url, properties))
+
+
+def viewing_database_report(
+    spark: SparkSession, url: str, report: str, properties: Path | None = None
+) -> DataFrame:
+    """Write the fact checks and the audience report from the star in a relational database."""
+    database = _database(url, properties)
+    return viewing_publication.check_and_report(spark, database, Warehouse(spark, report))
+
+
 def stream(
     spark: SparkSession,
     job: str,
@@ -190,10 +271,11 @@ def stream(
     target: str,
     inputs: str | None = None,
     interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Run a stream job. The daily fact also needs --inputs, for subscribers, places and assets."""
     start, tables = STREAMS[job]
-    sources = [read_arrivals(spark, f"{landing}/{table.name}", table) for table in tables]
+    sources = [read_arrivals(spark, f"{landing}/{t.name}", t, files_per_batch) for t in tables]
     if start is viewing_streams.keep_daily_fact:
         sources.append(_open(spark, inputs or landing))
     start(Warehouse(spark, target), *sources, interval=interval).awaitTermination()
@@ -207,9 +289,7 @@ def publish(
     properties: Path | None = None,
 ) -> None:
     """Copy stored tables into a relational database, in place of their earlier rows."""
-    lines = properties.read_text().splitlines() if properties else []
-    database = Database(url, dict(line.split("=", 1) for line in lines if "=" in line))
-    warehouse = Warehouse(spark, target)
+    database, warehouse = _database(url, properties), Warehouse(spark, target)
     for name in tables:
         logger.info("Published %d rows of %s", database.publish(name, warehouse.read(name)), name)
 
@@ -244,19 +324,27 @@ def unused_folders(spark: SparkSession, target: str) -> None:
 
 
 COMMANDS = (
+    load_delivered,
     dining_rebuild,
     dining_create,
     dining_drop,
     dining_load,
+    dining_append,
     dining_add_visits,
     dining_add_new_visits,
     dining_delete_restaurants,
     dining_delete_people,
+    dining_merge_duplicates,
     dining_audit,
     dining_report,
+    dining_publish,
+    dining_database_report,
     viewing_load,
     viewing_merge,
+    viewing_restate,
     viewing_report,
+    viewing_publish,
+    viewing_database_report,
     stream,
     publish,
     query,
@@ -297,5 +385,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(SHOWN_ROWS, truncate=False)
 
 
+def _database(url: str, properties: Path | None) -> Database:
+    lines = properties.read_text().splitlines() if properties else []
+    return Database(url, dict(line.split("=", 1) for line in lines if "=" in line))
+
+
 def _open(spark: SparkSession, inputs: str) -> InputFolder:
     return InputFolder(spark, inputs, (*dining_schema.INPUTS, *viewing_schema.INPUTS))
