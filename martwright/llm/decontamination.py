@@ -1,15 +1,16 @@
 """Finding passages of benchmark items in documents, even where they are slightly changed.
 
 Windows of about an item's size slide over each text. Where the SimHash of a window's word pairs is
-close to that of a window of an item, the item is laid over the text at that place, and the weighted
-Jaccard similarity of their shingles decides. Case, punctuation and spacing do not count.
+close to that of a window of an item, the item is laid over the text at that place. Their similarity
+is then the weighted share of the item's shingles that the text has there. Case, punctuation and
+spacing do not count.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 from math import ceil, log
 from typing import NamedTuple
 
@@ -23,8 +24,10 @@ from martwright.llm.ragged import Ragged
 from martwright.llm.simhash import HammingIndex, window_fingerprints
 from martwright.llm.tasks import once_per_worker, text_result
 from martwright.llm.words import WordFinder, padded, run_hashes, shingles
+from martwright.sources.scratch import materialize
 
 # Items are broadcast in shards of about this size, each item counting for its index entries too.
+# Every shard takes one pass over the documents, so that no worker holds more than one.
 SHARD_BYTES = 32 << 20
 _INDEX_BYTES_PER_ITEM, _MEMORY_PER_TEXT_BYTE = 7000, 32
 
@@ -61,8 +64,13 @@ def with_benchmark_matches(
     """
     if settings.width < _FEATURE_WORDS or not 0 <= settings.radius < 16:
         raise ValueError("A shingle needs two words or more, and the radius must be from 0 to 15.")
-    matches = F.sort_array(F.concat(*_matches_by_shard(benchmark, settings)))
-    return docs.withColumn("matches", matches).withColumn("contaminated", F.size("matches") > 0)
+    if not 0 < settings.threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
+    shards = _matches_by_shard(benchmark, settings)
+    marked = docs.withColumn("matches", F.sort_array(next(shards)))
+    for more in shards:
+        marked = materialize(marked).withColumn("matches", F.sort_array(F.concat("matches", more)))
+    return marked.withColumn("contaminated", F.size("matches") > 0)
 
 
 def drop_contaminated(
@@ -146,15 +154,25 @@ class Matcher:
         """The matches of each text."""
         words = self._find(texts)
         hashes = padded(words.hashes, self._settings.width)
-        passed = []
-        for row, item, start in self._candidates(hashes):
-            first, end = max(start, 0), start + len(self._items[item])
-            similarity = self._similarity(item, hashes[row][first:end])
-            if similarity >= self._settings.threshold:
-                passed.append((-similarity, row, item, first, min(end, len(words.hashes[row]))))
+
+        @cache
+        def similarity(row: int, item: int, start: int) -> float:
+            end = max(start + len(self._items[item]), 0)
+            return self._similarity(item, hashes[row][max(start, 0) : end])
+
+        # A close window places an item to within a few words, so a promising one is slid about.
+        width, threshold, _ = self._settings
+        places = {
+            (row, item, start + shift)
+            for row, item, start in self._candidates(hashes)
+            if similarity(row, item, start) >= threshold / 2
+            for shift in range(-width, width + 1)
+        }
+        passed = [(-similarity(*p), *p) for p in places if similarity(*p) >= threshold]
 
         matches, taken = [[] for _ in range(len(texts))], defaultdict(set)
-        for negated, row, item, first, end in sorted(passed):
+        for negated, row, item, start in sorted(passed):
+            first, end = max(start, 0), min(start + len(self._items[item]), len(words.hashes[row]))
             if taken[row, item].isdisjoint(range(first, end)):
                 taken[row, item].update(range(first, end))
                 base, origin = words.hashes.bounds[row], words.texts.bounds[row]
@@ -175,12 +193,12 @@ class Matcher:
         return found
 
     def _similarity(self, item: int, window: np.ndarray) -> float:
-        ours, theirs = self._shingles[item], self._count_shingles(window)
-        lower, higher = (
+        wanted = self._shingles[item]
+        found, whole = (
             sum(count * self._weights.get(shingle, self._rare_weight) for shingle, count in counts)
-            for counts in ((ours & theirs).items(), (ours | theirs).items())
+            for counts in ((wanted & self._count_shingles(window)).items(), wanted.items())
         )
-        return round(lower / higher, 9)
+        return round(found / whole, 9)
 
     def _count_shingles(self, words: np.ndarray) -> Counter:
         return Counter(run_hashes(words, self._settings.width).view(np.int64).tolist())

@@ -67,7 +67,7 @@ def test_changed_passages_are_found_and_every_match_is_exact(spark):
     def best(item, text):
         ours, all_theirs = (list(zip(*(t.split()[n:] for n in range(5)))) for t in (item, text))
         common = max(len(set(ours) & set(all_theirs[n : n + len(ours)])) for n in range(90, 110))
-        return common / (2 * len(ours) - common)
+        return common / len(ours)
 
     expected = {n: s for n, s in enumerate(map(best, benchmark, texts)) if s >= 0.8}
     found = {match[2]: match[3] for own in matches(spark, texts, benchmark) for match in own}
@@ -81,7 +81,7 @@ def test_boilerplate_of_many_items_weighs_little_in_any_number_of_shards(spark,
     changed = f"other {lead_in.split(' ', 1)[1]} {questions[4]}"
     texts = [lead_in, f"{changed} and more"]
     common, rare = log(2), log(31)
-    similarity = (55 * common + 6 * rare) / (56 * common + 7 * rare)
+    similarity = (55 * common + 6 * rare) / (56 * common + 6 * rare)
     expected = [[], [(0, len(changed), 4, pytest.approx(similarity))]]
     assert matches(spark, texts, benchmark) == expected
     monkeypatch.setattr(decontamination, "SHARD_BYTES", 250_000)
