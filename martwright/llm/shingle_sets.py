@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from martwright.llm.ragged import Ragged, starts_run
 from martwright.llm.tasks import ROW_BYTES, ids_and_texts, portions
 from martwright.llm.words import shingles, spaced_words
+from martwright.sources.scratch import materialize
 
 # About the most text that a task holds at a time.
 BLOCK_BYTES = 8 << 20
@@ -53,12 +54,7 @@ def ranked_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     Of equal sets, at least the one with the lowest id has all of them, and the others `set_key`.
     """
-    texts = ids_and_texts(docs)
-    (n_bytes,) = texts.agg(F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = max(ceil((n_bytes or 0) / BLOCK_BYTES), partitions)
-
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), count))
+    blocks, count = _in_blocks(ids_and_texts(docs))
     sent = blocks.groupBy("block").applyInArrow(lambda rows: _count(rows, width, count), _COUNTS)
     totals = sent.groupBy("bucket").applyInArrow(_add_up, _COUNTS)
     answered = blocks.groupBy("block").cogroup(totals.groupBy("block"))
@@ -67,6 +63,20 @@ def ranked_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
+def _in_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with a `block` that is the same at every reading, and the number of blocks."""
+    row, size = F.xxhash64("doc_id", "text"), F.octet_length("text").cast("bigint") + ROW_BYTES
+    alike = texts.groupBy(row).agg(F.sum(size).alias("total"), F.max(size).alias("one"))
+    n_bytes, most_repeated = alike.agg(F.sum("total"), F.max(F.expr("total - one"))).first()
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = max(ceil((n_bytes or 0) / BLOCK_BYTES), partitions)
+    if (most_repeated or 0) <= BLOCK_BYTES:
+        return texts.withColumn("block", F.pmod(row, count)), count
+    # Only its place tells a much repeated row from itself, and that must be stored to stay fixed.
+    place = F.xxhash64(F.monotonically_increasing_id())
+    return materialize(texts.withColumn("block", F.pmod(place, count))), count
+
+
 def _sets(rows: pa.Table, width: int) -> list[np.ndarray]:
     texts = (part["text"] for part in portions(rows.to_batches()))
     ordered = (np.sort(row) for part in texts for row in shingles(spaced_words(part), width))

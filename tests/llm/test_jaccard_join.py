@@ -103,6 +103,16 @@ def test_null_and_repeated_ids(spark):
     assert rows(drop_near_duplicates(docs)) == [(None, one), (None, one), (3, ""), (5, one)]
 
 
+def test_a_much_repeated_row_is_spread_over_the_blocks(spark, monkeypatch):
+    monkeypatch.setattr(shingle_sets, "BLOCK_BYTES", 20_000)
+    text = prose(1, 40)
+    docs = documents(spark, [*[(7, text)] * 2000, (3, f"{text} more"), (9, prose(2, 40))])
+    blocks, count = shingle_sets._in_blocks(docs)
+    assert max(size for _, size in rows(blocks.groupBy("block").count())) < 2 * 2000 / count
+    groups = near_duplicate_groups(docs).groupBy("doc_id", "component_id").count()
+    assert rows(groups) == [(3, 3, 1), (7, 3, 2000), (9, 9, 1)]
+
+
 def test_texts_with_nothing_in_common_give_no_pairs(spark):
     pairs, members = similar_pairs(documents(spark, [prose(1, 9), prose(2, 9)]))
     assert (rows(pairs), rows(members)) == ([], [])
