@@ -11,6 +11,14 @@ MONTH_NAMES = (
 WEEKDAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
 
 
+def is_ancient(day: Column) -> Column:
+    """Whether the day is before 1583. A filter that only saves reading should let those through.
+
+    Spark hands filters to Parquet in a calendar that lacks ten days of October 1582.
+    """
+    return day < F.expr("DATE '1583-01-01'")
+
+
 def month_key(day: Column) -> Column:
     """The month as the number yyyyMM."""
     return F.year(day) * 100 + F.month(day)

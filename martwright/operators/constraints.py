@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.measures import sum_or_zero
-from martwright.operators.joins import lookup, needed_part, orphan_keys, union_all
+from martwright.operators.joins import (
+    lookup,
+    needed_part,
+    orphan_keys,
+    ready_for_lookups,
+    union_all,
+)
 from martwright.operators.ranking import first_per_group
 from martwright.schema import Field, ForeignKey, Table
 
@@ -52,6 +58,7 @@ def with_missing_parents(
 
     `parents` maps each column to the table that has it as its primary key.
     """
+    rows = ready_for_lookups(rows, (parent.select(column) for column, parent in parents.items()))
     marked, missing = rows, {}
     for column, parent in parents.items():
         keys = parent.select(column, F.lit(True).alias(f"_has_{column}"))

@@ -97,6 +97,11 @@ def lookup(
     return join_on(sliced, copied, [*on, "_salt"], how, null_safe).drop("_salt")
 
 
+def ready_for_lookups(rows: DataFrame, tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows, stored if they are costly and a lookup in one of the tables would sample them."""
+    return materialize(rows) if _is_costly(rows) and not all(map(fits_broadcast, tables)) else rows
+
+
 def lookup_chain(
     rows: DataFrame, steps: Mapping[str, DataFrame], *, spread_by: str, sample_from: DataFrame
 ) -> DataFrame:

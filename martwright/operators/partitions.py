@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import is_ancient
 from martwright.operators.joins import sift, union_all
 from martwright.schema import Table
 from martwright.sources.scratch import materialize
@@ -35,7 +36,7 @@ def stored_rivals(change: Change, table: Table, arrivals: DataFrame) -> DataFram
     extremes = (F.min(day).cast("string"), F.max(day).cast("string"))
     touched = arrivals.groupBy(table.partition_by).agg(F.count("*"), *extremes).collect()
     spans = (f"`{table.sort_by}` BETWEEN DATE '{a}' AND DATE '{z}'" for *_, a, z in touched if a)
-    in_reach = day.isNull() | F.expr(" OR ".join(spans) or "false")
+    in_reach = day.isNull() | is_ancient(day) | F.expr(" OR ".join(spans) or "false")
 
     counts = {partition: count for partition, count, *_ in touched}
     in_order = sorted(counts, key=counts.get)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.concurrency import together
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, ready_for_lookups
 from martwright.operators.numbering import Numbered, number_rows
 from martwright.plans.dining import cleaning, entities, schema
 from martwright.plans.dining.tables import seed_rows
@@ -150,11 +150,13 @@ def with_ids(
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add each id from its directory; null where the line's natural key is not in it."""
-    keyed, sample = lines, lines if sample_from is None else sample_from
+    if sample_from is None:
+        lines = sample_from = ready_for_lookups(lines, directories.values())
+    keyed = lines
     for name, directory in directories.items():
         key, may_be_partial = NATURAL_KEYS[name], name == "cust_id"
         table = directory.select(*key, name)
         keyed = lookup(
-            keyed, table, key, null_safe=may_be_partial, spread_by=position, sample_from=sample
+            keyed, table, key, null_safe=may_be_partial, spread_by=position, sample_from=sample_from
         )
     return keyed

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions.dates import monday_week
+from martwright.functions.dates import is_ancient, monday_week
 from martwright.operators.joins import narrow_to, union_all
 from martwright.operators.partitions import add_to_totals, stored_rivals, swap_rows
 from martwright.operators.periods import with_spell_numbers
@@ -178,7 +178,8 @@ def _grow_spells(change: Change, new_days: DataFrame, gap_days: int) -> None:
     if earliest is None:
         return
     since = f"date_from_unix_date({earliest})"
-    in_reach = f"last_year >= year({since}) AND last_day >= {since}"
+    is_recent = F.expr(f"last_day >= {since}") | is_ancient(F.col("last_day"))
+    in_reach = F.expr(f"last_year >= year({since})") & is_recent
     spells = change.read(
         VIEWING_SPELL, narrow=lambda rows: narrow_to(rows.where(in_reach), new_days, ["user_id"])
     )

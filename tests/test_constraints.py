@@ -111,21 +111,18 @@ def test_an_ambiguous_key_map_is_refused(spark, league, moves):
         rekey_teams(spark, league, moves)
 
 
-def test_range_checks_include_their_limits(spark):
-    frame = spark.sql("VALUES ('a', 1), ('b', 20), ('b', 30) t (k, v)")
-    results = [
-        checks.check_mean_between("mean", frame, F.col("v"), 17, 20),
-        checks.check_balance("balance", frame, "k", "v", 50),
-        checks.check_balance("strict", frame, "k", "v", 49.9),
-        checks.check_none("faults", frame, [F.expr("v > 1"), F.expr("k = 'b'")]),
-    ]
-    combined = results[0].union(results[1]).union(results[2]).union(results[3])
-    assert rows(checks.with_summary(combined)) == [
-        ("balance", 50, 1, 50, True),
-        ("faults", 4, None, None, False),
+def test_checks_share_one_pass_and_an_undefined_one_fails(spark):
+    frame, mean = spark.sql("VALUES 1, 20, 30 t (v)"), F.avg("v")
+    nothing = F.max(F.when(F.col("v") > 30, 1))
+    results = checks.run_checks(
+        frame,
+        checks.verdict("mean", mean, mean.between(17, 20), F.min("v"), F.max("v")),
+        checks.verdict("undefined", nothing, nothing == 0),
+    )
+    assert rows(results) == [
         ("mean", 17, 1, 30, True),
-        ("strict", 50, 1, 50, False),
-        ("summary", 2, None, None, False),
+        ("summary", 1, None, None, False),
+        ("undefined", None, None, None, False),
     ]
 
 
