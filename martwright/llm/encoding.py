@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import string
+from array import array
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from martwright.llm.ragged import Ragged
+from martwright.llm.ragged import Ragged, RowStore, bounds_of
 from martwright.llm.tasks import once_per_worker
 from martwright.llm.words import distinct_pieces, hash_spans
 
@@ -77,27 +78,29 @@ class Encoder:
         raw = Ragged.from_binary(words)
         slots = hash_spans(raw.values, raw.bounds[:-1], raw.bounds[1:]) % len(self._entries)
         entries = self._entries[slots]
-        is_new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)
+        known = self._words.take(entries).to_binary()
+        is_new = pc.not_equal(known, words.cast(pa.binary())).to_numpy(zero_copy_only=False)
         new_words = words.filter(is_new)
         entries[is_new] = len(self._words) + np.arange(len(new_words))
 
-        calls = range(0, len(new_words), _WORDS_PER_CALL)
-        answers = (self._ask(new_words.slice(start, _WORDS_PER_CALL)) for start in calls)
-        self._ids = pa.concat_arrays([self._ids, *answers])
-        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids.extend(self._ask(new_words.to_numpy(zero_copy_only=False).tolist()))
+        self._words.extend(Ragged.from_binary(new_words))
         self._entries[slots] = entries
-        return Ragged.from_binary(self._ids.take(entries), ID_TYPE)
+        return self._ids.take(entries)
 
-    def _ask(self, words: pa.Array) -> pa.Array:
-        parts = words.to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(parts) + 1))
-        return Ragged(np.array(encoding.ids, ID_TYPE), bounds).to_binary()
+    def _ask(self, words: list[str]) -> Ragged:
+        ids, counts = array("I"), []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+            counts += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
+        return Ragged(np.array(ids, ID_TYPE), bounds_of(counts))
 
     def _forget(self) -> None:
         # A word's hash picks a slot, which names the entry that it is compared with.
         self._entries = np.zeros(_SLOTS, np.int32)
-        self._words, self._ids = pa.array([""]), pa.array([b""])
+        self._words, self._ids = RowStore("u1"), RowStore(ID_TYPE)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:

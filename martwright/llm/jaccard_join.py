@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.ragged import Ragged
 from martwright.llm.shingle_sets import ranked_sets
+from martwright.llm.tasks import limit_batches
 from martwright.operators.graph import links_by_shared_key, with_group_ids
 from martwright.operators.joins import lookup, narrow_to
 from martwright.operators.ranking import first_per_group
@@ -106,6 +107,7 @@ class _Join:
     def __init__(self, docs: DataFrame, width: int, percent: int) -> None:
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("The width must be positive, and the percentage from 1 to 100.")
+        limit_batches(docs.sparkSession)
         self.percent = percent
         sets = materialize(ranked_sets(docs, width, percent))
         self.sets = sets.withColumn("member", F.xxhash64("doc_id", "set_key"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -55,8 +56,9 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> Ragged:
         """The given rows, in the given order."""
-        lengths = self.lengths[rows]
-        return Ragged(self.values[runs(self.bounds[rows], lengths)], bounds_of(lengths))
+        starts = self.bounds[rows]
+        lengths = self.bounds[1:][rows] - starts
+        return Ragged(self.values[runs(starts, lengths)], bounds_of(lengths))
 
     def sums(self) -> np.ndarray:
         """The sum of each row; zero for an empty one."""
@@ -66,6 +68,31 @@ class Ragged:
         return totals
 
 
+class RowStore:
+    """Ragged rows that grow in place, without a second copy. It begins with one empty row."""
+
+    def __init__(self, dtype: str) -> None:
+        self._dtype, self._values, self._bounds = dtype, bytearray(), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
+
+    @property
+    def nbytes(self) -> int:
+        """The memory in use."""
+        return len(self._values) + self._bounds.itemsize * len(self._bounds)
+
+    def extend(self, rows: Ragged) -> None:
+        """Append the rows."""
+        self._values += rows.values.tobytes()
+        self._bounds.frombytes((self._bounds[-1] + rows.bounds[1:]).tobytes())
+
+    def take(self, rows: np.ndarray) -> Ragged:
+        """A copy of the given rows."""
+        values = np.frombuffer(self._values, self._dtype)
+        return Ragged(values, np.frombuffer(self._bounds, np.int64)).take(rows)
+
+
 def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """The bounds of consecutive rows with these lengths."""
     bounds = np.zeros(len(lengths) + 1, np.int64)

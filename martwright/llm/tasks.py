@@ -20,14 +20,23 @@ Built = TypeVar("Built")
 PORTION_BYTES = 1 << 20
 # What a row counts for besides its text, so that many empty texts also fill a portion.
 ROW_BYTES = 64
+# Both the JVM and Python hold several copies of a batch, which Spark would let grow to 64 MB.
+BATCH_BYTES = 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on the size of Arrow batches to `BATCH_BYTES`."""
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def once_per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
     """Broadcast `build`, and return a function for tasks that gives its result.
 
     Each Python worker builds it once and keeps it between tasks. Whatever `build` refers to is
-    sent along, and must be of bounded size.
+    sent along, and must be of bounded size. To leave the result room, this also limits batches.
     """
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
 
     def built() -> Built:
@@ -48,6 +57,7 @@ def portions(
         cuts = np.flatnonzero(np.diff(np.cumsum(weights, dtype=np.int64) // size)) + 1
         for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
             yield batch[start:end]
+        pa.default_memory_pool().release_unused()
 
 
 def text_result(
