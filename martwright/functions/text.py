@@ -45,8 +45,9 @@ def _base_letters() -> tuple[str, str]:
     """Every character that decomposes into another one and marks, and that other character."""
     bases = {}
     for character in filter(unicodedata.decomposition, map(chr, _DECOMPOSABLE)):
-        base = unicodedata.normalize("NFD", character)[0]
-        if base != character:
+        base, *rest = unicodedata.normalize("NFD", character)
+        # Some Python releases also list Hangul syllables, whose further parts are letters.
+        if base != character and all(unicodedata.category(part)[0] == "M" for part in rest):
             bases[character] = base
     return "".join(bases), "".join(bases.values())
 
