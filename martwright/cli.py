@@ -67,7 +67,7 @@ OPTIONS = {
     "inputs": {"help": "the folder of raw input tables"},
     "target": {"help": "the folder of the warehouse"},
     "visits": {"help": "the file or folder of the visits extract"},
-    "master": {"help": "the file or folder of the restaurant master"},
+    "restaurants": {"help": "the file or folder of the restaurant master"},
     "operations": {"help": "the SQLite file or files of the six operational viewing tables"},
     "feed": {"help": "the file or folder of the CSV feed of viewings"},
     "dining_target": {"help": "the folder of the dining warehouse"},
@@ -97,7 +97,7 @@ OPTIONS = {
 def load_delivered(
     spark: SparkSession,
     visits: str,
-    master: str,
+    restaurants: str,
     operations: str,
     feed: str,
     dining_target: str,
@@ -105,7 +105,7 @@ def load_delivered(
 ) -> DataFrame:
     """Load both warehouses from CSV and SQLite files under their own names."""
     targets = Warehouse(spark, dining_target), Warehouse(spark, viewing_target)
-    return load_delivered_files(DeliveredFiles(visits, master, operations, feed), *targets)
+    return load_delivered_files(DeliveredFiles(visits, restaurants, operations, feed), *targets)
 
 
 def dining_rebuild(spark: SparkSession, inputs: str, target: str, report: str) -> DataFrame:

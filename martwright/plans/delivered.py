@@ -62,7 +62,6 @@ def load_delivered_files(
     viewing_inputs, bad_viewings = _read(viewing_target, viewing_files)
     load.load(dining_target, dining_inputs)
     dining_target.save({MALFORMED_RECORD.name: bad_visits})
-    viewing_target.refresh()
     load_star(viewing_target, viewing_inputs)
     viewing_target.save({MALFORMED_RECORD.name: bad_viewings})
 

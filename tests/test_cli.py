@@ -3,6 +3,7 @@
 import shutil
 import sqlite3
 from contextlib import closing
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -53,6 +54,22 @@ def test_the_dining_rebuild_gives_the_same_when_run_again(spark, delivered, samp
         assert_matches_sql(counts, statement("dining_end_to_end"), sample_dir)
 
 
+def test_delivered_files_load_under_any_name_and_lose_no_record(spark, delivered, tmp_path):
+    visits, database = tmp_path / "visits (May).txt", f"{delivered}/operations.sqlitedb"
+    # A made-up, damaged last record.
+    visits.write_bytes(Path(delivered, "raw_visits.csv").read_bytes() + b'Joe 12" Subs,7\n')
+    sources = {"visits": visits, "restaurants": database, "operations": database}
+    targets = {"dining_target": tmp_path / "dining", "viewing_target": tmp_path / "viewing"}
+    run("load-delivered", **sources, feed=f"{delivered}/csv_txns.csv", **targets)
+
+    dining, viewing = (Warehouse(spark, str(target)) for target in targets.values())
+    assert rows(dining.read("malformed_record"), "fault", "text") == [
+        ("2 fields instead of 24", 'Joe 12" Subs,7')
+    ]
+    assert viewing.read("malformed_record").isEmpty()
+    assert dining.read("visit").count() and viewing.read("fact_viewing").count()
+
+
 def test_the_dining_steps_run_one_at_a_time(spark, sample_dir, tmp_path, capsys):
     target, report = tmp_path / "db", tmp_path / "report"
     run("dining-create", target=target)
