@@ -8,17 +8,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from martwright.llm.ragged import Ragged, starts_run
+from martwright.llm.ragged import Ragged, bounds_of, starts_run
 from martwright.llm.tasks import once_per_worker, text_result
 from martwright.llm.words import code_points, distinct_pieces
 
-# A pass makes one merge per pre-token, so its cost grows with the square of its length. The rare
-# longer ones, such as a page of spaces, get the same merges from the library's priority queue.
-LONGEST_MERGED_IN_ARRAYS = 1024
+# A pass makes one merge per row, so the cost of a row grows with the square of its length. A longer
+# pre-token, such as a page of spaces, is merged in overlapping windows of this many characters.
+WINDOW = 128
 
 _IN_NO_PIECE = chr(sys.maxunicode)
 _NO_MERGE = np.iinfo(np.int32).max
@@ -46,10 +47,11 @@ class TokenCounter:
     """The merge rules of a BPE model with byte fallback, as arrays.
 
     A symbol is a piece or a character of one, numbered from 0. Any other character takes part in
-    no merge, and stands for as many tokens as it has bytes.
+    no merge, and stands for as many tokens as it has bytes. No count depends on the `window`.
     """
 
-    def __init__(self, model: bytes) -> None:
+    def __init__(self, model: bytes, window: int = WINDOW) -> None:
+        self._stride = window // 2
         self._library = library = SentencePieceProcessor(model_proto=model)
         reserved = (library.is_control, library.is_unknown, library.is_byte, library.is_unused)
         scores = {
@@ -78,29 +80,61 @@ class TokenCounter:
         byte_pairs = np.roll(raw.values, 1).astype(np.uint16) << 8 | raw.values
         pre_tokens, by_text = distinct_pieces(raw, self._separable.ravel()[byte_pairs])
 
-        points = code_points(pre_tokens)
-        is_long = points.lengths > LONGEST_MERGED_IN_ARRAYS
-        counts = np.empty(len(points), np.int64)
-        counts[~is_long] = self._survivors(points.take(np.flatnonzero(~is_long)))
-        counts[is_long] = list(map(self._count_long, pre_tokens.filter(is_long).to_pylist()))
+        is_long = pc.utf8_length(pre_tokens).to_numpy() > 2 * self._stride
+        survivors = self._merge(pre_tokens.filter(~is_long))
+        counts = np.empty(len(pre_tokens), np.int64)
+        counts[~is_long] = Ragged(self._tokens_of[survivors.values], survivors.bounds).sums()
+        counts[is_long] = self._count_long(pre_tokens.filter(is_long).to_pylist(), self._stride)
         return Ragged(counts[by_text.values], by_text.bounds).sums()
 
-    def _count_long(self, pre_token: str) -> int:
-        # The character in front keeps the space that the library adds away from the pre-token.
-        encode = self._library.encode
-        return len(encode(_IN_NO_PIECE + pre_token)) - len(encode(_IN_NO_PIECE))
-
-    def _survivors(self, points: Ragged) -> np.ndarray:
-        """Merge every row's lowest-ranked, leftmost pair in each pass; count what is left."""
-        counts = np.zeros(len(points), np.int64)
+    def _count_long(self, pre_tokens: list[str], stride: int) -> list[int]:
+        """Merge the distinct windows of all pre-tokens at once. Each is two strides long."""
+        windows = list(
+            {text[at : at + 2 * stride] for text in pre_tokens for at in _starts(text, stride)}
+        )
+        merged = dict(zip(windows, self._merge(pa.array(windows, pa.string()))))
+        return [self._splice(text, stride, merged) for text in pre_tokens]
+
+    def _splice(self, text: str, stride: int, merged: dict[str, np.ndarray]) -> int:
+        """Count a text's tokens, passing from each window to the next at a token that both have.
+
+        That is exact: a merge across two tokens would also be made in any window that holds both.
+        A window that is out of step, as in a run of one character, starts again from that token.
+        If it then still disagrees, what follows reaches further back, and wider windows are taken.
+        """
+
+        def tokens(start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+            if (window := text[start:end]) not in merged:
+                (merged[window],) = self._merge(pa.array([window]))
+            return merged[window], start + bounds_of(self._width_of[merged[window]])
+
+        count, (symbols, bounds) = 0, tokens(0, 2 * stride)
+        for start in _starts(text, stride)[1:]:
+            middle = bounds.searchsorted(start + stride // 2, "right") - 1
+            count += self._tokens_of[symbols[:middle]].sum()
+            seam, shared = bounds[middle], symbols[middle]
+            for origin in (start, seam):
+                symbols, bounds = tokens(origin, start + 2 * stride)
+                first = bounds.searchsorted(seam)
+                symbols, bounds = symbols[first:], bounds[first:]
+                if bounds[0] == seam and symbols[0] == shared:
+                    break
+            else:
+                return self._count_long([text], 2 * stride)[0]
+        return count + self._tokens_of[symbols].sum()
+
+    def _merge(self, texts: pa.Array) -> Ragged:
+        """The symbols that survive. A pass merges each row's lowest-ranked, leftmost pair."""
+        points = code_points(texts)
         symbols, rows = self._symbol_of[points.values], points.owners()
         rules = self._rules_at(np.arange(len(symbols)), symbols, rows)
+        finished = [(symbols[:0], rows[:0])]
         while len(symbols):
             starts = np.flatnonzero(starts_run(rows))
             best = np.minimum.reduceat(self._ranks[rules] << 32 | np.arange(len(rules)), starts)
             is_done = best >> 32 == _NO_MERGE
             leaves = np.repeat(is_done, np.diff(starts, append=len(rows)))
-            np.add.at(counts, rows[leaves], self._tokens_of[symbols[leaves]])
+            finished.append((symbols[leaves], rows[leaves]))
 
             merged = best[~is_done] & 0xFFFFFFFF
             symbols[merged] = self._results[rules[merged]]
@@ -110,7 +144,9 @@ class TokenCounter:
             merged = np.searchsorted(kept, merged)
             changed = np.concatenate([merged, np.maximum(merged - 1, 0)])
             rules[changed] = self._rules_at(changed, symbols, rows)
-        return counts
+        symbols, rows = map(np.concatenate, zip(*finished))
+        lengths = np.bincount(rows, minlength=len(points))
+        return Ragged(symbols[np.argsort(rows, kind="stable")], bounds_of(lengths))
 
     def _rules_at(self, places: np.ndarray, symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The rule that joins the symbol at each place to the next of its row, or else -1."""
@@ -128,6 +164,7 @@ class TokenCounter:
                 self._symbol_of[ord(text)] = symbol
         known = [1 if text in scores else len(text.encode()) for text in symbols]
         self._tokens_of = np.array([*known, 1, 2, 3, 4])
+        self._width_of = np.array([*map(len, symbols), 1, 1, 1, 1])
 
     def _index_merges(self, symbols: dict[str, int], scores: dict[str, float]) -> None:
         rank_of = {score: n for n, score in enumerate(sorted(set(scores.values()), reverse=True))}
@@ -139,3 +176,7 @@ class TokenCounter:
         )
         no_rule = (np.iinfo(np.int64).max, _NO_MERGE, 0)
         self._pairs, self._ranks, self._results = np.array([*rules, no_rule]).T.copy()
+
+
+def _starts(text: str, stride: int) -> range:
+    return range(0, max(len(text) - stride, 1), stride)

@@ -1,16 +1,18 @@
 """Merging in arrays counts exactly what the sentencepiece library encodes."""
 
+import random
 from functools import cache
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from martwright.llm import queries
 from martwright.llm.tables import tokenizer_file
-from martwright.llm.token_counts import LONGEST_MERGED_IN_ARRAYS, TokenCounter, with_token_counts
+from martwright.llm.token_counts import WINDOW, TokenCounter, with_token_counts
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import plan, rows
 
@@ -18,13 +20,13 @@ MODEL = "piece_bpe_32k.model"
 
 
 @cache
-def both():
+def both(window=WINDOW):
     model = tokenizer_file(MODEL).read_bytes()
-    return TokenCounter(model), SentencePieceProcessor(model_proto=model)
+    return TokenCounter(model, window), SentencePieceProcessor(model_proto=model)
 
 
-def assert_counted_alike(texts):
-    counter, library = both()
+def assert_counted_alike(texts, window=WINDOW):
+    counter, library = both(window)
     assert counter.count(pa.array(texts)).tolist() == list(map(len, library.encode(texts)))
 
 
@@ -35,10 +37,23 @@ def test_any_text_is_counted_as_the_library_does(texts):
 
 
 def test_tied_ranks_merge_from_the_left_at_every_length():
-    lengths = [*range(70), *range(LONGEST_MERGED_IN_ARRAYS - 3, LONGEST_MERGED_IN_ARRAYS + 3)]
+    lengths = [*range(3 * WINDOW), *range(8 * WINDOW - 3, 8 * WINDOW + 3)]
     assert_counted_alike([f"x{unit * n}y" for unit in (" ", "=", "a", "an") for n in lengths])
 
 
+@pytest.mark.parametrize("window", [2, 6, 16, 50, WINDOW])
+def test_no_count_depends_on_the_window(window):
+    chance = random.Random(window)
+    alphabets = ["ACGT", "aeinrst", "-=", " ", ["the", "re", "in", "ter"], ["*" * 9, "/", " " * 21]]
+    texts = ["".join(chance.choices(units, k=k)) for units in alphabets for k in range(1, 500, 23)]
+    assert_counted_alike([*texts, *filter(None, ODD_TEXTS)], window)
+
+
+def test_pre_tokens_of_many_pages():
+    bases = "".join(random.Random(1).choices("acgt", k=100_000))
+    assert_counted_alike([" " * 1_000_003, "x" + "=" * 300_000, "ana" * 100_000, bases])
+
+
 def test_odd_and_long_texts_and_the_limit(spark):
     texts = [*ODD_TEXTS, prose(1, 30_000), "a a a", "a a a a"]
     counted = with_token_counts(documents(spark, texts), tokenizer_file(MODEL), limit=3)
