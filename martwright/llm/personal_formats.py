@@ -16,6 +16,8 @@ _LETTER = f"[{''.join(f'{first}-{last}' for first, last in _ALPHABETS)}]"
 _CODE_POINTS = [[(ord(first), ord(last)) for first, last in _ALPHABETS]]
 # Hexadecimal stays hexadecimal.
 _KEY_CHARACTERS = [[(ord(first), ord(last)) for first, last in "09 af gz AF GZ".split()]]
+# Zeros stay, so an IPv6 address gets one pseudonym whether they are written out or not.
+_NONZERO_HEX = [[(ord(first), ord(last)) for first, last in "19 af AF".split()]]
 _DIGITS = [[(0, 9)]]
 
 # The countries whose international bank account numbers have each length.
@@ -34,6 +36,10 @@ _IBAN_COUNTRIES = {
 
 # The 73,049 days from 1900 to 2099 are exactly 17 times 4,297.
 _FIRST_DAY, _DAY_GROUPS, _DAYS_PER_GROUP = "1900-01-01", 17, 4297
+_DAYS = [[(0, _DAY_GROUPS - 1)], [(0, _DAYS_PER_GROUP - 1)]]
+_MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
 
 _END = r"(?![\p{L}\p{N}]|\.\d)"
 
@@ -109,30 +115,35 @@ class Iban(Characters):
 class Date(Format):
     """A real day from 1900 to 2099 becomes another, whichever way it is written.
 
-    Slashes mean month first, unless that is no real day, and dots mean day first.
+    Slashes mean month first, unless that is no real day, and dots mean day first. A pseudonym that
+    would be misread with its day before a slash is written month first.
     """
 
     def numbers(self, value: Column) -> Column:
-        parts = found_in(value, self.field)
-        roles = self._roles(value)
-        ordered = (parts[F.instr(roles, role) - 1] for role in "ymd")
-        days = F.datediff(F.concat_ws("-", *ordered).try_cast("date"), F.lit(_FIRST_DAY))
+        day = F.concat_ws("-", *self._year_month_day(value)).try_cast("date")
         return let(
-            days.cast("bigint"),
-            lambda day: F.array(F.floor(day / _DAYS_PER_GROUP), day % _DAYS_PER_GROUP),
+            F.datediff(day, F.lit(_FIRST_DAY)).cast("bigint"),
+            lambda days: F.array(F.floor(days / _DAYS_PER_GROUP), days % _DAYS_PER_GROUP),
         )
 
     def written(self, value: Column, numbers: Column) -> Column:
-        days = (numbers[0] * _DAYS_PER_GROUP + numbers[1]).cast("int")
-        parts = F.split(F.date_add(F.lit(_FIRST_DAY), days).cast("string"), "-")
-        is_unpadded = value.rlike(r"\b\d\b")
+        day = F.date_add(F.lit(_FIRST_DAY), (numbers[0] * _DAYS_PER_GROUP + numbers[1]).cast("int"))
+        return replace_each(value, self.field, let(day, lambda new: self._fields(value, new)))
+
+    def _year_month_day(self, value: Column) -> list[Column]:
+        parts, roles = found_in(value, self.field), self._roles(value)
+        return [parts[F.instr(roles, role) - 1] for role in "ymd"]
+
+    def _fields(self, value: Column, day: Column) -> Column:
+        parts, is_unpadded = F.split(day.cast("string"), "-"), value.rlike(r"\b\d\b")
+        reads_month_first = value.rlike(r"^\d\d?/") & (F.day(day) <= 12)
+        roles = F.when(reads_month_first, "mdy").otherwise(self._roles(value))
 
         def field(role: Column) -> Column:
             part = parts[F.instr(F.lit("ymd"), role) - 1]
             return F.when(is_unpadded, F.ltrim(part, F.lit("0"))).otherwise(part)
 
-        fields = F.transform(found_in(self._roles(value), "."), field)
-        return replace_each(value, self.field, fields)
+        return F.transform(found_in(roles, "."), field)
 
     @staticmethod
     def _roles(value: Column) -> Column:
@@ -140,6 +151,31 @@ class Date(Format):
         return F.when(value.rlike(r"^\d{4}"), "ymd").when(is_month_first, "mdy").otherwise("dmy")
 
 
+class WordedDate(Date):
+    """A date with its month's English name, whole or in three letters, before or after the day."""
+
+    def _year_month_day(self, value: Column) -> list[Column]:
+        short_names = F.lit([name[:3] for name in _MONTHS])
+        month = F.array_position(short_names, F.regexp_extract(value, "[A-Z]..", 0))
+        return [F.right(value, F.lit(4)), month.cast("string"), F.regexp_extract(value, r"\d+", 0)]
+
+    def _fields(self, value: Column, day: Column) -> Column:
+        month, number = F.lit(_MONTHS)[F.month(day) - 1], F.day(day).cast("string")
+        ending = F.when(number.isin("1", "21", "31"), "st").when(number.isin("2", "22"), "nd")
+
+        def field(old: Column) -> Column:
+            return (
+                F.when(old.rlike(r"\d{4}"), F.year(day).cast("string"))
+                .when(old.startswith("0"), F.lpad(number, 2, "0"))
+                .when(old.rlike(r"\d"), number)
+                .when(old.isin(_MONTHS), month)
+                .when(old.rlike("[A-Z]"), F.left(month, F.lit(3)))
+                .otherwise(ending.when(number.isin("3", "23"), "rd").otherwise("th"))
+            )
+
+        return F.transform(found_in(value, self.field), field)
+
+
 def _as_wide_as(field: Column, number: Column) -> Column:
     return F.lpad(number.cast("string"), F.length(field), F.lit("0"))
 
@@ -163,6 +199,11 @@ def _iban_remainder(value: Column) -> Column:
 
 _CARD_GROUPS = r"(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5}"
 _SECRET_NAME = r"(?i:token|secret|key|password)[\"']? ?[=:] ?[\"']?"
+_MONTH = rf"(?=[A-S])(?:{'|'.join([*_MONTHS, *(name[:3] for name in _MONTHS)])})\.?"
+_DAY, _DATE_FIELD = r"\d\d?(?:st|nd|rd|th)?", r"\d+|[A-Z][a-z]+|(?<=\d)[a-z]{2}"
+_HEX = "[0-9A-Fa-f]"
+_IPV6_GROUP = f"(?::{_HEX}{{1,4}})"
+_IPV6_REST = f"{_IPV6_GROUP}{{7}}|{_IPV6_GROUP}{{0,5}}:{_IPV6_GROUP}{{1,6}}"
 _IBAN = "|".join(
     rf"(?:{countries})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
     for length, countries in _IBAN_COUNTRIES.items()
@@ -183,6 +224,8 @@ WORD_FORMATS = (
         "(?<=.{8})[0-9A-Za-z]",
         _KEY_CHARACTERS,
     ),
+    WordedDate("date", rf"{_MONTH} {_DAY},? \d{{4}}{_END}", _DATE_FIELD, _DAYS),
+    Characters("mac", rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}{_END}", _HEX, _KEY_CHARACTERS),
 )
 
 # Formats that begin with a digit, a bracket or a plus sign.
@@ -203,8 +246,10 @@ NUMBER_FORMATS = (
         "date",
         r"(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?!\.?\d)",
         r"\d+",
-        [[(0, _DAY_GROUPS - 1)], [(0, _DAYS_PER_GROUP - 1)]],
+        _DAYS,
     ),
+    WordedDate("date", rf"{_DAY}(?: of |[ -]){_MONTH}(?:, |[ -])\d{{4}}{_END}", _DATE_FIELD, _DAYS),
+    Characters("ip", f"[23]{_HEX}{{3}}(?:{_IPV6_REST}){_END}", "(?<=.{4})[^0:]", _NONZERO_HEX),
     Format(
         "ip",
         rf"(?:(?:0|[1-9]\d{{0,2}})\.){{3}}(?:0|[1-9]\d{{0,2}}){_END}",

@@ -31,13 +31,14 @@ _CANDIDATE = (
 def with_pseudonyms(docs: DataFrame, key: str, *, inverse: bool = False) -> DataFrame:
     """Replace personal values in `text`, and add `replaced`, the kind of each in their order.
 
-    Card, bank account, social security and phone numbers, IPv4 addresses and dates are checked, and
-    permuted under `key` among the valid values of their format. So are the local parts of emails,
-    and credentials. Equal values get equal pseudonyms in every document, however they are spaced,
-    and different ones never do. All other characters stay, as do values that fail their check.
-
-    Whoever has the key can get the values back with `inverse`. A digest of it is part of the query
-    plan, so guard event logs like the key itself.
+    Card, bank account, social security and phone numbers, IP and MAC addresses and dates are
+    checked, and permuted under `key` among the valid values of their format. So are the local parts
+    of emails, and credentials. Equal values get equal pseudonyms in every document, however they
+    are spaced, and different ones never do. All other characters stay, as do values that fail their
+    check.
+
+    Whoever has the key can get the values back with `inverse`, though a day may return in another
+    spelling. A digest of the key is part of the query plan, so guard event logs like the key.
 
     A null text stays null and an empty one empty, both with nothing replaced. Only the text counts,
     so ids may be null and rows repeated. Nothing is shuffled.

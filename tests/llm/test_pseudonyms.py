@@ -5,7 +5,9 @@ All numbers, addresses and credentials are made up for the tests, or are publish
 
 import random
 import re
+from contextlib import suppress
 from datetime import date, datetime, timedelta
+from ipaddress import ip_address
 from itertools import product
 
 import pytest
@@ -30,6 +32,10 @@ VALUES = [
     ("1984-02-29", "date", r"(19|20)\d\d-\d\d-\d\d"),
     ("03.11.2001", "date", r"\d\d\.\d\d\.\d{4}"),
     ("192.0.2.17", "ip", r"[12]\d\d\.\d\.\d\.[1-9]\d"),
+    ("2001:db8::8a2e:370:7334", "ip", r"2001:[a-f]{2}\d::(\d[a-f]){2}:\d\d0:\d{4}"),
+    ("00:00:5E:00:53:AF", "mac", r"\d\d:\d\d:\d[A-F]:\d\d:\d\d:[A-F]{2}"),
+    ("March 4, 2001", "date", r"[A-Z][a-z]+ [1-9]\d?, \d{4}"),
+    ("22nd of July 1975", "date", r"[1-9]\d?(st|nd|rd|th) of [A-Z][a-z]+ \d{4}"),
     ("+1 (202) 555-0143", "phone", r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}"),
     ("202.555.0199", "phone", r"[2-9]\d\d\.[2-9]\d\d\.\d{4}"),
     ("+44 20 7946 0958", "phone", r"\+44 20 7\d{3} \d{4}"),
@@ -43,6 +49,8 @@ NOT_PERSONAL = [
     "DE88 3704 0044 0532 0130 00",
     "000-12-3456 666-12-3456 123-00-4567",
     "2023-02-29 1899-12-31 2100-01-01 31.04.2020 13/13/2020",
+    "February 30, 2020, 31st June 2020, May 2020, 3 Marches 2020, you may 4 2020",
+    "add::face 2001:db8 20:15:00 2001:1:2:3",
     "256.1.1.1 1.2.3.4.5 v1.2.3.4 01.2.3.4",
     "commit 00ff00ff00ff00ff00ff at 12:30, @home, a@b, key: short",
 ]
@@ -113,6 +121,38 @@ def test_one_value_stays_linked_however_it_is_written(spark):
     assert len(set(map(datetime.strptime, new[7:], days.values()))) == 1
 
 
+def test_every_spelling_of_a_day_reads_as_one_pseudonym_and_comes_back(spark):
+    days = [date(1960, 1, 1) + timedelta(n) for n in range(0, 9000, 31)]
+    days = [day for day in days if day.day > 12]
+    forms = ["%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y", "%B %d, %Y", "%d %B %Y", "%d-%b-%Y", "%d-%B-%Y"]
+
+    def read(value):
+        for form in forms:
+            with suppress(ValueError):
+                return datetime.strptime(value, form).date()
+
+    def read_all(texts):
+        return {tuple(map(read, text.split("; "))) for text in texts}
+
+    hidden = pseudonyms(spark, ["; ".join(day.strftime(form) for day in days) for form in forms])
+    (new_days,) = read_all(hidden)
+    assert len(set(new_days) - {None}) == len(days) and list(new_days) != days
+    assert read_all(pseudonyms(spark, hidden, inverse=True)) == {tuple(days)}
+
+
+def test_ordinal_endings_follow_the_new_day(spark):
+    (text,) = pseudonyms(spark, ["; ".join(f"June 1st, {year}" for year in range(1900, 2100))])
+    endings = {"1": "st", "2": "nd", "3": "rd", "21": "st", "22": "nd", "23": "rd", "31": "st"}
+    written = re.findall(r"(\d+)([a-z]{2})", text)
+    assert len(written) == 200 and all(endings.get(day, "th") == end for day, end in written)
+
+
+def test_an_ipv6_address_stays_linked_with_and_without_its_zeros(spark):
+    address = ip_address("2001:db8::a0:17")
+    new = set(map(ip_address, pseudonyms(spark, [str(address), address.exploded.upper()])))
+    assert len(new) == 1 and address not in new
+
+
 def test_invalid_values_and_odd_texts_are_left_alone(spark):
     texts = [*NOT_PERSONAL, *ODD_TEXTS, "a." * 100_000, "1" * 100_000, "1-" * 100_000]
     assert rewritten(spark, texts) == [(text, []) for text in texts]
