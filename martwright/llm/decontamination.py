@@ -24,6 +24,7 @@ from martwright.llm.ragged import Ragged
 from martwright.llm.simhash import HammingIndex, window_fingerprints
 from martwright.llm.tasks import once_per_worker, text_result
 from martwright.llm.words import WordFinder, padded, run_hashes, shingles
+from martwright.operators.joins import lookup, union_all
 from martwright.sources.scratch import materialize
 
 # Items are broadcast in shards of about this size, each item counting for its index entries too.
@@ -60,16 +61,22 @@ def with_benchmark_matches(
 
     Null and wordless texts and items match nothing. An item shorter than a shingle matches only a
     text of just its words. Repeated items count once, and their ids may be null. Only a document's
-    text counts, so its id may be null or repeated. The documents are never shuffled.
+    text counts, so its id may be null or repeated.
+
+    With one shard of items nothing is shuffled. Each further one stores only its matches, which are
+    joined to the documents once.
     """
     if settings.width < _FEATURE_WORDS or not 0 <= settings.radius < 16:
         raise ValueError("A shingle needs two words or more, and the radius must be from 0 to 15.")
     if not 0 < settings.threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     shards = _matches_by_shard(benchmark, settings)
-    marked = docs.withColumn("matches", F.sort_array(next(shards)))
-    for more in shards:
-        marked = materialize(marked).withColumn("matches", F.sort_array(F.concat("matches", more)))
+    first, stored = next(shards), [_stored_matches(docs, matches) for matches in shards]
+    if stored:
+        marked = _with_stored_matches(docs, union_all(stored))
+        marked = marked.withColumn("matches", F.sort_array(F.concat("matches", first)))
+    else:
+        marked = docs.withColumn("matches", F.sort_array(first))
     return marked.withColumn("contaminated", F.size("matches") > 0)
 
 
@@ -77,11 +84,28 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()
 ) -> DataFrame:
     """The rows without a match, with their columns unchanged."""
-    wrapped = docs.select("text", F.struct("*").alias("row"))
+    wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))
     marked = with_benchmark_matches(wrapped, benchmark, settings)
     return marked.where("NOT contaminated").select("row.*")
 
 
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(F.col("text").cast("string"), 256)).alias("digest")
+
+
+def _stored_matches(docs: DataFrame, matches: Column) -> DataFrame:
+    """One row for each match of each different text."""
+    return materialize(docs.select(_text_digest(), F.explode(matches).alias("match")).distinct())
+
+
+def _with_stored_matches(docs: DataFrame, stored: DataFrame) -> DataFrame:
+    by_text = materialize(stored.groupBy("digest").agg(F.collect_list("match").alias("matches")))
+    wrapped = docs.select("doc_id", _text_digest(), F.struct("*").alias("row"))
+    joined = lookup(wrapped, by_text, ["digest"], spread_by="doc_id")
+    row = F.col("row").withField("matches", F.coalesce("matches", F.array()))
+    return joined.select(row.alias("row")).select("row.*")
+
+
 def _matches_by_shard(benchmark: DataFrame, settings: Settings) -> Iterator[Column]:
     items = benchmark.where("text != ''").select(F.col("item_id").cast("bigint"), "text").distinct()
     size = _INDEX_BYTES_PER_ITEM + _MEMORY_PER_TEXT_BYTE * F.octet_length("text").cast("bigint")

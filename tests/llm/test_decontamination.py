@@ -7,10 +7,12 @@ from math import log
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.llm import decontamination, queries
 from martwright.llm.decontamination import drop_contaminated, with_benchmark_matches
 from martwright.llm.simhash import HammingIndex, window_fingerprints
+from martwright.sources.scratch import materialize
 from tests.llm.texts import documents, prose
 from tests.support import plan, rows
 
@@ -88,6 +90,31 @@ def test_boilerplate_of_many_items_weighs_little_in_any_number_of_shards(spark,
     assert matches(spark, texts, benchmark) == expected
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_further_shards_store_their_matches_and_no_texts(
+    spark, monkeypatch, configure, broadcast_limit
+):
+    benchmark = [prose(n, 20) for n in range(12)]
+    copies = [(n, f"as in {benchmark[n % 2]}") for n in range(300)]
+    odd = [(None, " ".join(benchmark)), (1, None), (1, ""), (2, "clean"), copies[0]]
+    clashing = {"digest": F.lit(1), "row": F.create_map(F.lit(1), F.lit(2)), "matches": F.lit("")}
+    docs = documents(spark, copies + odd).withColumns(clashing)
+
+    def marked():
+        return sorted(map(str, with_benchmark_matches(docs, items(spark, benchmark)).collect()))
+
+    def recorded(table):
+        stored.append(materialize(table))
+        return stored[-1]
+
+    expected, stored = marked(), []
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 50_000)
+    monkeypatch.setattr(decontamination, "materialize", recorded)
+    assert marked() == expected
+    assert len(stored) > 2 and all("text" not in t.columns and t.count() <= 14 for t in stored)
+
+
 def test_short_odd_and_repeated_items_and_passages(spark):
     item = prose(1, 20)
     half = len(item) // 2
