@@ -6,7 +6,7 @@ differ when a sort runs again. One total per range then gives every range its st
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -17,6 +17,8 @@ from martwright.sources.scratch import materialize
 
 # `monotonically_increasing_id` puts the partition above this many bits of position within it.
 _POSITION_BITS = 33
+# So many keys are drawn for each range, which evens the ranges out to about a tenth.
+_DRAWS_PER_RANGE = 100
 
 
 class Numbered(NamedTuple):
@@ -26,6 +28,27 @@ class Numbered(NamedTuple):
     highest: int
 
 
+def key_ranges(rows: DataFrame, key: str, least_rows: int) -> DataFrame:
+    """The rows in partitions that are ascending ranges of a whole-number column, nulls first.
+
+    `repartitionByRange` reads every column once more to draw its sample; this reads only the key.
+    There is a range per shuffle partition, or fewer if they would hold under `least_rows` each.
+    """
+    total = max(rows.count(), 1)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = min(max(total // least_rows, 1), partitions)
+    sample = rows.select(key).dropna().sample(min(_DRAWS_PER_RANGE * count / total, 1.0), seed=0)
+    drawn = sorted(value for (value,) in sample.collect())
+    starts = _bigints(drawn[len(drawn) * n // count] for n in range(1, count) if drawn)
+
+    def advance(passed: Column, step: Column) -> Column:
+        is_passed = F.get(starts, passed + step - 1) <= F.col(key)
+        return F.when(is_passed, passed + step).otherwise(passed)
+
+    halvings = F.lit([2**power for power in reversed(range(count.bit_length()))])
+    return rows.repartitionById(count, F.aggregate(halvings, F.lit(0), advance))
+
+
 def number_rows(
     rows: DataFrame,
     order_by: Sequence[Column | str],
@@ -34,14 +57,16 @@ def number_rows(
     *,
     only: Column | None = None,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    in_ranges: bool = False,
 ) -> Numbered:
     """Add a first column `name` that counts on from `after`, without gaps, in the given order.
 
     If the order has no ties, the numbers never depend on how the input is split. Rows that fail
     the condition `only` stay, but with a null number. `prepare` is a costly row-by-row step to
-    apply first; given here it runs once, whereas `rows` is also run to be sampled.
+    apply first; given here it runs once, whereas `rows` is also run to be sampled. Rows that
+    `key_ranges` has put `in_ranges` of the order are neither sampled nor shuffled again.
     """
-    ranged = rows.repartitionByRange(*order_by)
+    ranged = rows if in_ranges else rows.repartitionByRange(*order_by)
     prepared = ranged if prepare is None else prepare(ranged)
     if only is None:
         slotted = _with_slots(prepared, order_by)
@@ -77,5 +102,8 @@ def _range_starts(stored: DataFrame, range_no: Column, weight: Column) -> tuple[
     totals.pop(None, None)
     in_order = (totals.get(index, 0) for index in range(max(totals, default=0) + 1))
     starts = list(accumulate(in_order, initial=0))
-    table = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
-    return F.get(table, range_no.cast("int")), starts[-1]
+    return F.get(_bigints(starts), range_no.cast("int")), starts[-1]
+
+
+def _bigints(values: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})").cast("array<bigint>")

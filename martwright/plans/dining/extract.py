@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.concurrency import together
 from martwright.operators.joins import lookup, ready_for_lookups
-from martwright.operators.numbering import Numbered, number_rows
+from martwright.operators.numbering import Numbered, key_ranges, number_rows
 from martwright.plans.dining import cleaning, entities, schema
 from martwright.plans.dining.tables import seed_rows
 from martwright.sources.inputs import Inputs
@@ -23,6 +23,8 @@ NATURAL_KEYS = {
     "cust_id": entities.CUSTOMER_IDENTITY,
 }
 
+_LEAST_LINES_PER_TASK = 2000
+
 
 class Extract:
     """`raw_visits` and the `restaurants` master of `inputs`, normalised.
@@ -134,13 +136,10 @@ class Extract:
 
 def number_lines(raw_visits: DataFrame, columns: Sequence[str], after: int = 0) -> Numbered:
     """The given columns of every cleaned line. Accepted lines get a `visit_id`, in their order."""
-
-    def clean(raw: DataFrame) -> DataFrame:
-        lines = cleaning.clean_lines(raw).withColumn("is_accepted", cleaning.is_accepted())
-        return lines.select("line_no", "is_accepted", *columns)
-
+    lines = cleaning.clean_lines(key_ranges(raw_visits, "line_no", _LEAST_LINES_PER_TASK))
+    wanted = lines.select("line_no", cleaning.is_accepted().alias("is_accepted"), *columns)
     accepted = F.col("is_accepted")
-    return number_rows(raw_visits, ["line_no"], "visit_id", after, only=accepted, prepare=clean)
+    return number_rows(wanted, ["line_no"], "visit_id", after, only=accepted, in_ranges=True)
 
 
 def with_ids(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators import joins, ranking
-from martwright.operators.numbering import number_rows, total_before
+from martwright.operators.numbering import key_ranges, number_rows, total_before
 from martwright.sources.scratch import materialize
 from tests.support import plan, rows
 
@@ -39,6 +39,24 @@ def test_only_chosen_rows_are_numbered(spark, as_if_large):
     assert (highest, numbered.count()) == (500, 1000)
 
 
+@pytest.mark.parametrize("least_rows, ranges", [(1, 8), (1000, 5), (9000, 1)])
+def test_key_ranges_ascend_and_are_about_even(spark, least_rows, ranges):
+    ranged = key_ranges(scattered(spark, 5000, 13), "id", least_rows)
+    homes = [home for _, home in rows(ranged, "id", F.spark_partition_id())]
+    assert homes == sorted(homes)
+    assert all(homes.count(home) == pytest.approx(5000 / ranges, 0.35) for home in range(ranges))
+    numbered, _ = number_rows(ranged, ["id"], "n", in_ranges=True)
+    assert rows(numbered) == [(1 + place, 3 * place) for place in range(5000)]
+
+
+@pytest.mark.parametrize("keys", [[], [None] * 9, [None, -(2**63), -(2**63), 0, 0, 0, 2**63 - 1]])
+def test_key_ranges_take_odd_keys_and_read_no_other_column(spark, keys):
+    keyed = spark.createDataFrame(list(zip(keys)), "id bigint")
+    ranged = key_ranges(keyed.withColumn("unread", F.raise_error("It was read.")), "id", 1)
+    placed = rows(ranged, F.spark_partition_id(), "id")
+    assert [key for _, key in placed] == keys
+
+
 def test_numbering_nothing(spark):
     numbered, highest = number_rows(spark.range(0), ["id"], "n", after=7)
     assert (rows(numbered), highest) == ([], 7)
