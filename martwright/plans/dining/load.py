@@ -112,8 +112,12 @@ def replace_parties(
     change: Change, extract: Extract, parties: Sequence[Table] = schema.PARTIES
 ) -> None:
     """Store the extract's restaurants, its servers with their links, or its customers."""
-    # Asking for them all at once has them built side by side.
-    extract.directories(*(table.key_column for table in parties))
+    last_steps = {
+        schema.RESTAURANT: lambda: extract.restaurants,
+        schema.SERVER: lambda: extract.employees,
+        schema.CUSTOMER: lambda: extract.kept_customers,
+    }
+    together(extract.spark, *(last_steps[table] for table in parties))
     if schema.CUSTOMER in parties:
         customers, highest = extract.kept_customers
         change.replace(schema.CUSTOMER, customers, highest_key=highest)
