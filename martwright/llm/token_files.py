@@ -21,7 +21,7 @@ from martwright.llm import pfor
 from martwright.llm.encoding import shared_encoder
 from martwright.llm.ragged import Ragged, bounds_of
 from martwright.llm.tasks import ids_and_texts, portions
-from martwright.operators.numbering import total_before
+from martwright.operators.numbering import key_ranges, total_before
 from martwright.sources.files import Folder
 from martwright.sources.scratch import materialize, scratch_scope
 
@@ -30,6 +30,7 @@ HEADER = np.dtype([("magic", "S8"), ("documents", "<u8"), ("ids", "<u8"), ("high
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 
 _SHARDS = "file string, n_documents bigint, n_tokens bigint, n_bytes bigint"
+_LEAST_DOCUMENTS_PER_TASK = 100
 
 
 def write_token_files(
@@ -65,7 +66,7 @@ def write_token_files(
             sizes = {"n_documents": len(documents), "n_tokens": len(ids), "n_bytes": len(content)}
             yield pa.RecordBatch.from_pylist([{"file": name, **sizes}])
 
-    ranges = ids_and_texts(docs).repartitionByRange("doc_id")
+    ranges = key_ranges(ids_and_texts(docs), "doc_id", _LEAST_DOCUMENTS_PER_TASK)
     ordered = ranges.sortWithinPartitions("doc_id", "text")
     with scratch_scope():
         shards = materialize(ordered.mapInArrow(write, _SHARDS))
