@@ -101,6 +101,12 @@ def test_held_out_sizes_and_tips_influence_nothing(inputs, model, columns, targe
     assert np.allclose(rows(model(visits).drop(target)), rows(model(altered).drop(target)))
 
 
+def test_a_model_still_scores_after_a_star_load_in_the_same_session(spark, sample_dir):
+    viewing.viewing_star_load(spark, sample_dir)
+    chances = rows(viewing.predict_viewer_lapse(spark, sample_dir), "lapse_probability")
+    assert len(set(chances)) > 1
+
+
 def test_held_out_viewings_influence_nothing(inputs):
     feeds = Feeds(inputs)
     past = F.col("streaming_date") < date(2025, 1, 1)
