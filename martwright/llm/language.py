@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.llm import crf
 from martwright.llm.ragged import Ragged, runs, starts_run
@@ -69,7 +70,7 @@ def fit_language_model(
     different documents. Half of the sample provides the lexicons and the other half that text,
     which thus holds as many unlisted words as new text will.
     """
-    sample = labelled_sample(docs, docs.select("doc_id", "lang"), rows_per_label, chars_per_row)
+    sample = labelled_sample(docs, F.col("lang"), rows_per_label, chars_per_row)
     worded = {
         lang: [text for text in texts if any(map(str.isalpha, text))]
         for lang, texts in sample.items()

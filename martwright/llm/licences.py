@@ -45,9 +45,8 @@ def fit_licence_model(
 ) -> LicenceModel:
     """Fit on the built-in notices, and on a bounded sample of `docs` as further unknown text."""
     spark = docs.sparkSession
-    everything = docs.select("doc_id", F.lit(UNKNOWN).alias("family"))
-    background = labelled_sample(docs, everything, background_rows, chars_per_row).get(UNKNOWN, [])
-    ordinary = literal_rows(spark, zip(background), "text string").select(
+    background = labelled_sample(docs, F.lit(UNKNOWN), background_rows, chars_per_row)
+    ordinary = literal_rows(spark, zip(background.get(UNKNOWN, [])), "text string").select(
         F.lit(UNKNOWN), F.explode(F.split("text", _PARAGRAPH_BREAK)).alias("text")
     )
     labelled = literal_rows(spark, labelled_paragraphs(), "family string, text string")

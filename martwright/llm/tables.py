@@ -34,28 +34,28 @@ def is_held_out() -> Column:
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, rows_per_label: int, chars_per_row: int
+    docs: DataFrame, labels: DataFrame | Column, rows_per_label: int, chars_per_row: int
 ) -> dict[Hashable, list[str]]:
     """Different texts for each label, to fit a model on. The same input gives the same sample.
 
-    `labels` has `doc_id` and one more column. Rows with a null in either, or without a text, are
-    ignored. At most `rows_per_label` texts come back per label, and of a longer text a stretch of
-    `chars_per_row` characters that starts anywhere in it. Only ids are shuffled to choose them.
+    `labels` is a column of `docs`, or a table with `doc_id` and one more column. Rows without an
+    id, a label or a text are ignored. At most `rows_per_label` texts come back per label, and of a
+    longer text a stretch of `chars_per_row` characters that starts anywhere in it. Only ids are
+    shuffled to choose them, and with a column of labels only the few that are drawn.
     """
-    (label,) = (name for name in labels.columns if name != "doc_id")
-    known = labels.select("doc_id", F.col(label).alias("label")).dropna().distinct()
-    known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    counts = dict(known.groupBy("label").count().limit(MOST_LABELS + 1).collect())
+    known = _labelled_ids(docs, labels)
+    sizes = known.groupBy("label").agg(F.approx_count_distinct("doc_id"))
+    counts = dict(sizes.limit(MOST_LABELS + 1).collect())
     if len(counts) > MOST_LABELS:
-        raise ValueError(f"There are more than {MOST_LABELS} different values of {label}.")
+        raise ValueError(f"There are more than {MOST_LABELS} different labels.")
     if not counts:
         return {}
 
     # Thinned to about twice the need before any label's rows meet.
     rates = [F.lit(part) for name, n in counts.items() for part in (name, 2 * rows_per_label / n)]
     draw = F.pmod(F.xxhash64("doc_id"), 2**52) / 2**52
-    thinned = known.withColumn("draw", draw).where(draw < F.create_map(*rates)[F.col("label")])
-    chosen = top_per_group(thinned, ["label"], ["draw", "doc_id"], rows_per_label, "place")
+    thinned = known.where(draw < F.create_map(*rates)[F.col("label")]).distinct()
+    chosen = top_per_group(thinned, ["label"], [draw, "doc_id"], rows_per_label, "place")
 
     spare = F.greatest(F.length("text") - chars_per_row, F.lit(0))
     stretch = F.substring("text", F.pmod(F.hash("text"), spare + 1) + 1, chars_per_row)
@@ -65,3 +65,11 @@ def labelled_sample(
     for name, _, text in sorted(one_each.collect()):
         sample.setdefault(name, {})[text] = None
     return {name: list(texts) for name, texts in sample.items()}
+
+
+def _labelled_ids(docs: DataFrame, labels: DataFrame | Column) -> DataFrame:
+    if isinstance(labels, Column):
+        return docs.select("doc_id", labels.alias("label")).dropna()
+    (label,) = (name for name in labels.columns if name != "doc_id")
+    known = labels.select("doc_id", F.col(label).alias("label")).dropna().distinct()
+    return known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
