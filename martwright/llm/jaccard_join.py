@@ -92,12 +92,16 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """One row of each component, with all its columns: that of the lowest id.
 
     If the id is repeated, one of its rows stays, always the same. Rows without an id all stay.
+    Whole rows are ranked only if some id is repeated, which is found out from the ids alone.
     """
-    groups = near_duplicate_groups(docs, width, percent)
-    surplus = materialize(groups.where("doc_id != component_id").select("doc_id").distinct())
+    groups = near_duplicate_groups(docs, width, percent).dropna(subset=["doc_id"])
+    ids = groups.groupBy("doc_id", "component_id").count()
+    affected = materialize(ids.where("doc_id != component_id OR count > 1"))
     wrapped = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
-    single = first_per_group(wrapped, ["doc_id"], [F.xxhash64(F.to_json("row"))])
-    kept = single.join(surplus, "doc_id", "left_anti").select("row.*")
+    if not affected.where("count > 1").isEmpty():
+        wrapped = first_per_group(wrapped, ["doc_id"], [F.xxhash64(F.to_json("row"))])
+    surplus = affected.where("doc_id != component_id").select("doc_id")
+    kept = wrapped.join(surplus, "doc_id", "left_anti").select("row.*")
     return kept.union(docs.where("doc_id IS NULL"))
 
 
