@@ -15,7 +15,8 @@ from martwright.llm.pseudonyms import with_pseudonyms
 from martwright.llm.quality import drop_low_quality
 from martwright.llm.queries import pseudonym_key, quality_model, training_pieces
 from martwright.llm.tables import read_table
-from martwright.sources.scratch import materialize, outside_scopes, scratch_scope
+from martwright.sources.files import TemporaryFolder
+from martwright.sources.scratch import scratch_scope, shared_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,11 +62,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to `documents`. Each result is written to the shared folder and reread.
+
+    A stage's result is removed once the next one's is written, so at most two exist at a time.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
+        folder = TemporaryFolder(spark, shared_folder(spark))
         with scratch_scope():
             result = stage(spark, docs, sf_dir)
-            with outside_scopes():
-                docs = materialize(result)
+            result.write.mode("append").parquet(folder.location)
+        if previous is not None:
+            previous.remove()
+        docs, previous = spark.read.schema(result.schema).parquet(folder.location), folder
     return docs

@@ -9,9 +9,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from martwright.llm.tables import read_table, tokenizer_file
-from martwright.sources.scratch import materialize
+from martwright.sources.files import Folder
+from martwright.sources.scratch import materialize, shared_folder
 from tests.llm.texts import documents, prose
-from tests.support import rows
+from tests.support import plan, rows
 
 CLEAN = {n: prose(n, 150) for n in range(60)}
 JUNK = {n: prose(n, 150).upper().replace(" ", " ### ") for n in range(60, 90)}
@@ -60,3 +61,17 @@ def test_the_sequences_hold_the_kept_texts_with_their_pseudonyms(spark, folder):
     (ending,) = {texts.pop(doc_id).removeprefix(prose(doc_id, 150)) for doc_id in PERSONAL}
     assert re.fullmatch(r" (?!ann)[a-z]{3}@example\.com (?!1/2/1990)\d+/\d+/\d{4}", ending)
     assert texts == CLEAN
+
+
+def test_documents_with_distinct_ids_are_not_shuffled_to_drop_a_few_copies(spark, folder):
+    docs = read_table(spark, folder, "documents")
+    steps = plan(corpus_pipeline.keep_one_of_each_group(spark, docs, folder))
+    assert "hashpartitioning" not in steps and "Window" not in steps
+
+
+def test_only_the_last_result_stays_in_the_shared_folder(spark, folder):
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names())
+    pieces = corpus_pipeline.run(spark, folder)
+    (left,) = set(shared.names()) - before
+    assert pieces.count() and all(left in file for file in pieces.inputFiles())
