@@ -4,15 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from itertools import permutations
+from math import ceil
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.measures import sum_or_zero
 from martwright.operators.joins import union_all
 from martwright.sources.literals import literal_rows
 
-TASKS_PER_SPLIT = 4
+# A task counts about this many pairs of values, few enough to do so in memory.
+PAIRS_PER_TASK = 1_000_000
+# A value is frequent if it fills more than this share of its column, so few values can be.
+FREQUENT_SHARE = 0.005
+
+
+class _Spread(NamedTuple):
+    """How a column's rows are spread over its values. The first two counts leave out nulls."""
+
+    name: str
+    values: int = 0
+    lines: int = 0
+    rare_lines: int = 0
+    frequent_hashes: Sequence[int] = ()
 
 
 def profile_text(rows: DataFrame, sentinels: Mapping[str, Collection[str]]) -> DataFrame:
@@ -64,43 +79,92 @@ def dependency_breaches(
     return values.where("variants > 1").drop(*determinant)
 
 
-def dependency_strengths(rows: DataFrame, columns: Sequence[str], position: str) -> DataFrame:
+def dependency_strengths(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each ordered pair of text columns, how nearly the first determines the second.
 
     `violating_lines` is the fewest rows that must go for the dependency to hold, out of the
-    `checked_lines` whose determinant is not null. Each pair of values is counted once and serves
-    both directions. A row gives hundreds of pairs, so the rows are first sorted into many small
-    tasks, where those alike in their leading columns meet and most of their pairs merge before the
-    shuffle. The unique `position` keeps the tasks of equal size however often values repeat.
+    `checked_lines` whose determinant is not null. Each determinant value keeps one row, and the
+    repeats of its commonest pair, so a pair of values that occurs once is dropped where it is
+    counted. Each pair is counted once, under the column with more values, and serves both
+    directions. `rows` is read about once per column.
     """
-    spark = rows.sparkSession
-    splits = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
-    ranged = rows.repartitionByRange(TASKS_PER_SPLIT * splits, *columns[:2], position)
-    lines = ranged.sortWithinPartitions(*columns).select(F.array(*columns).alias("line"))
-    # From `posexplode` Spark would infer a filter on all columns, and never finish planning.
-    cells = lines.selectExpr("line", "posexplode_outer(line) AS (i, a)").where("i > 0")
-    pairs = cells.withColumn("j", F.expr("explode(sequence(0, i - 1))"))
-    joint = pairs.groupBy("i", "j", "a", F.expr("line[j] AS b")).count()
-
-    directed = joint.selectExpr("stack(2, i, j, a, j, i, b) AS (i, j, value)", "count")
-    per_value = (
-        directed.dropna(subset=["value"])
-        .groupBy("i", "j", "value")
-        .agg(F.sum("count").alias("lines"), F.max("count").alias("agreeing"))
-    )
-    totals = per_value.groupBy("i", "j").agg(
-        F.sum("lines").alias("lines"), F.sum("agreeing").alias("agreeing")
-    )
+    tokens = rows.select(*(_token(F.col(name)).alias(name) for name in columns))
+    spreads = _spreads(tokens)
+    varied = (i for i in range(1, len(spreads)) if spreads[i].rare_lines)
+    rare = (_rare_pairs(tokens, spreads, i) for i in varied)
+    repeated = union_all([_frequent_pairs(tokens, spreads), *rare]).where("count > 1")
+
+    directed = repeated.selectExpr("stack(2, i, j, a, j, i, b) AS (i, j, value)", "count")
+    per_value = directed.where("value != ''").groupBy("i", "j", "value")
+    commonest = per_value.agg((F.max("count") - 1).alias("repeats"))
+    totals = commonest.groupBy("i", "j").agg(F.sum("repeats").alias("repeats"))
 
     names = literal_rows(
-        spark,
-        ((*first, *second) for first, second in permutations(enumerate(columns), 2)),
-        "i int, determinant string, j int, dependent string",
+        rows.sparkSession,
+        (
+            (i, first.name, j, second.name, first.lines, first.lines - first.values)
+            for (i, first), (j, second) in permutations(enumerate(spreads), 2)
+        ),
+        "i int, determinant string, j int, dependent string, checked_lines bigint, surplus bigint",
     )
     return names.join(totals, ["i", "j"], "left").selectExpr(
         "determinant",
         "dependent",
-        "coalesce(lines, 0) AS checked_lines",
-        "coalesce(lines - agreeing, 0) AS violating_lines",
-        "lines <=> agreeing AS holds",
+        "checked_lines",
+        "surplus - coalesce(repeats, 0) AS violating_lines",
+        "surplus = coalesce(repeats, 0) AS holds",
+    )
+
+
+def _token(text: Column) -> Column:
+    """A text without commas that is equal only for equal texts, and empty only for null."""
+    escaped = F.replace(F.replace(text, F.lit("~"), F.lit("~~")), F.lit(","), F.lit("~."))
+    return F.when(text.isNull(), "").when(text == "", "~").otherwise(escaped)
+
+
+def _spreads(tokens: DataFrame) -> list[_Spread]:
+    """The exact spread of each column, those with the fewest values first."""
+    histogram = tokens.unpivot([], tokens.columns, "name", "value").groupBy("name", "value").count()
+    is_real, count = F.col("value") != "", F.col("count")
+    is_frequent = count > FREQUENT_SHARE * tokens.count()
+    per_column = histogram.groupBy("name").agg(
+        F.count_if(is_real),
+        sum_or_zero(F.when(is_real, count)),
+        sum_or_zero(F.when(~is_frequent, count)),
+        F.collect_list(F.when(is_frequent, F.xxhash64("name", "value"))),
     )
+    found = {row.name: _Spread(*row) for row in per_column.collect()}
+    spreads = (found.get(name, _Spread(name)) for name in tokens.columns)
+    return sorted(spreads, key=lambda spread: spread.values)
+
+
+def _is_frequent(name: Column, value: str, spreads: Sequence[_Spread]) -> Column:
+    hashes = [digest for spread in spreads for digest in spread.frequent_hashes]
+    return F.xxhash64(name, value).isin(hashes)
+
+
+def _frequent_pairs(tokens: DataFrame, spreads: Sequence[_Spread]) -> DataFrame:
+    """The `count` of each frequent value `a` of a column `i` with each `b` of an earlier one, `j`.
+
+    These pairs mostly merge before the shuffle, which then spreads one value's over all tasks.
+    """
+    names = [spread.name for spread in spreads]
+    lines = tokens.select(F.array(*names).alias("line"))
+    # From `posexplode` Spark would infer a filter on all columns, and never finish planning.
+    cells = lines.selectExpr("line", "posexplode_outer(line) AS (i, a)").where("i > 0")
+    frequent = cells.where(_is_frequent(F.lit(names)[F.col("i")], "a", spreads))
+    pairs = frequent.withColumn("j", F.expr("explode(sequence(0, i - 1))"))
+    return pairs.groupBy("i", "j", "a", F.expr("line[j] AS b")).count()
+
+
+def _rare_pairs(tokens: DataFrame, spreads: Sequence[_Spread], i: int) -> DataFrame:
+    """As `_frequent_pairs`, for the other values of column `i`, whose pairs would hardly merge.
+
+    A row's earlier columns travel to the task of its value as one text, and become pairs there.
+    """
+    own, earlier = spreads[i], (spread.name for spread in spreads[:i])
+    rare = tokens.where(~_is_frequent(F.lit(own.name), own.name, [own]))
+    packed = rare.select(F.col(own.name).alias("a"), F.concat_ws(",", *earlier).alias("line"))
+    gathered = packed.repartition(ceil(own.rare_lines * i / PAIRS_PER_TASK), "a")
+    pairs = gathered.selectExpr("a", "posexplode_outer(split(line, ',')) AS (j, b)")
+    return pairs.groupBy("j", "a", "b").count().withColumn("i", F.lit(i))

@@ -1,6 +1,8 @@
 """Reading results, and comparing them with SQL."""
 
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -30,6 +32,23 @@ def plan(frame):
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
 
 
+@contextmanager
+def shuffle_meter(spark):
+    """Afterwards, the `rows` and `bytes` that the stages started inside have shuffled."""
+    context, shuffled = spark.sparkContext._jsc.sc(), SimpleNamespace(rows=0, bytes=0)
+    first = context.dagScheduler().numTotalJobs()
+    yield shuffled
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    for number in {number for job in jobs if job for number in job.stageIds}:
+        # Spark forgets skipped stages first.
+        if tracker.getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            shuffled.rows += stage.shuffleWriteRecords()
+            shuffled.bytes += stage.shuffleWriteBytes()
+
+
 def database(folder):
     """A DuckDB connection with a view of each Parquet table in the folder."""
     connection = duckdb.connect()
