@@ -13,7 +13,9 @@ from martwright.operators.constraints import is_valid
 from martwright.operators.joins import lookup, union_all
 from martwright.operators.numbering import Numbered, number_rows
 from martwright.operators.ranking import first_per_group
+from martwright.operators.screens import KeyScreen
 from martwright.schema import Table
+from martwright.sources.scratch import materialize
 
 
 def classify_arrivals(
@@ -51,18 +53,26 @@ def challenge(
 
     Gives one row per key that an arrival wins, with two structs of whole rows: the `winner`, and
     the stored row that it has `beaten`, which is null for a new key. A stored row wins a tie.
+
+    Only rows that may share their key are shuffled, and their outcome is stored. The other arrivals
+    win where they lie, so every use of the result scans `arrivals` again.
     """
     rivals = stored.withColumn("_is_new", F.lit(False))
     entrants = rivals.unionByName(arrivals.withColumn("_is_new", F.lit(True)))
     others = F.struct(*(name for name in stored.columns if name not in key))
-    decided = entrants.groupBy(*key).agg(
+    repeats = KeyScreen.of_repeats(entrants, key)
+    contested = repeats.passing(entrants, key)
+    decided = contested.groupBy(*key).agg(
         F.min(F.struct(*order_by, "_is_new", others.alias("row"))).alias("_best"),
         F.min(F.when(~F.col("_is_new"), others)).alias("_held"),
     )
-    return decided.where("_best._is_new").select(
+    won = decided.where("_best._is_new").select(
         F.struct(*key, "_best.row.*").alias("winner"),
         F.when(F.col("_held").isNotNull(), F.struct(*key, "_held.*")).alias("beaten"),
     )
+    whole_row = F.struct(*won.schema["winner"].dataType.names)
+    unopposed = repeats.failing(arrivals, key).select(whole_row.alias("winner"))
+    return union_all([materialize(won), unopposed])
 
 
 @dataclass(frozen=True)

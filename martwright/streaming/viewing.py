@@ -166,7 +166,7 @@ def _upsert(change: Change, candidates: DataFrame, table: Table = STAGING) -> Da
     """Store the candidates that are new or beat a stored copy; return them as `challenge` does."""
     arrivals = staging.with_month(candidates)
     stored = stored_rivals(change, table, arrivals)
-    changes = materialize(challenge(arrivals, stored, table.key, staging.precedence()))
+    changes = challenge(arrivals, stored, table.key, staging.precedence())
     beaten = changes.where("beaten IS NOT NULL").select("beaten.*")
     swap_rows(change, table, removed=beaten, added=changes.select("winner.*"))
     return changes

@@ -3,9 +3,14 @@
 from pyspark.sql import functions as F
 
 from martwright.plans.viewing import audits, schema
+from martwright.streaming import viewing
+from martwright.streaming.batches import read_arrivals
+from tests import samples
 from tests.support import rows, shuffle_meter
 
 COUNT = 10_000
+# Ids this long outweigh all else in a shuffle, so its bytes tell how often whole rows are moved.
+ID_BYTES = 256
 
 
 def transactions(spark):
@@ -28,3 +33,18 @@ def test_comparing_feeds_shuffles_only_operational_rows_that_may_be_repeated(spa
         found = rows(audits.feed_overlap(operational, lines), "row_no", "line_no")
     assert found == [(n, n) for n in range(200)]
     assert 0 < shuffled.rows < COUNT / 10
+
+
+def landed(spark, folder):
+    transactions(spark).write.parquet(str(folder))
+    return read_arrivals(spark, str(folder), schema.STREAMING_TXNS)
+
+
+def test_staging_a_stream_shuffles_transactions_without_copies_once(spark, warehouse, tmp_path):
+    (tmp_path / "csv").mkdir()
+    lines = read_arrivals(spark, str(tmp_path / "csv"), schema.CSV_TXNS)
+    with shuffle_meter(spark) as shuffled:
+        viewing.keep_staging(warehouse, landed(spark, tmp_path / "feed"), lines).awaitTermination()
+    warehouse.refresh()
+    assert warehouse.read(schema.STAGING).count() == COUNT
+    assert 0 < shuffled.bytes < 1.6 * COUNT * ID_BYTES
