@@ -48,3 +48,13 @@ def test_staging_a_stream_shuffles_transactions_without_copies_once(spark, wareh
     warehouse.refresh()
     assert warehouse.read(schema.STAGING).count() == COUNT
     assert 0 < shuffled.bytes < 1.6 * COUNT * ID_BYTES
+
+
+def test_the_daily_fact_shuffles_transactions_without_copies_once(spark, warehouse, tmp_path):
+    feed = landed(spark, tmp_path / "feed")
+    with shuffle_meter(spark) as shuffled:
+        viewing.keep_daily_fact(warehouse, feed, samples.inputs(spark)).awaitTermination()
+    warehouse.refresh()
+    stored = warehouse.read(viewing.DAILY_FACT)
+    assert rows(stored, "streaming_event_count") == [(100,), (100,), (COUNT - 200,)]
+    assert 0 < shuffled.bytes < 1.6 * COUNT * ID_BYTES
