@@ -7,9 +7,24 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import union_all
 from martwright.operators.partitions import touched_partitions
-from martwright.plans.viewing.feeds import number_cells
-from martwright.plans.viewing.schema import FACT, FACT_GRAIN, MEASURES, STAGING
-from martwright.plans.viewing.star import Star, require_staging, with_stored_sports
+from martwright.operators.screens import KeyScreen
+from martwright.plans.viewing.feeds import Feeds, number_cells
+from martwright.plans.viewing.schema import (
+    COUNTED_COUNTRY,
+    COUNTED_SPORT,
+    FACT,
+    FACT_GRAIN,
+    MEASURES,
+    STAGING,
+)
+from martwright.plans.viewing.star import (
+    Star,
+    record_maps,
+    require_staging,
+    with_recorded_maps,
+    with_stored_sports,
+)
+from martwright.schema import Table
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import by_partition
 
@@ -21,17 +36,31 @@ def restate_fact(star: Star, asset_sports: DataFrame, user_countries: DataFrame)
     Cells and sports keep their keys, and new ones count on from the highest. Only years with a
     change are rewritten, so the same corrections change nothing a second time.
 
+    Only the transactions of assets and users whose entry differs from the recorded maps are moved.
+    If another job has since written to the fact or the staged transactions, all are counted anew.
+
     Returns each cell of before or after with its `action`: 'inserted', 'updated', 'unchanged', or
     'deleted' with both measures 0.
     """
     warehouse = star.warehouse
     require_staging(warehouse)
+    sports, countries = _typed(asset_sports, COUNTED_SPORT), _typed(user_countries, COUNTED_COUNTRY)
+    stored, staged = warehouse.read(FACT), warehouse.read(STAGING)
     with warehouse.change() as change:
-        catalogue = {"assets": asset_sports.selectExpr("sport_name AS sport")}
+        catalogue = {"assets": sports.selectExpr("sport_name AS sport")}
         feeds = with_stored_sports(change, catalogue, star.calendar)
-        feeds.asset_sports, feeds.user_countries = asset_sports, user_countries
-        restated = feeds.fact_cells(warehouse.read(STAGING))
-        cells = materialize(_compared(warehouse.read(FACT), restated))
+        feeds.asset_sports, feeds.user_countries = sports, countries
+        earlier = with_recorded_maps(change, feeds)
+        if earlier is None:
+            left, entered = stored, feeds.fact_cells(staged)
+        else:
+            assets = _corrected_keys(earlier.asset_sports, sports, "asset_id")
+            users = _corrected_keys(earlier.user_countries, countries, "user_id")
+            if assets.isEmpty() and users.isEmpty():
+                return stored.drop(FACT.partition_by).withColumn("action", F.lit("unchanged"))
+            moving = _concerned(staged, assets, users)
+            left, entered = earlier.fact_cells(moving), feeds.fact_cells(moving)
+        cells = materialize(_moved(stored, left, entered))
 
         new_cells = cells.where("fact_pk IS NULL").drop("fact_pk")
         inserted, highest = number_cells(new_cells, after=warehouse.highest_key(FACT))
@@ -39,22 +68,45 @@ def restate_fact(star: Star, asset_sports: DataFrame, user_countries: DataFrame)
         if years := list(touched_partitions(FACT, cells.where("action != 'unchanged'"))):
             kept = keyed.where(F.col(FACT.partition_by).isin(years)).where("action != 'deleted'")
             change.replace(FACT, by_partition(FACT, kept), years, highest)
+        record_maps(change, feeds)
     return keyed.select("fact_pk", *FACT_GRAIN, *MEASURES, "action")
 
 
-def _compared(stored: DataFrame, restated: DataFrame) -> DataFrame:
+def _typed(corrections: DataFrame, table: Table) -> DataFrame:
+    return materialize(corrections.select(*(F.col(f.name).cast(f.type) for f in table.fields)))
+
+
+def _corrected_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The keys that were added to a map, removed from it or given another value."""
+    signed = union_all([before.withColumn("_sign", F.lit(-1)), after.withColumn("_sign", F.lit(1))])
+    entries = signed.groupBy(*after.columns).agg(F.sum("_sign").alias("_gain"))
+    return materialize(entries.where("_gain != 0").select(key))
+
+
+def _concerned(staged: DataFrame, assets: DataFrame, users: DataFrame) -> DataFrame:
+    """The transactions of these assets or users, each once, among a few others."""
+    of_asset, of_user = KeyScreen.of(assets, ["asset_id"]), KeyScreen.of(users, ["user_id"])
+    others = of_asset.failing(staged, ["asset_id"])
+    return of_asset.passing(staged, ["asset_id"]).union(of_user.passing(others, ["user_id"]))
+
+
+def _moved(stored: DataFrame, left: DataFrame, entered: DataFrame) -> DataFrame:
+    """Each cell with its `action`, minus the viewing that `left` it, plus what `entered`."""
     cell = [FACT.partition_by, *FACT_GRAIN]
-    measures = F.struct(*MEASURES)
-    sides = [
-        stored.select(*cell, "fact_pk", measures.alias("before")),
-        restated.select(*cell, measures.alias("after")),
+    parts = [
+        stored.withColumn("before", F.struct(*MEASURES)),
+        left.select(*cell, *((-F.col(name)).alias(name) for name in MEASURES)),
+        entered,
     ]
-    both = union_all(sides).groupBy(*cell)
+    met = union_all(parts).groupBy(*cell).agg(
+        F.max("fact_pk").alias("fact_pk"),
+        F.struct(*(F.max(f"before.{name}").alias(name) for name in MEASURES)).alias("before"),
+        *(F.sum(name).alias(name) for name in MEASURES),
+    )
     action = (
-        F.when(F.isnull("after"), "deleted")
-        .when(F.isnull("before"), "inserted")
-        .when(F.col("before") != F.col("after"), "updated")
+        F.when(F.col("streaming_event_count") == 0, "deleted")
+        .when(F.isnull("fact_pk"), "inserted")
+        .when(F.col("before") != F.struct(*MEASURES), "updated")
         .otherwise("unchanged")
     )
-    met = both.agg(*(F.max(name).alias(name) for name in ("fact_pk", "before", "after")))
-    return met.select(*cell, "fact_pk", "after.*", action.alias("action")).fillna(0, list(MEASURES))
+    return met.select(*cell, "fact_pk", *MEASURES, action.alias("action"))

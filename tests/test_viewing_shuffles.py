@@ -2,7 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from martwright.plans.viewing import audits, schema
+from martwright.plans.viewing import audits, schema, star
+from martwright.plans.viewing.feeds import Feeds
+from martwright.plans.viewing.restatement import restate_fact
+from martwright.plans.viewing.staging import append_delivery
 from martwright.streaming import viewing
 from martwright.streaming.batches import read_arrivals
 from tests import samples
@@ -58,3 +61,30 @@ def test_the_daily_fact_shuffles_transactions_without_copies_once(spark, warehou
     stored = warehouse.read(viewing.DAILY_FACT)
     assert rows(stored, "streaming_event_count") == [(100,), (100,), (COUNT - 200,)]
     assert 0 < shuffled.bytes < 1.6 * COUNT * ID_BYTES
+
+
+def test_restating_shuffles_only_what_was_corrected(spark, warehouse, configure):
+    inputs = {**samples.inputs(spark, csv_txns=[]), "streaming_txns": transactions(spark)}
+    loaded = star.load_star(warehouse, inputs, keep_staging=True)
+    sports = spark.sql("VALUES ('A2', 'Rowing')").toDF("asset_id", "sport_name")
+    countries = spark.sql("VALUES ('U1', 2)").toDF("user_id", "country_id")
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with shuffle_meter(spark) as shuffled:
+        cells = restate_fact(loaded, sports, countries)
+    assert rows(cells, "country_pk", "sport_pk", "streaming_event_count", "action") == [
+        (0, 0, COUNT - 300, "updated"),
+        (0, 1, 100, "inserted"),
+        (1, 0, 0, "deleted"),
+        (1, 1, 0, "deleted"),
+        (2, 0, 200, "inserted"),
+    ]
+    assert 0 < shuffled.rows < COUNT / 2
+
+
+def test_restating_counts_all_anew_after_another_job_has_staged_rows(spark, warehouse):
+    inputs = samples.inputs(spark)
+    loaded, feeds = star.load_star(warehouse, inputs, keep_staging=True), Feeds(inputs)
+    append_delivery(warehouse, samples.frame(spark, "csv_txns", [{"transaction_id": "T2"}]))
+    first, second = (restate_fact(loaded, feeds.asset_sports, feeds.user_countries) for _ in "12")
+    assert rows(first) == [(1, 20240506, 1, 1, "tv", 3660, 2, "updated")]
+    assert rows(second) == [(1, 20240506, 1, 1, "tv", 3660, 2, "unchanged")]
