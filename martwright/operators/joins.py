@@ -19,6 +19,8 @@ SAMPLE_FRACTION = 0.01
 SLICES_PER_PARTITION = 8
 # The least memory that a row takes once it is broadcast.
 BROADCAST_ROW_BYTES = 16
+# The most of a lookup table, sized as for a broadcast, that one task keeps in a hash table.
+HASHED_BYTES_PER_TASK = 16 << 20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -33,15 +35,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     stand for very many rows. Neither takes credit for filters or grouping, or sees growth by
     `explode`: materialize an exploded table before asking.
     """
-    spark = table.sparkSession
-    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(size)) > limit:
-        return False
-    most_rows, files = limit // BROADCAST_ROW_BYTES, table.inputFiles()
-    if all(file.endswith(".parquet") for file in files):
-        return parquet_rows(spark, files) <= most_rows
-    return table.limit(most_rows + 1).count() <= most_rows
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return _fits(table, settings.autoBroadcastJoinThreshold())
 
 
 def join_on(
@@ -64,6 +59,7 @@ def lookup(
     null_safe: bool = False,
     spread_by: str | None = None,
     sample_from: DataFrame | None = None,
+    prefer_hash: bool = False,
 ) -> DataFrame:
     """Join each row to its one row of `table`: a left, inner, semi or anti join.
 
@@ -74,6 +70,8 @@ def lookup(
     `spread_by` names a column that varies within a key; all columns serve by default.
     `sample_from` is a cheaper frame with about the same keys as `rows`, to find the hot ones in.
     Without one, rows that come from a join, aggregate or window are stored, so that it runs once.
+    `prefer_hash` spares the rows a sort, and its spills, if each task can hold its share of the
+    table, which should be a narrow one.
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), on, how, null_safe)
@@ -81,8 +79,14 @@ def lookup(
     if sample_from is None and _is_costly(rows):
         rows = materialize(rows)
     hot = _hot_keys(rows if sample_from is None else sample_from, on)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hashed = prefer_hash and _fits(table, tasks * HASHED_BYTES_PER_TASK)
+
+    def hinted(frame: DataFrame) -> DataFrame:
+        return frame.hint("shuffle_hash") if is_hashed else frame
+
     if hot is None:
-        return join_on(rows, table, on, how, null_safe)
+        return join_on(rows, hinted(table), on, how, null_safe)
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
         # Equal keys must hash alike even where the two sides differ in type.
@@ -94,7 +98,7 @@ def lookup(
     spread = F.xxhash64(*([spread_by] if spread_by else rows.columns))
     sliced = salted(rows, F.pmod(spread, slices))
     copied = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return join_on(sliced, copied, [*on, "_salt"], how, null_safe).drop("_salt")
+    return join_on(sliced, hinted(copied), [*on, "_salt"], how, null_safe).drop("_salt")
 
 
 def ready_for_lookups(rows: DataFrame, tables: Iterable[DataFrame]) -> DataFrame:
@@ -115,7 +119,9 @@ def lookup_chain(
         for next_key, next_table in later:
             table = lookup(table, next_table, [next_key], spread_by=key)
         later = []
-    joined = lookup(rows, table, [key], spread_by=spread_by, sample_from=sample_from)
+    joined = lookup(
+        rows, table, [key], spread_by=spread_by, sample_from=sample_from, prefer_hash=True
+    )
     for next_key, next_table in later:
         joined = joined.join(F.broadcast(next_table), next_key, "left")
     return joined
@@ -151,6 +157,16 @@ def orphan_keys(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
     return counted.join(parent.select(column).distinct(), column, "left_anti")
 
 
+def _fits(table: DataFrame, limit: int) -> bool:
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) > limit:
+        return False
+    most_rows, files = limit // BROADCAST_ROW_BYTES, table.inputFiles()
+    if all(file.endswith(".parquet") for file in files):
+        return parquet_rows(table.sparkSession, files) <= most_rows
+    return table.limit(most_rows + 1).count() <= most_rows
+
+
 def _is_costly(rows: DataFrame) -> bool:
     kinds = java_class(rows.sparkSession, "org.apache.spark.sql.catalyst.trees.TreePattern")
     plan = rows._jdf.queryExecution().optimizedPlan()

@@ -5,6 +5,7 @@ The partitions are years or months, so their number does not grow with the data.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from martwright.sources.warehouse import Change, by_partition
 
 # The most key hashes, of eight bytes each, that are broadcast to sift stored partitions.
 MAX_SIFTED_KEYS = 1_000_000
+# The most added rows that are shuffled only to keep their files few.
+MAX_GATHERED_ROWS = 1_000_000
 
 
 def touched_partitions(table: Table, rows: DataFrame) -> dict[int, int]:
@@ -39,17 +42,25 @@ def stored_rivals(change: Change, table: Table, arrivals: DataFrame) -> DataFram
     in_reach = day.isNull() | is_ancient(day) | F.expr(" OR ".join(spans) or "false")
 
     counts = {partition: count for partition, count, *_ in touched}
-    in_order = sorted(counts, key=counts.get)
-    few = sum(total <= MAX_SIFTED_KEYS for total in accumulate(map(counts.get, in_order)))
-    sparse, dense = in_order[:few], in_order[few:]
+    sparse, dense = _sparse_and_dense(counts, MAX_SIFTED_KEYS)
     late = arrivals.where(F.col(table.partition_by).isin(sparse))
     sifted = change.read(table, sparse, lambda rows: sift(rows, late, table.key))
     return change.read(table, dense).union(sifted).where(in_reach)
 
 
 def swap_rows(change: Change, table: Table, removed: DataFrame, added: DataFrame) -> None:
-    """Remove whole stored rows for good and add others. Just these rows are written."""
+    """Remove whole stored rows for good and add others. Just these rows are written.
+
+    The partitions that gain least are gathered into few files. The others have rows enough to fill
+    files where they lie, and are not shuffled. `added` is scanned several times.
+    """
     change.retract(table, by_partition(table, removed))
+    _, dense = _sparse_and_dense(touched_partitions(table, added), MAX_GATHERED_ROWS)
+    if dense:
+        is_dense = F.col(table.partition_by).isin(dense).eqNullSafe(True)
+        order = filter(None, (table.partition_by, table.sort_by))
+        change.append(table, added.where(is_dense).sortWithinPartitions(*order))
+        added = added.where(~is_dense)
     change.append(table, by_partition(table, added))
 
 
@@ -68,3 +79,10 @@ def add_to_totals(change: Change, table: Table, gains: DataFrame, count: str) ->
         .agg(*(F.sum(m.name).cast(m.type).alias(m.name) for m in measures))
     )
     change.replace(table, by_partition(table, totals.where(F.col(count) != 0)), partitions)
+
+
+def _sparse_and_dense(counts: Mapping[int, int], most: int) -> tuple[list[int], list[int]]:
+    """The smallest partitions that hold at `most` so many rows together, and the others."""
+    in_order = sorted(counts, key=counts.get)
+    few = sum(total <= most for total in accumulate(map(counts.get, in_order)))
+    return in_order[:few], in_order[few:]

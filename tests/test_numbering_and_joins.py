@@ -93,6 +93,17 @@ def test_lookup_spreads_hot_and_null_keys_over_the_tasks(spark, as_if_large):
     assert max(task[1] for task in per_task) < 300_000 / 4
 
 
+def test_a_chain_of_lookups_sorts_only_if_tasks_cannot_hold_the_table(spark, as_if_large):
+    facts = skewed(spark, 3000)
+
+    def chained(keys):
+        steps = {"key": spark.range(keys).selectExpr("int(id) AS key", "id AS value")}
+        return plan(joins.lookup_chain(facts, steps, spread_by="id", sample_from=facts))
+
+    assert "Sort" not in chained(2000)
+    assert "SortMergeJoin" in chained(10**9)
+
+
 @pytest.mark.parametrize("size_limit", ["-1", "2000", "10m"])
 def test_a_chain_of_lookups_gives_the_same_whichever_tables_are_small(spark, configure, size_limit):
     configure({"spark.sql.autoBroadcastJoinThreshold": size_limit})

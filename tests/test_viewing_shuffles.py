@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from martwright.operators import partitions
 from martwright.plans.viewing import audits, schema, star
 from martwright.plans.viewing.feeds import Feeds
 from martwright.plans.viewing.restatement import restate_fact
@@ -63,6 +64,22 @@ def test_the_daily_fact_shuffles_transactions_without_copies_once(spark, warehou
     assert 0 < shuffled.bytes < 1.6 * COUNT * ID_BYTES
 
 
+def test_the_daily_fact_leaves_a_busy_month_unshuffled(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitions, "MAX_GATHERED_ROWS", COUNT // 10, raising=False)
+    is_late = F.col("row_no") < 50
+    day = F.when(is_late, F.expr("DATE '2023-01-02'")).otherwise(F.col("streaming_date"))
+    transactions(spark).withColumn("streaming_date", day).write.parquet(str(tmp_path / "feed"))
+    feed = read_arrivals(spark, str(tmp_path / "feed"), schema.STREAMING_TXNS)
+    with shuffle_meter(spark) as shuffled:
+        viewing.keep_daily_fact(warehouse, feed, samples.inputs(spark)).awaitTermination()
+    warehouse.refresh()
+    counted = warehouse.read(viewing.COUNTED_TRANSACTION).groupBy("streaming_month").count()
+    assert rows(counted) == [(202301, 50), (202405, COUNT - 50)]
+    events = warehouse.read(viewing.DAILY_FACT).groupBy("date_pk").sum("streaming_event_count")
+    assert rows(events) == [(20230102, 50), (20240506, COUNT - 50)]
+    assert 0 < shuffled.bytes < 0.3 * COUNT * ID_BYTES
+
+
 def test_restating_shuffles_only_what_was_corrected(spark, warehouse, configure):
     inputs = {**samples.inputs(spark, csv_txns=[]), "streaming_txns": transactions(spark)}
     loaded = star.load_star(warehouse, inputs, keep_staging=True)
