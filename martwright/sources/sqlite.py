@@ -33,7 +33,10 @@ from martwright.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROWS_PER_RANGE = 250_000
-_ROWS_PER_FETCH = 20_000
+# A task hands its rows on once they take this much memory, however few they are.
+_BYTES_PER_FETCH = 2 << 20
+# About what Python needs for a value besides its text.
+_BYTES_PER_VALUE = 50
 _LOWEST_ROW_ID, _HIGHEST_ROW_ID = -(2**63), 2**63 - 1
 
 
@@ -68,7 +71,7 @@ def read_sqlite(
     """
     wanted = [field.name for field in fields]
     order = {"_file_no": pa.int64(), "_row_id": pa.int64()}
-    shape = pa.schema(order | dict.fromkeys(wanted, pa.string()))
+    shape = pa.schema(order | dict.fromkeys(wanted, pa.string()) | {"_bytes": pa.int64()})
     queries = [
         (
             _distribute(spark, file),
@@ -123,9 +126,12 @@ def _quoted(name: str) -> str:
 
 
 def _texts(spark: SparkSession, file: str, table: str, wanted: Sequence[str]) -> str:
+    """A select list of the wanted columns as text, followed by their bytes in all."""
     offered = sqlite_columns(spark, file, table)
     names = [offered[index] for index in locate_columns(wanted, offered, f"{table} in {file}")]
-    return ", ".join(f"CAST(t.{_quoted(name)} AS TEXT)" for name in names)
+    texts = ", ".join(f"CAST(t.{_quoted(name)} AS TEXT)" for name in names)
+    size = " + ".join(f"ifnull(length(CAST(t.{_quoted(name)} AS BLOB)), 0)" for name in names)
+    return f"{texts}, {size}"
 
 
 def _typed(field: Field) -> Column:
@@ -154,5 +160,17 @@ def _fetch(batches: Iterator[pa.RecordBatch], shape: pa.Schema) -> Iterator[pa.R
     for part in (part for batch in batches for part in batch.to_pylist()):
         with closing(_connect(part["uri"])) as database:
             cursor = database.execute(part["query"], part)
-            while rows := cursor.fetchmany(_ROWS_PER_FETCH):
+            while rows := _next_rows(cursor):
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(shape)))
+
+
+def _next_rows(cursor: sqlite3.Cursor) -> list[tuple]:
+    """The rows up to the one that fills a fetch. The last value of each is its texts' bytes."""
+    rows, room = [], _BYTES_PER_FETCH
+    overhead = _BYTES_PER_VALUE * len(cursor.description)
+    for row in cursor:
+        rows.append(row)
+        room -= overhead + row[-1]
+        if room <= 0:
+            break
+    return rows

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martwright.plans.dining.schema import VISIT_CALLS
 from martwright.plans.viewing.schema import ASSETS, CITIES, STREAMING_TXNS
-from martwright.sources import csv_files
+from martwright.sources import csv_files, sqlite
 from martwright.sources.columns import MissingColumns
 from martwright.sources.csv_files import MalformedRecords, read_csv, write_csv
 from martwright.sources.inputs import InputFiles, InputFolder
@@ -168,6 +168,24 @@ def test_sqlite_ranges_neither_lose_nor_double_rows(spark, tmp_path, rows_per_ra
     assert [(tmp_path / name).read_bytes() for name in ids] == before
 
 
+def test_long_sqlite_texts_are_fetched_whole_in_small_batches(spark, tmp_path, monkeypatch):
+    fetch = sqlite._fetch
+
+    def watched(ranges, **settings):
+        for batch in fetch(ranges, **settings):
+            if batch.nbytes > 6 << 20:
+                raise ValueError(f"A batch holds {batch.nbytes} bytes.")
+            yield batch
+
+    monkeypatch.setattr(sqlite, "_fetch", watched)
+    sports = [*[None, ""] * 500, *["\0" + "é" * 50_000] * 100, "x" * (3 << 20), "Judo"]
+    file = write_database(tmp_path / "assets.db", "CREATE TABLE assets (sport)")
+    with closing(sqlite3.connect(file)) as database, database:
+        database.executemany("INSERT INTO assets VALUES (?)", zip(sports))
+    read = read_sqlite(spark, [file], "assets", ASSETS.pick("sport"), "n")
+    assert rows(read) == list(enumerate(sports, start=1))
+
+
 def test_sqlite_values_of_the_wrong_type_become_null(spark, tmp_path):
     file = write_database(
         tmp_path / "feed.sqlite",
