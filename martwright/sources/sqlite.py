@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from martwright.functions.parsing import parse_iso_date, parse_whole_number
-from martwright.operators.numbering import number_rows
+from martwright.operators.numbering import total_before
 from martwright.schema import DATE, INT, Field
 from martwright.sources.columns import locate_columns
 from martwright.sources.files import data_files
@@ -70,27 +70,28 @@ def read_sqlite(
     how large the result is, so materialize it before joining it.
     """
     wanted = [field.name for field in fields]
-    order = {"_file_no": pa.int64(), "_row_id": pa.int64()}
-    shape = pa.schema(order | dict.fromkeys(wanted, pa.string()) | {"_bytes": pa.int64()})
+    texts = dict.fromkeys(wanted, pa.string())
+    shape = pa.schema({position: pa.int64(), **texts, "_bytes": pa.int64()})
+    place = ":rows_before + row_number() OVER (ORDER BY rowid)" if renumber else "rowid"
+    in_range = f"FROM {_quoted(table)} t WHERE rowid BETWEEN :low AND :high AND ({where})"
     queries = [
         (
+            number,
             _distribute(spark, file),
-            f"SELECT {number}, rowid, {_texts(spark, file, table, wanted)} FROM {_quoted(table)} t "
-            f"WHERE rowid BETWEEN :low AND :high AND ({where})",
+            f"SELECT {place}, {_texts(spark, file, table, wanted)} {in_range}",
         )
         for number, file in enumerate(files)
     ]
-    sources = literal_rows(spark, queries, "uri string, query string")
+    sources = literal_rows(spark, queries, "file_no bigint, uri string, query string")
+    counting = f"SELECT count(*) {in_range}" if renumber else None
     ranges = sources.repartition(max(len(files), 1)).mapInArrow(
-        partial(_list_ranges, table=table, size=rows_per_range),
-        "uri string, query string, low bigint, high bigint",
+        partial(_list_ranges, table=table, size=rows_per_range, counting=counting),
+        "file_no bigint, uri string, query string, low bigint, high bigint, kept bigint",
     )
+    if renumber:
+        ranges = total_before(materialize(ranges), ["file_no", "low"], "kept", "rows_before").rows
     dealt = ranges.repartition(max(len(files), 2 * spark.sparkContext.defaultParallelism))
     rows = dealt.mapInArrow(partial(_fetch, shape=shape), from_arrow_schema(shape))
-    if renumber:
-        rows = number_rows(materialize(rows), list(order), position).rows
-    else:
-        rows = rows.withColumnRenamed("_row_id", position)
     return rows.select(position, *(_typed(field).alias(field.name) for field in fields))
 
 
@@ -142,9 +143,12 @@ def _typed(field: Field) -> Column:
 
 
 def _list_ranges(
-    batches: Iterator[pa.RecordBatch], table: str, size: int
+    batches: Iterator[pa.RecordBatch], table: str, size: int, counting: str | None
 ) -> Iterator[pa.RecordBatch]:
-    """Cut each file into ranges of `size` rows. Counting rows keeps them even despite gaps."""
+    """Cut each file into ranges of `size` rows. Counting rows keeps them even despite gaps.
+
+    `kept` is what the query `counting` gives for the range, or 0 without one.
+    """
     nth_from = f"SELECT rowid FROM {_quoted(table)} WHERE rowid >= ? ORDER BY 1 LIMIT 1 OFFSET ?"
     for file in (file for batch in batches for file in batch.to_pylist()):
         with closing(_connect(file["uri"])) as database:
@@ -153,7 +157,9 @@ def _list_ranges(
                 (low,) = start
                 start = database.execute(nth_from, [low, size]).fetchone()
                 high = _HIGHEST_ROW_ID if start is None else start[0] - 1
-                yield pa.RecordBatch.from_pylist([file | {"low": low, "high": high}])
+                part = file | {"low": low, "high": high}
+                kept = database.execute(counting, part).fetchone()[0] if counting else 0
+                yield pa.RecordBatch.from_pylist([part | {"kept": kept}])
 
 
 def _fetch(batches: Iterator[pa.RecordBatch], shape: pa.Schema) -> Iterator[pa.RecordBatch]:

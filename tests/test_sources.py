@@ -19,7 +19,7 @@ from martwright.sources.inputs import InputFiles, InputFolder
 from martwright.sources.jdbc import Database
 from martwright.sources.sqlite import read_sqlite
 from tests import samples
-from tests.support import plan, rows
+from tests.support import plan, rows, shuffle_meter
 
 
 def awkward_texts(count):
@@ -168,6 +168,28 @@ def test_sqlite_ranges_neither_lose_nor_double_rows(spark, tmp_path, rows_per_ra
     assert [(tmp_path / name).read_bytes() for name in ids] == before
 
 
+def test_sqlite_rows_are_numbered_across_files_without_being_shuffled(spark, tmp_path):
+    counts = {"b.db": 3000, "empty.db": 0, "a.db": 2000}
+    files = [
+        write_database(
+            tmp_path / name,
+            f"""CREATE TABLE cities (city_id, country_id);
+            CREATE INDEX by_country ON cities (country_id, city_id DESC);
+            WITH RECURSIVE n (id) AS (SELECT 0 UNION ALL SELECT id + 1 FROM n LIMIT {count})
+            INSERT INTO cities (rowid, city_id, country_id) SELECT 5 * id - 9, id, id % 3 FROM n""",
+        )
+        for name, count in counts.items()
+    ]
+    with shuffle_meter(spark) as shuffled:
+        read = read_sqlite(
+            spark, files, "cities", CITIES.fields, "n", "country_id = 1", 700, renumber=True
+        )
+        found = rows(read, "n", "city_id")
+    kept = [city for count in counts.values() for city in range(1, count, 3)]
+    assert found == list(enumerate(kept, start=1))
+    assert shuffled.rows < len(kept) / 10
+
+
 def test_long_sqlite_texts_are_fetched_whole_in_small_batches(spark, tmp_path, monkeypatch):
     fetch = sqlite._fetch
 
